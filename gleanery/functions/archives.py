@@ -1,0 +1,64 @@
+"""Text from zipped office XML. Spark has no function that opens an archive, so this runs in Python."""
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+from gleanery.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def _outermost(archive: zipfile.ZipFile, member: str, local_name: str) -> Iterator[ElementTree.Element]:
+    """The elements of this name, in any namespace and in document order, that lie in no other such element."""
+    with archive.open(member) as xml:
+        unvisited = [ElementTree.parse(xml).getroot()]
+    while unvisited:
+        element = unvisited.pop()
+        if element.tag.rpartition("}")[2] == local_name:
+            yield element
+        else:
+            unvisited.extend(reversed(element))
+
+
+def _paragraphs(archive: zipfile.ZipFile, member: str) -> str:
+    return "".join("".join(paragraph.itertext()) + "\n" for paragraph in _outermost(archive, member, "p"))
+
+
+def _numbered(archive: zipfile.ZipFile, prefix: str) -> list[str]:
+    names = [name for name in archive.namelist() if re.fullmatch(rf"{prefix}[0-9]+\.xml", name)]
+    return sorted(names, key=lambda name: (len(name), name))
+
+
+def _sheet_rows(archive: zipfile.ZipFile, sheets: list[str]) -> Iterator[str]:
+    shared = []
+    if "xl/sharedStrings.xml" in archive.namelist():
+        shared = ["".join(item.itertext()) for item in _outermost(archive, "xl/sharedStrings.xml", "si")]
+    for sheet in sheets:
+        for row in _outermost(archive, sheet, "row"):
+            cells = []
+            for cell in row.iterfind("{*}c"):
+                value = cell.findtext("{*}v") or "".join(run.text or "" for run in cell.iterfind(".//{*}t"))
+                cells.append(shared[int(value)] if cell.get("t") == "s" and value else value)
+            yield "\t".join(cells) + "\n"
+
+
+def document_text(content: bytes) -> str | None:
+    """The paragraphs of a docx or OpenDocument file, one on each line; None for any other archive."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for member in ("word/document.xml", "content.xml"):
+            if member in archive.namelist():
+                return _paragraphs(archive, member)
+    return None
+
+
+def office_text(content: bytes) -> str | None:
+    """Like ``document_text``, and also the paragraphs of pptx slides and the rows of xlsx sheets."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if slides := _numbered(archive, "ppt/slides/slide"):
+            return "".join(_paragraphs(archive, slide) for slide in slides)
+        if sheets := _numbered(archive, "xl/worksheets/sheet"):
+            return "".join(_sheet_rows(archive, sheets))
+    return document_text(content)
