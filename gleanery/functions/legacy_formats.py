@@ -1,0 +1,190 @@
+"""Compact readers for the running text of RTF, simple PDF and Office 97-2003 files.
+
+They follow the published formats just far enough to find the text, and give None rather than guess. For full
+coverage, pass the functions of a document library as ``readers`` to the jobs instead.
+"""
+
+import re
+import struct
+import zlib
+from bisect import bisect_left
+from collections.abc import Iterator
+
+from gleanery.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_RTF_TOKEN = re.compile(r"\\([a-z]+)(-?[0-9]+)? ?|((?:\\'[0-9a-f]{2})+)|\\(.)|([{}])|([^\\{}\r\n]+)", re.I | re.S)
+# RTF groups that hold no running text, and the controls that stand for a character.
+_RTF_HIDDEN = {"*", "colortbl", "fldinst", "fonttbl", "info", "object", "pict", "stylesheet"}
+_RTF_CHARACTERS = {
+    "par": "\n", "line": "\n", "row": "\n", "\n": "\n", "tab": "\t", "cell": "\t", "~": "\xa0", "_": "-",
+    "endash": "–", "emdash": "—", "lquote": "‘", "rquote": "’", "ldblquote": "“", "rdblquote": "”",
+    "bullet": "•", "\\": "\\", "{": "{", "}": "}",
+}
+
+_PDF_STREAM = re.compile(rb"(?<!end)stream\r?\n(.*?)endstream", re.S)
+_PDF_TOKEN = re.compile(
+    rb"\(((?:\\.|\([^()]*\)|[^\\)])*+)\)|<([0-9A-Fa-f\s]+)>|(-?[0-9.]+)|(/?[A-Za-z*'\"][^\s/<>()\[\]]*)", re.S
+)
+_PDF_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r\n": b""}
+# In a list of strings, a gap of this many thousandths of the font size stands for a space.
+_PDF_WORD_GAP = 200
+
+
+def rtf_text(content: bytes) -> str:
+    """The running text of a Rich Text Format file."""
+    parts, outer_groups = [], []
+    hidden, fallback_size, to_skip, codec = False, 1, 0, "cp1252"
+    for word, number, hex_run, symbol, brace, plain in _RTF_TOKEN.findall(content.decode("latin-1")):
+        control, text = word or symbol, ""
+        if brace == "{":
+            outer_groups.append((hidden, fallback_size))
+        elif brace:
+            (hidden, fallback_size), to_skip = outer_groups.pop(), 0
+        elif control in _RTF_HIDDEN:
+            hidden = True
+        elif control == "ansicpg":
+            codec = f"cp{number}"
+        elif control == "uc":
+            fallback_size = int(number)
+        elif control == "u":
+            text, to_skip = chr(int(number) % 2**16), fallback_size
+        elif control:
+            text = _RTF_CHARACTERS.get(control, "")
+        else:
+            raw = bytes.fromhex(hex_run.replace("\\'", "")) if hex_run else plain.encode("latin-1")
+            text, to_skip = raw[to_skip:].decode(codec, "replace"), max(to_skip - len(raw), 0)
+        if outer_groups and not hidden:
+            parts.append(text)
+    return "".join(parts).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _unescaped(escape: re.Match[bytes]) -> bytes:
+    octal, character = escape.groups()
+    return bytes([int(octal, 8) % 256]) if octal else _PDF_ESCAPES.get(character, character)
+
+
+def _shown_text(operations: bytes) -> Iterator[bytes]:
+    operands: list[bytes] = []
+    for literal, hexadecimal, number, name in _PDF_TOKEN.findall(operations):
+        if literal:
+            operands.append(re.sub(rb"(?s)\\(?:([0-7]{1,3})|(\r\n|.))", _unescaped, literal))
+        elif hexadecimal:
+            digits = b"".join(hexadecimal.split()).decode()
+            operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+        elif number and operands and float(number) <= -_PDF_WORD_GAP:
+            operands.append(b" ")
+        elif name:
+            if name in (b"Td", b"TD", b"Tm", b"T*", b"ET", b"'", b'"'):
+                yield b"\n"
+            if name in (b"Tj", b"TJ", b"'", b'"'):
+                yield from operands
+            operands = []
+
+
+def pdf_text(content: bytes) -> str | None:
+    """The text that a PDF shows, in stored order. None if it is encrypted or uses fonts with two-byte codes."""
+    streams = []
+    for stream in _PDF_STREAM.findall(content):
+        try:
+            streams.append(zlib.decompressobj().decompress(stream))
+        except zlib.error:
+            streams.append(stream)
+    if not streams or b"/Encrypt" in content or any(b"/Type0" in part for part in (content, *streams)):
+        return None
+    pages = [stream for stream in streams if re.search(rb"\bBT\s", stream) and re.search(rb"\sTf\b", stream)]
+    shown = b"".join(piece for page in pages for piece in _shown_text(page))
+    return re.sub("\n+", "\n", shown.decode("cp1252", "replace")).lstrip("\n")
+
+
+def _compound_streams(content: bytes) -> dict[str, bytes]:
+    """The streams of a compound file by name. Each is a chain of sectors, or of 64-byte ones if it is short."""
+
+    def links(table: bytes) -> list[int]:
+        return [link for (link,) in struct.iter_unpack("<I", table)]
+
+    def chain(link: int, table: list[int], store: bytes, size: int) -> bytes:
+        sectors = []
+        while link < len(table) and len(sectors) < len(table):
+            sectors.append(store[link * size : (link + 1) * size])
+            link = table[link]
+        return b"".join(sectors)
+
+    shift, table_size, directory_at, short_table_at, more_at, more = struct.unpack_from("<H12xII8xI4xII", content, 30)
+    size = 1 << shift
+    store, index = content[size:], links(content[76:512])
+    for _ in range(min(more, len(store) // size)):
+        *further, more_at = links(store[more_at * size : (more_at + 1) * size])
+        index += further
+    table = links(b"".join(store[at * size : (at + 1) * size] for at in index[:table_size]))
+    root, *entries = struct.iter_unpack("<64sHB49xII4x", chain(directory_at, table, store, size))
+    short = links(chain(short_table_at, table, store, size)), chain(root[3], table, store, size), 64
+    return {
+        name[: name_size - 2].decode("utf-16-le"): chain(at, *(short if length < 4096 else (table, store, size)))[:length]
+        for name, name_size, kind, at, length in reversed(entries)
+        if kind == 2
+    }
+
+
+def _word_pieces(document: bytes, streams: dict[str, bytes]) -> Iterator[str]:
+    flags, at = struct.unpack_from("<10xH406xI", document)
+    table = streams["1Table" if flags & 0x200 else "0Table"]
+    while table[at] == 1:
+        at += 3 + struct.unpack_from("<H", table, at + 1)[0]
+    count = struct.unpack_from("<I", table, at + 1)[0] // 12
+    bounds = struct.unpack_from(f"<{count + 1}I", table, at + 5)
+    for start, end, offset in zip(bounds, bounds[1:], struct.unpack_from("<" + "2xI2x" * count, table, at + 9 + 4 * count)):
+        offset, width, codec = (offset % 2**30 // 2, 1, "cp1252") if offset & 2**30 else (offset, 2, "utf-16-le")
+        yield document[offset : offset + width * (end - start)].decode(codec, "replace")
+
+
+def _slide_texts(records: bytes) -> Iterator[str]:
+    at = 0
+    while at + 8 <= len(records):
+        version, kind, length = struct.unpack_from("<HHI", records, at)
+        if codec := {0x0FA0: "utf-16-le", 0x0FA8: "latin-1"}.get(kind):
+            yield records[at + 8 : at + 8 + length].decode(codec, "replace") + "\n"
+        at += 8 if version & 0xF == 0xF else 8 + length
+
+
+def _cell_texts(records: bytes) -> Iterator[str]:
+    """The shared strings of a workbook. One that runs on into the next record restates its character width there."""
+    strings, ends, at = bytearray(), [], 0
+    while at + 4 <= len(records):
+        kind, length = struct.unpack_from("<HH", records, at)
+        if kind == (0x3C if ends else 0xFC):
+            strings += records[at + 4 : at + 4 + length]
+            ends.append(len(strings))
+        elif ends:
+            break
+        at += 4 + length
+    at = 8
+    while at < len(strings):
+        left, flags = struct.unpack_from("<HB", strings, at)
+        extras = struct.Struct("<" + ("H" if flags & 8 else "0s") + ("I" if flags & 4 else "0s"))
+        runs, phonetic = extras.unpack_from(strings, at + 3)
+        at += 3 + extras.size
+        while left:
+            if at == ends[bisect_left(ends, at)]:
+                flags, at = strings[at], at + 1
+            width, codec = (2, "utf-16-le") if flags & 1 else (1, "latin-1")
+            end = min(at + width * left, ends[bisect_left(ends, at)])
+            yield strings[at:end].decode(codec, "replace")
+            left, at = left - (end - at) // width, end
+        yield "\n"
+        at += 4 * (runs or 0) + (phonetic or 0)
+
+
+def compound_text(content: bytes) -> str | None:
+    """The text of a doc file or of a ppt file's slides, or each distinct text in the cells of an xls file."""
+    streams = _compound_streams(content)
+    if "WordDocument" in streams:
+        parts = _word_pieces(streams["WordDocument"], streams)
+    elif "PowerPoint Document" in streams:
+        parts = _slide_texts(streams["PowerPoint Document"])
+    elif "Workbook" in streams:
+        parts = _cell_texts(streams["Workbook"])
+    else:
+        return None
+    return "".join(parts).translate(str.maketrans("\r\x0b\x07", "\n\n\t"))

@@ -1,11 +1,15 @@
 """The JSON message that carries one chunk of a document."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.columns import with_costly_columns
 from gleanery.functions.json_messages import to_message
+from gleanery.operators.drives import FILE_COLUMNS
 from gleanery.operators.file_text import number_chunks
+from gleanery.plans.spec import INVALID_SPEC, UNKNOWN_COLUMN, SpecProblem
 from gleanery.sinks.publish import OUTPUT, Published, publish
 
 # The columns of a chunk, with their member names and types in a message.
@@ -17,12 +21,26 @@ CHUNK_MEMBERS = {
     "file_content": ("fileContent", "string"),
     "chunk_number": ("chunkNumber", "int"),
 }
+# What a drive's collection 'Files' calls those columns in a request.
+_ATTRIBUTE_COLUMNS = {
+    "Name": "file_name",
+    "Path": "file_path",
+    "Type": "file_type",
+    "Size": "file_size",
+    "Content": "file_content",
+    "ChunkNumber": "chunk_number",
+}
+FILE_ATTRIBUTES = tuple(_ATTRIBUTE_COLUMNS)
 
 
-def chunk_message() -> Column:
-    """The ``message`` for a row with the columns of ``CHUNK_MEMBERS``."""
-    members = (F.col(column).alias(name) for column, (name, _) in CHUNK_MEMBERS.items())
-    return to_message(F.struct(*members)).alias("message")
+def chunk_message(attributes: Sequence[str] = FILE_ATTRIBUTES) -> Column:
+    """The message with the wanted attributes, for a row with the columns of ``CHUNK_MEMBERS``."""
+    if not attributes:
+        raise SpecProblem(INVALID_SPEC, "At least one attribute is needed")
+    if unknown := [name for name in attributes if name not in _ATTRIBUTE_COLUMNS]:
+        raise SpecProblem(UNKNOWN_COLUMN, f"'Files' has no column '{unknown[0]}'")
+    columns = [_ATTRIBUTE_COLUMNS[name] for name in dict.fromkeys(attributes)]
+    return to_message(F.struct(*(F.col(column).alias(CHUNK_MEMBERS[column][0]) for column in columns)))
 
 
 def parse_chunk_messages(messages: DataFrame, *keep: str) -> DataFrame:
@@ -32,21 +50,20 @@ def parse_chunk_messages(messages: DataFrame, *keep: str) -> DataFrame:
     return parsed.selectExpr(*keep, *(f"chunk.{name} AS {column}" for column, (name, _) in CHUNK_MEMBERS.items()))
 
 
-def deliver_chunks(files: DataFrame, path: str, *tags: str) -> Published:
+def deliver_chunks(files: DataFrame, message: Column, tags: Sequence[str], path: str) -> Published:
     """Write the chunks of described files, given as ``status`` and ``pieces``, in one pass.
 
     The output 'messages' has the ``tags`` and one ``message`` per chunk. The side output 'failures' has the
     ``tags`` and ``status`` of files whose content is missing or unreadable.
     """
-    described = ("file_name", "file_path", "file_type", "file_size")
-    kept = dict.fromkeys((*tags, "status", *described))
+    kept = dict.fromkeys((*tags, "status", *FILE_COLUMNS))
     routed = (
         number_chunks(files, F.col("pieces"), *kept, keep_empty=True)
         .filter("chunk_number IS NOT NULL OR status IN ('missing', 'unreadable')")
         .select(
             *tags,
             "status",
-            F.when(F.isnotnull("chunk_number"), chunk_message()).alias("message"),
+            F.when(F.isnotnull("chunk_number"), message).alias("message"),
             F.expr(f"IF(chunk_number IS NULL, 'failures', 'messages') AS {OUTPUT}"),
         )
     )

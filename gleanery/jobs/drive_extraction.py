@@ -1,5 +1,6 @@
 """Extracting the documents of drives, or of a folder tree, to chunk messages."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.chunking import chunks
 from gleanery.functions.text import extension
-from gleanery.jobs.chunk_messages import deliver_chunks, parse_chunk_messages
+from gleanery.jobs.chunk_messages import FILE_ATTRIBUTES, chunk_message, deliver_chunks, parse_chunk_messages
 from gleanery.operators.drives import DRIVE_TYPES, TASK_KEY, Drives, has_document_extension
 from gleanery.operators.file_text import STANDARD_READERS, Readers, with_file_text
 from gleanery.plans.spec import ALL, INVALID_SPEC, SAMPLE, UNKNOWN_SOURCE, SpecProblem, check_scope
@@ -78,6 +79,7 @@ def extract_drives(
     source_id: str | None = None,
     scope: str = ALL,
     sample_size: int | None = None,
+    attributes: Sequence[str] = FILE_ATTRIBUTES,
     readers: Readers = STANDARD_READERS,
 ) -> DriveExtraction:
     """Deliver the text of the documents of one drive, or of all drives of a type, in chunks of about 5 KiB.
@@ -87,6 +89,7 @@ def extract_drives(
     """
     spark = entries.sparkSession
     check_drive_scope(scope, sample_size)
+    message = chunk_message(attributes)
     if drive_type not in DRIVE_TYPES:
         raise SpecProblem(UNKNOWN_SOURCE, f"Unknown drive type '{drive_type}'")
     if source_id is not None:
@@ -105,7 +108,7 @@ def extract_drives(
         if scope == SAMPLE:
             files = _first_chunks_of_tasks(files, drives, max(sample_size, 0))
             tags += ["page_no", "task_no"]
-        delivered = deliver_chunks(files, f"{folder}/chunks", *tags)
+        delivered = deliver_chunks(files, message, tags, f"{folder}/chunks")
         jobs = publish(_job_records(entries, drive_type, totals, delivered, folder), f"{folder}/jobs")
     return DriveExtraction(delivered, jobs)
 
@@ -120,7 +123,7 @@ def extract_folder(spark: SparkSession, root: str, folder: str, readers: Readers
     file_type = F.upper(extension(F.col("file_name")))
     documents = with_file_text(tree.contents(has_document_extension), readers)
     described = documents.withColumns({"file_type": file_type, "pieces": chunks(F.col("file_text"))})
-    delivered = deliver_chunks(described, f"{folder}/chunks", "file_path").output("messages")
+    delivered = deliver_chunks(described, chunk_message(), ["file_path"], f"{folder}/chunks").output("messages")
     return tree.listing().join(delivered.groupBy("file_path").count(), "file_path", "left").select(
         "file_path",
         file_type.alias("file_type"),

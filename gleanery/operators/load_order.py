@@ -73,7 +73,7 @@ def _level_by_joins(references: DataFrame) -> DataFrame:
     nodes = materialize(references.select(collection).distinct())
     edges = materialize(references.join(nodes.toDF("source_id", "parent"), ["source_id", "parent"], "semi"))
     first_choice = edges.groupBy(collection).agg(F.max("parent").alias("parent"), F.expr("int(count(*)) AS depends_on"))
-    choices = materialize(nodes.join(first_choice, collection, "left"))
+    choices = materialize(nodes.join(first_choice, collection, "left").fillna(0, ["depends_on"]))
     while True:
         levels = climb(choices, ["source_id"]).select(*collection, "depth")
         offered = levels.selectExpr("source_id", "node AS parent", f"coalesce(depth + 1, {_ENDLESS}) AS level")

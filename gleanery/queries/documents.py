@@ -15,8 +15,9 @@ from gleanery.operators.drives import (
     FlatDrives,
     PagedDrives,
     TreeDrives,
+    declared_format,
 )
-from gleanery.operators.file_text import number_chunks, with_file_text
+from gleanery.operators.file_text import ALL_READERS, container_format, number_chunks, with_file_text
 from gleanery.operators.keyring import Keyring
 from gleanery.plans.spec import SAMPLE
 from gleanery.sources.tables import read_table
@@ -133,6 +134,21 @@ def extract_file_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_file_text(files).select("entry_id", "status", "file_text")
 
 
+def extract_other_formats_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the PDF, RTF, older binary office, xlsx and pptx files into plain text, or say why they give none.
+
+    ``declared_format`` is what a file's name or media type claims; ``container`` is what its bytes are.
+    """
+    files = _entries_with_content(spark, data_dir).filter("NOT is_folder").select(
+        "entry_id",
+        declared_format(F.col("entry_name"), F.col("mime_type")).alias("declared_format"),
+        container_format(F.col("content")).alias("container"),
+        "content",
+    )
+    others = files.filter("declared_format IN ('pdf', 'rtf', 'doc', 'xls', 'ppt', 'xlsx', 'pptx')")
+    return with_file_text(others, ALL_READERS).select("entry_id", "declared_format", "container", "status", "file_text")
+
+
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every non-blank text at line ends into chunks of just over 5 KiB."""
     cut = number_chunks(read_table(spark, data_dir, "documents", heavy=True), chunks(F.col("text")), "doc_id")

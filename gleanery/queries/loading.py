@@ -17,7 +17,7 @@ from gleanery.session import side_by_side
 from gleanery.sinks.publish import publish
 from gleanery.sources.tables import read_table, stream_table
 from gleanery.storage import fresh_folder
-from gleanery.streaming.records import extract_stream, load_stream, store_each_once
+from gleanery.streaming.records import extract_stream, forward_once, load_stream, store_each_once
 
 
 def load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,15 @@ DISTINCT_MESSAGES_SQL = """
     SELECT min(seq) AS first_seq, job_id, body, count(*) AS deliveries FROM record_messages GROUP BY job_id, body"""
 
 
+def stream_forward_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward every message when it first arrives, remembering only the last hour's messages to drop their copies."""
+    forwarded = forward_once(stream_table(spark, data_dir, "record_messages"), fresh_folder(spark, "stream-forward"))
+    return forwarded.select("job_id", "body")
+
+
+FORWARDED_MESSAGES_SQL = "SELECT DISTINCT job_id, body FROM record_messages"
+
+
 def stream_extract_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract employees and pay checks as streams, and compare what their statuses claim with what was delivered."""
 

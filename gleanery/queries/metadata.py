@@ -47,6 +47,11 @@ COLLECTION_METADATA_SQL = f"""
     FROM (SELECT *, {sql.canonical_type("type_name")} AS data_type FROM source_columns) GROUP BY ALL"""
 
 
+def metadata_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the metadata of every collection as the JSON document from which clients build their requests."""
+    return metadata.metadata_documents(source_metadata(spark, data_dir))
+
+
 def validate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every stored extraction request against the sources' metadata and report its first problem."""
     table = partial(read_table, spark, data_dir)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.chunk_messages import parse_chunk_messages
-from gleanery.jobs.dispatch import repost_unfinished
+from gleanery.jobs.dispatch import dispatch_drives, repost_unfinished
 from gleanery.operators import task_durations, task_status
 from gleanery.operators.keyring import Keyring
 from gleanery.operators.task_contexts import FILE_MEMBERS, listed_files, with_opened_contexts
 from gleanery.operators.task_status import PENDING, STATUS
 from gleanery.sinks.publish import publish
-from gleanery.sources.tables import read_table, stream_table
+from gleanery.sources.files import stream_files
+from gleanery.sources.tables import SCHEMAS, read_table, stream_table
 from gleanery.storage import fresh_folder
 from gleanery.streaming.monitor import monitor_jobs, task_status_table
 from gleanery.streaming.routing import route_stream
@@ -50,6 +51,20 @@ def stream_route_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.log.read().selectExpr("seq", "task_id", "job_id", "route", "failed_attempts AS attempts", "missing_files")
 
 
+def run_drive_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatch a job for every drive, work off the posted tasks and roll their reports up to each job's outcome.
+
+    The files are in a table that doesn't change during the run, so a task that can't fetch one is not retried.
+    """
+    folder = fresh_folder(spark, "service")
+    _, entries, keyring = _worker_inputs(spark, data_dir)
+    dispatch = dispatch_drives(entries, keyring, f"{folder}/dispatch")
+    pending = stream_files(spark, dispatch.pending.path, SCHEMAS["task_messages"])
+    reports = work_off_tasks(pending, entries, keyring, f"{folder}/worker", max_retries=0).status_queue()
+    outcomes = task_status.roll_up_strictly(dispatch.jobs.rows, reports)
+    return dispatch.jobs.rows.drop("state").join(outcomes, "job_id").drop("job_id")
+
+
 def latest_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all reports into the stored status table: a later one replaces an earlier one but keeps its place."""
     table = task_status_table(spark, fresh_folder(spark, "monitor"))

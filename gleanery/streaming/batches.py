@@ -3,15 +3,27 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from gleanery.storage import scratch_scope
 
 
-def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Call ``handle`` with every batch that has arrived and its id, and return when none is left.
+def run_until_idle(writer: DataStreamWriter, folder: str) -> None:
+    """Work off all that has arrived, and return.
 
-    Progress is kept in ``<folder>/checkpoint``, so the next call goes on where this one ended or was stopped. A
-    batch that was cut short comes again under the same id, so ``handle`` must write by that id. The scratch
+    Progress is kept in ``<folder>/checkpoint``, so the next call goes on where this one ended or was stopped.
+    """
+    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object]) -> None:
+    """``run_until_idle``, calling ``handle`` with every batch and its id.
+
+    A batch that was cut short comes again under the same id, so ``handle`` must write by that id. The scratch
     tables of a batch are removed when it ends.
     """
 
@@ -19,9 +31,4 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], Non
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    run_until_idle(stream.writeStream.foreachBatch(handle_batch), folder)

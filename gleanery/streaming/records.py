@@ -1,7 +1,7 @@
 """Streams of record messages: producing them, storing each once, typing them and protecting them.
 
-A redelivery counts however late it comes, so no watermark could ever release state. These jobs therefore keep
-none in Spark's state store: what they know lies in their output tables, which grow to any size.
+Where a redelivery counts however late it comes, no watermark could ever release state. Such jobs keep none in
+Spark's state store: what they know lies in their output tables, which grow to any size.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ from gleanery.sinks.logs import BatchLog, StatusLog
 from gleanery.sinks.merged_table import MergedTable
 from gleanery.sinks.publish import OUTPUT
 from gleanery.storage import materialize
-from gleanery.streaming.batches import drain
+from gleanery.streaming.batches import drain, run_until_idle
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,21 @@ def store_each_once(deliveries: DataFrame, folder: str) -> MergedTable:
     return table
 
 
+def forward_once(deliveries: DataFrame, folder: str, remember: str = "1 hour") -> DataFrame:
+    """Append each message to ``<folder>/messages`` when it first arrives, and drop copies that follow within ``remember``.
+
+    This suits consumers that read on as a stream, and brokers that redeliver soon or never. It is the one job here
+    that uses the state store: a digest per recent message. The watermark follows the time of consumption, so no
+    message is ever dropped for being late.
+    """
+    digest = F.unhex(F.sha2("body", 256))
+    stamped = deliveries.withColumns({"consumed_at": F.current_timestamp(), "digest": digest})
+    firsts = stamped.withWatermark("consumed_at", remember).dropDuplicatesWithinWatermark(["job_id", "digest"])
+    sink = firsts.select(deliveries.columns).writeStream.format("parquet").option("path", f"{folder}/messages")
+    run_until_idle(sink, folder)
+    return deliveries.sparkSession.read.schema(deliveries.schema).parquet(f"{folder}/messages")
+
+
 def load_stream(messages: DataFrame, target: Target, folder: str) -> tuple[MergedTable, BatchLog]:
     """Keep a typed table with the values and ``seq`` of each key's first good message; returns its quarantine too."""
     spark = messages.sparkSession

@@ -71,7 +71,7 @@ def _new_chunks(shares: DataFrame, texts: DataFrame, delivered: DataFrame) -> Da
     due = wanted.join(given, _FILE_OF_TASK, "left").fillna(0, ["given"]).filter("taken > given")
     pieces = F.expr("slice(pieces, given + 1, taken - given)")
     numbered = number_chunks(due.join(texts, "file_id"), pieces, *_FILE_OF_TASK, "given", "file.*")
-    return numbered.withColumn("chunk_number", F.expr("given + chunk_number")).select("*", chunk_message())
+    return numbered.withColumn("chunk_number", F.expr("given + chunk_number")).withColumn("message", chunk_message())
 
 
 def work_off_tasks(
