@@ -89,7 +89,7 @@ def _extract(spark: SparkSession, options: Options) -> Summary:
 def _extract_drives(spark: SparkSession, options: Options) -> Summary:
     """Deliver the text of the documents of drives in chunks."""
     done = extract_drives(
-        read_table(spark, options.data, "drive_entries", heavy=True),
+        read_table(spark, options.data, "drive_entries"),
         options.drive_type,
         options.output,
         source_id=options.drive,
@@ -128,7 +128,7 @@ def _monitor(spark: SparkSession, options: Options) -> Summary:
 
 def _load(spark: SparkSession, options: Options) -> Summary:
     """Load the staff collections from their messages into typed tables."""
-    messages = read_table(spark, options.data, "record_messages", heavy=True)
+    messages = read_table(spark, options.data, "record_messages")
     _, report = load_schema(messages, staff_targets(options.minimal), options.output)
     return {"tables": [line.asDict() for line in report.rows.collect()]}
 

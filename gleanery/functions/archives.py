@@ -13,8 +13,7 @@ ship_with_tasks(__name__)
 
 def _outermost(archive: zipfile.ZipFile, member: str, local_name: str) -> Iterator[ElementTree.Element]:
     """The elements of this name, in any namespace and in document order, that lie in no other such element."""
-    with archive.open(member) as xml:
-        unvisited = [ElementTree.parse(xml).getroot()]
+    unvisited = [ElementTree.fromstring(archive.read(member))]
     while unvisited:
         element = unvisited.pop()
         if element.tag.rpartition("}")[2] == local_name:

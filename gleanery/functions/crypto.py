@@ -1,10 +1,14 @@
 """The format of a sealed value: ``<key version>#<Base64 of a random IV and the AES-128 ciphertext>``."""
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java tests listed characters against a bit set, more than twice as fast as it tests three ranges.
+_VERSION_AND_BASE64 = rf"\A[0-9]++#[{ascii_letters}{digits}+/]+={{0,2}}\z"
+
 
 @dataclass(frozen=True)
 class Cipher:
@@ -38,10 +42,10 @@ def sealed_version(sealed: Column) -> Column:
 
 def sealed_payload(sealed: Column) -> Column:
     """The bytes after the version; null unless they are standard Base64, padded or not."""
-    text = F.substr(sealed, F.instr(sealed, "#") + 1)
-    rest = F.octet_length(text) % 4
-    whole = F.when(F.endswith(text, F.lit("=")), rest == 0).otherwise(rest != 1)
-    return F.when(whole & F.rlike(text, F.lit(r"\A[A-Za-z0-9+/]+={0,2}\z")), F.unbase64(text))
+    start = F.instr(sealed, "#")
+    rest = (F.octet_length(sealed) - start) % 4
+    whole = F.when(F.endswith(sealed, F.lit("=")), rest == 0).otherwise(rest != 1)
+    return F.when(whole & F.rlike(sealed, F.lit(_VERSION_AND_BASE64)), F.unbase64(F.substr(sealed, start + 1)))
 
 
 def unseal(payload: Column, key: Column, cipher: Cipher = CBC) -> Column:

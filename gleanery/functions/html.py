@@ -6,49 +6,45 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.columns import using
 from gleanery.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Elements that may stand within a word. All other tags keep words apart.
-INLINE_ELEMENTS = (
-    "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "em", "font", "i", "ins", "kbd", "mark", "s",
-    "samp", "small", "span", "strike", "strong", "sub", "sup", "tt", "u", "var", "wbr",
-)
+# Elements that may stand within a word, and those that belong in a document's head.
+_INLINE_NAMES = "abbr|b|bdi|big|cite|code|del|em|font|i|ins|kbd|mark|s|samp|small|span|strong|sub|sup|tt|u|var|wbr"
+_HEAD_NAMES = "base|link|meta|noscript|template|title"
 
-# What follows a tag's name, up to its '>' or the end of a cut document. Quoted values may hold a '>'.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
+# These patterns describe what follows a '<'. Markup that is cut off runs to the end of the document.
 _NAME_END = r"(?![^\s/>])"
-_TAG = rf"/?[a-z]{_ATTRIBUTES}"
-_HIDDEN = (
-    rf"!--(?:-?>|.*?(?:--!?>|\z))|(?:[!?]|/(?![a-z]|\z))[^>]*+>?"
-    rf"|(?<raw>script|style){_NAME_END}{_ATTRIBUTES}.*?(?:</\k<raw>{_NAME_END}[^>]*+>?|\z)"
-)
-# One pass from left to right reduces all markup to '<' NUL name '>', where hidden parts have no name.
-_MARKUP = rf"(?is)<(?:{_HIDDEN}|(?=(?<name>/?[a-z][^\s/>]*+)){_TAG})"
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))|(?:[!?]|/(?![a-z]|\z))[^>]*+>?"
+_CODE = "|".join(rf"{name}{_NAME_END}{_REST_OF_TAG}.*?(?:</{name}{_NAME_END}[^>]*+>?|\z)" for name in ("script", "style"))
+_MARKUP = rf"(?>{_COMMENT}|{_CODE}|/?[a-z]{_REST_OF_TAG})"
+_INLINE_TAG = rf"""/?(?:{_INLINE_NAMES}){_NAME_END}(?:[^<>"']++|"[^<>"]*+"|'[^<>']*+')*+>"""
 
 
-def _resolve_references(texts: pa.Array) -> pa.Array:
-    return pa.array([text and unescape(text) for text in texts.to_pylist()], pa.string())
+def _up_to(name: str) -> str:
+    return rf"(?:[^<]++|<(?!{name}{_NAME_END}){_MARKUP}?+)*+"
+
 
+_HEAD_CONTENT = rf"(?:[^<]++|<(?>{_COMMENT}|{_CODE}|/?(?:{_HEAD_NAMES}){_NAME_END}{_REST_OF_TAG}|(?![/a-z])))*+"
+# All that precedes the body tag, or without one, the head; group 1 is what precedes that head.
+_NOT_BODY = rf"(?is)\A(?:{_up_to('body')}(?=<)|({_up_to('head')})<head{_REST_OF_TAG}{_HEAD_CONTENT})"
+# An inline tag separates only where dropping it would make up a character reference, as in '&am<b>p;'.
+_SEPARATOR = rf"<(?!(?={_INLINE_TAG})(?<!&[#a-z0-9]{{0,32}}<)){_MARKUP}"
+_SEPARATORS = rf"(?is){_SEPARATOR}(?:{_SEPARATOR})*+"
 
-def _body(outline: Column) -> Column:
-    """What follows the opening body tag, or without one, everything outside the head."""
-    start = F.regexp_instr(outline, F.lit(r"(?i)<\x00body>"))
-    # A head ends at its closing tag or at the first element that can't be part of it.
-    head = r"(?is)<\x00head>.*?(?=<\x00(?!/?(?:title|meta|link|base|noscript|template|)>)|\z)"
-    return F.when(start > 0, F.substr(outline, start)).otherwise(F.regexp_replace(outline, head, ""))
+
+def _resolve_references(texts: pa.Array) -> pa.Array:
+    return pa.array([text and unescape(text) for text in texts.to_pylist()], pa.string())
 
 
 def body_text(html: Column) -> Column:
-    """The character data of a document's body, with single spaces between words, paragraphs and list entries.
+    """The character data of a document's body, with a space wherever markup separates blocks or list entries.
 
-    Tags, comments, scripts and styles are removed in the JVM. Character references are resolved last, and
-    once, by the HTML5 table in Python's standard library. Broken markup is no error.
+    Tags, comments, scripts and styles are removed in the JVM, and broken markup is no error. Character references
+    are resolved last, and once, by the HTML5 table in Python's standard library.
     """
-    outline = F.regexp_replace(F.make_valid_utf8(html), _MARKUP, "<\x00${name}>")
-    # A tag in the middle of what would become a reference, as in '&am<b>p;', still keeps the halves apart.
-    inline = rf"(?i)<\x00(?<!&[#a-z0-9]{{0,32}}<\x00)(?:/?(?:{'|'.join(INLINE_ELEMENTS)}))?>"
-    text = F.regexp_replace(F.regexp_replace(using(outline, _body), inline, ""), r"(?:<\x00[^>]*+>)++", " ")
+    body = F.regexp_replace(html, _NOT_BODY, "$1 ")
+    text = F.regexp_replace(F.regexp_replace(body, _SEPARATORS, " "), f"(?i)<{_INLINE_TAG}", "")
     return F.arrow_udf(_resolve_references, "string")(F.trim(text))

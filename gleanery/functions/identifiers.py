@@ -22,7 +22,7 @@ PHONE_SHAPES = {
 }
 
 # The look-ahead dismisses ordinary letters with one test instead of one for each shape.
-_MENTION = rf"(?=[0-9(+])(?<![0-9-])(?:{'|'.join([SSN_SHAPE, *PHONE_SHAPES.values()])})(?![0-9-])"
+_MENTION = rf"(?=[0123456789(+])(?<![0-9-])(?:{'|'.join([SSN_SHAPE, *PHONE_SHAPES.values()])})(?![0-9-])"
 
 
 def _has_shape(value: Column, shape: str) -> Column:

@@ -6,7 +6,9 @@ looks like one. So strings and numbers are first rewritten as strings that start
 is parsed within an envelope. The envelope's names have no mark, which means that no input can imitate them.
 """
 
-from collections.abc import Iterable
+import json
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from gleanery.functions.columns import with_costly_columns
 
-MARK = "~"
+MARK = ":"
 
 _STRING = r'(?s)"((?:[^"\\]++|\\.?)*+)"?'
 _NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
@@ -52,6 +54,23 @@ def with_strict_json(
     return parsed.withColumn(name, F.expr(value))
 
 
+def with_flat_object(rows: DataFrame, name: str, text: Column, members: Sequence[str]) -> DataFrame:
+    """``with_strict_json`` for ``object_type(members)``, with a short cut for messages as an extraction writes them.
+
+    Those are compact, have their members in order and seldom an escape or a fraction. One match of a regular
+    expression checks such a message and takes it apart, and the costlier parser sees only the others.
+    """
+    # The colon in front of each value serves as its mark.
+    value = rf'''({MARK})(?:"([^\x00-\x1f"\\]*+)"|(-?+[1-9][0-9]*+|0))(?:,(?=")|(?=\}}))'''
+    in_order = "".join(f"(?:{re.escape(json.dumps(each))}{value})?+" for each in members)
+    lines = f"${3 * len(members) + 1}" + "".join(f"\n${n}${n + 1}${n + 2}" for n in range(1, 3 * len(members), 3))
+    usual = F.split(F.regexp_replace(text, rf"(?s)\A(?:\{{{in_order}(\}}\z)|.*)", lines), "\n")
+    leaves = (F.expr(f"nullif(_usual[{place}], '')").alias(MARK + each) for place, each in enumerate(members, 1))
+    is_usual = F.expr("_usual[0] != ''")
+    parsed = with_strict_json(rows.withColumn("_usual", usual), name, F.when(~is_usual, text), object_type(members))
+    return parsed.withColumn(name, F.when(is_usual, F.struct(*leaves)).otherwise(F.col(name))).drop("_usual")
+
+
 def member(parsed: Column, name: str) -> Column:
     """The leaf for a member of a parsed object; null if the member is absent or null."""
     return parsed[MARK + name]

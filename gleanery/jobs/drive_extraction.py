@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,16 +100,15 @@ def extract_drives(
 
     with scratch_scope(spark):
         drives = DRIVE_TYPES[drive_type](entries)
-        admitted = drives.admitted()
-        described, totals = side_by_side(spark, [lambda: drives.describe(admitted), drives.totals])
-        files = with_file_text(described, readers).select(
+        files = with_file_text(drives.documents(), readers).select(
             "*", drive_job_id(folder), chunks(F.col("file_text")).alias("pieces")
         )
         tags = ["job_id", "source_id", "entry_id"]
         if scope == SAMPLE:
             files = _first_chunks_of_tasks(files, drives, max(sample_size, 0))
             tags += ["page_no", "task_no"]
-        delivered = deliver_chunks(files, message, tags, f"{folder}/chunks")
+        deliver = partial(deliver_chunks, files, message, tags, f"{folder}/chunks")
+        delivered, totals = side_by_side(spark, [deliver, drives.totals])
         jobs = publish(_job_records(entries, drive_type, totals, delivered, folder), f"{folder}/jobs")
     return DriveExtraction(delivered, jobs)
 
@@ -124,7 +124,7 @@ def extract_folder(spark: SparkSession, root: str, folder: str, readers: Readers
     documents = with_file_text(tree.contents(has_document_extension), readers)
     described = documents.withColumns({"file_type": file_type, "pieces": chunks(F.col("file_text"))})
     delivered = deliver_chunks(described, chunk_message(), ["file_path"], f"{folder}/chunks").output("messages")
-    return tree.listing().join(delivered.groupBy("file_path").count(), "file_path", "left").select(
+    return tree.listing.join(delivered.groupBy("file_path").count(), "file_path", "left").select(
         "file_path",
         file_type.alias("file_type"),
         "file_size",

@@ -11,6 +11,7 @@ from gleanery.functions.identifiers import mentions, ssn_verdict
 from gleanery.functions.text import trim
 from gleanery.operators.drives import DRIVE_TYPES, TreeDrives
 from gleanery.operators.file_text import chunk_count, with_file_text
+from gleanery.sources.files import spread
 
 
 def coverage(entries: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def coverage(entries: DataFrame) -> DataFrame:
     reaches, so no content is shuffled.
     """
     is_document = reduce(or_, (kind.is_document() for kind in DRIVE_TYPES.values()))
-    files = entries.filter("NOT is_folder").withColumn("is_document", is_document)
+    files = spread(entries).filter("NOT is_folder").withColumn("is_document", is_document)
     judged = with_file_text(files.withColumn("content", F.expr("IF(is_document, content, NULL)"))).select(
         "source_id",
         F.expr(f"drive_type = '{TreeDrives.drive_type}' AS walked"),
@@ -40,7 +41,7 @@ def coverage(entries: DataFrame) -> DataFrame:
 
 
 def _file_mentions(entries: DataFrame) -> DataFrame:
-    texts = with_file_text(entries.filter("NOT is_folder AND content IS NOT NULL"))
+    texts = with_file_text(spread(entries).filter("NOT is_folder AND content IS NOT NULL"))
     found = with_costly_columns(texts, found=mentions(F.col("file_text")))
     return found.filter("size(found) > 0").select("entry_id", "source_id", "found")
 

@@ -10,6 +10,7 @@ from gleanery.functions.text import extension
 from gleanery.operators.folders import DRIVE, folder_links, join_parent, sibling_order
 from gleanery.operators.hierarchy import ROOTED, climb, lineage
 from gleanery.operators.numbering import number_rows
+from gleanery.sources.files import spread
 from gleanery.storage import materialize
 
 FILES_PER_TASK = 10
@@ -82,20 +83,24 @@ class Drives(ABC):
 
     @abstractmethod
     def describe(self, files: DataFrame) -> DataFrame:
-        """Add the ``FILE_COLUMNS`` to rows of ``admitted`` or ``tasks``."""
+        """Add the ``FILE_COLUMNS`` to admitted entries or to rows of ``tasks``."""
 
-    def admitted(self) -> DataFrame:
-        """The entries that an extraction takes, with their content."""
-        return self.entries.filter(self.is_document())
+    def admit(self, entries: DataFrame) -> DataFrame:
+        """Those of the listing's entries that an extraction takes."""
+        return entries.filter(self.is_document())
+
+    def documents(self) -> DataFrame:
+        """The admitted entries, described and with their content."""
+        return self.describe(self.admit(spread(self.entries)))
 
     def tasks(self) -> DataFrame:
         """The admitted entries, without content, with ``page_no``, ``task_no`` and ``slot``, all from 1."""
-        placed = number_rows(self.admitted().drop("content"), DRIVE, self.listing_order, "place")
+        placed = number_rows(self.admit(self.entries).drop("content"), DRIVE, self.listing_order, "place")
         return _cut_into_tasks(placed.withColumn("page_no", F.expr("1L")))
 
     def totals(self) -> DataFrame:
         """The numbers of ``files`` and ``tasks`` of every drive that has any. This needs no sorting."""
-        return _count_tasks(self.admitted(), "source_id")
+        return _count_tasks(self.admit(self.entries), "source_id")
 
 
 class FlatDrives(Drives):
@@ -132,8 +137,8 @@ class TreeDrives(Drives):
             "source_id", "node", "folder_place", "concat('/', array_join(names, '/')) AS file_path"
         )
 
-    def admitted(self) -> DataFrame:
-        return join_parent(super().admitted(), self.reached_folders, "inner")
+    def admit(self, entries: DataFrame) -> DataFrame:
+        return join_parent(super().admit(entries), self.reached_folders, "inner")
 
     def describe(self, files: DataFrame) -> DataFrame:
         named = files.selectExpr("*", "entry_name AS file_name", "size_bytes AS file_size")

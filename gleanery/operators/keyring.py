@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.columns import with_costly_columns
+from gleanery.functions.columns import using, with_costly_columns
 from gleanery.functions.crypto import CBC, Cipher, aes_key, seal, sealed_payload, sealed_version, unseal
 from gleanery.plans.transformations import Transformation
 
@@ -57,7 +57,7 @@ class Keyring:
     def _open(self, sealed: Column) -> Column:
         key = F.try_element_at(_ALL_KEYS, sealed_version(sealed))
         complaint = F.when(F.isnotnull(sealed), F.raise_error("A sealed value doesn't open"))
-        return F.coalesce(unseal(sealed_payload(sealed), key, self.cipher), complaint)
+        return F.coalesce(using(sealed_payload(sealed), lambda payload: unseal(payload, key, self.cipher)), complaint)
 
     def transformations(self) -> tuple[Transformation, Transformation]:
         """'Seal' and 'Open', which a spec can apply at any depth. A value that doesn't open fails the job."""
@@ -76,7 +76,8 @@ class Keyring:
         keys = self.catalog.select(F.col("key_version").alias("_version"), aes_key(F.col("key_text")).alias("_key"))
         # Spark broadcasts the catalog after a check of its size, and shuffles only if it is large.
         keyed = rows.withColumn("_version", sealed_version(F.col(sealed))).join(keys, "_version", "left")
-        opened = with_costly_columns(keyed, _text=unseal(sealed_payload(F.col(sealed)), F.col("_key"), self.cipher))
+        decoded = keyed.withColumn("_payload", sealed_payload(F.col(sealed)))
+        opened = with_costly_columns(decoded, _text=unseal(F.col("_payload"), F.col("_key"), self.cipher))
         status = F.expr(f"""
             CASE WHEN `{sealed}` IS NULL THEN 'missing' WHEN _version IS NULL THEN 'bad_format'
                  WHEN _key IS NULL THEN 'unknown_key' WHEN _text IS NULL THEN 'bad_cipher' ELSE 'ok' END""")
@@ -84,4 +85,4 @@ class Keyring:
             complaint = F.concat(F.lit(f"A value of {sealed} doesn't open: "), status)
             opened = opened.filter(F.isnull(F.assert_true(status.isin("ok", "missing"), complaint)))
         result = F.struct(status.alias("status"), F.expr("_version AS key_version"), F.expr("_text AS text"))
-        return opened.withColumn(name, result).drop("_version", "_key", "_text")
+        return opened.withColumn(name, result).drop("_version", "_key", "_payload", "_text")

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from gleanery.functions.columns import column_named
 from gleanery.functions.json_documents import count_values
 from gleanery.operators.sampling import random_rows
+from gleanery.sources.files import spread
 from gleanery.storage import materialize_measured
 
 # 2^15 registers: a standard error of about 0.6% for 32 KiB a column.
@@ -102,7 +103,7 @@ def message_shapes(messages: DataFrame) -> DataFrame:
     ``is_union`` marks paths that hold more than one kind besides null.
     """
     kinds = F.expr("count_if(kind != 'null')").over(Window.partitionBy("collection_name", "attr_path"))
-    return count_values(messages, "collection_name", "body").withColumn("is_union", kinds > 1)
+    return count_values(spread(messages), "collection_name", "body").withColumn("is_union", kinds > 1)
 
 
 def compare_shares(counts: DataFrame, weights: DataFrame) -> DataFrame:

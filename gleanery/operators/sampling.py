@@ -12,6 +12,8 @@ from gleanery.operators.numbering import number_rows
 # Up to this size Spark cuts a sample down in every input partition before it shuffles. The candidates of a
 # larger sample would all meet in one task, so it is numbered across the cluster instead.
 SMALL_SAMPLE = 1000
+# With that size, this bounds the candidates that meet, however many partitions the input has.
+MAX_SAMPLING_TASKS = 8192
 
 PLACE = "_place"
 
@@ -25,7 +27,7 @@ def placed_first_rows(rows: DataFrame, size: int, order: Sequence[str], per: Seq
     if per:
         ranked = rows.withColumn(PLACE, rank).filter(F.col(PLACE) <= size)
     else:
-        ranked = rows.orderBy(*sort_key).limit(size).withColumn(PLACE, rank)
+        ranked = rows.coalesce(MAX_SAMPLING_TASKS).orderBy(*sort_key).limit(size).withColumn(PLACE, rank)
     return ranked.withColumn(PLACE, F.expr(f"{PLACE} - 1L"))
 
 

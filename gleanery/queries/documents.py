@@ -20,19 +20,20 @@ from gleanery.operators.drives import (
 from gleanery.operators.file_text import ALL_READERS, container_format, number_chunks, with_file_text
 from gleanery.operators.keyring import Keyring
 from gleanery.plans.spec import SAMPLE
+from gleanery.sources.files import spread
 from gleanery.sources.tables import read_table
 from gleanery.storage import fresh_folder
 
 _PLANNED_FILE = ("entry_id", "source_id", "task_no", "slot", "file_path", "file_type")
 
 
-def _entries_with_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "drive_entries", heavy=True)
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "drive_entries")
 
 
 def plan_flat_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the documents of every flat drive, in listing order, into tasks of ten files."""
-    drives = FlatDrives(read_table(spark, data_dir, "drive_entries"))
+    drives = FlatDrives(_entries(spark, data_dir))
     return drives.describe(drives.tasks()).select(*_PLANNED_FILE)
 
 
@@ -46,7 +47,7 @@ FLAT_TASKS_SQL = f"""
 
 def plan_tree_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the documents of every folder-tree drive, in walking order, into tasks of ten files."""
-    drives = TreeDrives(read_table(spark, data_dir, "drive_entries"))
+    drives = TreeDrives(_entries(spark, data_dir))
     return drives.describe(drives.tasks()).select(*_PLANNED_FILE)
 
 
@@ -68,7 +69,7 @@ TREE_TASKS_SQL = f"""
 
 def plan_paged_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the documents on each listing page of every paged drive into tasks of ten files."""
-    tasks = PagedDrives(read_table(spark, data_dir, "drive_entries")).tasks()
+    tasks = PagedDrives(_entries(spark, data_dir)).tasks()
     return tasks.select("entry_id", "source_id", "page_no", "task_no", "slot")
 
 
@@ -86,7 +87,7 @@ PAGED_TASKS_SQL = f"""
 def dispatch_drive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a job on every drive, post its tasks with sealed contexts, and return each job's totals and state."""
     keyring = Keyring(read_table(spark, data_dir, "key_catalog"))
-    dispatch = dispatch_drives(read_table(spark, data_dir, "drive_entries"), keyring, fresh_folder(spark, "dispatch"))
+    dispatch = dispatch_drives(_entries(spark, data_dir), keyring, fresh_folder(spark, "dispatch"))
     return dispatch.jobs.rows.drop("job_id")
 
 
@@ -102,7 +103,7 @@ DRIVE_JOB_TOTALS_SQL = f"""
 
 
 def _extract_all_drives(spark: SparkSession, data_dir: str, drive_type: str) -> DataFrame:
-    extraction = extract_drives(_entries_with_content(spark, data_dir), drive_type, fresh_folder(spark, "drives"))
+    extraction = extract_drives(_entries(spark, data_dir), drive_type, fresh_folder(spark, "drives"))
     return extraction.chunks.select("entry_id", "chunk_number", "source_id", *FILE_COLUMNS, "file_content")
 
 
@@ -123,14 +124,14 @@ def extract_paged_drive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_drive_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the first five chunks of every task of the flat drives."""
-    entries, folder = _entries_with_content(spark, data_dir), fresh_folder(spark, "drives")
+    entries, folder = _entries(spark, data_dir), fresh_folder(spark, "drives")
     extraction = extract_drives(entries, FlatDrives.drive_type, folder, scope=SAMPLE, sample_size=5)
     return extraction.chunks.select("entry_id", "chunk_number", "source_id", "task_no", "file_content")
 
 
 def extract_file_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every file into plain text, or say why it gives none."""
-    files = _entries_with_content(spark, data_dir).filter("NOT is_folder")
+    files = spread(_entries(spark, data_dir)).filter("NOT is_folder")
     return with_file_text(files).select("entry_id", "status", "file_text")
 
 
@@ -139,7 +140,7 @@ def extract_other_formats_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``declared_format`` is what a file's name or media type claims; ``container`` is what its bytes are.
     """
-    files = _entries_with_content(spark, data_dir).filter("NOT is_folder").select(
+    files = spread(_entries(spark, data_dir)).filter("NOT is_folder").select(
         "entry_id",
         declared_format(F.col("entry_name"), F.col("mime_type")).alias("declared_format"),
         container_format(F.col("content")).alias("container"),
@@ -151,7 +152,7 @@ def extract_other_formats_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every non-blank text at line ends into chunks of just over 5 KiB."""
-    cut = number_chunks(read_table(spark, data_dir, "documents", heavy=True), chunks(F.col("text")), "doc_id")
+    cut = number_chunks(spread(read_table(spark, data_dir, "documents")), chunks(F.col("text")), "doc_id")
     return cut.selectExpr("*", "bigint(octet_length(file_content)) AS chunk_bytes")
 
 
@@ -174,21 +175,21 @@ DOCUMENT_CHUNKS_SQL = rf"""
 
 def extract_html_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every web page into the text of its body; ``solid_text`` is the same without ASCII white space."""
-    pages = read_table(spark, data_dir, "pages", heavy=True)
+    pages = spread(read_table(spark, data_dir, "pages"))
     texts = pages.select("page_id", body_text(F.col("html")).alias("body_text"))
-    return texts.withColumn("solid_text", F.regexp_replace("body_text", r"\s+", ""))
+    return texts.withColumn("solid_text", F.regexp_replace(F.replace("body_text", F.lit(" ")), r"[\t-\r]", ""))
 
 
 def drive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every drive how many files an extraction covers, and why the others give no text."""
-    return discovery.coverage(_entries_with_content(spark, data_dir))
+    return discovery.coverage(_entries(spark, data_dir))
 
 
 def scan_file_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the SSNs and phone numbers in every drive file that mentions any."""
-    return discovery.count_identifiers(_entries_with_content(spark, data_dir))
+    return discovery.count_identifiers(_entries(spark, data_dir))
 
 
 def locate_employee_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the drive files that mention each employee's SSN."""
-    return discovery.files_mentioning(read_table(spark, data_dir, "employees"), _entries_with_content(spark, data_dir))
+    return discovery.files_mentioning(read_table(spark, data_dir, "employees"), _entries(spark, data_dir))

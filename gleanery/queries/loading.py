@@ -22,7 +22,7 @@ from gleanery.streaming.records import extract_stream, forward_once, load_stream
 
 def load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the employee messages into a typed table with a primary key, setting bad messages aside."""
-    messages = read_table(spark, data_dir, "record_messages", heavy=True)
+    messages = read_table(spark, data_dir, "record_messages")
     return load_collection(messages, EMPLOYEES, fresh_folder(spark, "load")).table.rows
 
 
@@ -31,7 +31,7 @@ LOADED_EMPLOYEES_SQL = f"SELECT * EXCLUDE (seq) FROM {sql.loaded_rows(EMPLOYEES)
 
 def bulk_load_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five staff collections, verify their row counts and count the rows that break a foreign key."""
-    messages = read_table(spark, data_dir, "record_messages", heavy=True)
+    messages = read_table(spark, data_dir, "record_messages")
     _, report = load_schema(messages, staff_targets(), fresh_folder(spark, "load"))
     return report.rows
 
@@ -77,7 +77,7 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     employees = read_table(spark, data_dir, "employees")
     start = employees.select("id", "last_name", "email", F.col("salary").cast(MONEY), "manager_id")
     table = refreshable_table(start, EMPLOYEES.primary_key, folder)
-    upsert(table, read_table(spark, data_dir, "record_messages", heavy=True), EMPLOYEES, folder)
+    upsert(table, read_table(spark, data_dir, "record_messages"), EMPLOYEES, folder)
     return table.read()
 
 
@@ -92,7 +92,7 @@ REFRESHED_EMPLOYEES_SQL = f"""
 
 def stream_load_pay_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the stream of pay check messages into a typed table until the queue is idle."""
-    messages = stream_table(spark, data_dir, "record_messages", heavy=True)
+    messages = stream_table(spark, data_dir, "record_messages")
     table, _ = load_stream(messages, PAY_CHECKS, fresh_folder(spark, "stream-load"))
     return table.read()
 
@@ -122,7 +122,7 @@ def stream_extract_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract employees and pay checks as streams, and compare what their statuses claim with what was delivered."""
 
     def extract_and_tally(name: str) -> DataFrame:
-        run = extract_stream(stream_table(spark, data_dir, name, heavy=True), fresh_folder(spark, f"stream-{name}"))
+        run = extract_stream(stream_table(spark, data_dir, name), fresh_folder(spark, f"stream-{name}"))
         tally = run.batches().unionByName(run.messages.read(), allowMissingColumns=True)
         return tally.selectExpr(
             f"'{name}' AS collection_name",

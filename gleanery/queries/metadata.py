@@ -118,7 +118,7 @@ def describe_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_message_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the attribute tree that the messages of each collection really have, unions and recursion included."""
-    return profiling.message_shapes(read_table(spark, data_dir, "record_messages", heavy=True))
+    return profiling.message_shapes(read_table(spark, data_dir, "record_messages"))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

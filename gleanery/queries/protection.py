@@ -16,6 +16,7 @@ from gleanery.plans.targets import EMPLOYEES
 from gleanery.plans.transformations import standard_registry
 from gleanery.queries.extraction import extract_staff
 from gleanery.sinks.publish import OUTPUT
+from gleanery.sources.files import spread
 from gleanery.sources.tables import read_table, stream_table
 from gleanery.storage import fresh_folder
 from gleanery.streaming.records import protect_stream
@@ -34,7 +35,7 @@ def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
 def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the employees with SSN and e-mail address sealed, and open the stored values again as proof."""
     keyring = _keyring(spark, data_dir)
-    employees = read_table(spark, data_dir, "employees", heavy=True)
+    employees = spread(read_table(spark, data_dir, "employees"))
     stored = protection.protect_columns(employees, ["ssn", "email"], keyring, fresh_folder(spark, "protected")).rows
     for name in ("ssn", "email"):
         stored = keyring.with_opened(stored, f"{name}_sealed", name, strict=True)
@@ -79,7 +80,7 @@ def add_key_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def seal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store five attributes of each profile as one sealed value, and restore them from it with their types."""
     keyring = _keyring(spark, data_dir)
-    profiles = read_table(spark, data_dir, "employee_profiles", heavy=True)
+    profiles = read_table(spark, data_dir, "employee_profiles")
     records = profiles.select("id", "ssn", "dob", "salary", "phone_numbers", "addresses")
     stored = protection.protect_records(records, ["id"], keyring, fresh_folder(spark, "protected"))
     return protection.restore_records(stored.rows, records.drop("id").schema, keyring)
@@ -108,7 +109,7 @@ def extract_protected(spark: SparkSession, data_dir: str) -> DataFrame:
 def protect_document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chunks of all texts under authenticated encryption, and check that every stored chunk opens."""
     keyring = Keyring(read_table(spark, data_dir, "key_catalog"), GCM)
-    cut = number_chunks(read_table(spark, data_dir, "documents", heavy=True), chunks(F.col("text")), "doc_id")
+    cut = number_chunks(spread(read_table(spark, data_dir, "documents")), chunks(F.col("text")), "doc_id")
     stored = protection.protect_columns(cut, ["file_content"], keyring, fresh_folder(spark, "protected")).rows
     opened = keyring.with_opened(stored.withColumnRenamed("file_content_sealed", "sealed"), "sealed", "opened", strict=True)
     return opened.selectExpr("doc_id", "chunk_number", "sealed", "octet_length(sealed) AS sealed_length", _PLAIN_DIGEST)
@@ -117,7 +118,7 @@ def protect_document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_protect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seal the SSN of every employee message on its way from the queue to storage, and open it again as proof."""
     keyring = _keyring(spark, data_dir)
-    messages = stream_table(spark, data_dir, "record_messages", heavy=True)
+    messages = stream_table(spark, data_dir, "record_messages")
     stored = protect_stream(messages, EMPLOYEES, "ssn", keyring, fresh_folder(spark, "stream-protect")).read()
     opened = keyring.with_opened(stored.filter(f"{OUTPUT} = 'protected'"), "ssn_sealed", "opened", strict=True)
     return opened.selectExpr("seq", "id", "last_name", "key_version", "ssn_sealed", "opened.text AS ssn_opened")

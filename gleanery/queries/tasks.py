@@ -32,7 +32,7 @@ def _worker_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def open_task_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decrypt the context of every pending task and list its files, with the task's scope and sample size."""
-    pending = read_table(spark, data_dir, "task_messages", heavy=True).filter(PENDING)
+    pending = read_table(spark, data_dir, "task_messages").filter(PENDING)
     opened = with_opened_contexts(pending, Keyring(read_table(spark, data_dir, "key_catalog")))
     task = ("task_id", "job_scope", "sample_size")
     return listed_files(opened, "seq", *task).select("seq", "slot", *task, *FILE_MEMBERS)

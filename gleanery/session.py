@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An output and its side outputs are written in one pass; open writers spare that pass a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streams and climbs run the same plans again and again; these two let them reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

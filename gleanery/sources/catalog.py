@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gleanery.sources.files import read_files, spread
+from gleanery.sources.files import read_files
 from gleanery.sources.tables import SCHEMAS, table_path
 
 RELATIONAL = "relational"
@@ -55,7 +55,7 @@ def file_collection(
     def read(needed: StructType) -> DataFrame:
         # CSV fields are found by position, so its reader needs the whole schema.
         schema = ddl if file_format == "csv" else needed
-        return spread(read_files(spark, path, schema, file_format, **options), path)
+        return read_files(spark, path, schema, file_format, **options)
 
     return Collection(ddl, read, key)
 

@@ -1,17 +1,19 @@
 """Collections kept as files, read under a declared schema in batch or as a stream."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gleanery.storage import hadoop_path
+from gleanery.storage import file_size, hadoop_path
 
 # Avro needs the spark-avro package on the cluster.
 FORMATS = ("parquet", "orc", "avro", "json", "csv", "text")
 
 BYTES_PER_CORE = 128 * 2**20
-MIN_BYTES_PER_TASK = 512 * 2**10
+MIN_BYTES_PER_TASK = 256 * 2**10
+MAX_FILES_TO_SPREAD = 64
 
 # RFC 4180, with white space kept. A bare empty field is null and a quoted one is empty text.
 _CSV_DIALECT = {
@@ -64,26 +66,25 @@ def stream_files(
     # By default Spark ignores a file that is a week older than the newest; late files count here.
     reader.option("maxFileAge", "36500d")
     file_system, location = hadoop_path(spark, path)
-    if file_system.isFile(location):
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
-    return reader.parquet(path)
+    if not file_system.isFile(location):
+        return reader.parquet(path)
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    pattern = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
+    return spread(reader.parquet(pattern), sized_like=read_files(spark, path, schema))
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal the rows of a few modest files out to all cores, ahead of work that costs much per row.
 
-    Such files may be a single row group, which one task would process alone. Input that is large
-    enough to fill the cluster by itself is never shuffled.
+    Such a file may be a single row group, which one task would process alone. Input that is large enough to fill
+    the cluster by itself is never shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
-        return rows
-    files = file_system.listStatus(location)
-    if len(files) >= cores or any(file.isDirectory() for file in files):
+    # The JVM's array of paths is counted without being copied, which matters when there are millions.
+    files = (sized_like or rows)._jdf.inputFiles()
+    if len(files) >= min(cores, MAX_FILES_TO_SPREAD):
         return rows
-    size = sum(file.getLen() for file in files)
+    size = sum(file_size(spark, unquote(file)) for file in files)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if len(files) < tasks and size < cores * BYTES_PER_CORE else rows

@@ -5,13 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.storage import hadoop_path
+from gleanery.sources.files import BYTES_PER_CORE
+from gleanery.storage import hadoop_path, materialize_measured
+
+# Spark reckons that opening a file costs as much as reading 4 MiB, and so gives a task only 32 small documents.
+_BYTES_PER_OPENED_FILE = 64 * 2**10
 
 
 class FolderTree:
-    """One recursive listing of a folder, with ``file_name``, ``file_path`` below the folder and ``file_size``.
+    """One recursive listing of a folder.
 
-    Like all of Spark's file sources it passes over empty files and names that start with '.' or '_'.
+    ``listing`` has every file's ``file_name``, ``file_path`` below the folder and ``file_size``; making it opens no
+    file. Like all of Spark's file sources it passes over empty files and names that start with '.' or '_'.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -23,14 +28,16 @@ class FolderTree:
             F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
             F.col("length").alias("file_size"),
         ]
-
-    def listing(self) -> DataFrame:
-        """All files, of which none is opened."""
-        return self._files.select(*self._described)
+        cores = spark.sparkContext.defaultParallelism
+        self.listing, seen = materialize_measured(
+            self._files.select(*self._described).coalesce(cores), work=F.sum(F.col("file_size") + _BYTES_PER_OPENED_FILE)
+        )
+        self._tasks = max(cores, (seen["work"] or 0) // BYTES_PER_CORE)
 
     def contents(self, has_wanted_name: Callable[[Column], Column]) -> DataFrame:
         """The files whose URL-encoded name passes a test, with their ``content``.
 
         The test is made on the file's metadata, which Spark applies to the listing before it opens anything.
         """
-        return self._files.filter(has_wanted_name(F.col("_metadata.file_name"))).select(*self._described, "content")
+        wanted = self._files.filter(has_wanted_name(F.col("_metadata.file_name")))
+        return wanted.select(*self._described, "content").coalesce(self._tasks)

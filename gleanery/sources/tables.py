@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.sources.files import read_files, spread, stream_files
+from gleanery.sources.files import read_files, stream_files
 
 _ADDRESS = "street string, city string, region string, postal_code string, country string"
 _PERSON = "id bigint, first_name string, last_name string, ssn string, email string"
@@ -53,15 +53,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, heavy: bool = False) -> DataFrame:
-    """Read a standard table. ``heavy`` announces costly work per row, which should reach all cores."""
-    path = table_path(data_dir, name)
-    rows = read_files(spark, path, SCHEMAS[name])
-    return spread(rows, path) if heavy else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, heavy: bool = False) -> DataFrame:
-    """Read a standard table as a stream; ``heavy`` is as in ``read_table``."""
-    path = table_path(data_dir, name)
-    rows = stream_files(spark, path, SCHEMAS[name])
-    return spread(rows, path) if heavy else rows
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])

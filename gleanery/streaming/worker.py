@@ -16,6 +16,7 @@ from gleanery.operators.task_contexts import listed_files
 from gleanery.operators.task_status import PENDING
 from gleanery.session import side_by_side
 from gleanery.sinks.logs import BatchLog
+from gleanery.sources.files import spread
 from gleanery.storage import materialize
 from gleanery.streaming.batches import drain
 from gleanery.streaming.routing import MAX_RETRIES, Routes, fetch, open_deliveries, route
@@ -105,7 +106,7 @@ def work_off_tasks(
             output.reports.append(unfinished, f"{batch_id}-started")
 
         def read_files() -> DataFrame:
-            cut = with_file_text(fetch(deliveries, entries), readers).withColumn("pieces", chunks(F.col("file_text")))
+            cut = with_file_text(fetch(deliveries, spread(entries)), readers).withColumn("pieces", chunks(F.col("file_text")))
             return materialize(cut.selectExpr("file_id", "pieces", "coalesce(array_size(pieces), 0) AS chunk_count"))
 
         _, texts = side_by_side(batch.sparkSession, [report_starts, read_files])

@@ -9,6 +9,7 @@ from gleanery.jobs.loading import CountMismatch, load_collection, load_schema, l
 from gleanery.jobs.restructuring import clean_links, enforce_unique, unnest_staff, write_closed_sample
 from gleanery.plans.targets import EMPLOYEES, PAY_CHECKS, in_load_order, staff_targets
 from gleanery.queries.loading import LOAD_REPORT_SQL
+from gleanery.sinks.publish import publish
 from gleanery.sources.tables import read_table
 from tests.support import assert_same_rows, frame
 
@@ -31,21 +32,22 @@ def test_every_message_is_loaded_repeated_or_quarantined(spark, folder):
 
 
 def test_a_stopped_schema_load_goes_on_without_loading_a_table_again(spark, awkward, folder, monkeypatch):
-    messages, parsed, parse = read_table(spark, awkward.folder, "record_messages"), [], loading.parse_messages
+    messages, tables = read_table(spark, awkward.folder, "record_messages"), []
 
-    def parse_but_stop_once(rows, target):
-        parsed.append(target.name)
-        if target is PAY_CHECKS and parsed.count(target.name) == 1:
-            raise InterruptedError
-        return parse(rows, target)
+    def publish_but_stop_once(rows, path, **options):
+        if "/tables/" in path:
+            tables.append(Path(path).name)
+            if path.endswith("PayChecks") and tables.count("PayChecks") == 1:
+                raise InterruptedError
+        return publish(rows, path, **options)
 
-    monkeypatch.setattr(loading, "parse_messages", parse_but_stop_once)
+    monkeypatch.setattr(loading, "publish", publish_but_stop_once)
     with pytest.raises(InterruptedError):
         load_schema(messages, staff_targets(), folder)
-    assert not Path(folder, "report").exists()
+    assert set(tables[:2]) == {"Employees", "Addresses"} and not Path(folder, "report").exists()
     _, report = load_schema(messages, staff_targets(), folder)
     assert_same_rows(report.rows, awkward.sql(LOAD_REPORT_SQL))
-    assert parsed[5:] == ["PayChecks"]
+    assert tables[5:] == ["PayChecks"]
 
 
 def test_unordered_rows_that_disagree_are_all_rejected(spark, folder):
