@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.functions.countries import iso_country_lines
 from gleanery.functions.crypto import CBC, GCM
 from gleanery.jobs.dispatch import dispatch_drives
 from gleanery.jobs.drive_extraction import extract_drives, extract_folder
@@ -35,7 +36,7 @@ from gleanery.queries import (
 from gleanery.session import build_session
 from gleanery.sinks.publish import publish
 from gleanery.sources.catalog import declared_catalog, staff_catalog
-from gleanery.sources.files import stream_files
+from gleanery.sources.files import read_files, stream_files
 from gleanery.sources.tables import SCHEMAS, read_table, table_path
 from gleanery.storage import exists
 from gleanery.streaming.monitor import monitor_jobs
@@ -60,7 +61,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _registry(spark: SparkSession, options: Options) -> Registry:
     has_countries = exists(spark, table_path(options.data, "country_codes"))
-    return standard_registry(read_table(spark, options.data, "country_codes") if has_countries else None, *OPTIONAL)
+    countries = read_table(spark, options.data, "country_codes") if has_countries else iso_country_lines(spark)
+    return standard_registry(countries, *OPTIONAL)
 
 
 def _keyring(spark: SparkSession, options: Options) -> Keyring:
@@ -122,7 +124,7 @@ def _work(spark: SparkSession, options: Options) -> Summary:
 
 def _monitor(spark: SparkSession, options: Options) -> Summary:
     """Bring the stored task statuses and job states up to date."""
-    jobs = read_table(spark, options.data, "extraction_jobs")
+    jobs = read_files(spark, options.jobs or table_path(options.data, "extraction_jobs"), SCHEMAS["extraction_jobs"])
     return _tally(monitor_jobs(_task_queue(spark, options), jobs, options.output).job_states(), "state")
 
 
@@ -141,7 +143,8 @@ def _protect(spark: SparkSession, options: Options) -> Summary:
 
 def _rotate(spark: SparkSession, options: Options) -> Summary:
     """Copy a Parquet table with a sealed column re-sealed under the latest key."""
-    table, _ = rotate_column(spark.read.parquet(options.table), options.column, _keyring(spark, options), options.output)
+    rows = spark.read.parquet(options.table)
+    table, _ = rotate_column(rows, options.column, _keyring(spark, options), options.output)
     return _tally(table.rows, "outcome")
 
 
@@ -193,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_extract_folder, output, formats)
     command(_dispatch, output, scope, cipher="cbc")
     command(_work, output, queue, formats, cipher="cbc")
-    command(_monitor, output, queue)
+    command(_monitor, output, queue).add_argument("--jobs", help="a dispatch's jobs, instead of extraction_jobs")
     command(_load, output).add_argument("--minimal", action="store_true", help="leave out the pay checks")
     protect = command(_protect, output, cipher="gcm")
     protect.add_argument("table")

@@ -3,7 +3,8 @@
 import json
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # There are only 676 two-letter codes; this leaves room for some thirty names for each.
@@ -25,6 +26,20 @@ def _spellings(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", "alpha2", F.explode(known).alias("spelling")).dropna()
 
 
+def iso_country_lines(spark: SparkSession) -> DataFrame:
+    """The ISO 3166 countries under the English names that the Java platform gives them; add lines for aliases."""
+    locale = getattr(spark._jvm, "java.util.Locale")
+    countries = [locale("", code) for code in locale.getISOCountries()]
+    english = locale.ENGLISH
+    lines = {
+        "line_no": range(len(countries)),
+        "country_name": [country.getDisplayCountry(english) for country in countries],
+        "alpha2": [country.getCountry() for country in countries],
+        "alpha3": [country.getISO3Country() for country in countries],
+    }
+    return spark.createDataFrame(pa.table(lines))
+
+
 class CountryCodes:
     """A lookup over a table of ``line_no``, ``country_name``, ``alpha2`` and ``alpha3``.
 

@@ -1,0 +1,5 @@
+"""Small readers that find the running text within one file, for formats that Spark has no function to open.
+
+They follow the published formats just far enough for that, and give None rather than guess. For full coverage,
+pass the functions of a document library as ``readers`` to the jobs instead.
+"""

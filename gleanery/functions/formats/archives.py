@@ -1,4 +1,4 @@
-"""Text from zipped office XML. Spark has no function that opens an archive, so this runs in Python."""
+"""Text from zipped office XML: docx, xlsx, pptx and OpenDocument."""
 
 import io
 import re
@@ -10,9 +10,14 @@ from gleanery.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# No Spark value can be larger, and unpacking a bomb would take the worker down with it.
+_MAX_MEMBER_BYTES = 2**31 - 1
+
 
 def _outermost(archive: zipfile.ZipFile, member: str, local_name: str) -> Iterator[ElementTree.Element]:
     """The elements of this name, in any namespace and in document order, that lie in no other such element."""
+    if archive.getinfo(member).file_size > _MAX_MEMBER_BYTES:
+        raise ValueError(f"{member} is too large to unpack")
     unvisited = [ElementTree.fromstring(archive.read(member))]
     while unvisited:
         element = unvisited.pop()

@@ -1,0 +1,119 @@
+"""Text from Office 97-2003 files: doc, ppt and xls, each a set of streams within a compound file."""
+
+import struct
+from bisect import bisect_left
+from collections.abc import Iterator
+
+from gleanery.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_SHORT_STREAM_BYTES = 4096
+
+# Flags of a Word document, and of one piece of its text.
+_ENCRYPTED, _USES_SECOND_TABLE, _NARROW_PIECE = 0x0100, 0x0200, 2**30
+# Record types: a presentation's two kinds of text, and a workbook's shared strings with their continuation.
+_SLIDE_TEXT_CODECS = {0x0FA0: "utf-16-le", 0x0FA8: "latin-1"}
+_SHARED_STRINGS, _CONTINUATION = 0x00FC, 0x003C
+
+
+def _links(table: bytes) -> list[int]:
+    return [link for (link,) in struct.iter_unpack("<I", table)]
+
+
+def _chain(link: int, table: list[int], store: bytes, size: int) -> bytes:
+    sectors = []
+    while link < len(table) and len(sectors) < len(table):
+        sectors.append(store[link * size : (link + 1) * size])
+        link = table[link]
+    return b"".join(sectors)
+
+
+def _streams(content: bytes) -> dict[str, bytes]:
+    """The streams of a compound file by name. Each is a chain of sectors, or of 64-byte ones if it is short."""
+    shift, table_size, directory_at, short_table_at, more_at, more = struct.unpack_from("<H12xII8xI4xII", content, 30)
+    size = 1 << shift
+    store, index = content[size:], _links(content[76:512])
+    for _ in range(min(more, len(store) // size)):
+        *further, more_at = _links(store[more_at * size : (more_at + 1) * size])
+        index += further
+    regular = _links(b"".join(store[at * size : (at + 1) * size] for at in index[:table_size])), store, size
+    (*_, short_store_at, _), *entries = struct.iter_unpack("<64sH50xII4x", _chain(directory_at, *regular))
+    short = _links(_chain(short_table_at, *regular)), _chain(short_store_at, *regular), 64
+    streams: dict[str, bytes] = {}
+    for name, name_size, at, length in entries:
+        if length:
+            sectors = short if length < _SHORT_STREAM_BYTES else regular
+            streams.setdefault(name[: name_size - 2].decode("utf-16-le"), _chain(at, *sectors)[:length])
+    return streams
+
+
+def _word_pieces(document: bytes, streams: dict[str, bytes]) -> Iterator[str]:
+    """The pieces of a document's text. Their list follows any number of formatting blocks in the table stream."""
+    flags, at = struct.unpack_from("<10xH406xI", document)
+    if flags & _ENCRYPTED:
+        raise ValueError("The document is encrypted")
+    table = streams["1Table" if flags & _USES_SECOND_TABLE else "0Table"]
+    while table[at] == 1:
+        at += 3 + struct.unpack_from("<H", table, at + 1)[0]
+    count = struct.unpack_from("<I", table, at + 1)[0] // 12
+    bounds = struct.unpack_from(f"<{count + 1}I", table, at + 5)
+    offsets = struct.unpack_from("<" + "2xI2x" * count, table, at + 9 + 4 * count)
+    for start, end, offset in zip(bounds, bounds[1:], offsets):
+        if offset & _NARROW_PIECE:
+            offset = offset % _NARROW_PIECE // 2
+            yield document[offset : offset + end - start].decode("cp1252", "replace")
+        else:
+            yield document[offset : offset + 2 * (end - start)].decode("utf-16-le", "replace")
+
+
+def _slide_texts(records: bytes) -> Iterator[str]:
+    at = 0
+    while at + 8 <= len(records):
+        version, kind, length = struct.unpack_from("<HHI", records, at)
+        if codec := _SLIDE_TEXT_CODECS.get(kind):
+            yield records[at + 8 : at + 8 + length].decode(codec, "replace") + "\n"
+        holds_records = version & 0xF == 0xF
+        at += 8 if holds_records else 8 + length
+
+
+def _cell_texts(records: bytes) -> Iterator[str]:
+    """The shared strings of a workbook. One that runs on into the next record restates its character width there."""
+    strings, ends, at = bytearray(), [], 0
+    while at + 4 <= len(records):
+        kind, length = struct.unpack_from("<HH", records, at)
+        if kind == (_CONTINUATION if ends else _SHARED_STRINGS):
+            strings += records[at + 4 : at + 4 + length]
+            ends.append(len(strings))
+        elif ends:
+            break
+        at += 4 + length
+    at = 8
+    while at < len(strings):
+        left, flags = struct.unpack_from("<HB", strings, at)
+        extras = struct.Struct("<" + ("H" if flags & 8 else "0s") + ("I" if flags & 4 else "0s"))
+        runs, phonetic = extras.unpack_from(strings, at + 3)
+        at += 3 + extras.size
+        while left:
+            if at == ends[bisect_left(ends, at)]:
+                flags, at = strings[at], at + 1
+            width, codec = (2, "utf-16-le") if flags & 1 else (1, "latin-1")
+            end = min(at + width * left, ends[bisect_left(ends, at)])
+            yield strings[at:end].decode(codec, "replace")
+            left, at = left - (end - at) // width, end
+        yield "\n"
+        at += 4 * (runs or 0) + (phonetic or 0)
+
+
+def compound_text(content: bytes) -> str | None:
+    """The text of a doc file or of a ppt file's slides, or each distinct text in the cells of an xls file."""
+    streams = _streams(content)
+    if "WordDocument" in streams:
+        parts = _word_pieces(streams["WordDocument"], streams)
+    elif "PowerPoint Document" in streams:
+        parts = _slide_texts(streams["PowerPoint Document"])
+    elif "Workbook" in streams:
+        parts = _cell_texts(streams["Workbook"])
+    else:
+        return None
+    return "".join(parts).translate(str.maketrans("\r\x0b\x07", "\n\n\t"))

@@ -1,0 +1,55 @@
+"""Text from PDF files with simple fonts."""
+
+import re
+import zlib
+from collections.abc import Iterator
+
+from gleanery.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_STREAM = re.compile(rb"(?<!end)stream\r?\n(.*?)endstream", re.S)
+_TOKEN = re.compile(
+    rb"\(((?:\\.|\([^()]*\)|[^\\)])*+)\)|<([0-9A-Fa-f\s]+)>|(-?[0-9.]+)|(/?[A-Za-z*'\"][^\s/<>()\[\]]*)", re.S
+)
+_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r\n": b""}
+# In a list of strings, a gap of this many thousandths of the font size stands for a space.
+_WORD_GAP = 200
+
+
+def _unescaped(escape: re.Match[bytes]) -> bytes:
+    octal, character = escape.groups()
+    return bytes([int(octal, 8) % 256]) if octal else _ESCAPES.get(character, character)
+
+
+def _shown_text(operations: bytes) -> Iterator[bytes]:
+    operands: list[bytes] = []
+    for literal, hexadecimal, number, name in _TOKEN.findall(operations):
+        if literal:
+            operands.append(re.sub(rb"(?s)\\(?:([0-7]{1,3})|(\r\n|.))", _unescaped, literal))
+        elif hexadecimal:
+            digits = b"".join(hexadecimal.split()).decode()
+            operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+        elif number and operands and float(number) <= -_WORD_GAP:
+            operands.append(b" ")
+        elif name:
+            if name in (b"Td", b"TD", b"Tm", b"T*", b"ET", b"'", b'"'):
+                yield b"\n"
+            if name in (b"Tj", b"TJ", b"'", b'"'):
+                yield from operands
+            operands = []
+
+
+def pdf_text(content: bytes) -> str | None:
+    """The text that a PDF shows, in stored order. None if it is encrypted or uses fonts with two-byte codes."""
+    streams = []
+    for stream in _STREAM.findall(content):
+        try:
+            streams.append(zlib.decompressobj().decompress(stream))
+        except zlib.error:
+            streams.append(stream)
+    if not streams or b"/Encrypt" in content or any(b"/Type0" in part for part in (content, *streams)):
+        return None
+    pages = [stream for stream in streams if re.search(rb"\bBT\s", stream) and re.search(rb"\sTf\b", stream)]
+    shown = b"".join(piece for page in pages for piece in _shown_text(page))
+    return re.sub("\n+", "\n", shown.decode("cp1252", "replace")).lstrip("\n")

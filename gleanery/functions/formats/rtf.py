@@ -1,0 +1,44 @@
+"""Text from Rich Text Format files."""
+
+import re
+
+from gleanery.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_TOKEN = re.compile(r"\\([a-z]+)(-?[0-9]+)? ?|((?:\\'[0-9a-f]{2})+)|\\(.)|([{}])|([^\\{}\r\n]+)", re.I | re.S)
+# RTF groups that hold no running text, and the controls that stand for a character.
+_HIDDEN = {"*", "colortbl", "fldinst", "fonttbl", "info", "object", "pict", "stylesheet"}
+_CHARACTERS = {
+    "par": "\n", "line": "\n", "row": "\n", "\n": "\n", "tab": "\t", "cell": "\t", "~": "\xa0", "_": "-",
+    "endash": "–", "emdash": "—", "lquote": "‘", "rquote": "’", "ldblquote": "“", "rdblquote": "”",
+    "bullet": "•", "\\": "\\", "{": "{", "}": "}",
+}
+
+
+def rtf_text(content: bytes) -> str:
+    """The running text of a Rich Text Format file."""
+    parts, outer_groups = [], []
+    hidden, fallback_size, to_skip, codec = False, 1, 0, "cp1252"
+    for word, number, hex_run, symbol, brace, plain in _TOKEN.findall(content.decode("latin-1")):
+        control, text = word or symbol, ""
+        if brace == "{":
+            outer_groups.append((hidden, fallback_size))
+        elif brace:
+            (hidden, fallback_size), to_skip = outer_groups.pop(), 0
+        elif control in _HIDDEN:
+            hidden = True
+        elif control == "ansicpg":
+            codec = f"cp{number}"
+        elif control == "uc":
+            fallback_size = int(number)
+        elif control == "u":
+            text, to_skip = chr(int(number) % 2**16), fallback_size
+        elif control:
+            text = _CHARACTERS.get(control, "")
+        else:
+            raw = bytes.fromhex(hex_run.replace("\\'", "")) if hex_run else plain.encode("latin-1")
+            text, to_skip = raw[to_skip:].decode(codec, "replace"), max(to_skip - len(raw), 0)
+        if outer_groups and not hidden:
+            parts.append(text)
+    return "".join(parts).encode("utf-16", "surrogatepass").decode("utf-16", "replace")

@@ -18,7 +18,9 @@ _HEAD_NAMES = "base|link|meta|noscript|template|title"
 _NAME_END = r"(?![^\s/>])"
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))|(?:[!?]|/(?![a-z]|\z))[^>]*+>?"
-_CODE = "|".join(rf"{name}{_NAME_END}{_REST_OF_TAG}.*?(?:</{name}{_NAME_END}[^>]*+>?|\z)" for name in ("script", "style"))
+_CODE = "|".join(
+    rf"{name}{_NAME_END}{_REST_OF_TAG}.*?(?:</{name}{_NAME_END}[^>]*+>?|\z)" for name in ("script", "style")
+)
 _MARKUP = rf"(?>{_COMMENT}|{_CODE}|/?[a-z]{_REST_OF_TAG})"
 _INLINE_TAG = rf"""/?(?:{_INLINE_NAMES}){_NAME_END}(?:[^<>"']++|"[^<>"]*+"|'[^<>']*+')*+>"""
 

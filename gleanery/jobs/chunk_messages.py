@@ -1,12 +1,14 @@
 """The JSON message that carries one chunk of a document."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.columns import with_costly_columns
 from gleanery.functions.json_messages import to_message
+from gleanery.jobs.ledger import Job
 from gleanery.operators.drives import FILE_COLUMNS
 from gleanery.operators.file_text import number_chunks
 from gleanery.plans.spec import INVALID_SPEC, UNKNOWN_COLUMN, SpecProblem
@@ -50,8 +52,8 @@ def parse_chunk_messages(messages: DataFrame, *keep: str) -> DataFrame:
     return parsed.selectExpr(*keep, *(f"chunk.{name} AS {column}" for column, (name, _) in CHUNK_MEMBERS.items()))
 
 
-def deliver_chunks(files: DataFrame, message: Column, tags: Sequence[str], path: str) -> Published:
-    """Write the chunks of described files, given as ``status`` and ``pieces``, in one pass.
+def deliver_chunks(files: DataFrame, message: Column, tags: Sequence[str], job: Job, request: object) -> Published:
+    """Write the chunks of described files, given as ``status`` and ``pieces``, to a job's folder in one pass.
 
     The output 'messages' has the ``tags`` and one ``message`` per chunk. The side output 'failures' has the
     ``tags`` and ``status`` of files whose content is missing or unreadable.
@@ -67,4 +69,4 @@ def deliver_chunks(files: DataFrame, message: Column, tags: Sequence[str], path:
             F.expr(f"IF(chunk_number IS NULL, 'failures', 'messages') AS {OUTPUT}"),
         )
     )
-    return publish(routed, path, split_by=OUTPUT, counts={"extracted": F.count("message")})
+    return job.run(partial(publish, routed, split_by=OUTPUT, counts={"extracted": F.count("message")}, request=request))

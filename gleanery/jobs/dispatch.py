@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.jobs.drive_extraction import check_drive_scope, drive_job_id
-from gleanery.operators.constraints import stack
+from gleanery.jobs.ledger import Job
 from gleanery.operators.drives import DRIVE_TYPES, FILE_COLUMNS, TASK_KEY, Drives
+from gleanery.operators.frames import stack
 from gleanery.operators.keyring import Keyring
 from gleanery.operators.task_contexts import context_text
 from gleanery.operators.task_status import unfinished_tasks
@@ -45,12 +46,13 @@ def dispatch_drives(
     """
     spark = entries.sparkSession
     check_drive_scope(scope, sample_size)
+    job_id = drive_job_id(Job(spark, folder))
     with scratch_scope(spark):
         files = stack(side_by_side(spark, [partial(_task_files, kind(entries)) for kind in DRIVE_TYPES.values()]))
         # A group is one task, which has at most ten files.
         tasks = files.groupBy("drive_type", *TASK_KEY).agg(F.sort_array(F.collect_list("file")).alias("files"))
         sealed = keyring.with_sealed(
-            tasks.select("*", drive_job_id(folder)),
+            tasks.select("*", job_id),
             sealed_context=context_text(F.col("job_id"), scope, sample_size, F.col("files")),
         )
         messages = sealed.selectExpr(
@@ -63,7 +65,7 @@ def dispatch_drives(
             "source_id",
             "size(files) AS file_count",
         )
-        pending = publish(_as_pending(messages), f"{folder}/pending")
+        pending = publish(_as_pending(messages), f"{folder}/pending", request=(scope, sample_size))
 
     drive = ["source_id", "drive_type"]
     jobs = (
@@ -71,7 +73,7 @@ def dispatch_drives(
         .unionByName(pending.rows.select(*drive, "file_count"), allowMissingColumns=True)
         .groupBy(drive)
         .agg(F.count("file_count").alias("tasks_count"), F.zeroifnull(F.sum("file_count")).alias("object_count"))
-        .select(drive_job_id(folder), "*", F.expr("IF(tasks_count = 0, 'succeeded', 'waiting') AS state"))
+        .select(job_id, "*", F.expr("IF(tasks_count = 0, 'succeeded', 'waiting') AS state"))
     )
     return Dispatch(pending, publish(jobs, f"{folder}/jobs"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.chunking import chunks
 from gleanery.functions.text import extension
 from gleanery.jobs.chunk_messages import FILE_ATTRIBUTES, chunk_message, deliver_chunks, parse_chunk_messages
+from gleanery.jobs.ledger import Job
 from gleanery.operators.drives import DRIVE_TYPES, TASK_KEY, Drives, has_document_extension
 from gleanery.operators.file_text import STANDARD_READERS, Readers, with_file_text
 from gleanery.plans.spec import ALL, INVALID_SPEC, SAMPLE, UNKNOWN_SOURCE, SpecProblem, check_scope
@@ -19,10 +20,9 @@ from gleanery.sources.folder_tree import FolderTree
 from gleanery.storage import scratch_scope
 
 
-def drive_job_id(folder: str) -> Column:
-    """The id of the job for a row's drive, in the run that writes to ``folder``. A rerun gets the same ids."""
-    run = folder.rstrip("/").rpartition("/")[2]
-    return F.concat_ws(":", F.lit(run), "drive_type", "source_id").alias("job_id")
+def drive_job_id(run: Job) -> Column:
+    """The id of the job for a row's drive, within a run over many drives. A rerun gets the same ids."""
+    return F.concat_ws(":", F.lit(run.job_id), "drive_type", "source_id").alias("job_id")
 
 
 def check_drive_scope(scope: str, sample_size: int | None) -> None:
@@ -58,7 +58,7 @@ def _first_chunks_of_tasks(files: DataFrame, drives: Drives, size: int) -> DataF
     return tasked.withColumn("pieces", F.slice("pieces", F.lit(1), room.cast("int")))
 
 
-def _job_records(entries: DataFrame, drive_type: str, totals: DataFrame, delivered: Published, folder: str) -> DataFrame:
+def _job_records(entries: DataFrame, drive_type: str, totals: DataFrame, delivered: Published, run: Job) -> DataFrame:
     drives = entries.filter(F.col("drive_type") == drive_type).select("source_id")
     written = delivered.rows.selectExpr("source_id", "int(status = 'ok') AS chunks", "int(status != 'ok') AS failures")
     counts = ("files", "tasks", "chunks", "failures")
@@ -68,7 +68,7 @@ def _job_records(entries: DataFrame, drive_type: str, totals: DataFrame, deliver
         .groupBy("source_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
         .withColumn("drive_type", F.lit(drive_type))
-        .select(drive_job_id(folder), "source_id", F.lit("succeeded").alias("state"), *counts)
+        .select(drive_job_id(run), "source_id", F.lit("succeeded").alias("state"), *counts)
     )
 
 
@@ -98,23 +98,24 @@ def extract_drives(
         if entries.filter(F.col("drive_type") == drive_type).isEmpty():
             raise SpecProblem(UNKNOWN_SOURCE, f"Unknown {drive_type} drive '{source_id}'")
 
+    run, request = Job(spark, folder), (drive_type, source_id, scope, sample_size, list(attributes), list(readers))
     with scratch_scope(spark):
         drives = DRIVE_TYPES[drive_type](entries)
         files = with_file_text(drives.documents(), readers).select(
-            "*", drive_job_id(folder), chunks(F.col("file_text")).alias("pieces")
+            "*", drive_job_id(run), chunks(F.col("file_text")).alias("pieces")
         )
         tags = ["job_id", "source_id", "entry_id"]
         if scope == SAMPLE:
             files = _first_chunks_of_tasks(files, drives, max(sample_size, 0))
             tags += ["page_no", "task_no"]
-        deliver = partial(deliver_chunks, files, message, tags, f"{folder}/chunks")
+        deliver = partial(deliver_chunks, files, message, tags, run, request)
         delivered, totals = side_by_side(spark, [deliver, drives.totals])
-        jobs = publish(_job_records(entries, drive_type, totals, delivered, folder), f"{folder}/jobs")
+        jobs = publish(_job_records(entries, drive_type, totals, delivered, run), f"{folder}/jobs")
     return DriveExtraction(delivered, jobs)
 
 
 def extract_folder(spark: SparkSession, root: str, folder: str, readers: Readers = STANDARD_READERS) -> DataFrame:
-    """Deliver the text of the documents below ``root``, at any depth, as chunk messages in ``<folder>/chunks``.
+    """Deliver the text of the documents below ``root``, at any depth, as chunk messages in ``<folder>/messages``.
 
     Returns every file found, with whether it is ``admitted`` and its number of ``chunks``. Only admitted files
     are opened.
@@ -123,8 +124,9 @@ def extract_folder(spark: SparkSession, root: str, folder: str, readers: Readers
     file_type = F.upper(extension(F.col("file_name")))
     documents = with_file_text(tree.contents(has_document_extension), readers)
     described = documents.withColumns({"file_type": file_type, "pieces": chunks(F.col("file_text"))})
-    delivered = deliver_chunks(described, chunk_message(), ["file_path"], f"{folder}/chunks").output("messages")
-    return tree.listing.join(delivered.groupBy("file_path").count(), "file_path", "left").select(
+    delivered = deliver_chunks(described, chunk_message(), ["file_path"], Job(spark, folder), (root, list(readers)))
+    counts = delivered.output("messages").groupBy("file_path").count()
+    return tree.listing.join(counts, "file_path", "left").select(
         "file_path",
         file_type.alias("file_type"),
         "file_size",

@@ -6,66 +6,80 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from gleanery.operators.keyed_rows import latest_per_key
 from gleanery.sinks.logs import StatusLog
 from gleanery.sinks.publish import Published
+from gleanery.storage import exists
 
 JOB_RECORD_DDL = """
     job_id string, state string, output string, time_started timestamp, time_completed timestamp,
     object_count bigint, objects_extracted bigint, failure_message string"""
 
-_UNSAFE_IN_PATH = re.compile(r"[^A-Za-z0-9-]+")
-
 
 def new_job_id(source: str, collection: str) -> str:
-    return _UNSAFE_IN_PATH.sub("-", f"{source}-{collection}-{uuid.uuid4()}")
+    return re.sub(r"[^A-Za-z0-9-]+", "-", f"{source}-{collection}-{uuid.uuid4()}")
+
+
+def _latest_records(log: StatusLog) -> DataFrame:
+    return latest_per_key(log.read(), ["job_id"], "logged_ns").drop("logged_ns")
+
+
+def list_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """The latest record of every job whose folder lies in ``root``."""
+    return _latest_records(StatusLog(spark, f"{root}/*/status", JOB_RECORD_DDL))
 
 
 @dataclass(frozen=True)
 class Job:
-    """The folder ``<root>/<job_id>``, with the job's ``messages`` and a ``status`` row for each change of state."""
+    """A folder named after the job, with its ``messages`` and a ``status`` row for each change of its state."""
 
     spark: SparkSession
-    root: str
-    job_id: str
+    folder: str
 
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9-][\w.-]*", self.job_id):
-            raise ValueError(f"The job id '{self.job_id}' can't name a folder")
+    @classmethod
+    def within(cls, spark: SparkSession, root: str, job_id: str) -> "Job":
+        if not re.fullmatch(r"[A-Za-z0-9-][\w.-]*", job_id):
+            raise ValueError(f"The job id '{job_id}' can't name a folder")
+        return cls(spark, f"{root}/{job_id}")
+
+    @property
+    def job_id(self) -> str:
+        return self.folder.rstrip("/").rpartition("/")[2]
 
     @property
     def messages_path(self) -> str:
-        return f"{self.root}/{self.job_id}/messages"
+        return f"{self.folder}/messages"
 
     @property
     def log(self) -> StatusLog:
-        return StatusLog(self.spark, f"{self.root}/{self.job_id}/status", JOB_RECORD_DDL)
+        return StatusLog(self.spark, f"{self.folder}/status", JOB_RECORD_DDL)
 
     def status(self) -> Row | None:
         """The latest record, or None if the job has never started."""
-        return self.log.read().orderBy(F.desc("logged_ns")).drop("logged_ns").first()
+        return _latest_records(self.log).first()
 
     def run(self, deliver: Callable[[str], Published]) -> Published:
         """Call ``deliver`` with the path for the messages, recording 'running' and then 'succeeded' or 'failed'.
 
-        All rows count as extracted, unless the output has a count named ``extracted``.
+        All rows count as extracted, unless the output has a count named ``extracted``. Once a job has succeeded,
+        running it again leaves its record alone.
         """
-        record = {"job_id": self.job_id, "output": self.messages_path, "time_started": datetime.now(UTC)}
-        self.log.append({**record, "state": "running"})
+        if exists(self.spark, self.messages_path) and (status := self.status()) and status.state == "succeeded":
+            return deliver(self.messages_path)
+        started = {"job_id": self.job_id, "output": self.messages_path, "time_started": datetime.now(UTC)}
+
+        def record_end(state: str, **outcome: object) -> None:
+            self.log.append({**started, "state": state, "time_completed": datetime.now(UTC), **outcome})
+
+        self.log.append({**started, "state": "running"})
         try:
             delivered = deliver(self.messages_path)
         except Exception as error:
             # Later lines of a Spark error may quote the data.
-            summary = f"{type(error).__name__}: {error}".splitlines()[0]
-            self.log.append(
-                {**record, "state": "failed", "time_completed": datetime.now(UTC), "failure_message": summary}
-            )
+            record_end("failed", failure_message=f"{type(error).__name__}: {error}".splitlines()[0])
             raise
-        counts = {
-            "object_count": delivered.row_count,
-            "objects_extracted": delivered.counts.get("extracted", delivered.row_count),
-        }
-        self.log.append({**record, "state": "succeeded", "time_completed": datetime.now(UTC), **counts})
+        extracted = delivered.counts.get("extracted", delivered.row_count)
+        record_end("succeeded", object_count=delivered.row_count, objects_extracted=extracted)
         return delivered

@@ -18,13 +18,15 @@ from gleanery.sources.files import spread
 def protect_columns(rows: DataFrame, columns: Sequence[str], keyring: Keyring, path: str) -> Published:
     """Write a table in which each of the text ``columns`` is replaced by ``<column>_sealed``."""
     sealed = keyring.with_sealed(rows, **{f"{name}_sealed": F.col(name) for name in columns})
-    return publish(sealed.drop(*columns), path)
+    return publish(sealed.drop(*columns), path, request=keyring.cipher)
 
 
 def protect_records(rows: DataFrame, keep: Sequence[str], keyring: Keyring, path: str) -> Published:
     """Write the columns in ``keep`` beside ``sealed``: all other columns, nested or not, as one sealed JSON object."""
     record = to_message(F.struct(*rows.drop(*keep).columns))
-    return publish(keyring.with_sealed(spread(rows), sealed=record).select(*keep, "sealed"), path)
+    return publish(
+        keyring.with_sealed(spread(rows), sealed=record).select(*keep, "sealed"), path, request=keyring.cipher
+    )
 
 
 def restore_records(protected: DataFrame, schema: StructType, keyring: Keyring) -> DataFrame:
@@ -51,7 +53,7 @@ def rotate_column(rows: DataFrame, column: str, keyring: Keyring, folder: str) -
         F.expr("IF(opened.status = 'ok', opened.key_version, NULL) AS old_version"),
         F.expr("IF(outcome = 'unreadable', opened.status, NULL) AS problem"),
     )
-    table = publish(rotated, f"{folder}/rotated")
+    table = publish(rotated, f"{folder}/rotated", request=(column, keyring.cipher, keyring.latest_version))
     return table, publish(table.rows.filter("outcome = 'unreadable'").drop("old_version"), f"{folder}/unreadable")
 
 

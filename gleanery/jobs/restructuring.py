@@ -26,7 +26,7 @@ def enforce_unique(rows: DataFrame, column: str, key: str, folder: str) -> tuple
     # Every null is a group of its own, which also keeps the nulls from meeting in one task.
     groups = rows.groupBy(column, F.when(F.isnull(column), F.col(key)))
     firsts = groups.agg(F.min_by(F.struct(*rows.columns), key).alias("first"), F.expr("count(*) - 1 AS dropped"))
-    kept = publish(firsts.select("first.*", "dropped"), f"{folder}/kept")
+    kept = publish(firsts.select("first.*", "dropped"), f"{folder}/kept", request=(column, key))
     winners = kept.rows.filter("dropped > 0").select(column, F.col(key).alias("kept_id"))
     losers = rows.join(winners, column).filter(F.col(key) != F.col("kept_id"))
     return kept, publish(losers.select(*rows.columns, "kept_id"), f"{folder}/dropped")
@@ -42,7 +42,8 @@ def clean_links(links: DataFrame, ends: Mapping[str, DataFrame], folder: str) ->
     faults = []
     for column, table in ends.items():
         distinct = with_dangling_flag(distinct, column, table, f"lost_{column}")
-        faults.append(F.when(F.isnull(column), f"{column} is null").when(F.col(f"lost_{column}"), f"{column} is unknown"))
+        faults.append(F.when(F.isnull(column), f"{column} is null"))
+        faults.append(F.when(F.col(f"lost_{column}"), f"{column} is unknown"))
     judged = distinct.select(*ends, "copies", F.coalesce(*faults).alias("reason"))
     routed = judged.withColumn(OUTPUT, F.expr("IF(reason IS NULL, 'links', 'quarantine')"))
     return publish(routed, f"{folder}/links", split_by=OUTPUT)
@@ -89,14 +90,17 @@ def write_closed_sample(
     That is their employees, those employees' managers to any height, and the links and addresses of them all.
     Each step reads the stored rows of the one before, so a small sample is broadcast to the large tables.
     """
+
+    def among(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
+        return rows.join(others.select(F.col(other_column).alias(column)), column, "semi").select(rows.columns)
+
     with scratch_scope(pay_checks.sparkSession):
         ids = first_rows(pay_checks.select("id").distinct(), size, ["id"])
-        checks = publish(pay_checks.join(ids, "id", "semi"), f"{folder}/pay_checks")
+        checks = publish(among(pay_checks, "id", ids, "id"), f"{folder}/pay_checks", request=size)
         managers = employees.selectExpr("id AS node", "manager_id AS parent")
-        taken = with_ancestors(managers, checks.rows.selectExpr("employee_id AS node")).toDF("id")
-        staff = publish(employees.join(taken, "id", "semi"), f"{folder}/employees")
-        their_links = materialize(links.join(staff.rows.selectExpr("id AS employee_id"), "employee_id", "semi").distinct())
-        places = publish(addresses.join(their_links.selectExpr("address_id AS id"), "id", "semi"), f"{folder}/addresses")
-        whole_links = their_links.join(places.rows.selectExpr("id AS address_id"), "address_id", "semi")
-        linked = publish(whole_links.select(links.columns), f"{folder}/employee_addresses")
+        taken = with_ancestors(managers, checks.rows.selectExpr("employee_id AS node"))
+        staff = publish(among(employees, "id", taken, "node"), f"{folder}/employees")
+        their_links = materialize(among(links, "employee_id", staff.rows, "id").distinct())
+        places = publish(among(addresses, "id", their_links, "address_id"), f"{folder}/addresses")
+        linked = publish(among(their_links, "address_id", places.rows, "id"), f"{folder}/employee_addresses")
     return {"pay_checks": checks, "employees": staff, "addresses": places, "employee_addresses": linked}

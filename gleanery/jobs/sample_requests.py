@@ -4,15 +4,16 @@ The requests stay data: each collection is read once, its first rows are joined
 one expression builds every message from the attributes that its own request lists.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gleanery.functions.json_messages import to_message
-from gleanery.operators.constraints import stack
+from gleanery.operators.frames import stack
 from gleanery.operators.metadata import attribute_problem
 from gleanery.operators.sampling import PLACE, placed_first_rows
 from gleanery.plans.spec import INVALID_SPEC, SAMPLE, UNKNOWN_COLLECTION
@@ -41,7 +42,7 @@ def _text_columns(rows: DataFrame) -> list[str]:
 
 
 def _with_problem(requests: DataFrame, collections: Mapping[str, DataFrame]) -> DataFrame:
-    def by_collection(names_of) -> Column:
+    def by_collection(names_of: Callable[[DataFrame], list[str]]) -> Column:
         cases = (F.when(F.col("collection_name") == name, F.lit(names_of(rows))) for name, rows in collections.items())
         return F.coalesce(*cases)
 
@@ -94,6 +95,24 @@ def _message(registry: Registry) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.transform("attrs", member), ","), F.lit("}"))
 
 
+def _draw(name: str, rows: DataFrame, key: str, size: int) -> tuple[DataFrame, int]:
+    """The first rows of a collection, stored as lookups with their place, and how many there are."""
+    sample = _as_lookups(placed_first_rows(rows, size, [key]), rows, key).withColumn("collection_name", F.lit(name))
+    stored, seen = materialize_measured(sample, rows=F.count("*"))
+    return stored, seen["rows"]
+
+
+def _places(requests: DataFrame) -> DataFrame:
+    """Each request once for every place below its ``objects_extracted``."""
+    last_of_piece = f"least(start + {_ROWS_PER_PIECE}, objects_extracted) - 1"
+    return (
+        requests.filter("objects_extracted > 0")
+        .selectExpr("*", f"explode(sequence(0L, objects_extracted - 1, {_ROWS_PER_PIECE}L)) AS start")
+        .repartition(requests.sparkSession.sparkContext.defaultParallelism, "job_id", "start")
+        .selectExpr("*", f"explode(sequence(start, {last_of_piece})) AS {PLACE}")
+    )
+
+
 def serve_sample_requests(
     requests: DataFrame, collections: Mapping[str, DataFrame], key: str, registry: Registry, folder: str
 ) -> ServedRequests:
@@ -109,24 +128,13 @@ def serve_sample_requests(
         judged, largest = materialize_measured(
             samples, **{name: F.max(F.when(wanted, F.col("sample_size"))) for name, wanted in servable.items()}
         )
+        draws = [partial(_draw, name, rows, key, largest[name] or 1) for name, rows in collections.items()]
+        drawn, counts = zip(*side_by_side(spark, draws))
+        sizes = (F.when(servable[name], F.least("sample_size", F.lit(n))) for name, n in zip(collections, counts))
+        sized = judged.withColumn("objects_extracted", F.coalesce(*sizes).cast("bigint"))
 
-        def draw(name: str, rows: DataFrame) -> tuple[DataFrame, Column]:
-            sample = placed_first_rows(rows, largest[name] or 1, [key])
-            stored, seen = materialize_measured(_as_lookups(sample, rows, key), rows=F.count("*"))
-            size = F.when(servable[name], F.least("sample_size", F.lit(seen["rows"])).cast("bigint"))
-            return stored.withColumn("collection_name", F.lit(name)), size
-
-        drawn, sizes = zip(*side_by_side(spark, [lambda item=item: draw(*item) for item in collections.items()]))
-        sized = judged.withColumn("objects_extracted", F.coalesce(*sizes))
-        places = (
-            sized.filter("objects_extracted > 0")
-            .selectExpr("*", f"explode(sequence(0L, objects_extracted - 1, {_ROWS_PER_PIECE}L)) AS start")
-            .repartition(spark.sparkContext.defaultParallelism, "job_id", "start")
-            .selectExpr("*", f"explode(sequence(start, least(start + {_ROWS_PER_PIECE}, objects_extracted) - 1)) AS {PLACE}")
-        )
-        served = places.join(stack(drawn), ["collection_name", PLACE])
+        served = _places(sized).join(stack(drawn), ["collection_name", PLACE])
         messages = publish(served.select("job_id", key, _message(registry).alias("message")), f"{folder}/messages")
-        states = sized.selectExpr(
-            "job_id", "IF(problem IS NULL, 'succeeded', 'skipped') AS state", "objects_extracted", "problem"
-        )
-        return ServedRequests(messages, publish(states, f"{folder}/jobs"))
+        state = "IF(problem IS NULL, 'succeeded', 'skipped') AS state"
+        jobs = publish(sized.selectExpr("job_id", state, "objects_extracted", "problem"), f"{folder}/jobs")
+    return ServedRequests(messages, jobs)

@@ -1,7 +1,7 @@
 """Learning what kind of attribute a text value is, to label the columns of a newly connected source.
 
-The model is naive Bayes over the shape of a value: its letters and digits reduced to their class, so that
-'12 Elm St' becomes '99 aaa aa'. No name, number or address ever enters the model.
+The model is naive Bayes over the shape of a value: its words and digits reduced to their class, so that
+'12 Elm St' becomes '99 a a'. No name, number or address ever enters the model.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,14 +17,13 @@ _ANY = "any"
 
 
 def _shape(value: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(trim(value), r"[\p{L}\p{M}]", "a"), r"\p{N}", "9")
+    return F.translate(F.regexp_replace(trim(value), r"[\p{L}\p{M}]+", "a"), "0123456789", "9999999999")
 
 
 def _features(shape: Column) -> Column:
-    """The shape with its words collapsed, with its numbers collapsed too, and the symbols that it uses."""
-    words = F.regexp_replace(shape, "a+", "a")
-    outline = F.regexp_replace(words, "9+", "9")
-    named = F.array(F.lit(_ANY), F.concat(F.lit("words "), words), F.concat(F.lit("outline "), outline))
+    """The shape itself, its outline, in which numbers have no length, and the symbols that it uses."""
+    outline = F.regexp_replace(shape, "9+", "9")
+    named = F.array(F.lit(_ANY), F.concat(F.lit("shape "), shape), F.concat(F.lit("outline "), outline))
     return F.concat(named, F.array_distinct(F.split(outline, "")))
 
 

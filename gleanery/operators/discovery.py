@@ -34,8 +34,11 @@ def coverage(entries: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("file_count", "total_bytes", "chunks")]
     reached = TreeDrives(entries).reached_folders.selectExpr("source_id", "node", "true AS reached")
     by_folder = judged.groupBy("source_id", "walked", "node", "outcome").agg(*sums)
-    if_out_of_reach = {"outcome": "'not_admitted'", "chunks": "0"}
-    corrected = {name: F.expr(f"IF(walked AND reached IS NULL, {value}, {name})") for name, value in if_out_of_reach.items()}
+    out_of_reach = "walked AND reached IS NULL"
+    corrected = {
+        "outcome": F.expr(f"IF({out_of_reach}, 'not_admitted', outcome)"),
+        "chunks": F.expr(f"IF({out_of_reach}, 0, chunks)"),
+    }
     located = by_folder.join(reached, ["source_id", "node"], "left")
     return located.withColumns(corrected).groupBy("source_id", "outcome").agg(*sums)
 

@@ -6,10 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.archives import document_text, office_text
 from gleanery.functions.chunking import chunks
 from gleanery.functions.columns import with_costly_columns
-from gleanery.functions.legacy_formats import compound_text, pdf_text, rtf_text
+from gleanery.functions.formats.archives import document_text, office_text
+from gleanery.functions.formats.binary_office import compound_text
+from gleanery.functions.formats.pdf import pdf_text
+from gleanery.functions.formats.rtf import rtf_text
 from gleanery.functions.text import has_text
 
 # A reader turns a file's bytes into text. It gives None, or raises, for a file that it can't read.

@@ -18,10 +18,11 @@ def nest_staff(employees: DataFrame, links: DataFrame, addresses: DataFrame, pay
     Spark cuts the checks down to the latest in every partition before they are shuffled by employee, and the
     count is a separate partial aggregate, so an id under which a third of all checks are pooled does no harm.
     """
+    places = addresses.select(F.col("id").alias("address_id"), F.struct(*ADDRESS_FIELDS).alias("address"))
     linked = (
         links.dropna()
         .distinct()
-        .join(addresses.select(F.col("id").alias("address_id"), F.struct(*ADDRESS_FIELDS).alias("address")), "address_id")
+        .join(places, "address_id")
         .groupBy(F.col("employee_id").alias("id"))
         .agg(F.expr("sort_array(collect_list(struct(address_id, address))).address AS addresses"))
     )

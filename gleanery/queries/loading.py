@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs.loading import load_collection, load_schema, load_unordered, refreshable_table, upsert
 from gleanery.jobs.restructuring import unnest_staff
-from gleanery.operators.constraints import stack
+from gleanery.operators.frames import stack
 from gleanery.operators.nesting import nest_staff
 from gleanery.plans.spec import ExtractionSpec
 from gleanery.plans.targets import EMPLOYEES, MONEY, PAY_CHECKS, Target, staff_targets
@@ -102,7 +102,8 @@ LOADED_PAY_CHECKS_SQL = f"SELECT * EXCLUDE (seq), seq FROM {sql.loaded_rows(PAY_
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stream of at-least-once deliveries into a table that holds each message of a job once."""
-    return store_each_once(stream_table(spark, data_dir, "record_messages"), fresh_folder(spark, "stream-dedupe")).read()
+    deliveries = stream_table(spark, data_dir, "record_messages")
+    return store_each_once(deliveries, fresh_folder(spark, "stream-dedupe")).read()
 
 
 DISTINCT_MESSAGES_SQL = """

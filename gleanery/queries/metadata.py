@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators import attribute_kinds, metadata, profiling
-from gleanery.operators.constraints import stack
+from gleanery.operators.frames import stack
 from gleanery.operators.load_order import load_levels
 from gleanery.queries import sql_fragments as sql
 from gleanery.sinks.publish import publish
@@ -20,7 +20,9 @@ _FLAT_TABLES = ("employees", "addresses", "employee_addresses", "pay_checks")
 def _per_table(
     spark: SparkSession, data_dir: str, names: Sequence[str], profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    return stack(profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in names)
+    return stack(
+        profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in names
+    )
 
 
 def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,8 @@ LOAD_LEVELS_SQL = """
         FROM (SELECT DISTINCT source_id, collection_name FROM source_columns)),
     needs AS (
         SELECT DISTINCT c.source_id, c.collection_name, c.target_collection
-        FROM source_columns c JOIN collections t ON t.source_id = c.source_id AND t.collection_name = c.target_collection
+        FROM source_columns c
+        JOIN collections t ON t.source_id = c.source_id AND t.collection_name = c.target_collection
         WHERE c.target_collection != c.collection_name),
     chains AS (
         SELECT *, 0 AS steps FROM collections

@@ -110,8 +110,9 @@ def protect_document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chunks of all texts under authenticated encryption, and check that every stored chunk opens."""
     keyring = Keyring(read_table(spark, data_dir, "key_catalog"), GCM)
     cut = number_chunks(spread(read_table(spark, data_dir, "documents")), chunks(F.col("text")), "doc_id")
-    stored = protection.protect_columns(cut, ["file_content"], keyring, fresh_folder(spark, "protected")).rows
-    opened = keyring.with_opened(stored.withColumnRenamed("file_content_sealed", "sealed"), "sealed", "opened", strict=True)
+    written = protection.protect_columns(cut, ["file_content"], keyring, fresh_folder(spark, "protected"))
+    stored = written.rows.withColumnRenamed("file_content_sealed", "sealed")
+    opened = keyring.with_opened(stored, "sealed", "opened", strict=True)
     return opened.selectExpr("doc_id", "chunk_number", "sealed", "octet_length(sealed) AS sealed_length", _PLAIN_DIGEST)
 
 

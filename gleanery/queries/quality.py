@@ -10,7 +10,7 @@ from gleanery.functions.identifiers import PHONE_SHAPES, phone_shape, ssn_verdic
 from gleanery.functions.text import trim
 from gleanery.jobs.restructuring import clean_links, enforce_unique
 from gleanery.operators import constraints
-from gleanery.operators.constraints import stack
+from gleanery.operators.frames import stack
 from gleanery.operators.profiling import compare_shares, estimate_shares
 from gleanery.plans.projection import project
 from gleanery.plans.spec import Attribute
@@ -98,7 +98,8 @@ def verify_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPECTED_COUNTS_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, found, expected, found - expected AS difference, found = expected AS verified
-        FROM (SELECT count(*) AS found, (SELECT count(*) FROM employees) * {target.multiple} AS expected FROM {table})"""
+        FROM (SELECT count(*) AS found, (SELECT count(*) FROM employees) * {target.multiple} AS expected
+              FROM {table})"""
     for table, target in EXPORTS.items()
 )
 
@@ -142,17 +143,17 @@ SSN_VERDICTS_SQL = """
 
 def phone_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the phone numbers of each known shape, and the profiles that have one."""
-    shapes = read_table(spark, data_dir, "employee_profiles").select(F.transform("phone_numbers", phone_shape).alias("own"))
+    profiles = read_table(spark, data_dir, "employee_profiles")
+    shapes = profiles.select(F.transform("phone_numbers", phone_shape).alias("own"))
     # A profile counts at the first entry of each shape in its own list, which spares a distinct count.
     return shapes.select("own", F.posexplode("own").alias("place", "shape")).groupBy("shape").agg(
         F.count("*").alias("entries"), F.expr("count_if(array_position(own, shape) = place + 1) AS profiles")
     )
 
 
+_SHAPE_CASES = " ".join(f"WHEN number SIMILAR TO '{shape}' THEN '{name}'" for name, shape in PHONE_SHAPES.items())
 PHONE_SHAPE_COUNTS_SQL = f"""
-    SELECT CASE WHEN number IS NULL THEN 'missing'
-                {" ".join(f"WHEN regexp_full_match(number, '{shape}') THEN '{name}'" for name, shape in PHONE_SHAPES.items())}
-                ELSE 'other' END AS shape,
+    SELECT CASE WHEN number IS NULL THEN 'missing' {_SHAPE_CASES} ELSE 'other' END AS shape,
            count(*) AS entries, count(DISTINCT id) AS profiles
     FROM (SELECT id, unnest(phone_numbers) AS number FROM employee_profiles) GROUP BY shape"""
 
@@ -203,7 +204,8 @@ SOURCE_DIFFERENCES_SQL = f"""
     SELECT coalesce(relational, nested) AS id,
            CASE WHEN nested IS NULL THEN 'relational_only' WHEN relational IS NULL THEN 'nested_only'
                 WHEN len(differing) = 0 THEN 'same' ELSE 'different' END AS outcome, differing
-    FROM (SELECT a.id AS relational, b.id AS nested, [name FOR name IN [{_DISAGREEMENTS}] IF name IS NOT NULL] AS differing
+    FROM (SELECT a.id AS relational, b.id AS nested,
+                 [name FOR name IN [{_DISAGREEMENTS}] IF name IS NOT NULL] AS differing
           FROM (SELECT {_CLEANED_STAFF} FROM employees staff) a
           FULL JOIN (SELECT {_CLEANED_STAFF} FROM employee_profiles staff) b ON a.id = b.id)"""
 

@@ -48,7 +48,8 @@ def stream_task_worker(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send pending tasks whose files can't be fetched back for a retry, up to five times, and then give them up."""
     routes = route_stream(*_worker_inputs(spark, data_dir), fresh_folder(spark, "routing"))
-    return routes.log.read().selectExpr("seq", "task_id", "job_id", "route", "failed_attempts AS attempts", "missing_files")
+    routed = routes.log.read()
+    return routed.selectExpr("seq", "task_id", "job_id", "route", "failed_attempts AS attempts", "missing_files")
 
 
 def run_drive_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def run_drive_service(spark: SparkSession, data_dir: str) -> DataFrame:
     _, entries, keyring = _worker_inputs(spark, data_dir)
     dispatch = dispatch_drives(entries, keyring, f"{folder}/dispatch")
     pending = stream_files(spark, dispatch.pending.path, SCHEMAS["task_messages"])
-    reports = work_off_tasks(pending, entries, keyring, f"{folder}/worker", max_retries=0).status_queue()
+    reports = work_off_tasks(pending, entries, keyring, f"{folder}/worker", max_retries=0).reports.read()
     outcomes = task_status.roll_up_strictly(dispatch.jobs.rows, reports)
     return dispatch.jobs.rows.drop("state").join(outcomes, "job_id").drop("job_id")
 
@@ -158,7 +159,8 @@ DELIVERY_AUDIT_SQL = """
 
 def approx_task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the slow task durations of each drive."""
-    return task_durations.duration_quantiles(task_durations.timed_tasks(_jobs(spark, data_dir), _reports(spark, data_dir)))
+    tasks = task_durations.timed_tasks(_jobs(spark, data_dir), _reports(spark, data_dir))
+    return task_durations.duration_quantiles(tasks)
 
 
 TASK_DURATIONS_SQL = f"""

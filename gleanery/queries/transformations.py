@@ -44,7 +44,8 @@ UPPER_CASE_NAMES_SQL = f"""
 
 def transform_country_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the two-letter code beside the country of every address; null if the country is unknown."""
-    spec = ExtractionSpec("hr", "Addresses", ["id", "country", _through("country", "CountryCode", alias="country_code")])
+    code = _through("country", "CountryCode", alias="country_code")
+    spec = ExtractionSpec("hr", "Addresses", ["id", "country", code])
     return extract(spec, staff_catalog(spark, data_dir), _with_countries(spark, data_dir))
 
 
@@ -54,7 +55,8 @@ ADDRESS_COUNTRY_CODES_SQL = f"SELECT id, country, {sql.country_code('country')}
 def transform_address_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each nested address into one line, delivered under the new name ``address_lines``."""
     lines = _through("addresses", Step("JoinFields", (", ", *ADDRESS_FIELDS)), alias="address_lines")
-    return extract(ExtractionSpec("hr-nested", "Employees", ["id", lines]), staff_catalog(spark, data_dir), Registry(OPTIONAL))
+    spec = ExtractionSpec("hr-nested", "Employees", ["id", lines])
+    return extract(spec, staff_catalog(spark, data_dir), Registry(OPTIONAL))
 
 
 ADDRESS_LINES_SQL = """
@@ -66,7 +68,12 @@ ADDRESS_LINES_SQL = """
 def transform_nested_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the phone numbers, cities and countries within each profile, keeping the profile's shape."""
     address = [_through("city", "Trim", "UpperCase"), _through("country", "Trim", "CountryCode")]
-    attributes = ["id", _through("nationality", "CountryCode"), _through("phone_numbers", "Trim"), Attribute("addresses", address)]
+    attributes = [
+        "id",
+        _through("nationality", "CountryCode"),
+        _through("phone_numbers", "Trim"),
+        Attribute("addresses", address),
+    ]
     spec = ExtractionSpec("hr-nested", "Employees", attributes)
     return extract(spec, staff_catalog(spark, data_dir), _with_countries(spark, data_dir))
 

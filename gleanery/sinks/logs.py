@@ -9,18 +9,12 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.operators.frames import no_rows
 from gleanery.sinks.publish import Published, publish
 from gleanery.sources.files import read_files
-from gleanery.storage import exists, staged, write_text
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+from gleanery.storage import matches_anything, staged, write_text
 
 
 @dataclass(frozen=True)
@@ -33,13 +27,18 @@ class BatchLog:
     file_format: str = "parquet"
     split_by: str | None = None
 
+    @property
+    def pattern(self) -> str:
+        """A pattern for the folders of all batches, from which another job can stream."""
+        return f"{self.folder}/batch=*"
+
     def append(self, rows: DataFrame, batch: int | str) -> Published:
-        columns = StructType.fromDDL(self.ddl).names
+        """Write the log's columns of a batch; those that it lacks are null."""
         path = f"{self.folder}/batch={batch}"
-        return publish(rows.select(columns), path, self.file_format, split_by=self.split_by)
+        return publish(rows.to(StructType.fromDDL(self.ddl)), path, self.file_format, split_by=self.split_by)
 
     def read(self) -> DataFrame:
-        if not exists(self.spark, self.folder):
+        if not matches_anything(self.spark, self.folder):
             return no_rows(self.spark, self.ddl)
         return read_files(self.spark, self.folder, self.ddl, self.file_format).drop("batch")
 
@@ -63,6 +62,6 @@ class StatusLog:
 
     def read(self) -> DataFrame:
         ddl = f"{self.ddl}, logged_ns bigint"
-        if not exists(self.spark, self.folder):
+        if not matches_anything(self.spark, self.folder):
             return no_rows(self.spark, ddl)
         return read_files(self.spark, self.folder, ddl, "json")

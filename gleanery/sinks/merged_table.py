@@ -70,6 +70,11 @@ class MergedTable:
         else:
             self.replace(self.combine(self.uncombined().unionByName(changes)), version)
 
+    def compact(self) -> str | None:
+        """Fold all changes into a snapshot that any Parquet reader can use, and give its folder, if there are rows."""
+        version = self.version
+        return publish(self.read(), f"{self.folder}/{version:012d}-snapshot").path if version >= 0 else None
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make rows that are already one per key the next snapshot."""
         publish(rows, f"{self.folder}/{self.version + 1 if version is None else version:012d}-snapshot")

@@ -5,6 +5,7 @@ nothing. A job that is run again finds the outputs it has finished and keeps the
 overwritten. To produce newer results, name a new folder.
 """
 
+import hashlib
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -47,15 +48,21 @@ class Published:
         return self.rows.filter(F.col(OUTPUT) == name).drop(OUTPUT)
 
 
+def _fingerprint(schema: StructType, file_format: str, request: object) -> str:
+    return hashlib.sha256(repr((schema.simpleString(), file_format, request)).encode()).hexdigest()
+
+
 def find_published(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", request: object = None
 ) -> Published | None:
-    """The output that an earlier run finished at ``path``, if any. Anything else at that path is an error."""
+    """The output that an earlier run of the same job finished at ``path``, if any. Anything else there is an error."""
     if not exists(spark, path):
         return None
-    if not exists(spark, f"{path}/{MANIFEST}"):
-        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
-    return Published(spark, path, file_format, schema, json.loads(read_text(spark, f"{path}/{MANIFEST}")))
+    manifest_path = f"{path}/{MANIFEST}"
+    manifest = json.loads(read_text(spark, manifest_path)) if exists(spark, manifest_path) else {}
+    if manifest.get("fingerprint") != _fingerprint(schema, file_format, request):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run of this job")
+    return Published(spark, path, file_format, schema, manifest["counts"])
 
 
 def publish(
@@ -66,18 +73,20 @@ def publish(
     split_by: str | None = None,
     counts: Mapping[str, Column] | None = None,
     unwritten: Sequence[str] = (),
+    request: object = None,
 ) -> Published:
     """Write rows to ``path``, unless an earlier run has.
 
     ``counts`` are integer aggregates that are taken in the same pass and kept with the output; columns that
     serve only them are named in ``unwritten``. With ``split_by``, each of that column's few values gets its
     own subfolder, which writes an output and its side outputs in one pass and commits them together.
+    ``request`` holds the job's arguments: an output that was written for other ones is refused, not reused.
     """
     spark = rows.sparkSession
     path = path.rstrip("/")
     options = write_options(file_format)
     schema = rows.drop(*unwritten).schema
-    if finished := find_published(spark, path, schema, file_format):
+    if finished := find_published(spark, path, schema, file_format, request):
         return finished
 
     observation = Observation()
@@ -86,5 +95,6 @@ def publish(
         writer = rows.observe(observation, *measures).drop(*unwritten).write
         writer.save(staging, file_format, partitionBy=split_by, **options)
         taken = {name: value or 0 for name, value in observation.get.items()}
-        write_text(spark, f"{staging}/{MANIFEST}", json.dumps(taken))
+        manifest = {"fingerprint": _fingerprint(schema, file_format, request), "counts": taken}
+        write_text(spark, f"{staging}/{MANIFEST}", json.dumps(manifest))
     return Published(spark, path, file_format, schema, taken)

@@ -73,6 +73,14 @@ def stream_files(
     return spread(reader.parquet(pattern), sized_like=read_files(spark, path, schema))
 
 
+def _row_groups(spark: SparkSession, path: str) -> int:
+    """How many tasks can share a file. Only Parquet says so cheaply; any other file counts as one piece."""
+    if not path.endswith(".parquet"):
+        return 1
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return len(reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop_path(spark, path)[1]).getBlocks())
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal the rows of a few modest files out to all cores, ahead of work that costs much per row.
 
@@ -85,6 +93,9 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     files = (sized_like or rows)._jdf.inputFiles()
     if len(files) >= min(cores, MAX_FILES_TO_SPREAD):
         return rows
-    size = sum(file_size(spark, unquote(file)) for file in files)
+    paths = [unquote(file) for file in files]
+    size = sum(file_size(spark, path) for path in paths)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if len(files) < tasks and size < cores * BYTES_PER_CORE else rows
+    if size >= cores * BYTES_PER_CORE or tasks <= len(paths) or tasks <= sum(_row_groups(spark, p) for p in paths):
+        return rows
+    return rows.repartition(tasks)

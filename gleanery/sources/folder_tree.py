@@ -30,7 +30,9 @@ class FolderTree:
         ]
         cores = spark.sparkContext.defaultParallelism
         self.listing, seen = materialize_measured(
-            self._files.select(*self._described).coalesce(cores), work=F.sum(F.col("file_size") + _BYTES_PER_OPENED_FILE)
+            self._files.select(*self._described).coalesce(cores), work=F.sum(
+                F.col("file_size") + _BYTES_PER_OPENED_FILE
+            )
         )
         self._tasks = max(cores, (seen["work"] or 0) // BYTES_PER_CORE)
 

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Like ``exists``, for a path that may hold wildcards."""
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     file_system, location = hadoop_path(spark, path)
     return file_system.getFileStatus(location).getLen()

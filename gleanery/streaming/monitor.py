@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.operators.frames import no_rows
+from gleanery.operators.keyed_rows import latest_per_key
 from gleanery.operators.task_status import (
     JOB_STATE_DDL,
     STATUS,
@@ -14,8 +16,6 @@ from gleanery.operators.task_status import (
     drive_jobs,
     roll_up,
 )
-from gleanery.operators.typed_rows import latest_per_key
-from gleanery.sinks.logs import no_rows
 from gleanery.sinks.merged_table import MergedTable
 from gleanery.storage import materialize, scratch_scope
 from gleanery.streaming.batches import drain

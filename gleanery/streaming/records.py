@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from gleanery.jobs.loading import QUARANTINE_DDL, parse_messages
+from gleanery.operators.keyed_rows import earliest_per_key
 from gleanery.operators.keyring import Keyring
-from gleanery.operators.typed_rows import GOOD, REJECTED, earliest_per_key, queue_of, with_typed_columns
+from gleanery.operators.typed_rows import GOOD, REJECTED, queue_of, with_typed_columns
 from gleanery.plans.extraction import as_messages
 from gleanery.plans.targets import Target
 from gleanery.session import side_by_side
@@ -69,7 +70,7 @@ def store_each_once(deliveries: DataFrame, folder: str) -> MergedTable:
 
 
 def forward_once(deliveries: DataFrame, folder: str, remember: str = "1 hour") -> DataFrame:
-    """Append each message to ``<folder>/messages`` when it first arrives, and drop copies that follow within ``remember``.
+    """Append each message to ``<folder>/messages`` on its first arrival; drop its copies for ``remember``.
 
     This suits consumers that read on as a stream, and brokers that redeliver soon or never. It is the one job here
     that uses the state store: a digest per recent message. The watermark follows the time of consumption, so no

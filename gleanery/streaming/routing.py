@@ -9,63 +9,56 @@ from gleanery.operators.keyring import Keyring
 from gleanery.operators.task_contexts import listed_files, with_opened_contexts
 from gleanery.operators.task_status import PENDING
 from gleanery.sinks.logs import BatchLog
+from gleanery.sources.tables import SCHEMAS
 from gleanery.storage import materialize
 from gleanery.streaming.batches import drain
 
 MAX_RETRIES = 5
 
-_ROUTED_DDL = """
-    seq bigint, task_id string, job_id string, drive_type string, sealed_context string, failed_attempts int,
-    last_failure string, missing_files int, route string"""
+_ROUTED_DDL = f"{SCHEMAS['task_messages']}, missing_files int, route string"
 
 
 @dataclass(frozen=True)
 class Routes:
-    """Every delivery once, in the subfolder of its ``route``: 'done', 'retry', 'failed' or 'rejected'."""
+    """Every delivery once, as a task message in the subfolder of its ``route``.
+
+    'retry' is a pending queue: each failed delivery with one more attempt, its failure and its sealed context.
+    'failed' is a status queue: a report with the failure, no times and 0 objects for each task that is out of
+    retries. 'rejected' is the quarantine of contexts that don't open. 'done' has the other deliveries.
+    """
 
     log: BatchLog
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Routes":
-        return cls(BatchLog(spark, f"{folder}/routes", f"{_ROUTED_DDL}, objects_extracted bigint", split_by="route"))
+        return cls(BatchLog(spark, f"{folder}/routes", _ROUTED_DDL, split_by="route"))
 
     def append(self, routed: DataFrame, batch_id: int) -> None:
         outgoing = {
+            "queue_name": F.expr("CASE route WHEN 'retry' THEN 'pending' WHEN 'failed' THEN 'status' END"),
+            "posted_at": F.current_timestamp(),
             "sealed_context": F.expr("IF(route IN ('retry', 'rejected'), sealed_context, NULL)"),
             "objects_extracted": F.expr("IF(route = 'failed', 0L, NULL)"),
         }
         self.log.append(routed.withColumns(outgoing), batch_id)
 
-    def _routed(self, route: str) -> DataFrame:
+    def read(self, route: str) -> DataFrame:
         return self.log.read().filter(F.col("route") == route)
 
-    def retries(self) -> DataFrame:
-        """The pending output: failed deliveries with one more attempt, their failure and their sealed context."""
-        return self._routed("retry").drop("missing_files", "objects_extracted", "route")
-
-    def given_up(self) -> DataFrame:
-        """The status output: a report with the failure, no times and 0 objects for each task that is out of retries."""
-        report = ("seq", "task_id", "job_id", "failed_attempts", "last_failure", "objects_extracted")
-        return self._routed("failed").select(*report)
-
-    def quarantine(self) -> DataFrame:
-        """The deliveries whose context doesn't open."""
-        return self._routed("rejected").select("seq", "task_id", "job_id", "sealed_context")
+    def path(self, route: str) -> str:
+        """A pattern for the files of one route, from which another job can stream."""
+        return f"{self.log.pattern}/route={route}"
 
 
 def open_deliveries(batch: DataFrame, keyring: Keyring) -> DataFrame:
     """A batch of pending messages with their contexts opened, stored so that each is decrypted once."""
-    deliveries = batch.selectExpr(
-        "seq", "task_id", "job_id", "drive_type", "sealed_context", "coalesce(failed_attempts, 0) AS failed_attempts",
-        "last_failure",
-    )
-    return materialize(with_opened_contexts(deliveries, keyring))
+    carried = ("seq", "task_id", "job_id", "drive_type", "sealed_context", "failed_attempts", "last_failure")
+    return materialize(with_opened_contexts(batch.select(*carried).fillna(0, ["failed_attempts"]), keyring))
 
 
-def fetch(deliveries: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ``file_id`` and ``content`` of the listed files that can be fetched, each once."""
-    fetchable = entries.filter("content IS NOT NULL").selectExpr("entry_id AS file_id", "content")
-    return fetchable.join(listed_files(deliveries), "file_id", "semi")
+def fetchable(entries: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``content`` of the files that can be fetched."""
+    return entries.filter("content IS NOT NULL").selectExpr("entry_id AS file_id", "content")
 
 
 def route(deliveries: DataFrame, fetched: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
@@ -94,7 +87,7 @@ def route_stream(
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
         deliveries = open_deliveries(batch, keyring)
-        routes.append(route(deliveries, fetch(deliveries, entries), max_retries), batch_id)
+        routes.append(route(deliveries, fetchable(entries), max_retries), batch_id)
 
     drain(log.filter(PENDING), folder, route_batch)
     return routes

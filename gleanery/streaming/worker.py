@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.chunking import chunks
@@ -17,30 +17,55 @@ from gleanery.operators.task_status import PENDING
 from gleanery.session import side_by_side
 from gleanery.sinks.logs import BatchLog
 from gleanery.sources.files import spread
+from gleanery.sources.tables import SCHEMAS
 from gleanery.storage import materialize
 from gleanery.streaming.batches import drain
-from gleanery.streaming.routing import MAX_RETRIES, Routes, fetch, open_deliveries, route
+from gleanery.streaming.routing import MAX_RETRIES, Routes, fetchable, open_deliveries, route
 
 _FILE_OF_TASK = ["job_id", "task_id", "file_id"]
 _CHUNK_DDL = "job_id string, task_id string, file_id string, chunk_number int, message string"
-_REPORT_DDL = """
-    seq bigint, task_id string, job_id string, failed_attempts int, last_failure string, time_started timestamp,
-    time_completed timestamp, objects_extracted bigint"""
 
 
 @dataclass(frozen=True)
 class WorkerOutput:
-    """The ``chunks`` as messages tagged with job and task, the start and finish ``reports``, and the ``routes``."""
+    """The ``chunks`` as messages tagged with job and task, the ``routes`` of all deliveries, and the ``reports``.
+
+    The reports are a status queue that the monitor can consume: one at the start of every attempt, and one when a
+    task is done or given up.
+    """
 
     chunks: BatchLog
-    reports: BatchLog
     routes: Routes
+    reports: BatchLog
+
+
+def _as_reports(deliveries: DataFrame, step: int, **reported: Column) -> DataFrame:
+    """Status messages on deliveries. Step 0 is the start and 1 the end, which orders them by ``seq``."""
+    header = {"seq": F.expr(f"2 * seq + {step}"), "queue_name": F.lit("status"), "posted_at": F.current_timestamp()}
+    return deliveries.drop("sealed_context", "drive_type").withColumns({**header, **reported})
 
-    def status_queue(self) -> DataFrame:
-        """All reports, those on tasks given up included, with a ``seq`` that puts each start before its outcome."""
-        reports = self.reports.read().unionByName(self.routes.given_up(), allowMissingColumns=True)
-        is_outcome = "time_started IS NULL OR time_completed IS NOT NULL"
-        return reports.withColumns({"seq": F.expr(f"2 * seq + int({is_outcome})"), "queue_name": F.lit("status")})
+
+def _end_reports(routed: DataFrame, shares: DataFrame, started: Column) -> DataFrame:
+    counts = shares.groupBy("seq").agg(F.sum("taken").alias("chunks"))
+    is_done = F.col("route") == "done"
+    return _as_reports(
+        routed.filter("route IN ('done', 'failed')").join(counts, "seq", "left"),
+        step=1,
+        time_started=F.when(is_done, started),
+        time_completed=F.when(is_done, F.current_timestamp()),
+        objects_extracted=F.zeroifnull("chunks"),
+    )
+
+
+def _read_listed_files(deliveries: DataFrame, entries: DataFrame, readers: Readers) -> DataFrame:
+    """Each listed file that can be fetched, once, with its chunks as ``pieces`` and their ``chunk_count``.
+
+    The ids are stored by themselves, so Spark knows their size and shuffles no content while it can broadcast them.
+    """
+    wanted = materialize(listed_files(deliveries).select("file_id"))
+    files = with_file_text(fetchable(spread(entries)).join(wanted, "file_id", "semi"), readers)
+    cut = files.select("file_id", chunks(F.col("file_text")).alias("pieces"))
+    return materialize(cut.withColumn("chunk_count", F.zeroifnull(F.array_size("pieces"))))
 
 
 def _shares(deliveries: DataFrame, texts: DataFrame) -> DataFrame:
@@ -56,7 +81,8 @@ def _shares(deliveries: DataFrame, texts: DataFrame) -> DataFrame:
         )
     )
     in_sample = "greatest(least(coalesce(sample_size, 0) - before, chunk_count), 0)"
-    return files.filter("complete").withColumn("taken", F.expr(f"int(IF(job_scope = 'SAMPLE', {in_sample}, chunk_count))"))
+    taken = F.expr(f"int(IF(job_scope = 'SAMPLE', {in_sample}, chunk_count))")
+    return files.filter("complete").withColumn("taken", taken)
 
 
 def _new_chunks(shares: DataFrame, texts: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -93,35 +119,23 @@ def work_off_tasks(
     spark = entries.sparkSession
     output = WorkerOutput(
         BatchLog(spark, f"{folder}/chunks", _CHUNK_DDL),
-        BatchLog(spark, f"{folder}/reports", _REPORT_DDL),
         Routes.in_folder(spark, folder),
+        BatchLog(spark, f"{folder}/reports", SCHEMAS["task_messages"]),
     )
 
     def work(batch: DataFrame, batch_id: int) -> None:
-        deliveries = open_deliveries(batch, keyring).withColumn("time_started", F.lit(datetime.now(UTC)))
-
-        def report_starts() -> None:
-            starts = deliveries.filter("files IS NOT NULL")
-            unfinished = starts.selectExpr("*", "timestamp(NULL) AS time_completed", "0L AS objects_extracted")
-            output.reports.append(unfinished, f"{batch_id}-started")
-
-        def read_files() -> DataFrame:
-            cut = with_file_text(fetch(deliveries, spread(entries)), readers).withColumn("pieces", chunks(F.col("file_text")))
-            return materialize(cut.selectExpr("file_id", "pieces", "coalesce(array_size(pieces), 0) AS chunk_count"))
-
-        _, texts = side_by_side(batch.sparkSession, [report_starts, read_files])
-        shares = _shares(deliveries, texts)
-
-        def deliver() -> None:
-            delivered = output.chunks.read().join(deliveries, ["job_id", "task_id"], "semi")
-            output.chunks.append(_new_chunks(shares, texts, delivered), batch_id)
-            counts = shares.groupBy("seq").agg(F.sum("taken").alias("objects_extracted"))
-            done = deliveries.join(counts, "seq", "left").filter("objects_extracted IS NOT NULL OR array_size(files) = 0")
-            finishes = done.fillna(0, ["objects_extracted"]).withColumn("time_completed", F.current_timestamp())
-            output.reports.append(finishes, f"{batch_id}-finished")
-
-        hand_on = partial(output.routes.append, route(deliveries, texts, max_retries), batch_id)
-        side_by_side(batch.sparkSession, [deliver, hand_on])
+        started = F.lit(datetime.now(UTC))
+        deliveries = open_deliveries(batch, keyring)
+        attempts = deliveries.filter("files IS NOT NULL")
+        starts = _as_reports(attempts, step=0, time_started=started, objects_extracted=F.lit(0))
+        report_starts = partial(output.reports.append, starts, f"{batch_id}-started")
+        _, texts = side_by_side(spark, [report_starts, partial(_read_listed_files, deliveries, entries, readers)])
+
+        shares, routed = _shares(deliveries, texts), route(deliveries, texts, max_retries)
+        delivered = output.chunks.read().join(deliveries, ["job_id", "task_id"], "semi")
+        deliver = partial(output.chunks.append, _new_chunks(shares, texts, delivered), batch_id)
+        side_by_side(spark, [deliver, partial(output.routes.append, routed, batch_id)])
+        output.reports.append(_end_reports(routed, shares, started), f"{batch_id}-ended")
 
     drain(log.filter(PENDING), folder, work)
     return output

@@ -109,7 +109,8 @@ NOT_ONE_OBJECT = [
 BODIES = {
     "Employees": NOT_ONE_OBJECT + [
         '{"id":1,"last_name":"first"}', '{"last_name":"later","id":"1","salary":"12.50"}', '{"id":1,"dob":"bad"}',
-        ' {"id" : 2, "email":"", "last_name":"' + "😀" * 60 + '", "origin":{"id":[null]}}\n', '{"id":-1,"manager_id":-2}',
+        ' {"id" : 2, "email":"", "last_name":"' + "😀" * 60 + '", "origin":{"id":[null]}}\n',
+        '{"id":-1,"manager_id":-2}',
         '{"id":3,"last_name":"' + "x" * 61 + '"}', '{"id":null}', "{}", '{"ID":4}', '{"id":12.5}', '{"id":" 5"}',
         f'{{"id":{LONGEST},"salary":99999999999999999999}}', f'{{"id":{LONGEST + 1}}}', '{"id":true}',
         '{"id":6,"salary":100000000000000000000}', '{"id":7,"ssn":123456789,"first_name":true,"email":null}',
@@ -149,7 +150,14 @@ def _drive_entries():
         for number, (name, parent) in enumerate(parents.items()):
             add(f"{drive}-{name}", drive, parent and f"{drive}-{parent}", {"a": None, "b": "x/y"}.get(name, name),
                 is_folder=True)
-            add(f"{drive}-file{number}", drive, f"{drive}-{name}", content=CONTENTS[0], size_bytes=number or None, **owned)
+            add(
+                f"{drive}-file{number}",
+                drive,
+                f"{drive}-{name}",
+                content=CONTENTS[0],
+                size_bytes=number or None,
+                **owned,
+            )
         add(f"{drive}-top", drive, None, None, content=b"no parent", **owned)
         add(f"{drive}-foreign", drive, "flat-folder", content=b"parent in another drive", **owned)
     add("flat-folder", "flat", name="folder.txt", is_folder=True)
@@ -204,9 +212,18 @@ def _task_messages(jce):
         rows.append({"queue_name": "status", "job_id": job, "task_id": task, "time_started": times[0],
                      "time_completed": times[1], "objects_extracted": objects, "last_failure": failure})
 
-    report("a", "task0", 0, 2.5, 4), report("a", "task0", 0), report("a", "task2", 1), report("a", "task3", failure="x")
-    report("b", "b1", 0), report("b", "b2", 1, 9.000001, None), report("c", "c1", 0, 1, 7, ""), report("c", "c2", 9, 3)
-    report("d", "moved", 0, 4, 1), report("e", "moved", 0, 6, 2), report("deleted", "x", 0, 1), report("a", "task4", None, 1)
+    report("a", "task0", 0, 2.5, objects=4)
+    report("a", "task0", 0)
+    report("a", "task2", 1)
+    report("a", "task3", failure="given up")
+    report("a", "task4", None, 1)
+    report("b", "b1", 0)
+    report("b", "b2", 1, 9.000001, objects=None)
+    report("c", "c1", 0, 1, objects=7, failure="")
+    report("c", "c2", 9, 3)
+    report("d", "moved", 0, 4, objects=1)
+    report("e", "moved", 0, 6, objects=2)
+    report("deleted", "x", 0, 1)
     rows.append({"queue_name": "other", "job_id": "a", "task_id": "task5", "time_completed": START})
     return [{**row, "seq": 2 * seq - 4, "posted_at": START} for seq, row in enumerate(rows)]
 
@@ -240,11 +257,18 @@ def _extraction_jobs():
 
 
 def _source_columns():
-    types = {"id": "BIGINT", "ssn": "VARCHAR", "salary": "MONEY", "email": "varchar", "nationality": "String", "É": None}
+    types = {
+        "id": "BIGINT",
+        "ssn": "VARCHAR",
+        "salary": "MONEY",
+        "email": "varchar",
+        "nationality": "String",
+        "É": None,
+    }
     rows = [("hr", "relational", "Employees", name, place // 2, kind, None, None, place < 2 or None, None, None)
             for place, (name, kind) in enumerate(types.items())]
-    needs = {"base": ["base", "absent"], "one": ["base", "base"], "two": ["one", "base", "Employees"], "ring1": ["ring2"],
-             "ring2": ["ring1", "base"], "blocked": ["two", "ring1"]}
+    needs = {"base": ["base", "absent"], "one": ["base", "base"], "two": ["one", "base", "Employees"],
+             "ring1": ["ring2"], "ring2": ["ring1", "base"], "blocked": ["two", "ring1"]}
     rows += [("db", "relational", name, f"key{place}", 1, "INT ", 4, True, False, target, [None, "id"][place % 2])
              for name, targets in needs.items() for place, target in enumerate(targets)]
     return rows + [("nested", "hierarchical", "Employees", "id", 1, "TIME", None, None, None, None, None)]
@@ -262,7 +286,18 @@ def awkward_tables(jce):
     return {
         "employees": _employees(),
         "addresses": _addresses(),
-        "employee_addresses": [(1, 1), (1, 1), (1, -3), (2, 1), (None, 1), (None, 1), (1, None), (None, None), (404, 404), (2, 404)],
+        "employee_addresses": [
+            (1, 1),
+            (1, 1),
+            (1, -3),
+            (2, 1),
+            (None, 1),
+            (None, 1),
+            (1, None),
+            (None, None),
+            (404, 404),
+            (2, 404),
+        ],
         "pay_checks": _pay_checks(),
         "employee_profiles": _profiles(),
         "record_messages": _record_messages(),
@@ -272,6 +307,8 @@ def awkward_tables(jce):
         "source_columns": _source_columns(),
         "country_codes": [(line, *names, None, weight) for line, (*names, weight) in enumerate(countries)],
         "key_catalog": list(KEYS.items()),
-        "documents": [(number - 2, text, ["en", "fr", "es", None][number % 5 % 4], "s") for number, text in enumerate(TEXTS)],
+        "documents": [
+            (number - 2, text, ["en", "fr", "es", None][number % 5 % 4], "s") for number, text in enumerate(TEXTS)
+        ],
         "pages": [(number, None, html) for number, html in enumerate(pages)],
     }

@@ -67,7 +67,9 @@ class Jce:
 def arrow_table(rows, ddl):
     """Rows, as tuples or as dicts that may leave columns out, under a schema."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(ddl, ddl)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark, rows, ddl):

@@ -17,7 +17,13 @@ def gleanery(spark, awkward, tmp_path, capsys):
 
 
 def test_extract(gleanery, tmp_path):
-    request = {"dataSource": "hr", "collection": "Addresses", "attributes": [{"name": "id"}], "scope": "sample", "sampleSize": 3}
+    request = {
+        "dataSource": "hr",
+        "collection": "Addresses",
+        "attributes": [{"name": "id"}],
+        "scope": "sample",
+        "sampleSize": 3,
+    }
     path = tmp_path / "request.json"
     path.write_text(json.dumps(request))
     assert gleanery("extract", path).items() >= {"state": "succeeded", "objects_extracted": 3}.items()
@@ -25,9 +31,11 @@ def test_extract(gleanery, tmp_path):
     assert gleanery("extract", path) == {"code": "unknownCollection", "message": "Unknown collection 'Pets'"}
 
 
-def test_dispatched_tasks_are_worked_off(gleanery, tmp_path):
-    posted = gleanery("dispatch")["tasks"]
-    assert gleanery("work", "--queue", tmp_path / "dispatch" / "pending") == {"done": posted - 3, "retry": 3}
+def test_dispatched_tasks_are_worked_off_and_monitored(gleanery, tmp_path):
+    posted = gleanery("dispatch")
+    assert gleanery("work", "--queue", tmp_path / "dispatch/pending") == {"done": posted["tasks"] - 3, "retry": 3}
+    states = gleanery("monitor", "--queue", tmp_path / "work/reports/batch=*", "--jobs", tmp_path / "dispatch/jobs")
+    assert sum(states.values()) == posted["jobs"] and set(states) <= {"succeeded", "running"}
 
 
 def test_a_protected_table_is_current_when_rotated(gleanery, awkward, tmp_path):

@@ -28,10 +28,15 @@ def compound_file(streams):
         return struct.pack(f"<{count}I", *links, *[FREE] * (count - len(links)))
 
     large, small = ([FREE], bytearray(), 512), ([], bytearray(), 64)
-    entries = [entry(name, 2, allot(data, *(small if len(data) < 4096 else large)), len(data)) for name, data in streams.items()]
+    entries = [
+        entry(name, 2, allot(data, *(small if len(data) < 4096 else large)), len(data))
+        for name, data in streams.items()
+    ]
     root = entry("Root Entry", 5, allot(bytes(small[1]), *large), len(small[1]))
     directory_at, small_table_at = allot(root + b"".join(entries), *large), allot(packed(small[0], 128), *large)
-    header = struct.pack("<8s22xH12xII8xIIII", bytes.fromhex("D0CF11E0A1B11AE1"), 9, 1, directory_at, small_table_at, 1, END, 0)
+    header = struct.pack(
+        "<8s22xH12xII8xIIII", bytes.fromhex("D0CF11E0A1B11AE1"), 9, 1, directory_at, small_table_at, 1, END, 0
+    )
     return header + packed([0], 109) + packed(large[0], 128) + bytes(large[1])
 
 
@@ -47,7 +52,9 @@ def slide_file():
     def record(version, kind, data):
         return struct.pack("<HHI", version, kind, len(data)) + data
 
-    atoms = record(0, 0x0FA8, b"Title") + record(0, 0x0FA1, b"style") + record(0, 0x0FA0, "один\rдва".encode("utf-16-le"))
+    atoms = record(0, 0x0FA8, b"Title") + record(0, 0x0FA1, b"style") + record(
+        0, 0x0FA0, "один\rдва".encode("utf-16-le")
+    )
     return compound_file({"PowerPoint Document": record(0xF, 1000, atoms)})
 
 
@@ -57,7 +64,9 @@ def workbook_file():
 
     strings = struct.pack("<II", 3, 3) + b"\x04\x00\x08\x01\x00Name" + b"runs" + b"\x05\x00\x00spl"
     rest = b"\x01" + "ít".encode("utf-16-le") + b"\x01\x00\x01" + "я".encode("utf-16-le")
-    return compound_file({"Workbook": record(0x809, b"start") + record(0xFC, strings) + record(0x3C, rest) + record(0xA, b"")})
+    return compound_file(
+        {"Workbook": record(0x809, b"start") + record(0xFC, strings) + record(0x3C, rest) + record(0xA, b"")}
+    )
 
 
 def pdf_file(operations, font=b"/Type1"):
@@ -74,14 +83,18 @@ READABLE = {
     "plain pdf": (pdf_file(PAGE), "Café (1) (a) \\\nHello world\n"),
     "deflated pdf": (pdf_file(zlib.compress(PAGE)), "Café (1) (a) \\\nHello world\n"),
     "rtf": (
-        rb"{\rtf1\ansi\ansicpg1251{\fonttbl{\f0 Arial;}}{\*\generator x}A {\b bold}\par \'ff\u233?\u-10179?\u-8704? \{x\}}",
+        rb"{\rtf1\ansi\ansicpg1251{\fonttbl{\f0 Arial;}}{\*\generator x}"
+        rb"A {\b bold}\par \'ff\u233?\u-10179?\u-8704? \{x\}}",
         "A bold\nяé😀 {x}",
     ),
     "xlsx": (
         archive(xl__worksheets__sheet1=SHEET, xl__sharedStrings="<sst><si><t>a</t></si><si><r><t>b</t></r></si></sst>"),
         "b\t2\nown\n",
     ),
-    "pptx": (archive(ppt__slides__slide10="<s><p>last</p></s>", ppt__slides__slide2="<s><p>first</p></s>"), "first\nlast\n"),
+    "pptx": (
+        archive(ppt__slides__slide10="<s><p>last</p></s>", ppt__slides__slide2="<s><p>first</p></s>"),
+        "first\nlast\n",
+    ),
     "odt": (archive(content="<d><p>still read</p></d>"), "still read\n"),
 }
 UNREADABLE = {

@@ -70,7 +70,9 @@ def test_ancestors(spark, seeds):
     parents = tangle(3)
     climbs = [line_of(seed, parents) for seed in seeds]
     expected = {(node,) for line, stop in climbs for node in (*line, stop) if node is not None}
-    assert_same_rows(with_ancestors(links_of(spark, parents), frame(spark, [(s,) for s in seeds], "node int")), expected)
+    assert_same_rows(
+        with_ancestors(links_of(spark, parents), frame(spark, [(s,) for s in seeds], "node int")), expected
+    )
 
 
 @pytest.mark.parametrize("max_rows_in_task", [10**6, 20], ids=["within tasks", "by joins"])
@@ -85,6 +87,10 @@ def test_load_levels_are_the_longest_chains(spark, max_rows_in_task):
         return None if node >= 200 else max((level(other) + 1 for other in needs[node]), default=0)
 
     rows = [("big", str(node), str(other)) for node, others in needs.items() for other in (*others, node, "absent")]
-    columns = frame(spark, [*rows, ("small", "5", "4"), ("small", "6", "5")], "source_id string, collection_name string, target_collection string")
+    columns = frame(
+        spark,
+        [*rows, ("small", "5", "4"), ("small", "6", "5")],
+        "source_id string, collection_name string, target_collection string",
+    )
     expected = [("big", str(node), len(others), level(node)) for node, others in needs.items()]
     assert_same_rows(load_levels(columns, max_rows_in_task), [*expected, ("small", "5", 0, 0), ("small", "6", 1, 1)])

@@ -25,7 +25,9 @@ def test_referenced_tables_load_first_and_minimal_mode_leaves_out_pay_checks():
 
 
 def test_every_message_is_loaded_repeated_or_quarantined(spark, folder):
-    load = load_collection(queue(spark, "PayChecks", {"id": 1}, {"id": 1, "amount": 2}, {"id": "x"}), PAY_CHECKS, folder)
+    load = load_collection(
+        queue(spark, "PayChecks", {"id": 1}, {"id": 1, "amount": 2}, {"id": "x"}), PAY_CHECKS, folder
+    )
     assert (load.loaded, load.repeated, load.rejected) == (1, 1, 1)
     assert_same_rows(load.table.rows, [(1, None, None, None)])
     assert_same_rows(load.quarantine.rows, [(2, "id is no bigint", '{"id": "x"}')])

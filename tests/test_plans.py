@@ -45,7 +45,9 @@ def test_only_the_wanted_fields_of_listed_objects_are_read(spark, plan):
     assert "addresses:array<struct<city:string,country:string>>" in read and "pay_checks" not in read
 
 
-@pytest.mark.parametrize("query", [documents.extract_file_text, documents.scan_file_identifiers, documents.extract_html_text])
+@pytest.mark.parametrize(
+    "query", [documents.extract_file_text, documents.scan_file_identifiers, documents.extract_html_text]
+)
 def test_each_document_passes_through_python_once(plan, query):
     assert plan(query).count("ArrowEvalPython") == 1
 

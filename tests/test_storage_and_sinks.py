@@ -30,7 +30,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_own_scope(sp
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)) == "hdfs:///work"
+    assert shared_folder(
+        SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
+    ) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -74,10 +76,14 @@ def test_a_merged_table_ignores_replays_and_folds_changes_into_snapshots(spark,
             table.merge(frame(spark, [(-1, 1), (-1, 1), (version, 1)], ddl), version)
         assert_same_rows(table.read(), [(-1, 2 * version + 2), *((key, 1) for key in range(version + 1))])
     assert len(table.superseded()) == 3 and all(Path(path).exists() for path in table.superseded())
+    assert_same_rows(spark.read.parquet(table.compact()), [(-1, 10), *((key, 1) for key in range(5))])
+    assert (table.version, table.read().count()) == (4, 6)
 
 
 def test_messages_survive_the_mapping_to_kafka_records_and_back(spark):
     posted = datetime(2025, 1, 1)
     records = as_kafka_records(frame(spark, [("job", '{"é":1}')], "job_id string, message string"))
-    stored = records.withColumns({"topic": F.lit("T"), "partition": F.lit(3), "offset": F.expr("2L"), "timestamp": F.lit(posted)})
+    stored = records.withColumns(
+        {"topic": F.lit("T"), "partition": F.lit(3), "offset": F.expr("2L"), "timestamp": F.lit(posted)}
+    )
     assert_same_rows(as_record_messages(stored), [(2 * 2**16 + 3, "job", "T", posted, '{"é":1}')])

@@ -15,7 +15,7 @@ from gleanery.sources.files import stream_files
 from gleanery.sources.tables import SCHEMAS, read_table
 from gleanery.streaming import batches, monitor, records, routing, worker
 from tests import models
-from tests.awkward_tables import KEYS, TOKEN
+from tests.awkward_tables import KEYS, TOKEN, context
 from tests.support import assert_same_rows, frame, stored_bytes, write_parquet
 
 
@@ -73,7 +73,9 @@ def test_each_message_is_stored_once(roughly, awkward, folder):
 
 def test_the_typed_table_keeps_the_first_good_message_however_late_it_comes(roughly, awkward, folder):
     loaded, quarantine = roughly("record_messages", lambda stream: records.load_stream(stream, EMPLOYEES, folder))
-    assert_same_rows(loaded.read(), awkward.sql(f"SELECT * EXCLUDE (seq), seq FROM {sql_fragments.loaded_rows(EMPLOYEES)}"))
+    assert_same_rows(
+        loaded.read(), awkward.sql(f"SELECT * EXCLUDE (seq), seq FROM {sql_fragments.loaded_rows(EMPLOYEES)}")
+    )
     rejected = f"""SELECT seq, body FROM record_messages ANTI JOIN {sql_fragments.good_messages(EMPLOYEES)} USING (seq)
                    WHERE collection_name = 'Employees'"""
     assert_same_rows(quarantine.read().select("seq", "body"), awkward.sql(rejected))
@@ -95,7 +97,9 @@ def test_a_protected_stream_takes_up_new_keys_and_stores_nothing_plain(spark, ro
         return records.protect_stream(stream, EMPLOYEES, "ssn", keyring, folder)
 
     stored = roughly("record_messages", protect).read()
-    assert_same_rows(stored.select("seq"), awkward.sql("SELECT seq FROM record_messages WHERE collection_name = 'Employees'"))
+    assert_same_rows(
+        stored.select("seq"), awkward.sql("SELECT seq FROM record_messages WHERE collection_name = 'Employees'")
+    )
     versions = stored.select("output", "key_version").distinct()
     assert_same_rows(versions, [("protected", 1), ("protected", 3), ("rejected", None)])
     assert not {"ssn", "body"} & set(stored.columns) and b"'123456789'" not in stored_bytes(folder)
@@ -135,18 +139,35 @@ def test_every_delivery_is_routed_once(roughly, awkward, table, jce, folder):
     inputs = table("drive_entries"), Keyring(table("key_catalog"))
     routes = roughly("task_messages", lambda stream: routing.route_stream(stream, *inputs, folder))
     expected = list(models.routes(jce, awkward))
-    assert_same_rows(routes.log.read().select("seq", "task_id", "job_id", "route", "failed_attempts", "missing_files"), expected)
+    assert_same_rows(
+        routes.log.read().select("seq", "task_id", "job_id", "route", "failed_attempts", "missing_files"), expected
+    )
     contexts = {message["seq"]: message["sealed_context"] for message in awkward["task_messages"]}
     assert_same_rows(
-        routes.retries().select("seq", "failed_attempts", "sealed_context", "last_failure"),
+        routes.read("retry").select("seq", "failed_attempts", "sealed_context", "last_failure"),
         [
             (seq, attempts, contexts[seq], f"Could not fetch {missing} of the files")
             for seq, _, _, route, attempts, missing in expected
             if route == "retry"
         ],
     )
-    assert_same_rows(routes.given_up().select("failed_attempts", "objects_extracted"), [(5, 0), (9, 0)])
-    assert routes.quarantine().count() == sum(row[3] == "rejected" for row in expected)
+    given_up = routes.read("failed").select("failed_attempts", "time_started", "time_completed", "objects_extracted")
+    assert_same_rows(given_up, [(5, None, None, 0), (9, None, None, 0)])
+    assert routes.read("rejected").count() == sum(row[3] == "rejected" for row in expected)
+
+
+def test_retries_can_be_consumed_as_a_queue_until_the_task_is_given_up(spark, table, jce, tmp_path):
+    delivery = {"seq": 1, "queue_name": "pending", "sealed_context": jce.seal(context("gone"), 1, KEYS[1])}
+    queue, seen = f"{tmp_path}/queue.parquet", []
+    write_parquet(queue, [{**delivery, "failed_attempts": 3}], "task_messages")
+    for attempt in range(3):
+        stream = stream_files(spark, queue, SCHEMAS["task_messages"])
+        routes = routing.route_stream(
+            stream, table("drive_entries"), Keyring(table("key_catalog")), f"{tmp_path}/{attempt}"
+        )
+        seen += routes.log.read().select("route", "failed_attempts").collect()
+        queue = routes.path("retry")
+    assert seen == [("retry", 4), ("retry", 5), ("failed", 5)]
 
 
 def test_the_worker_delivers_each_chunk_of_a_task_once(roughly, awkward, table, jce, folder):
@@ -158,11 +179,13 @@ def test_the_worker_delivers_each_chunk_of_a_task_once(roughly, awkward, table,
     assert_same_rows(chunks.select("file_name", "file_size").distinct(), [("a.txt", 2**40)])
 
     routes = {row[0]: row[3] for row in models.routes(jce, awkward)}
-    expected = [(seq, False) for seq, route in routes.items() if route != "rejected"]
-    expected += [(seq, True) for seq, route in routes.items() if route == "done"]
+    expected = [(2 * seq, False) for seq, route in routes.items() if route != "rejected"]
+    expected += [(2 * seq + 1, route == "done") for seq, route in routes.items() if route in ("done", "failed")]
     reports = output.reports.read()
     assert_same_rows(reports.selectExpr("seq", "time_completed IS NOT NULL"), expected)
-    assert_same_rows(reports.filter("task_id = 'task2' AND objects_extracted > 0").select("objects_extracted"), [(3,), (4,)])
+    assert_same_rows(
+        reports.filter("task_id = 'task2' AND objects_extracted > 0").select("objects_extracted"), [(3,), (4,)]
+    )
     assert TOKEN.encode() not in stored_bytes(folder)
 
 
@@ -170,5 +193,7 @@ def test_forwarding_drops_copies_across_a_restart(spark, tmp_path, folder):
     for arrival, bodies in enumerate([["a", None, "a"], [None, "b", "a"]]):
         rows = [{"job_id": "job", "body": body} for body in bodies]
         write_parquet(tmp_path / "queue" / f"{arrival}.parquet", rows, "record_messages")
-        forwarded = records.forward_once(stream_files(spark, str(tmp_path / "queue"), SCHEMAS["record_messages"]), folder)
+        forwarded = records.forward_once(
+            stream_files(spark, str(tmp_path / "queue"), SCHEMAS["record_messages"]), folder
+        )
     assert_same_rows(forwarded.select("body"), [("a",), ("b",), (None,)])

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from gleanery.functions import countries
 from gleanery.functions.casts import exact_day, exact_decimal, exact_integer
 from gleanery.functions.chunking import chunks
-from gleanery.functions.countries import CountryCodes
+from gleanery.functions.countries import CountryCodes, iso_country_lines
 from gleanery.functions.html import body_text
 from gleanery.functions.text import extension, has_text, mask, street_ordinals, title_case, trim
 from tests import models
@@ -32,7 +32,13 @@ def test_trim_takes_linear_time_on_a_long_inner_run(spark):
 
 
 def test_title_case(spark):
-    expected = {"L'ORA-VEN MILLS": "L'ora-ven Mills", " a  b\tc ": " A  B\tc ", "ßA ÉÉ 1X": "SSa Éé 1x", "": "", None: None}
+    expected = {
+        "L'ORA-VEN MILLS": "L'ora-ven Mills",
+        " a  b\tc ": " A  B\tc ",
+        "ßA ÉÉ 1X": "SSa Éé 1x",
+        "": "",
+        None: None,
+    }
     assert_maps(spark, title_case, expected)
 
 
@@ -113,6 +119,11 @@ def test_country_codes_as_an_expression_and_as_a_join(spark):
     assert_same_rows(lookup.join(values, F.col("country"), "code"), COUNTRY_CODES.items())
 
 
+def test_the_built_in_countries(spark):
+    expected = {"the united states": "US", "USA": "US", "South Korea": "KR", "kr": "KR", "Atlantis": None}
+    assert_maps(spark, CountryCodes(iso_country_lines(spark)).code, expected)
+
+
 def test_a_country_table_beyond_the_bound_is_not_inlined(spark, monkeypatch):
     monkeypatch.setattr(countries, "MAX_INLINE_LINES", len(COUNTRY_LINES) - 1)
     with pytest.raises(ValueError, match="CountryCodes.join"):
