@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# There are only 676 two-letter codes; this leaves room for some thirty names for each.
-MAX_INLINE_LINES = 20_000
-_BUCKETS = 256
+# There are only 676 two-letter codes; this leaves room for some hundred and fifty spellings of each.
+MAX_INLINE_SPELLINGS = 100_000
+_BUCKETS = 512
 
 
 def _spelling(country: Column) -> Column:
@@ -21,11 +21,6 @@ def _bucket(spelling: Column) -> Column:
     return F.pmod(F.hash(spelling), F.lit(_BUCKETS))
 
 
-def _spellings(lines: DataFrame) -> DataFrame:
-    known = F.array(F.lower("country_name"), F.lower("alpha2"), F.lower("alpha3"))
-    return lines.select("line_no", "alpha2", F.explode(known).alias("spelling")).dropna()
-
-
 def iso_country_lines(spark: SparkSession) -> DataFrame:
     """The ISO 3166 countries under the English names that the Java platform gives them; add lines for aliases."""
     locale = getattr(spark._jvm, "java.util.Locale")
@@ -49,16 +44,20 @@ class CountryCodes:
     def __init__(self, lines: DataFrame) -> None:
         self.lines = lines
 
+    def _by_spelling(self) -> DataFrame:
+        known = F.array(F.lower("country_name"), F.lower("alpha2"), F.lower("alpha3"))
+        spellings = self.lines.select("line_no", "alpha2", F.explode(known).alias("spelling")).dropna()
+        return spellings.groupBy("spelling").agg(F.max_by("alpha2", "line_no").alias("code"))
+
     @cached_property
     def _inline(self) -> Column:
         """The lookup as a constant: a list of small maps, because Spark searches a map from end to end."""
-        spellings = _spellings(self.lines.limit(MAX_INLINE_LINES + 1))
-        known = spellings.withColumn("bucket", _bucket(F.col("spelling"))).collect()
-        if len({row.line_no for row in known}) > MAX_INLINE_LINES:
-            raise ValueError(f"A country table of over {MAX_INLINE_LINES} lines needs CountryCodes.join")
+        known = self._by_spelling().select("*", _bucket(F.col("spelling"))).take(MAX_INLINE_SPELLINGS + 1)
+        if len(known) > MAX_INLINE_SPELLINGS:
+            raise ValueError(f"A table of over {MAX_INLINE_SPELLINGS} spellings needs CountryCodes.join")
         buckets: list[dict[str, str]] = [{} for _ in range(_BUCKETS)]
-        for row in sorted(known):
-            buckets[row.bucket][row.spelling] = row.alpha2
+        for spelling, code, bucket in known:
+            buckets[bucket][spelling] = code
         return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
 
     def code(self, country: Column) -> Column:
@@ -68,5 +67,5 @@ class CountryCodes:
 
     def join(self, rows: DataFrame, country: Column, name: str) -> DataFrame:
         """Add the code for ``country`` as the column ``name`` by a join, for a table of any size."""
-        codes = _spellings(self.lines).groupBy("spelling").agg(F.max_by("alpha2", "line_no").alias(name))
-        return rows.join(codes, _spelling(country) == codes["spelling"], "left").drop(codes["spelling"])
+        codes = self._by_spelling().toDF("_spelling", name)
+        return rows.join(codes, _spelling(country) == F.col("_spelling"), "left").drop("_spelling")

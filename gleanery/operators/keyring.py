@@ -34,9 +34,14 @@ class Keyring:
             raise LookupError("The key catalog holds no key")
         return latest.key_version
 
+    def latest_only(self) -> "Keyring":
+        """A keyring that has nothing but the latest key."""
+        narrowed = Keyring(self.catalog.filter(f"key_version = {self.latest_version}"), self.cipher)
+        narrowed.latest_version = self.latest_version
+        return narrowed
+
     def _latest_key(self) -> Column:
-        latest = self.catalog.filter(f"key_version = {self.latest_version}")
-        return latest.select(aes_key(F.col("key_text"))).scalar()
+        return self.latest_only().catalog.select(aes_key(F.col("key_text"))).scalar()
 
     def _seal(self, text: Column) -> Column:
         # Under a null key every value would become null without a word.

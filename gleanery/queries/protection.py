@@ -97,7 +97,7 @@ def _sensitive_attributes(*steps: str) -> list[Attribute | str]:
 
 def extract_protected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the profiles with SSN, phone numbers and streets trimmed and sealed in place, and open them again."""
-    registry = standard_registry(None, *_keyring(spark, data_dir).transformations())
+    registry = standard_registry(None, *_keyring(spark, data_dir).latest_only().transformations())
     spec = ExtractionSpec("hr-nested", "Employees", _sensitive_attributes("Trim", "Seal"))
     extraction = extract_staff(spark, data_dir, spec, registry)
     sealed = "flatten(array_compact(array(array(ssn), phone_numbers, addresses.street)))"

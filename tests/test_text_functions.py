@@ -125,7 +125,7 @@ def test_the_built_in_countries(spark):
 
 
 def test_a_country_table_beyond_the_bound_is_not_inlined(spark, monkeypatch):
-    monkeypatch.setattr(countries, "MAX_INLINE_LINES", len(COUNTRY_LINES) - 1)
+    monkeypatch.setattr(countries, "MAX_INLINE_SPELLINGS", 5)
     with pytest.raises(ValueError, match="CountryCodes.join"):
         CountryCodes(frame(spark, COUNTRY_LINES, "country_codes")).code(F.lit("US"))
 
