@@ -1,212 +1,91 @@
 """The command line: ``python -m gleanery <command> --help`` describes each job."""
 
-import argparse
-import inspect
 import json
 import sys
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from gleanery.functions.countries import iso_country_lines
-from gleanery.functions.crypto import CBC, GCM
-from gleanery.jobs.dispatch import dispatch_drives
-from gleanery.jobs.drive_extraction import extract_drives, extract_folder
-from gleanery.jobs.extraction import run_extraction
-from gleanery.jobs.loading import load_schema
-from gleanery.jobs.protection import protect_columns, rotate_column
+from gleanery import commands
 from gleanery.operators.drives import DRIVE_TYPES
 from gleanery.operators.file_text import ALL_READERS, STANDARD_READERS
-from gleanery.operators.keyring import Keyring
-from gleanery.plans.spec import ALL, SAMPLE, ExtractionSpec, SpecProblem
-from gleanery.plans.targets import staff_targets
-from gleanery.plans.transformations import OPTIONAL, Registry, standard_registry
-from gleanery.queries import (
-    documents,
-    extraction,
-    hierarchies,
-    loading,
-    metadata,
-    protection,
-    quality,
-    tasks,
-    transformations,
-)
+from gleanery.plans.spec import ALL, SAMPLE, SpecProblem
+from gleanery.queries.index import ready_made_queries
 from gleanery.session import build_session
-from gleanery.sinks.publish import publish
-from gleanery.sources.catalog import declared_catalog, staff_catalog
-from gleanery.sources.files import read_files, stream_files
-from gleanery.sources.tables import SCHEMAS, read_table, table_path
-from gleanery.storage import exists
-from gleanery.streaming.monitor import monitor_jobs
-from gleanery.streaming.worker import work_off_tasks
-
-Options = argparse.Namespace
-Summary = dict[str, object]
-
-_CIPHERS = {"gcm": GCM, "cbc": CBC}
-
-
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of ``gleanery.queries`` that take a session and a data folder, by name."""
-    modules = (extraction, transformations, documents, hierarchies, loading, tasks, protection, quality, metadata)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
-
-
-def _registry(spark: SparkSession, options: Options) -> Registry:
-    has_countries = exists(spark, table_path(options.data, "country_codes"))
-    countries = read_table(spark, options.data, "country_codes") if has_countries else iso_country_lines(spark)
-    return standard_registry(countries, *OPTIONAL)
-
-
-def _keyring(spark: SparkSession, options: Options) -> Keyring:
-    return Keyring(read_table(spark, options.data, "key_catalog"), _CIPHERS[options.cipher])
-
-
-def _task_queue(spark: SparkSession, options: Options) -> DataFrame:
-    return stream_files(spark, options.queue or table_path(options.data, "task_messages"), SCHEMAS["task_messages"])
-
-
-def _tally(rows: DataFrame, column: str) -> Summary:
-    return dict(rows.groupBy(column).count().collect())
-
+from gleanery.sinks.database import DatabaseLoader
 
-def _extract(spark: SparkSession, options: Options) -> Summary:
-    """Extract a collection to JSON messages."""
-    spec = ExtractionSpec.from_request(json.loads(options.request.read_text()))
-    if options.catalog:
-        catalog = declared_catalog(spark, json.loads(options.catalog.read_text()))
-    else:
-        catalog = staff_catalog(spark, options.data)
-    done = run_extraction(spec, catalog, options.output, job_id=options.job_id, registry=_registry(spark, options))
-    return done.job.status().asDict()
 
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="the folder to write to; give it again to resume")
 
-def _extract_drives(spark: SparkSession, options: Options) -> Summary:
-    """Deliver the text of the documents of drives in chunks."""
-    done = extract_drives(
-        read_table(spark, options.data, "drive_entries"),
-        options.drive_type,
-        options.output,
-        source_id=options.drive,
-        scope=options.scope,
-        sample_size=options.sample_size,
-        readers=options.readers,
-    )
-    return {"jobs": done.jobs.row_count, "chunks": done.delivered.counts["extracted"]}
 
+def _scope(parser: ArgumentParser) -> None:
+    parser.add_argument("--scope", choices=(ALL, SAMPLE), default=ALL)
+    parser.add_argument("--sample-size", type=int, help="chunks per task")
 
-def _extract_folder(spark: SparkSession, options: Options) -> Summary:
-    """Deliver the text of the documents below a folder in chunks."""
-    files = publish(extract_folder(spark, options.data, options.output, options.readers), f"{options.output}/files")
-    return {"files": files.row_count}
 
+def _formats(parser: ArgumentParser) -> None:
+    more = "also read PDF, RTF, doc, xls, ppt, xlsx and pptx"
+    parser.add_argument("--all-formats", dest="readers", action="store_const", const=ALL_READERS, help=more)
+    parser.set_defaults(readers=STANDARD_READERS)
 
-def _dispatch(spark: SparkSession, options: Options) -> Summary:
-    """Start a job on every drive and post its sealed tasks."""
-    entries = read_table(spark, options.data, "drive_entries")
-    done = dispatch_drives(entries, _keyring(spark, options), options.output, options.scope, options.sample_size)
-    return {"jobs": done.jobs.row_count, "tasks": done.pending.row_count}
 
+def _queue(parser: ArgumentParser) -> None:
+    parser.add_argument("--queue", help="a folder of task messages, instead of the table task_messages")
 
-def _work(spark: SparkSession, options: Options) -> Summary:
-    """Work off the pending drive tasks."""
-    queue, entries = _task_queue(spark, options), read_table(spark, options.data, "drive_entries")
-    done = work_off_tasks(queue, entries, _keyring(spark, options), options.output, readers=options.readers)
-    return _tally(done.routes.log.read(), "route")
 
+def _sealed_table(parser: ArgumentParser) -> None:
+    parser.add_argument("table", help="the path of a Parquet table")
+    parser.add_argument("--cipher", choices=commands.CIPHERS, default="gcm")
 
-def _monitor(spark: SparkSession, options: Options) -> Summary:
-    """Bring the stored task statuses and job states up to date."""
-    jobs = read_files(spark, options.jobs or table_path(options.data, "extraction_jobs"), SCHEMAS["extraction_jobs"])
-    return _tally(monitor_jobs(_task_queue(spark, options), jobs, options.output).job_states(), "state")
 
-
-def _load(spark: SparkSession, options: Options) -> Summary:
-    """Load the staff collections from their messages into typed tables."""
-    messages = read_table(spark, options.data, "record_messages")
-    _, report = load_schema(messages, staff_targets(options.minimal), options.output)
-    return {"tables": [line.asDict() for line in report.rows.collect()]}
-
-
-def _protect(spark: SparkSession, options: Options) -> Summary:
-    """Copy a Parquet table with some columns sealed under the latest key."""
-    rows = spark.read.parquet(options.table)
-    return protect_columns(rows, options.columns, _keyring(spark, options), options.output).counts
-
-
-def _rotate(spark: SparkSession, options: Options) -> Summary:
-    """Copy a Parquet table with a sealed column re-sealed under the latest key."""
-    rows = spark.read.parquet(options.table)
-    table, _ = rotate_column(rows, options.column, _keyring(spark, options), options.output)
-    return _tally(table.rows, "outcome")
-
-
-def _query(spark: SparkSession, options: Options) -> Summary:
-    """Run a ready-made query and store its result as Parquet."""
-    return publish(ready_made_queries()[options.name](spark, options.data), options.output).counts
-
-
-def _transformations(spark: SparkSession, options: Options) -> Summary:
-    """List the transformations that a request may name."""
-    return _registry(spark, options).descriptions()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("gleanery", description="Extract, load, check and protect data with Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("gleanery", description="Extract, load, check and protect data with Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    output, scope, formats, queue = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    output.add_argument("--output", required=True, help="the folder to write to; give it again to resume")
-    scope.add_argument("--scope", choices=(ALL, SAMPLE), default=ALL)
-    scope.add_argument("--sample-size", type=int, help="chunks per task")
-    formats.add_argument(
-        "--all-formats",
-        dest="readers",
-        action="store_const",
-        const=ALL_READERS,
-        default=STANDARD_READERS,
-        help="also read PDF, RTF, doc, xls, ppt, xlsx and pptx",
-    )
-    queue.add_argument("--queue", help="a folder of task messages, instead of the table task_messages")
-
-    def command(run: Callable, *parents: argparse.ArgumentParser, cipher: str | None = None) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    choices = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *shared_options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = choices.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         added.add_argument("--data", required=True, help="the folder to read from")
         added.set_defaults(run=run)
-        if cipher:
-            added.add_argument("--cipher", choices=_CIPHERS, default=cipher)
+        for add_options in shared_options:
+            add_options(added)
         return added
 
-    extract = command(_extract, output)
+    extract = command(commands.extract, _output)
     extract.add_argument("request", type=Path, help="a JSON file with the request")
     extract.add_argument("--catalog", type=Path, help="a JSON file that declares sources, instead of the staff's")
     extract.add_argument("--job-id", help="give a stopped job's id to resume it")
-    drives = command(_extract_drives, output, scope, formats)
+    command(commands.transformations)
+    command(commands.jobs)
+
+    drives = command(commands.extract_drives, _output, _scope, _formats)
     drives.add_argument("drive_type", choices=DRIVE_TYPES)
     drives.add_argument("--drive", help="one source id, instead of all drives of the type")
-    command(_extract_folder, output, formats)
-    command(_dispatch, output, scope, cipher="cbc")
-    command(_work, output, queue, formats, cipher="cbc")
-    command(_monitor, output, queue).add_argument("--jobs", help="a dispatch's jobs, instead of extraction_jobs")
-    command(_load, output).add_argument("--minimal", action="store_true", help="leave out the pay checks")
-    protect = command(_protect, output, cipher="gcm")
-    protect.add_argument("table")
-    protect.add_argument("columns", nargs="+")
-    rotate = command(_rotate, output, cipher="gcm")
-    rotate.add_argument("table")
-    rotate.add_argument("column")
-    command(_query, output).add_argument("name", choices=ready_made_queries(), metavar="name")
-    command(_transformations)
+    command(commands.extract_folder, _output, _formats)
+    command(commands.dispatch, _output, _scope).set_defaults(cipher="cbc")
+    command(commands.work, _output, _queue, _formats).set_defaults(cipher="cbc")
+    monitor = command(commands.monitor, _output, _queue)
+    monitor.add_argument("--jobs", help="the jobs of a dispatch, instead of the table extraction_jobs")
+    command(commands.resume, _output)
+
+    load = command(commands.load, _output)
+    load.add_argument("--minimal", action="store_true", help="leave out the pay checks")
+    load.add_argument("--database", type=Path, help="a JSON file with a JDBC url and connection properties")
+    load.add_argument("--prefix", default="", help="what precedes each table's name in the database, such as 'hr.'")
+    load.add_argument("--loaders", type=int, default=DatabaseLoader.loaders, help="connections per table")
+    load.add_argument("--batch-size", type=int, default=DatabaseLoader.batch_size, help="rows per insert")
+    stream = command(commands.load_stream, _output)
+    stream.add_argument("collection", choices=commands.TARGETS)
+    stream.add_argument("--compact", action="store_true", help="end with a snapshot that any Parquet reader can use")
+
+    command(commands.protect, _output, _sealed_table).add_argument("columns", nargs="+")
+    command(commands.rotate, _output, _sealed_table).add_argument("column")
+
+    query, queries = command(commands.query, _output), ready_made_queries()
+    query.add_argument("name", choices=queries, metavar="name")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in queries.items())
     return parser
 
 

@@ -14,6 +14,10 @@ from gleanery.storage import child_names
 _VERSION_FOLDER = re.compile(r"(\d+)-(snapshot|changes)")
 
 
+def _latest(folders: list[str]) -> int:
+    return int(folders[-1].partition("-")[0]) if folders else -1
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one row per key, stored as a snapshot and the changes made since.
@@ -31,16 +35,23 @@ class MergedTable:
     snapshot_every: int = 16
 
     def _versions(self) -> tuple[list[str], list[str]]:
-        """The version folders before the latest snapshot, and those from it on."""
+        """The version folders before the latest snapshot, and the live ones from it on."""
         names = [name for name in child_names(self.spark, self.folder) if _VERSION_FOLDER.fullmatch(name)]
         start = max((place for place, name in enumerate(names) if name.endswith("snapshot")), default=0)
         return names[:start], names[start:]
 
+    def _rows_of(self, live: list[str]) -> DataFrame:
+        if not live:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{name}" for name in live))
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        return publish(rows, f"{self.folder}/{version:012d}-{kind}").path
+
     @property
     def version(self) -> int:
         """The latest version, or -1 while the table has none."""
-        _, live = self._versions()
-        return int(live[-1].partition("-")[0]) if live else -1
+        return _latest(self._versions()[1])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open, for a retention policy to remove."""
@@ -48,33 +59,31 @@ class MergedTable:
 
     def uncombined(self) -> DataFrame:
         """The stored rows, possibly several per key; select keys from these before combining them."""
-        _, live = self._versions()
-        if not live:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{name}" for name in live))
+        return self._rows_of(self._versions()[1])
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        rows = self.uncombined()
-        return self.combine(rows) if len(self._versions()[1]) > 1 else rows
+        _, live = self._versions()
+        rows = self._rows_of(live)
+        return self.combine(rows) if len(live) > 1 else rows
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge rows in. A stream gives its batch id as ``version``, so that a replayed batch is ignored."""
-        latest = self.version
+        _, live = self._versions()
         if version is None:
-            version = latest + 1
-        if version <= latest:
+            version = _latest(live) + 1
+        if version <= _latest(live):
             return
-        if 0 < len(self._versions()[1]) < self.snapshot_every:
-            publish(self.combine(changes), f"{self.folder}/{version:012d}-changes")
+        if 0 < len(live) < self.snapshot_every:
+            self._write(self.combine(changes), version, "changes")
         else:
-            self.replace(self.combine(self.uncombined().unionByName(changes)), version)
+            self._write(self.combine(self._rows_of(live).unionByName(changes)), version, "snapshot")
 
     def compact(self) -> str | None:
         """Fold all changes into a snapshot that any Parquet reader can use, and give its folder, if there are rows."""
         version = self.version
-        return publish(self.read(), f"{self.folder}/{version:012d}-snapshot").path if version >= 0 else None
+        return self._write(self.read(), version, "snapshot") if version >= 0 else None
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make rows that are already one per key the next snapshot."""
-        publish(rows, f"{self.folder}/{self.version + 1 if version is None else version:012d}-snapshot")
+        self._write(rows, self.version + 1, "snapshot")

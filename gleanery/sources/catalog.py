@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -70,24 +69,6 @@ def frame_collection(rows: DataFrame, key: Sequence[str] = ()) -> Collection:
     return Collection(rows.schema.toDDL(), lambda _: rows, key)
 
 
-def declared_catalog(spark: SparkSession, declaration: Mapping[str, Any]) -> Catalog:
-    """A catalog from its JSON form: by source id, a ``kind`` and ``collections`` by name.
-
-    Each collection has a ``schema`` in DDL and perhaps a ``key``, and either a ``table`` or a ``path`` and ``format``.
-    """
-
-    def collection(declared: Mapping[str, Any]) -> Collection:
-        ddl, key = declared["schema"], declared.get("key", ())
-        if "table" in declared:
-            return table_collection(spark, declared["table"], ddl, key)
-        return file_collection(spark, declared["path"], ddl, declared.get("format", "parquet"), key)
-
-    return {
-        source_id: Source(source["kind"], {name: collection(each) for name, each in source["collections"].items()})
-        for source_id, source in declaration.items()
-    }
-
-
 def staff_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """The two staff systems among the standard tables: relational 'hr' and hierarchical 'hr-nested'."""
 

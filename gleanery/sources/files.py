@@ -84,8 +84,8 @@ def _row_groups(spark: SparkSession, path: str) -> int:
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal the rows of a few modest files out to all cores, ahead of work that costs much per row.
 
-    Such a file may be a single row group, which one task would process alone. Input that is large enough to fill
-    the cluster by itself is never shuffled.
+    Such a file may be a single row group, which one task would process alone. The shuffle is made only where it
+    at least doubles the tasks, and never for input that is large enough to fill the cluster by itself.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -96,6 +96,7 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     paths = [unquote(file) for file in files]
     size = sum(file_size(spark, path) for path in paths)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    if size >= cores * BYTES_PER_CORE or tasks <= len(paths) or tasks <= sum(_row_groups(spark, p) for p in paths):
+    if tasks < 2 or size >= cores * BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks)
+    pieces = sum(_row_groups(spark, path) for path in paths)
+    return rows.repartition(tasks) if tasks >= 2 * pieces else rows

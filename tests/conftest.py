@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from gleanery.session import build_session
+from gleanery.sources.database import Database
 from tests.awkward_tables import awkward_tables
 from tests.support import Jce, Tables, write_tables
 
@@ -13,6 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -53,6 +56,13 @@ def folder(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def database(spark):
+    """An empty Derby database within Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep shuffles split and joins shuffled, as they are on large data."""

@@ -3,12 +3,13 @@ import json
 import pytest
 
 from gleanery.cli import main
+from gleanery.queries.tasks import UNFINISHED_TASKS_SQL
 
 
 @pytest.fixture
 def gleanery(spark, awkward, tmp_path, capsys):
     def run(command, *arguments, data=awkward.folder):
-        output = [] if command == "transformations" else ["--output", f"{tmp_path}/{command}"]
+        output = [] if command in ("transformations", "jobs") else ["--output", f"{tmp_path}/{command}"]
         status = main([command, "--data", str(data), *output, *map(str, arguments)])
         printed = capsys.readouterr()
         return json.loads(printed.err if status else printed.out)
@@ -29,6 +30,7 @@ def test_extract(gleanery, tmp_path):
     assert gleanery("extract", path).items() >= {"state": "succeeded", "objects_extracted": 3}.items()
     path.write_text(json.dumps({**request, "collection": "Pets"}))
     assert gleanery("extract", path) == {"code": "unknownCollection", "message": "Unknown collection 'Pets'"}
+    assert gleanery("jobs", data=tmp_path / "extract") == {"succeeded": 1}
 
 
 def test_dispatched_tasks_are_worked_off_and_monitored(gleanery, tmp_path):
@@ -51,7 +53,19 @@ def test_a_folder_is_extracted_with_all_readers(gleanery, tmp_path):
     assert gleanery("extract-folder", "--all-formats", data=tmp_path / "tree") == {"files": 1}
 
 
-def test_the_other_commands(gleanery):
+def test_a_load_goes_on_into_a_database(gleanery, database, tmp_path):
+    path = tmp_path / "database.json"
+    path.write_text(json.dumps({"url": database.url}))
+    tables = gleanery("load", "--minimal", "--database", path, "--prefix", "hr_", "--loaders", 2)["tables"]
+    assert all(database.integers(f"SELECT COUNT(*) FROM hr_{t['collection_name']}") == [t["loaded"]] for t in tables)
+
+
+def test_a_streamed_load_can_end_with_a_plain_parquet_table(spark, gleanery):
+    assert spark.read.parquet(gleanery("load-stream", "PayChecks", "--compact")["snapshot"]).count() == 2
+
+
+def test_the_other_commands(gleanery, awkward):
+    assert gleanery("resume") == {"tasks": len(awkward.sql(UNFINISHED_TASKS_SQL))}
     assert gleanery("extract-drives", "flat", "--drive", "pictures") == {"jobs": 1, "chunks": 0}
     assert len(gleanery("load", "--minimal")["tables"]) == 4
     assert sum(gleanery("monitor").values()) == 7

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gleanery.jobs import loading
 from gleanery.jobs.loading import CountMismatch, load_collection, load_schema, load_unordered, refreshable_table, upsert
 from gleanery.jobs.restructuring import clean_links, enforce_unique, unnest_staff, write_closed_sample
-from gleanery.plans.targets import EMPLOYEES, PAY_CHECKS, in_load_order, staff_targets
+from gleanery.plans.targets import EMPLOYEES, ID, PAY_CHECKS, Target, in_load_order, staff_targets
 from gleanery.queries.loading import LOAD_REPORT_SQL
 from gleanery.sinks.publish import publish
 from gleanery.sources.tables import read_table
@@ -24,6 +24,11 @@ def test_referenced_tables_load_first_and_minimal_mode_leaves_out_pay_checks():
     assert waves == [{"Employees", "Addresses"}, {"PhoneNumbers", "EmployeeToAddress"}]
 
 
+def test_a_target_cannot_use_the_loaders_own_column_names():
+    with pytest.raises(ValueError, match="reason"):
+        Target("Absences", {"id": ID, "Reason": ID}, ["id"])
+
+
 def test_every_message_is_loaded_repeated_or_quarantined(spark, folder):
     load = load_collection(
         queue(spark, "PayChecks", {"id": 1}, {"id": 1, "amount": 2}, {"id": "x"}), PAY_CHECKS, folder
