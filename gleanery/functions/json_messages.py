@@ -54,20 +54,27 @@ def with_strict_json(
     return parsed.withColumn(name, F.expr(value))
 
 
+def _split_usual_message(text: Column, members: Sequence[str]) -> Column:
+    """A list of '}' and each member's marked leaf, '' if absent; the first is '' too unless the message is usual."""
+    plain_string, integer = r'"([^\x00-\x1f"\\]*+)"', r"(-?+[1-9][0-9]*+|0)"
+    # The colon in front of each value serves as its mark, so a member's three groups make its leaf.
+    value = rf'({MARK})(?:{plain_string}|{integer})(?:,(?=")|(?=\}}))'
+    in_order = "".join(f"(?:{re.escape(json.dumps(each))}{value})?+" for each in members)
+    closing_group = 3 * len(members) + 1
+    lines = [f"${closing_group}", *(f"${group}${group + 1}${group + 2}" for group in range(1, closing_group, 3))]
+    return F.split(F.regexp_replace(text, rf"(?s)\A(?:\{{{in_order}(\}}\z)|.*)", "\n".join(lines)), "\n")
+
+
 def with_flat_object(rows: DataFrame, name: str, text: Column, members: Sequence[str]) -> DataFrame:
-    """``with_strict_json`` for ``object_type(members)``, with a short cut for messages as an extraction writes them.
+    """``with_strict_json`` for ``object_type(members)``, with a short cut for the usual message.
 
-    Those are compact, have their members in order and seldom an escape or a fraction. One match of a regular
-    expression checks such a message and takes it apart, and the costlier parser sees only the others.
+    That is one as an extraction writes it: compact, with its members in order and without escapes or fractions. One
+    match of a regular expression checks it and takes it apart, and the costlier parser sees only the others.
     """
-    # The colon in front of each value serves as its mark.
-    value = rf'''({MARK})(?:"([^\x00-\x1f"\\]*+)"|(-?+[1-9][0-9]*+|0))(?:,(?=")|(?=\}}))'''
-    in_order = "".join(f"(?:{re.escape(json.dumps(each))}{value})?+" for each in members)
-    lines = f"${3 * len(members) + 1}" + "".join(f"\n${n}${n + 1}${n + 2}" for n in range(1, 3 * len(members), 3))
-    usual = F.split(F.regexp_replace(text, rf"(?s)\A(?:\{{{in_order}(\}}\z)|.*)", lines), "\n")
-    leaves = (F.expr(f"nullif(_usual[{place}], '')").alias(MARK + each) for place, each in enumerate(members, 1))
     is_usual = F.expr("_usual[0] != ''")
-    parsed = with_strict_json(rows.withColumn("_usual", usual), name, F.when(~is_usual, text), object_type(members))
+    leaves = (F.expr(f"nullif(_usual[{place}], '')").alias(MARK + each) for place, each in enumerate(members, 1))
+    tried = rows.withColumn("_usual", _split_usual_message(text, members))
+    parsed = with_strict_json(tried, name, F.when(~is_usual, text), object_type(members))
     return parsed.withColumn(name, F.when(is_usual, F.struct(*leaves)).otherwise(F.col(name))).drop("_usual")
 
 

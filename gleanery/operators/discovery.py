@@ -67,13 +67,12 @@ def count_identifiers(entries: DataFrame) -> DataFrame:
 
 def files_mentioning(employees: DataFrame, entries: DataFrame) -> DataFrame:
     """Each employee with each file that mentions their SSN, and the number of ``mentions``; never the SSN."""
-    ssn = F.col("ssn")
+    valid = F.filter("found", lambda mention: ssn_verdict(mention) == "valid")
     mentioned = (
         _file_mentions(entries)
-        .select("entry_id", "source_id", F.explode("found").alias("ssn"))
-        .filter(ssn_verdict(ssn) == "valid")
+        .select("entry_id", "source_id", F.explode(valid).alias("ssn"))
         .groupBy("entry_id", "source_id", "ssn")
         .agg(F.count("*").alias("mentions"))
     )
-    holders = employees.select(F.col("id").alias("employee_id"), trim(ssn).alias("ssn"))
+    holders = employees.select(F.col("id").alias("employee_id"), trim(F.col("ssn")).alias("ssn"))
     return mentioned.join(holders, "ssn").select("employee_id", "entry_id", "source_id", "mentions")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleanery.functions.columns import column_named
+from gleanery.functions.columns import column_named, with_costly_columns
 from gleanery.functions.json_documents import count_values
 from gleanery.operators.sampling import random_rows
 from gleanery.sources.files import spread
@@ -106,6 +106,15 @@ def message_shapes(messages: DataFrame) -> DataFrame:
     return count_values(spread(messages), "collection_name", "body").withColumn("is_union", kinds > 1)
 
 
+def count_entry_classes(rows: DataFrame, list_column: str, classify: Callable[[Column], Column]) -> DataFrame:
+    """Classify the entries of a list column: per ``class``, its ``entries`` and the ``rows`` that have any."""
+    classified = with_costly_columns(rows, _classes=F.transform(list_column, classify))
+    # A row counts at the first entry of each class in its own list, which spares the shuffle of a distinct count.
+    is_first = F.expr("array_position(_classes, class) = place + 1")
+    entries = classified.select("_classes", F.posexplode("_classes").alias("place", "class"))
+    return entries.groupBy("class").agg(F.count("*").alias("entries"), F.count_if(is_first).alias("rows"))
+
+
 def compare_shares(counts: DataFrame, weights: DataFrame) -> DataFrame:
     """Put the ``actual_share`` of each category beside its ``expected_share``.
 

@@ -11,7 +11,7 @@ from gleanery.functions.text import trim
 from gleanery.jobs.restructuring import clean_links, enforce_unique
 from gleanery.operators import constraints
 from gleanery.operators.frames import stack
-from gleanery.operators.profiling import compare_shares, estimate_shares
+from gleanery.operators.profiling import compare_shares, count_entry_classes, estimate_shares
 from gleanery.plans.projection import project
 from gleanery.plans.spec import Attribute
 from gleanery.plans.targets import ADDRESSES, EMPLOYEE_TO_ADDRESS, EMPLOYEES, PAY_CHECKS
@@ -144,11 +144,7 @@ SSN_VERDICTS_SQL = """
 def phone_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the phone numbers of each known shape, and the profiles that have one."""
     profiles = read_table(spark, data_dir, "employee_profiles")
-    shapes = profiles.select(F.transform("phone_numbers", phone_shape).alias("own"))
-    # A profile counts at the first entry of each shape in its own list, which spares a distinct count.
-    return shapes.select("own", F.posexplode("own").alias("place", "shape")).groupBy("shape").agg(
-        F.count("*").alias("entries"), F.expr("count_if(array_position(own, shape) = place + 1) AS profiles")
-    )
+    return count_entry_classes(profiles, "phone_numbers", phone_shape).toDF("shape", "entries", "profiles")
 
 
 _SHAPE_CASES = " ".join(f"WHEN number SIMILAR TO '{shape}' THEN '{name}'" for name, shape in PHONE_SHAPES.items())
