@@ -7,8 +7,9 @@ take part in the climbing; files, which are most entries, join the result once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.hierarchy import CYCLE, DETACHED, ROOTED, climb, lineage
+from gleanery.operators.hierarchy import CYCLE, DETACHED, ROOTED, climb, totals_below
 from gleanery.operators.numbering import number_rows
+from gleanery.storage import materialize
 
 DRIVE = ["source_id"]
 
@@ -57,22 +58,21 @@ def walk_folders(entries: DataFrame) -> DataFrame:
 def size_folders(entries: DataFrame, wanted: Column | str) -> DataFrame:
     """For the ``wanted`` folders: the ``file_count`` and ``total_bytes`` of all files below them.
 
-    Files are summed by their own folder first, and only those sums are credited to the folders above.
+    Files are summed by their own folder first, and only those sums are handed up to the folders above.
     """
-    own = (
-        entries.filter("NOT is_folder AND parent_id IS NOT NULL")
-        .groupBy("source_id", F.col("parent_id").alias("node"))
-        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+    # Each file counts under its parent's key and each folder under its own, so one aggregation meets them.
+    rows = entries.filter("is_folder OR parent_id IS NOT NULL").selectExpr(
+        "struct(source_id, IF(is_folder, entry_id, parent_id) AS id) AS node",
+        "IF(is_folder AND parent_id IS NOT NULL, struct(source_id, parent_id AS id), NULL) AS parent",
+        "is_folder",
+        "size_bytes",
     )
-    totals = (
-        own.join(lineage(folder_links(entries), DRIVE), ["source_id", "node"])
-        .select(F.explode("line").alias("entry_id"), "files", "bytes")
-        .groupBy("entry_id")
-        .agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
-    )
-    return (
-        entries.filter("is_folder")
-        .filter(wanted)
-        .join(totals, "entry_id", "left")
-        .selectExpr("entry_id", "coalesce(files, 0) AS file_count", "coalesce(bytes, 0) AS total_bytes")
+    links = rows.groupBy("node").agg(
+        F.max("parent").alias("parent"),
+        F.expr("count_if(NOT is_folder) AS file_count"),
+        F.expr("sum(IF(is_folder, 0, coalesce(size_bytes, 0))) AS total_bytes"),
+        F.bool_or("is_folder").alias("is_folder"),
     )
+    totals = totals_below(materialize(links.filter("is_folder")), ["file_count", "total_bytes"])
+    sized = totals.selectExpr("node.id AS entry_id", "file_count", "total_bytes")
+    return sized.join(entries.filter("is_folder").filter(wanted), "entry_id", "semi")

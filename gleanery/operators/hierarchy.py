@@ -105,17 +105,24 @@ def lineage(links: DataFrame, within: Sequence[str] = (), **trails: Column) -> D
         known = reduce(DataFrame.union, ended, walks)
 
 
+def _jump_on(walks: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Append to each walk's ``stops`` the nodes that ``GROWTH - 1`` more jumps reach; null where there is none."""
+    # A walk that has ended looks under its own node, in vain, so that nulls don't pile up in one task.
+    meets = F.expr("coalesce(element_at(stops, -1), node) = origin AND element_at(stops, -1) IS NOT NULL")
+    known = jumps.filter("jump IS NOT NULL").selectExpr("node AS origin", "jump AS target")
+    longer = ("* EXCEPT (stops, origin, target)", "array_append(stops, target) AS stops")
+    for _ in range(GROWTH - 1):
+        walks = walks.join(known, meets, "left").selectExpr(*longer)
+    return walks
+
+
 def with_ancestors(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """The ``node`` values of ``seeds`` and of all parents above them, each once, whether they exist or not."""
-    jumps = links.filter("parent IS NOT NULL").select("node", "parent")
+    jumps = links.selectExpr("node", "parent AS jump")
     reached = materialize(seeds.filter("node IS NOT NULL").selectExpr("node", "0L AS steps").distinct())
     stride = 1
     while True:
-        walks = reached.selectExpr("steps", "array(node) AS stops", "node")
-        for _ in range(GROWTH - 1):
-            walks = walks.join(jumps, "node", "left").selectExpr(
-                "steps", "array_append(stops, parent) AS stops", "coalesce(parent, node) AS node"
-            )
+        walks = _jump_on(reached.withColumn("stops", F.array("node")), jumps)
         stops = walks.selectExpr("steps", "posexplode(stops) AS (jumps, node)").filter("node IS NOT NULL")
         reached, seen = materialize_measured(
             stops.groupBy("node").agg(F.expr(f"min(steps + jumps * {stride}L) AS steps")), farthest=F.max("steps")
@@ -123,7 +130,58 @@ def with_ancestors(links: DataFrame, seeds: DataFrame) -> DataFrame:
         stride *= GROWTH
         if (seen["farthest"] or 0) < stride - 1:
             return reached.select("node")
-        longer = jumps
+        longer = _jump_on(jumps.withColumn("stops", F.array("jump")), jumps)
+        jumps = materialize(longer.selectExpr("node", "element_at(stops, -1) AS jump"))
+
+
+def _cycle_leaders(members: DataFrame) -> DataFrame:
+    """For links that all lie on cycles: each ``node`` with the lowest node of its cycle as ``leader``."""
+    walks = members.selectExpr("node", "parent AS jump", "node AS leader", "false AS around")
+    while True:
+        known = walks.selectExpr("node AS jump", "jump AS further", "leader AS rival")
         for _ in range(GROWTH - 1):
-            longer = longer.toDF("start", "node").join(jumps, "node").selectExpr("start AS node", "parent")
-        jumps = materialize(longer)
+            # A walk that meets its lowest node again has been all the way around.
+            walks = walks.join(known, "jump").selectExpr(
+                "node", "further AS jump", "least(leader, rival) AS leader", "around OR leader = rival AS around"
+            )
+        walks, seen = materialize_measured(walks, open=F.expr("count_if(NOT around)"))
+        if not seen["open"]:
+            return walks.select("node", "leader")
+
+
+def totals_below(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Every ``node`` with the sums of the ``amounts`` columns over itself and all nodes below it, each once.
+
+    Every pass hands the sums so far up along the jumps. A node stays one row, however many ancestors it has.
+    """
+    sums = [F.sum(name).alias(name) for name in amounts]
+    totals, stride = links.selectExpr("node", "parent AS jump", "0L AS height", *amounts), 1
+    while True:
+        walks = _jump_on(totals.withColumn("stops", F.array("node", "jump")), totals)
+        handed = walks.selectExpr("* EXCEPT (node)", f"posexplode(slice(stops, 1, {GROWTH})) AS (jumps, node)")
+        received = handed.filter("node IS NOT NULL").groupBy("node").agg(
+            F.expr("bool_or(jumps = 0) AS present"),
+            F.expr(f"max(IF(jumps = 0, stops[{GROWTH}], NULL)) AS jump"),
+            F.expr(f"max(height + jumps * {stride}L) AS height"),
+            *sums,
+        )
+        stride *= GROWTH
+        # Off a cycle, a node whose height is at the limit of this pass stands above one that is just short of it.
+        at_limit, just_short = F.col("height") == stride - 1, F.col("height") == stride - 2
+        totals, seen = materialize_measured(
+            received.filter("present").drop("present"), at_limit=F.count_if(at_limit), just_short=F.count_if(just_short)
+        )
+        if not seen["at_limit"]:
+            return totals.select("node", *amounts)
+        if not seen["just_short"]:
+            return _with_cycle_totals(links, totals.filter(~at_limit).select("node", *amounts), amounts)
+
+
+def _with_cycle_totals(links: DataFrame, settled: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add the nodes on cycles to the totals of all others. A cycle's nodes share all that it holds and receives."""
+    members = links.join(settled, "node", "anti")
+    leaders = _cycle_leaders(members)
+    received = links.select("node", "parent").join(settled, "node").selectExpr("parent AS node", *amounts)
+    shares = members.select("node", *amounts).union(received).join(leaders, "node")
+    cycles = shares.groupBy("leader").agg(*(F.sum(name).alias(name) for name in amounts))
+    return settled.union(leaders.join(cycles, "leader").select("node", *amounts))

@@ -16,7 +16,8 @@ def nest_staff(employees: DataFrame, links: DataFrame, addresses: DataFrame, pay
     """Add each employee's ``addresses``, latest ``pay_checks`` and ``check_count``. An empty list is null.
 
     Spark cuts the checks down to the latest in every partition before they are shuffled by employee, and the
-    count is a separate partial aggregate, so an id under which a third of all checks are pooled does no harm.
+    count is a separate partial aggregate, so an id under which a third of all checks are pooled does no harm. The
+    addresses of one employee do meet, since the result holds them in one row.
     """
     places = addresses.select(F.col("id").alias("address_id"), F.struct(*ADDRESS_FIELDS).alias("address"))
     linked = (

@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.operators.hierarchy import climb, lineage, with_ancestors
+from gleanery.operators.hierarchy import climb, lineage, totals_below, with_ancestors
 from gleanery.operators.load_order import load_levels
 from tests.support import assert_same_rows, frame
 
@@ -65,6 +66,16 @@ def test_lineage_goes_once_around_a_cycle(spark, many_partitions):
     assert_same_rows(lineage(links_of(spark, parents), parity=F.expr("node % 2")), expected)
 
 
+@pytest.mark.parametrize("height", [None, 4, 5, 6], ids=lambda height: f"chain {height}" if height else "tangle")
+def test_totals_count_every_node_below_once(spark, height):
+    parents = {node: node - 1 for node in range(height + 1)} | {8: 9, 9: 8} if height else tangle(5)
+    expected = Counter()
+    for node in parents:
+        expected.update(dict.fromkeys(line_of(node, parents)[0], node + 1))
+    links = links_of(spark, parents).withColumn("amount", F.expr("node + 1"))
+    assert_same_rows(totals_below(links, ["amount"]), expected.items())
+
+
 @pytest.mark.parametrize("seeds", [[], [1249, 1249, None], [2000, 7, 1003, 9999]])
 def test_ancestors(spark, seeds):
     parents = tangle(3)
