@@ -18,6 +18,12 @@ from gleanery.functions.columns import with_costly_columns
 
 MARK = ":"
 
+# Spark's default formats for writing timestamps as text stop at milliseconds.
+EXACT_TIMESTAMPS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 _STRING = r'(?s)"((?:[^"\\]++|\\.?)*+)"?'
 _NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
@@ -25,7 +31,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 def to_message(value: Column) -> Column:
     """Compact JSON with members in field order and without null members."""
-    return F.to_json(value, {"ignoreNullFields": "true"})
+    return F.to_json(value, {"ignoreNullFields": "true", **EXACT_TIMESTAMPS})
 
 
 def object_type(members: Iterable[str]) -> StructType:

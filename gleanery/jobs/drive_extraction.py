@@ -26,7 +26,7 @@ def drive_job_id(run: Job) -> Column:
 
 
 def check_drive_scope(scope: str, sample_size: int | None) -> None:
-    check_scope(scope)
+    check_scope(scope, sample_size)
     if scope == SAMPLE and sample_size is None:
         raise SpecProblem(INVALID_SPEC, "A sample of a drive needs a size")
 

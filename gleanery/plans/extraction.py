@@ -33,7 +33,7 @@ def _checked_collection(spec: ExtractionSpec, catalog: Catalog) -> Collection:
         raise SpecProblem(UNKNOWN_COLLECTION, f"Unknown collection '{spec.collection}'")
     if not spec.attributes:
         raise SpecProblem(INVALID_SPEC, "At least one attribute is needed")
-    check_scope(spec.scope)
+    check_scope(spec.scope, spec.sample_size)
     if source.kind == RELATIONAL:
         columns = collection.schema.names
         for attribute in spec.attributes:

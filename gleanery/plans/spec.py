@@ -71,9 +71,11 @@ def as_attributes(wanted: Iterable[Attribute | str]) -> tuple[Attribute, ...]:
     return tuple(Attribute(attribute) if isinstance(attribute, str) else attribute for attribute in wanted)
 
 
-def check_scope(scope: str) -> None:
+def check_scope(scope: str, sample_size: int | None) -> None:
     if scope not in (ALL, SAMPLE):
         raise SpecProblem(INVALID_SPEC, f"The scope must be '{ALL}' or '{SAMPLE}', not '{scope}'")
+    if not isinstance(sample_size, int | None):
+        raise SpecProblem(INVALID_SPEC, f"The sample size must be an integer, not {sample_size!r}")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gleanery.functions.json_messages import EXACT_TIMESTAMPS
 from gleanery.storage import file_size, hadoop_path
 
 # Avro needs the spark-avro package on the cluster.
@@ -25,16 +26,20 @@ _CSV_DIALECT = {
 }
 
 
-def write_options(file_format: str) -> dict[str, str]:
-    """The writer options under which a format keeps every value exactly."""
+def _dialect(file_format: str) -> dict[str, str]:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown file format '{file_format}'; choose one of {', '.join(FORMATS)}")
     return dict(_CSV_DIALECT) if file_format == "csv" else {}
 
 
+def write_options(file_format: str) -> dict[str, str]:
+    """The writer options under which a format keeps every value exactly."""
+    return _dialect(file_format) | (EXACT_TIMESTAMPS if file_format in ("csv", "json") else {})
+
+
 def read_options(file_format: str) -> dict[str, str]:
     """The reader options that undo ``write_options``."""
-    options = write_options(file_format)
+    options = _dialect(file_format)
     if file_format == "csv":
         # The reader turns bare empty fields into this text, then this text into null. Its default,
         # the empty text, would take quoted empty fields along.
