@@ -57,7 +57,8 @@ def test_a_load_goes_on_into_a_database(gleanery, database, tmp_path):
     path = tmp_path / "database.json"
     path.write_text(json.dumps({"url": database.url}))
     tables = gleanery("load", "--minimal", "--database", path, "--prefix", "hr_", "--loaders", 2)["tables"]
-    assert all(database.integers(f"SELECT COUNT(*) FROM hr_{t['collection_name']}") == [t["loaded"]] for t in tables)
+    for table in tables:
+        assert database.integers(f"SELECT COUNT(*) FROM hr_{table['collection_name']}") == [table["inserted"]]
 
 
 def test_a_streamed_load_can_end_with_a_plain_parquet_table(spark, gleanery):
