@@ -17,7 +17,7 @@ from gleanery.plans.spec import ALL, INVALID_SPEC, SAMPLE, UNKNOWN_SOURCE, SpecP
 from gleanery.session import side_by_side
 from gleanery.sinks.publish import Published, publish
 from gleanery.sources.folder_tree import FolderTree
-from gleanery.storage import scratch_scope
+from gleanery.storage import materialize, scratch_scope
 
 
 def drive_job_id(run: Job) -> Column:
@@ -58,18 +58,20 @@ def _first_chunks_of_tasks(files: DataFrame, drives: Drives, size: int) -> DataF
     return tasked.withColumn("pieces", F.slice("pieces", F.lit(1), room.cast("int")))
 
 
-def _job_records(entries: DataFrame, drive_type: str, totals: DataFrame, delivered: Published, run: Job) -> DataFrame:
-    drives = entries.filter(F.col("drive_type") == drive_type).select("source_id")
-    written = delivered.rows.selectExpr("source_id", "int(status = 'ok') AS chunks", "int(status != 'ok') AS failures")
-    counts = ("files", "tasks", "chunks", "failures")
-    return (
-        drives.unionByName(totals, allowMissingColumns=True)
-        .unionByName(written, allowMissingColumns=True)
-        .groupBy("source_id")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-        .withColumn("drive_type", F.lit(drive_type))
-        .select(drive_job_id(run), "source_id", F.lit("succeeded").alias("state"), *counts)
+def _announced(drives: Drives) -> DataFrame:
+    """The ``files`` and ``tasks`` of every drive, those without documents included."""
+    listed = drives.entries.filter(F.col("drive_type") == drives.drive_type).select("source_id")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("files", "tasks"))
+    return materialize(listed.unionByName(drives.totals(), allowMissingColumns=True).groupBy("source_id").agg(*sums))
+
+
+def _job_records(announced: DataFrame, drive_type: str, delivered: Published, run: Job) -> DataFrame:
+    written = delivered.rows.groupBy("source_id").agg(
+        F.expr("count_if(status = 'ok') AS chunks"), F.expr("count_if(status != 'ok') AS failures")
     )
+    counted = announced.join(written, "source_id", "left").fillna(0).withColumn("drive_type", F.lit(drive_type))
+    state = F.lit("succeeded").alias("state")
+    return counted.select(drive_job_id(run), "source_id", state, "files", "tasks", "chunks", "failures")
 
 
 def extract_drives(
@@ -109,8 +111,8 @@ def extract_drives(
             files = _first_chunks_of_tasks(files, drives, max(sample_size, 0))
             tags += ["page_no", "task_no"]
         deliver = partial(deliver_chunks, files, message, tags, run, request)
-        delivered, totals = side_by_side(spark, [deliver, drives.totals])
-        jobs = publish(_job_records(entries, drive_type, totals, delivered, run), f"{folder}/jobs")
+        delivered, announced = side_by_side(spark, [deliver, partial(_announced, drives)])
+        jobs = publish(_job_records(announced, drive_type, delivered, run), f"{folder}/jobs")
     return DriveExtraction(delivered, jobs)
 
 

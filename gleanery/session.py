@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An output and its side outputs are written in one pass; open writers spare that pass a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Keep the state of streams off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Streams and climbs run the same plans again and again; these two let them reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
