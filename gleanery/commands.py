@@ -107,8 +107,9 @@ def work(spark: SparkSession, options: Namespace) -> Summary:
 
 def monitor(spark: SparkSession, options: Namespace) -> Summary:
     """Bring the stored task statuses and job states up to date."""
-    jobs = read_files(spark, options.jobs or table_path(options.data, "extraction_jobs"), SCHEMAS["extraction_jobs"])
-    return _tally(monitor_jobs(_task_queue(spark, options), jobs, options.output).job_states(), "state")
+    path = options.jobs or table_path(options.data, "extraction_jobs")
+    announced = read_files(spark, path, SCHEMAS["extraction_jobs"])
+    return _tally(monitor_jobs(_task_queue(spark, options), announced, options.output).job_states(), "state")
 
 
 def resume(spark: SparkSession, options: Namespace) -> Summary:
@@ -145,12 +146,13 @@ def rotate(spark: SparkSession, options: Namespace) -> Summary:
     """Copy a Parquet table with a sealed column re-sealed under the latest key."""
     rows = spark.read.parquet(options.table)
     table, _ = rotate_column(rows, options.column, _keyring(spark, options), options.output)
-    return _tally(table.rows, "outcome")
+    return _tally(table.rows, "last_rotation.outcome")
 
 
 def query(spark: SparkSession, options: Namespace) -> Summary:
     """Run a ready-made query and store its result as Parquet."""
-    return publish(ready_made_queries()[options.name](spark, options.data), options.output).counts
+    result = ready_made_queries()[options.name](spark, options.data)
+    return publish(result, options.output, request=(options.name, options.data)).counts
 
 
 def transformations(spark: SparkSession, options: Namespace) -> Summary:

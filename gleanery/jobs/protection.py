@@ -31,30 +31,29 @@ def protect_records(rows: DataFrame, keep: Sequence[str], keyring: Keyring, path
 
 def restore_records(protected: DataFrame, schema: StructType, keyring: Keyring) -> DataFrame:
     """Add ``key_version`` and the columns of ``schema`` from ``sealed``. A value that doesn't open fails the job."""
-    opened = keyring.with_opened(protected, "sealed", "opened", strict=True)
-    parsed = with_costly_columns(opened, record=F.from_json("opened.text", schema, {"mode": "FAILFAST"}))
-    return parsed.select(*protected.columns, "opened.key_version", "record.*")
+    opened = keyring.with_opened(protected, "sealed", "_opened", strict=True)
+    parsed = with_costly_columns(opened, _record=F.from_json("_opened.text", schema, {"mode": "FAILFAST"}))
+    return parsed.select(*protected.columns, "_opened.key_version", "_record.*")
 
 
 def rotate_column(rows: DataFrame, column: str, keyring: Keyring, folder: str) -> tuple[Published, Published]:
     """Write all rows with the values that open under an older key sealed anew under the latest.
 
-    ``outcome`` is 'rotated', or for a value that is left alone 'current', 'missing' or 'unreadable'; a value
-    that opens has its ``old_version``. Returns the table and a list of the unreadable rows with their ``problem``.
+    The struct ``last_rotation`` says what happened. Its ``outcome`` is 'rotated', or for a value that is left alone
+    'current', 'missing' or 'unreadable'; a value that opens has its ``old_version``, and one that doesn't its
+    ``problem``. Returns the table and a copy of the unreadable rows.
     """
-    outcome = f"""
-        CASE WHEN opened.status = 'missing' THEN 'missing' WHEN opened.status != 'ok' THEN 'unreadable'
-             WHEN opened.key_version < {keyring.latest_version} THEN 'rotated' ELSE 'current' END"""
-    judged = keyring.with_opened(rows, column, "opened").withColumn("outcome", F.expr(outcome))
-    resealed = keyring.with_sealed(judged, resealed=F.expr("IF(outcome = 'rotated', opened.text, NULL)"))
-    rotated = resealed.withColumn(column, F.coalesce("resealed", column)).select(
-        *rows.columns,
-        "outcome",
-        F.expr("IF(opened.status = 'ok', opened.key_version, NULL) AS old_version"),
-        F.expr("IF(outcome = 'unreadable', opened.status, NULL) AS problem"),
-    )
-    table = publish(rotated, f"{folder}/rotated", request=(column, keyring.cipher, keyring.latest_version))
-    return table, publish(table.rows.filter("outcome = 'unreadable'").drop("old_version"), f"{folder}/unreadable")
+    rotation = f"""
+        struct(CASE WHEN _opened.status = 'missing' THEN 'missing' WHEN _opened.status != 'ok' THEN 'unreadable'
+                    WHEN _opened.key_version < {keyring.latest_version} THEN 'rotated' ELSE 'current' END AS outcome,
+               IF(_opened.status = 'ok', _opened.key_version, NULL) AS old_version,
+               IF(_opened.status IN ('ok', 'missing'), NULL, _opened.status) AS problem)"""
+    judged = keyring.with_opened(rows, column, "_opened").withColumn("last_rotation", F.expr(rotation))
+    outdated_text = F.expr("IF(last_rotation.outcome = 'rotated', _opened.text, NULL)")
+    rotated = keyring.with_sealed(judged, _resealed=outdated_text).withColumn(column, F.coalesce("_resealed", column))
+    request = column, keyring.cipher, keyring.latest_version
+    table = publish(rotated.drop("_opened", "_resealed"), f"{folder}/rotated", request=request)
+    return table, publish(table.rows.filter("last_rotation.outcome = 'unreadable'"), f"{folder}/unreadable")
 
 
 def random_key(spark: SparkSession, version: int) -> DataFrame:

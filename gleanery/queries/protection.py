@@ -62,7 +62,8 @@ def rotate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = protection.rotate_column(_pending(spark, data_dir), "sealed_context", keyring, folder)
     new_version = "IF(opened.status = 'ok', opened.key_version, NULL) AS new_version"
     reopened = keyring.with_opened(table.rows, "sealed_context", "opened")
-    return reopened.selectExpr("seq", "outcome", "old_version", new_version, "sealed_context", _PLAIN_DIGEST)
+    rotation = ("last_rotation.outcome", "last_rotation.old_version")
+    return reopened.selectExpr("seq", *rotation, new_version, "sealed_context", _PLAIN_DIGEST)
 
 
 def add_key_version(spark: SparkSession, data_dir: str) -> DataFrame:
