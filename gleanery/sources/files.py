@@ -94,8 +94,9 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    measured = sized_like or rows
     # The JVM's array of paths is counted without being copied, which matters when there are millions.
-    files = (sized_like or rows)._jdf.inputFiles()
+    files = [] if measured.isStreaming else measured._jdf.inputFiles()
     if len(files) >= min(cores, MAX_FILES_TO_SPREAD):
         return rows
     paths = [unquote(file) for file in files]

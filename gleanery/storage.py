@@ -107,13 +107,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
     scope = _scoped_tables.get()
+    if scope is not None:
+        scope.append(path)
+    rows.write.parquet(path)
     if scope is None:
         file_system, location = hadoop_path(spark, path)
         file_system.deleteOnExit(location)
-    else:
-        scope.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,6 +16,12 @@ def test_numbers_equal_a_window_when_one_group_spans_many_ranges(spark, many_par
     assert_same_rows(number_rows(rows, ["source"], ["position", "id"], "place"), rows.select("*", place).collect())
 
 
+def test_a_group_of_nine_tenths_of_the_rows_is_numbered_by_many_tasks(spark, many_partitions):
+    rows = spark.range(40_000).selectExpr("id", "IF(id % 10 = 0, id, -1) AS source", "0 AS position")
+    ranges = number_rows(rows, ["source"], ["position", "id"], "place").inputFiles()
+    assert max(pq.read_metadata(path).num_rows for path in ranges) < 10_000
+
+
 @pytest.mark.parametrize("size", [0, 7, 1000, 1001, 9000])
 def test_first_rows(spark, many_partitions, size):
     shuffled = spark.range(5000).repartition(5)

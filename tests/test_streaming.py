@@ -9,8 +9,11 @@ from pyspark.errors import StreamingQueryException
 from gleanery.jobs.chunk_messages import parse_chunk_messages
 from gleanery.operators.keyring import Keyring
 from gleanery.operators.task_status import STATUS, as_statuses
+from gleanery.plans.extraction import extract
+from gleanery.plans.spec import Attribute, ExtractionSpec
 from gleanery.plans.targets import EMPLOYEES
 from gleanery.queries import loading, sql_fragments, tasks
+from gleanery.sources.catalog import RELATIONAL, Source, frame_collection
 from gleanery.sources.files import stream_files
 from gleanery.sources.tables import SCHEMAS, read_table
 from gleanery.streaming import batches, monitor, records, routing, worker
@@ -89,6 +92,14 @@ def test_a_streamed_extraction_closes_every_batch(roughly, awkward, folder):
     assert run.status.read().filter("time_completed IS NULL").count() == 4
 
 
+def test_a_spec_can_be_applied_to_a_stream(spark, tmp_path, folder):
+    write_parquet(tmp_path / "queue" / "0.parquet", [(1, " aBc "), (2, None)], "employees")
+    employees = frame_collection(stream_files(spark, str(tmp_path / "queue"), SCHEMAS["employees"]))
+    spec = ExtractionSpec("hr", "Employees", [Attribute("first_name", transformations=["Trim", "UpperCase"])])
+    run = records.extract_stream(extract(spec, {"hr": Source(RELATIONAL, {"Employees": employees})}), folder)
+    assert_same_rows(run.messages.read(), [('{"first_name":"ABC"}',), ("{}",)])
+
+
 def test_a_protected_stream_takes_up_new_keys_and_stores_nothing_plain(spark, roughly, awkward, folder):
     catalogs = iter([[(1, KEYS[1])], list(KEYS.items()), list(KEYS.items())])
 
