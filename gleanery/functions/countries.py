@@ -36,17 +36,18 @@ def iso_country_lines(spark: SparkSession) -> DataFrame:
 
 
 class CountryCodes:
-    """A lookup over a table of ``line_no``, ``country_name``, ``alpha2`` and ``alpha3``.
+    """A lookup over a table of ``line_no``, ``country_name``, ``alpha2`` and ``alpha3``, or else the ISO list.
 
     Case is ignored, nothing is trimmed, and of several matching lines the last wins.
     """
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame | None = None) -> None:
         self.lines = lines
 
     def _by_spelling(self) -> DataFrame:
         known = F.array(F.lower("country_name"), F.lower("alpha2"), F.lower("alpha3"))
-        spellings = self.lines.select("line_no", "alpha2", F.explode(known).alias("spelling")).dropna()
+        lines = self.lines or iso_country_lines(SparkSession.active())
+        spellings = lines.select("line_no", "alpha2", F.explode(known).alias("spelling")).dropna()
         return spellings.groupBy("spelling").agg(F.max_by("alpha2", "line_no").alias("code"))
 
     @cached_property

@@ -1,6 +1,6 @@
 """What drives hold: how much of them an extraction covers, and where personal identifiers are."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,13 @@ from gleanery.functions.identifiers import mentions, ssn_verdict
 from gleanery.functions.text import trim
 from gleanery.operators.drives import DRIVE_TYPES, TreeDrives
 from gleanery.operators.file_text import chunk_count, with_file_text
+from gleanery.session import side_by_side
 from gleanery.sources.files import spread
+from gleanery.storage import materialize
+
+
+def _reached_folders(entries: DataFrame) -> DataFrame:
+    return TreeDrives(entries).reached_folders.selectExpr("source_id", "node", "true AS reached")
 
 
 def coverage(entries: DataFrame) -> DataFrame:
@@ -32,8 +38,9 @@ def coverage(entries: DataFrame) -> DataFrame:
         chunk_count(F.col("file_text")).alias("chunks"),
     )
     sums = [F.sum(name).alias(name) for name in ("file_count", "total_bytes", "chunks")]
-    reached = TreeDrives(entries).reached_folders.selectExpr("source_id", "node", "true AS reached")
-    by_folder = judged.groupBy("source_id", "walked", "node", "outcome").agg(*sums)
+    sum_by_folder = partial(materialize, judged.groupBy("source_id", "walked", "node", "outcome").agg(*sums))
+    walk = partial(_reached_folders, entries)
+    by_folder, reached = side_by_side(entries.sparkSession, [sum_by_folder, walk])
     out_of_reach = "walked AND reached IS NULL"
     corrected = {
         "outcome": F.expr(f"IF({out_of_reach}, 'not_admitted', outcome)"),

@@ -106,9 +106,7 @@ OPTIONAL = (JOIN_FIELDS, TITLE_CASE, STREET_ORDINALS)
 
 
 def standard_registry(country_lines: DataFrame | None = None, *more: Transformation) -> Registry:
-    """Trim, UpperCase and, given a country table, CountryCode; ``more`` are registered as well."""
-    registry = Registry([TRIM, UPPER_CASE, *more])
-    if country_lines is not None:
-        description = "Converts a country's name, alias or code to its two-letter code."
-        registry.register(Transformation(COUNTRY_CODE, description, CountryCodes(country_lines).code))
-    return registry
+    """Trim, UpperCase, CountryCode and ``more``. Without a country table, CountryCode knows the ISO countries."""
+    description = "Converts a country's name, alias or code to its two-letter code."
+    country_code = Transformation(COUNTRY_CODE, description, CountryCodes(country_lines).code)
+    return Registry([TRIM, UPPER_CASE, country_code, *more])

@@ -1,4 +1,8 @@
-"""The documents of drives: planning their tasks, extracting their text and finding out what they hold."""
+"""The documents of drives: planning their tasks, extracting their text and finding out what they hold.
+
+The extractions here cover all drives of a type. ``extract_drives`` also takes a single drive and a scope, and gives
+the side output of failed files and the record of each drive's job beside the chunks.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -30,7 +30,10 @@ LOADED_EMPLOYEES_SQL = f"SELECT * EXCLUDE (seq) FROM {sql.loaded_rows(EMPLOYEES)
 
 
 def bulk_load_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all five staff collections, verify their row counts and count the rows that break a foreign key."""
+    """Load all five staff collections, verify their row counts and count the rows that break a foreign key.
+
+    ``load_schema`` takes any folder and any targets, such as ``staff_targets(minimal=True)`` without pay checks.
+    """
     messages = read_table(spark, data_dir, "record_messages")
     _, report = load_schema(messages, staff_targets(), fresh_folder(spark, "load"))
     return report.rows

@@ -51,7 +51,10 @@ def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decrypt_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the context of every pending task, giving a digest of its text or the reason why it doesn't open."""
+    """Open the context of every pending task, giving a digest of its text or the reason why it doesn't open.
+
+    No value stops this job. ``Keyring.with_opened`` has a strict mode for jobs that a bad value should fail.
+    """
     opened = _keyring(spark, data_dir).with_opened(_pending(spark, data_dir), "sealed_context", "opened")
     return opened.selectExpr("seq", "opened.status", "opened.key_version", _PLAIN_DIGEST)
 

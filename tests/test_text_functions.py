@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from gleanery.functions import countries
 from gleanery.functions.casts import exact_day, exact_decimal, exact_integer
 from gleanery.functions.chunking import chunks
-from gleanery.functions.countries import CountryCodes, iso_country_lines
+from gleanery.functions.countries import CountryCodes
 from gleanery.functions.html import body_text
 from gleanery.functions.text import extension, has_text, mask, street_ordinals, title_case, trim
 from tests import models
@@ -121,7 +121,7 @@ def test_country_codes_as_an_expression_and_as_a_join(spark):
 
 def test_the_built_in_countries(spark):
     expected = {"the united states": "US", "USA": "US", "South Korea": "KR", "kr": "KR", "Atlantis": None}
-    assert_maps(spark, CountryCodes(iso_country_lines(spark)).code, expected)
+    assert_maps(spark, CountryCodes().code, expected)
 
 
 def test_a_country_table_beyond_the_bound_is_not_inlined(spark, monkeypatch):
