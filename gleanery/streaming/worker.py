@@ -22,7 +22,8 @@ from gleanery.storage import materialize
 from gleanery.streaming.batches import drain
 from gleanery.streaming.routing import MAX_RETRIES, Routes, fetchable, open_deliveries, route
 
-_FILE_OF_TASK = ["job_id", "task_id", "file_id"]
+_TASK = ["job_id", "task_id"]
+_FILE_OF_TASK = [*_TASK, "file_id"]
 _CHUNK_DDL = "job_id string, task_id string, file_id string, chunk_number int, message string"
 
 
@@ -62,7 +63,7 @@ def _read_listed_files(deliveries: DataFrame, entries: DataFrame, readers: Reade
 
     The ids are stored by themselves, so Spark knows their size and shuffles no content while it can broadcast them.
     """
-    wanted = materialize(listed_files(deliveries).select("file_id"))
+    wanted = materialize(listed_files(deliveries).select("file_id").distinct())
     files = with_file_text(fetchable(spread(entries)).join(wanted, "file_id", "semi"), readers)
     cut = files.select("file_id", chunks(F.col("file_text")).alias("pieces"))
     return materialize(cut.withColumn("chunk_count", F.zeroifnull(F.array_size("pieces"))))
@@ -132,7 +133,7 @@ def work_off_tasks(
         _, texts = side_by_side(spark, [report_starts, partial(_read_listed_files, deliveries, entries, readers)])
 
         shares, routed = _shares(deliveries, texts), route(deliveries, texts, max_retries)
-        delivered = output.chunks.read().join(deliveries, ["job_id", "task_id"], "semi")
+        delivered = output.chunks.read().join(deliveries.select(_TASK).distinct(), _TASK, "semi")
         deliver = partial(output.chunks.append, _new_chunks(shares, texts, delivered), batch_id)
         side_by_side(spark, [deliver, partial(output.routes.append, routed, batch_id)])
         output.reports.append(_end_reports(routed, shares, started), f"{batch_id}-ended")
