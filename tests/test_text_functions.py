@@ -138,3 +138,15 @@ def test_html_keeps_words_whole_and_blocks_apart(spark):
         "<?xml?><!DOCTYPE html><bodyguard>kept <p class=": ["kept"],
     }
     assert [text.split() for text in apply_to(spark, body_text, pages)] == list(pages.values())
+
+
+def test_html_text_agrees_with_a_standard_parser_on_jumbled_markup(spark):
+    draw = random.Random(1)
+    tags = ["<p>", "</p>", "<B>", "</b>", "<br/>", '<a href="x>y">', "<span class=a>", "<BODY x=1>", "</body>"]
+    hidden = ["<!-- c <p> -->", '<script>a<b;"</p>"</script>', "<STYLE>p{}</style>", "<!DOCTYPE html>"]
+    texts = ["&amp;", "&amp", "&lt;b&gt;", "&#233;", "word", " ", "\n", "é", "1 < 2", ">", "&", "am", "p;"]
+    pages = [
+        draw.choice(["", "<head><title>t</title></head>"]) + "".join(draw.choices(tags + hidden + texts, k=size % 12))
+        for size in range(10_000)
+    ]
+    assert ["".join(text.split()) for text in apply_to(spark, body_text, pages)] == list(map(models.solid_text, pages))
