@@ -11,6 +11,14 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until it clashes with no column of the frames."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_costly_columns(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

@@ -6,9 +6,10 @@ removed are scratch tables, which this module names at random and creates itself
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -105,9 +106,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of any executor, and its size is known exactly, so Spark broadcasts it
     only if it really is small. It lasts until the enclosing ``scratch_scope``, or else the application, ends.
     """
+    return _materialize_in(_scoped_tables.get(), rows)
+
+
+def _materialize_in(scope: list[str] | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    scope = _scoped_tables.get()
     if scope is not None:
         scope.append(path)
     rows.write.parquet(path)
@@ -125,12 +129,16 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made within the block when it ends. Nothing may read them afterwards."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made within the block when it ends. Nothing may read them afterwards.
+
+    The block is given a form of ``materialize`` whose tables outlast it, for its results.
+    """
     made: list[str] = []
+    keep = partial(_materialize_in, _scoped_tables.get())
     token = _scoped_tables.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(token)
         for path in made:

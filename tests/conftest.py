@@ -3,11 +3,12 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gleanery.session import build_session
 from gleanery.sources.database import Database
 from tests.awkward_tables import awkward_tables
-from tests.support import Jce, Tables, write_tables
+from tests.support import Jce, Tables, physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,8 @@ def jce(spark):
 @pytest.fixture(scope="session")
 def sample():
     """The standard tables at a size that has every kind of dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -47,8 +50,10 @@ def empty(jce, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def all_tables(sample, awkward, empty):
-    return [sample, awkward, empty]
+def all_tables(request, awkward, empty):
+    """The hand-made and the empty tables, after the sample tables if there are any."""
+    samples = [request.getfixturevalue("sample")] if "TEST_DATA_DIR" in os.environ else []
+    return [*samples, awkward, empty]
 
 
 @pytest.fixture
@@ -72,3 +77,16 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all tables that are written during the test."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
