@@ -11,7 +11,12 @@ from gleanery.storage import scratch_scope
 
 DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    # Shuffle files go once the table that they fed is written, so a job needs disk for its largest step only.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch is held twice outside the executor's heap, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def doc_id() -> Column:
@@ -63,14 +68,13 @@ def draw(rows: DataFrame, key: Column | str, size: int, seed: int) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``scratch_scope`` in which shuffle files go as soon as the table that they fed is written.
-
-    A job of many steps then needs disk for its largest step, not for the sum of them.
-    """
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    """A ``scratch_scope`` for a job of many steps, with settings that spare disk and memory while it lasts."""
+    before = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
     try:
+        for name, value in _WORKSPACE_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark) as keep:
             yield keep
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -26,7 +26,7 @@ from gleanery.operators.sieve import Sieve, annotate
 from gleanery.operators.skew import join_groups
 from gleanery.storage import materialize
 
-SHARD_BYTES = 2**21
+SHARD_BYTES = 2**20
 
 _WINDOWS_PER_PASSAGE = 2**15
 # Anchors are found in tiles that fit a core's cache.
@@ -201,7 +201,8 @@ def _search(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         distinct = windows[~seen_before & np.repeat(block["is_split"].to_numpy(zero_copy_only=False), n_windows)]
         symbols = memoryview(text)
-        digests = pa.array([xxhash.xxh3_128_digest(symbols[k : k + window]) for k in distinct.tolist()], pa.binary())
+        hashed = (xxhash.xxh3_128_digest(symbols[start : start + window]) for start in memoryview(distinct))
+        digests = arrays.binaries(np.fromiter(hashed, "S16", len(distinct)), np.arange(len(distinct) + 1))
         span_rows, window_rows = np.searchsorted(starts, begins), np.searchsorted(distinct, begins)
         origins = begins[arrays.owners(span_rows)]
         window_starts = (distinct - begins[arrays.owners(window_rows)]).astype(np.int32)
