@@ -12,7 +12,6 @@ from gleanery.functions.columns import with_costly_columns
 from gleanery.functions.json_messages import to_message
 from gleanery.operators.keyring import Keyring
 from gleanery.sinks.publish import Published, publish
-from gleanery.sources.files import spread
 
 
 def protect_columns(rows: DataFrame, columns: Sequence[str], keyring: Keyring, path: str) -> Published:
@@ -25,7 +24,7 @@ def protect_records(rows: DataFrame, keep: Sequence[str], keyring: Keyring, path
     """Write the columns in ``keep`` beside ``sealed``: all other columns, nested or not, as one sealed JSON object."""
     record = to_message(F.struct(*rows.drop(*keep).columns))
     return publish(
-        keyring.with_sealed(spread(rows), sealed=record).select(*keep, "sealed"), path, request=keyring.cipher
+        keyring.with_sealed(rows, sealed=record).select(*keep, "sealed"), path, request=keyring.cipher
     )
 
 

@@ -10,7 +10,6 @@ from gleanery.functions.text import extension
 from gleanery.operators.folders import DRIVE, folder_links, join_parent, sibling_order
 from gleanery.operators.hierarchy import ROOTED, climb, lineage
 from gleanery.operators.numbering import number_rows
-from gleanery.sources.files import spread
 from gleanery.storage import materialize
 
 FILES_PER_TASK = 10
@@ -91,7 +90,7 @@ class Drives(ABC):
 
     def documents(self) -> DataFrame:
         """The admitted entries, described and with their content."""
-        return self.describe(self.admit(spread(self.entries)))
+        return self.describe(self.admit(self.entries))
 
     def tasks(self) -> DataFrame:
         """The admitted entries, without content, with ``page_no``, ``task_no`` and ``slot``, all from 1."""

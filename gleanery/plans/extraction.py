@@ -21,7 +21,6 @@ from gleanery.plans.spec import (
 )
 from gleanery.plans.transformations import Registry, standard_registry
 from gleanery.sources.catalog import RELATIONAL, Catalog, Collection
-from gleanery.sources.files import spread
 
 
 def _checked_collection(spec: ExtractionSpec, catalog: Catalog) -> Collection:
@@ -58,8 +57,6 @@ def extract(spec: ExtractionSpec, catalog: Catalog, registry: Registry | None =
         rows = random_rows(rows, spec.sample_size, key, spec.seed)
     elif sampled:
         rows = first_rows(rows, spec.sample_size, key or rows.columns)
-    else:
-        rows = spread(rows)
     return project(rows, spec.attributes, registry or standard_registry())
 
 

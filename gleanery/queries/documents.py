@@ -24,7 +24,6 @@ from gleanery.operators.drives import (
 from gleanery.operators.file_text import ALL_READERS, container_format, number_chunks, with_file_text
 from gleanery.operators.keyring import Keyring
 from gleanery.plans.spec import SAMPLE
-from gleanery.sources.files import spread
 from gleanery.sources.tables import read_table
 from gleanery.storage import fresh_folder
 
@@ -135,7 +134,7 @@ def sample_drive_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_file_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every file into plain text, or say why it gives none."""
-    files = spread(_entries(spark, data_dir)).filter("NOT is_folder")
+    files = _entries(spark, data_dir).filter("NOT is_folder")
     return with_file_text(files).select("entry_id", "status", "file_text")
 
 
@@ -144,7 +143,7 @@ def extract_other_formats_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``declared_format`` is what a file's name or media type claims; ``container`` is what its bytes are.
     """
-    files = spread(_entries(spark, data_dir)).filter("NOT is_folder").select(
+    files = _entries(spark, data_dir).filter("NOT is_folder").select(
         "entry_id",
         declared_format(F.col("entry_name"), F.col("mime_type")).alias("declared_format"),
         container_format(F.col("content")).alias("container"),
@@ -156,7 +155,7 @@ def extract_other_formats_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every non-blank text at line ends into chunks of just over 5 KiB."""
-    cut = number_chunks(spread(read_table(spark, data_dir, "documents")), chunks(F.col("text")), "doc_id")
+    cut = number_chunks(read_table(spark, data_dir, "documents"), chunks(F.col("text")), "doc_id")
     return cut.selectExpr("*", "bigint(octet_length(file_content)) AS chunk_bytes")
 
 
@@ -179,7 +178,7 @@ DOCUMENT_CHUNKS_SQL = rf"""
 
 def extract_html_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every web page into the text of its body; ``solid_text`` is the same without ASCII white space."""
-    pages = spread(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
     texts = pages.select("page_id", body_text(F.col("html")).alias("body_text"))
     return texts.withColumn("solid_text", F.regexp_replace(F.replace("body_text", F.lit(" ")), r"[\t-\r]", ""))
 

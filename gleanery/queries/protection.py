@@ -16,7 +16,6 @@ from gleanery.plans.targets import EMPLOYEES
 from gleanery.plans.transformations import standard_registry
 from gleanery.queries.extraction import extract_staff
 from gleanery.sinks.publish import OUTPUT
-from gleanery.sources.files import spread
 from gleanery.sources.tables import read_table, stream_table
 from gleanery.storage import fresh_folder
 from gleanery.streaming.records import protect_stream
@@ -35,7 +34,7 @@ def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
 def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the employees with SSN and e-mail address sealed, and open the stored values again as proof."""
     keyring = _keyring(spark, data_dir)
-    employees = spread(read_table(spark, data_dir, "employees"))
+    employees = read_table(spark, data_dir, "employees")
     stored = protection.protect_columns(employees, ["ssn", "email"], keyring, fresh_folder(spark, "protected")).rows
     for name in ("ssn", "email"):
         stored = keyring.with_opened(stored, f"{name}_sealed", name, strict=True)
@@ -113,7 +112,7 @@ def extract_protected(spark: SparkSession, data_dir: str) -> DataFrame:
 def protect_document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chunks of all texts under authenticated encryption, and check that every stored chunk opens."""
     keyring = Keyring(read_table(spark, data_dir, "key_catalog"), GCM)
-    cut = number_chunks(spread(read_table(spark, data_dir, "documents")), chunks(F.col("text")), "doc_id")
+    cut = number_chunks(read_table(spark, data_dir, "documents"), chunks(F.col("text")), "doc_id")
     written = protection.protect_columns(cut, ["file_content"], keyring, fresh_folder(spark, "protected"))
     stored = written.rows.withColumnRenamed("file_content_sealed", "sealed")
     opened = keyring.with_opened(stored, "sealed", "opened", strict=True)

@@ -1,20 +1,17 @@
 """Collections kept as files, read under a declared schema in batch or as a stream."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gleanery.functions.json_messages import EXACT_TIMESTAMPS
-from gleanery.storage import file_size, hadoop_path
+from gleanery.storage import hadoop_path
 
 # Avro needs the spark-avro package on the cluster.
 FORMATS = ("parquet", "orc", "avro", "json", "csv", "text")
 
 BYTES_PER_CORE = 128 * 2**20
-MIN_BYTES_PER_TASK = 256 * 2**10
-MAX_FILES_TO_SPREAD = 64
 
 # RFC 4180, with white space kept. A bare empty field is null and a quoted one is empty text.
 _CSV_DIALECT = {
@@ -75,34 +72,4 @@ def stream_files(
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     pattern = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
-    return spread(reader.parquet(pattern), sized_like=read_files(spark, path, schema))
-
-
-def _row_groups(spark: SparkSession, path: str) -> int:
-    """How many tasks can share a file. Only Parquet says so cheaply; any other file counts as one piece."""
-    if not path.endswith(".parquet"):
-        return 1
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return len(reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop_path(spark, path)[1]).getBlocks())
-
-
-def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal the rows of a few modest files out to all cores, ahead of work that costs much per row.
-
-    Such a file may be a single row group, which one task would process alone. The shuffle is made only where it
-    at least doubles the tasks, and never for input that is large enough to fill the cluster by itself.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    measured = sized_like or rows
-    # The JVM's array of paths is counted without being copied, which matters when there are millions.
-    files = [] if measured.isStreaming else measured._jdf.inputFiles()
-    if len(files) >= min(cores, MAX_FILES_TO_SPREAD):
-        return rows
-    paths = [unquote(file) for file in files]
-    size = sum(file_size(spark, path) for path in paths)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * BYTES_PER_CORE:
-        return rows
-    pieces = sum(_row_groups(spark, path) for path in paths)
-    return rows.repartition(tasks) if tasks >= 2 * pieces else rows
+    return reader.parquet(pattern)

@@ -36,11 +36,6 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly within a folder; none if it doesn't exist."""
     file_system, location = hadoop_path(spark, folder)

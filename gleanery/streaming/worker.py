@@ -16,7 +16,6 @@ from gleanery.operators.task_contexts import listed_files
 from gleanery.operators.task_status import PENDING
 from gleanery.session import side_by_side
 from gleanery.sinks.logs import BatchLog
-from gleanery.sources.files import spread
 from gleanery.sources.tables import SCHEMAS
 from gleanery.storage import materialize
 from gleanery.streaming.batches import drain
@@ -64,7 +63,7 @@ def _read_listed_files(deliveries: DataFrame, entries: DataFrame, readers: Reade
     The ids are stored by themselves, so Spark knows their size and shuffles no content while it can broadcast them.
     """
     wanted = materialize(listed_files(deliveries).select("file_id").distinct())
-    files = with_file_text(fetchable(spread(entries)).join(wanted, "file_id", "semi"), readers)
+    files = with_file_text(fetchable(entries).join(wanted, "file_id", "semi"), readers)
     cut = files.select("file_id", chunks(F.col("file_text")).alias("pieces"))
     return materialize(cut.withColumn("chunk_count", F.zeroifnull(F.array_size("pieces"))))
 

@@ -8,7 +8,6 @@ from gleanery.operators.nesting import nest_staff
 from gleanery.plans.extraction import extract
 from gleanery.plans.spec import ExtractionSpec
 from gleanery.queries import documents, extraction, metadata, protection, quality, tasks, transformations
-from gleanery.sources import files
 from gleanery.sources.catalog import staff_catalog
 from gleanery.sources.tables import read_table
 from tests.support import physical_plan
@@ -71,12 +70,3 @@ def test_the_checks_of_one_employee_are_cut_down_before_they_meet(spark, awkward
     names = ("employees", "employee_addresses", "addresses", "pay_checks")
     nested = nest_staff(*(read_table(spark, awkward.folder, name) for name in names))
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(nested))
-
-
-def test_only_input_too_small_to_fill_the_cluster_is_spread(spark, sample, monkeypatch):
-    monkeypatch.setattr(files, "MIN_BYTES_PER_TASK", 1)
-    assert ("Exchange" in physical_plan(documents.chunk_documents(spark, sample.folder))) == (
-        spark.sparkContext.defaultParallelism > 1
-    )
-    monkeypatch.setattr(files, "BYTES_PER_CORE", 1)
-    assert "Exchange" not in physical_plan(documents.chunk_documents(spark, sample.folder))
