@@ -8,7 +8,6 @@ from pathlib import Path
 
 from gleanery import commands
 from gleanery.operators.drives import DRIVE_TYPES
-from gleanery.operators.file_text import ALL_READERS, STANDARD_READERS
 from gleanery.plans.spec import ALL, SAMPLE, SpecProblem
 from gleanery.queries.index import ready_made_queries
 from gleanery.session import build_session
@@ -24,12 +23,6 @@ def _scope(parser: ArgumentParser) -> None:
     parser.add_argument("--sample-size", type=int, help="chunks per task")
 
 
-def _formats(parser: ArgumentParser) -> None:
-    more = "also read PDF, RTF, doc, xls, ppt, xlsx and pptx"
-    parser.add_argument("--all-formats", dest="readers", action="store_const", const=ALL_READERS, help=more)
-    parser.set_defaults(readers=STANDARD_READERS)
-
-
 def _queue(parser: ArgumentParser) -> None:
     parser.add_argument("--queue", help="a folder of task messages, instead of the table task_messages")
 
@@ -59,12 +52,12 @@ def _parser() -> ArgumentParser:
     command(commands.transformations)
     command(commands.jobs)
 
-    drives = command(commands.extract_drives, _output, _scope, _formats)
+    drives = command(commands.extract_drives, _output, _scope)
     drives.add_argument("drive_type", choices=DRIVE_TYPES)
     drives.add_argument("--drive", help="one source id, instead of all drives of the type")
-    command(commands.extract_folder, _output, _formats)
+    command(commands.extract_folder, _output)
     command(commands.dispatch, _output, _scope).set_defaults(cipher="cbc")
-    command(commands.work, _output, _queue, _formats).set_defaults(cipher="cbc")
+    command(commands.work, _output, _queue).set_defaults(cipher="cbc")
     monitor = command(commands.monitor, _output, _queue)
     monitor.add_argument("--jobs", help="the jobs of a dispatch, instead of the table extraction_jobs")
     command(commands.resume, _output)

@@ -78,14 +78,13 @@ def extract_drives(spark: SparkSession, options: Namespace) -> Summary:
         source_id=options.drive,
         scope=options.scope,
         sample_size=options.sample_size,
-        readers=options.readers,
     )
     return {"jobs": done.jobs.row_count, "chunks": done.delivered.counts["extracted"]}
 
 
 def extract_folder(spark: SparkSession, options: Namespace) -> Summary:
     """Deliver the text of the documents below a folder in chunks."""
-    files = drive_extraction.extract_folder(spark, options.data, options.output, options.readers)
+    files = drive_extraction.extract_folder(spark, options.data, options.output)
     return {"files": publish(files, f"{options.output}/files").row_count}
 
 
@@ -99,7 +98,7 @@ def dispatch(spark: SparkSession, options: Namespace) -> Summary:
 def work(spark: SparkSession, options: Namespace) -> Summary:
     """Work off the pending drive tasks."""
     queue, entries = _task_queue(spark, options), read_table(spark, options.data, "drive_entries")
-    done = work_off_tasks(queue, entries, _keyring(spark, options), options.output, readers=options.readers)
+    done = work_off_tasks(queue, entries, _keyring(spark, options), options.output)
     return _tally(done.routes.log.read(), "route")
 
 

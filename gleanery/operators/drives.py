@@ -45,12 +45,6 @@ def has_document_extension(file_name: Column) -> Column:
     return extension(file_name).isin(*DOCUMENT_EXTENSIONS)
 
 
-def declared_format(file_name: Column, media_type: Column) -> Column:
-    """The usual extension for a file's media type if that is a document's, else its own extension in lower case."""
-    by_media_type = (F.when(media_type == known, usual) for usual, known in DOCUMENT_MEDIA_TYPES.items())
-    return F.coalesce(*by_media_type, F.lower(extension(file_name)))
-
-
 def _cut_into_tasks(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "* EXCEPT (place)", f"place div {FILES_PER_TASK} + 1 AS task_no", f"int(place % {FILES_PER_TASK}) + 1 AS slot"

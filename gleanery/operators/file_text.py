@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.chunking import chunks
 from gleanery.functions.columns import with_costly_columns
-from gleanery.functions.formats.archives import document_text, office_text
-from gleanery.functions.formats.binary_office import compound_text
-from gleanery.functions.formats.pdf import pdf_text
-from gleanery.functions.formats.rtf import rtf_text
+from gleanery.functions.office_xml import document_text
 from gleanery.functions.text import has_text
 
 # A reader turns a file's bytes into text. It gives None, or raises, for a file that it can't read.
@@ -25,7 +22,6 @@ SIGNATURES = {
     "compound": b"\xd0\xcf\x11\xe0",
 }
 STANDARD_READERS: Readers = {"zip": document_text}
-ALL_READERS: Readers = {"zip": office_text, "pdf": pdf_text, "rtf": rtf_text, "compound": compound_text}
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -40,8 +36,6 @@ def _read_containers(readers: Readers) -> Callable[[Column, Column], Column]:
     def read_one(name: str, content: bytes) -> bytes | None:
         try:
             text = readers[name](content)
-        except MemoryError:
-            raise
         except Exception:
             # Damaged files fail in as many ways as there are codecs, and none may stop the job.
             return None

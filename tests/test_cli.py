@@ -47,10 +47,10 @@ def test_a_protected_table_is_current_when_rotated(gleanery, awkward, tmp_path):
     assert gleanery("rotate", tmp_path / "protect", "ssn_sealed") == expected
 
 
-def test_a_folder_is_extracted_with_all_readers(gleanery, tmp_path):
+def test_a_folder_is_extracted(gleanery, tmp_path):
     (tmp_path / "tree").mkdir()
-    (tmp_path / "tree" / "a.rtf").write_text("{\\rtf1 text}")
-    assert gleanery("extract-folder", "--all-formats", data=tmp_path / "tree") == {"files": 1}
+    (tmp_path / "tree" / "a.txt").write_text("text")
+    assert gleanery("extract-folder", data=tmp_path / "tree") == {"files": 1}
 
 
 def test_a_load_goes_on_into_a_database(gleanery, database, tmp_path):

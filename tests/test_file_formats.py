@@ -1,135 +1,48 @@
-"""Reading document formats. Every file here is made up for the test, built by the rules of its format."""
+"""Reading zipped office documents. Every file here is made up for the test, some to be hostile."""
 
-import struct
-import zlib
+import tracemalloc
 
 import pytest
 
-from gleanery.operators.file_text import ALL_READERS, with_file_text
+from gleanery.functions import office_xml
+from gleanery.functions.office_xml import document_text
+from gleanery.operators.file_text import with_file_text
 from tests.awkward_tables import archive
-from tests.support import dicts, frame
-
-END, FREE = 0xFFFFFFFE, 0xFFFFFFFF
-
-
-def compound_file(streams):
-    """Streams in a compound file with 512-byte sectors, the short ones in its mini stream."""
-
-    def allot(data, table, store, size):
-        count, start = -(-len(data) // size), len(table)
-        table += [*range(start + 1, start + count), END][:count]
-        store += data.ljust(count * size, b"\0")
-        return start if count else END
-
-    def entry(name, kind, start, size):
-        return struct.pack("<64sHB49xII4x", name.encode("utf-16-le"), 2 * len(name) + 2, kind, start, size)
-
-    def packed(links, count):
-        return struct.pack(f"<{count}I", *links, *[FREE] * (count - len(links)))
-
-    large, small = ([FREE], bytearray(), 512), ([], bytearray(), 64)
-    entries = [
-        entry(name, 2, allot(data, *(small if len(data) < 4096 else large)), len(data))
-        for name, data in streams.items()
-    ]
-    root = entry("Root Entry", 5, allot(bytes(small[1]), *large), len(small[1]))
-    directory_at, small_table_at = allot(root + b"".join(entries), *large), allot(packed(small[0], 128), *large)
-    header = struct.pack(
-        "<8s22xH12xII8xIIII", bytes.fromhex("D0CF11E0A1B11AE1"), 9, 1, directory_at, small_table_at, 1, END, 0
-    )
-    return header + packed([0], 109) + packed(large[0], 128) + bytes(large[1])
-
-
-def word_file():
-    narrow, wide = b"Caf\xe9 " * 1000, "письмо\r".encode("utf-16-le")
-    pieces = struct.pack("<3I", 0, 5000, 5007) + struct.pack("<2xI4xI2x", 2**30 + 2 * 1024, 1024 + 5000)
-    table = b"pad" + b"\x01\x02\x00xx" + b"\x02" + struct.pack("<I", len(pieces)) + pieces
-    document = struct.pack("<10xH406xI", 0x200, 3).ljust(1024, b"\0") + narrow + wide
-    return compound_file({"WordDocument": document, "1Table": table})
-
-
-def slide_file():
-    def record(version, kind, data):
-        return struct.pack("<HHI", version, kind, len(data)) + data
-
-    atoms = record(0, 0x0FA8, b"Title") + record(0, 0x0FA1, b"style") + record(
-        0, 0x0FA0, "один\rдва".encode("utf-16-le")
-    )
-    return compound_file({"PowerPoint Document": record(0xF, 1000, atoms)})
-
-
-def workbook_file():
-    def record(kind, data):
-        return struct.pack("<HH", kind, len(data)) + data
-
-    strings = struct.pack("<II", 3, 3) + b"\x04\x00\x08\x01\x00Name" + b"runs" + b"\x05\x00\x00spl"
-    rest = b"\x01" + "ít".encode("utf-16-le") + b"\x01\x00\x01" + "я".encode("utf-16-le")
-    return compound_file(
-        {"Workbook": record(0x809, b"start") + record(0xFC, strings) + record(0x3C, rest) + record(0xA, b"")}
-    )
-
-
-def pdf_file(operations, font=b"/Type1"):
-    return b"%%PDF-1.4\n1 0 obj <</Subtype %b>> endobj\n2 0 obj <<>>\nstream\n%b\nendstream endobj" % (font, operations)
-
-
-PAGE = rb"BT /F1 12 Tf 72 -700 Td (Caf\351 \(1\) (a) \\) Tj T* [(Hel) -20 (lo) -300 <776F726C64>] TJ ET"
-SHEET = """<worksheet xmlns="urn:x"><row><c t="s"><v>1</v></c><c><f>1+1</f><v>2</v></c></row>
-           <row><c t="inlineStr"><is><t>own</t></is></c></row></worksheet>"""
-READABLE = {
-    "doc": (word_file(), "Café " * 1000 + "письмо\n"),
-    "ppt": (slide_file(), "Title\nодин\nдва\n"),
-    "xls": (workbook_file(), "Name\nsplít\nя\n"),
-    "plain pdf": (pdf_file(PAGE), "Café (1) (a) \\\nHello world\n"),
-    "deflated pdf": (pdf_file(zlib.compress(PAGE)), "Café (1) (a) \\\nHello world\n"),
-    "rtf": (
-        rb"{\rtf1\ansi\ansicpg1251{\fonttbl{\f0 Arial;}}{\*\generator x}"
-        rb"A {\b bold}\par \'ff\u233?\u-10179?\u-8704? \{x\}}",
-        "A bold\nяé😀 {x}",
-    ),
-    "xlsx": (
-        archive(xl__worksheets__sheet1=SHEET, xl__sharedStrings="<sst><si><t>a</t></si><si><r><t>b</t></r></si></sst>"),
-        "b\t2\nown\n",
-    ),
-    "pptx": (
-        archive(ppt__slides__slide10="<s><p>last</p></s>", ppt__slides__slide2="<s><p>first</p></s>"),
-        "first\nlast\n",
-    ),
-    "odt": (archive(content="<d><p>still read</p></d>"), "still read\n"),
-}
-UNREADABLE = {
-    "composite font": pdf_file(PAGE, b"/Type0"),
-    "no pages": b"%PDF-1.4 nothing",
-    "cut doc": word_file()[:700],
-    "noise": b"\xd0\xcf\x11\xe0" + bytes(range(256)) * 4,
-    "unknown streams": compound_file({"Other": b"x"}),
-    "unbalanced rtf": b"{\\rtf1}}",
-    "entity bomb": archive(
-        content='<!DOCTYPE p [<!ENTITY e0 "x">'
-        + "".join(f'<!ENTITY e{level + 1} "{f"&e{level};" * 10}">' for level in range(10))
-        + "]><p>&e10;</p>"
-    ),
+from tests.support import assert_same_rows, frame
+
+ENTITIES = "".join(f'<!ENTITY e{level + 1} "{10 * ("&e%d;" % level)}">' for level in range(10))
+FILES = {
+    "odt": (archive(content="<d><p>first</p>between<p>é &amp; <b>more</b></p></d>"), "ok", "first\né & more\n"),
+    "no paragraphs": (archive(word__document="<d/>"), "blank", ""),
+    "cut XML": (archive(content="<d><p>cut</p>"), "unreadable", None),
+    "unbound prefix": (archive(content="<w:p>text</w:p>"), "unreadable", None),
+    "other archive": (archive(xl__workbook="<p>text</p>"), "unreadable", None),
+    "entity bomb": (archive(content=f'<!DOCTYPE p [<!ENTITY e0 "x">{ENTITIES}]><p>&e10;</p>'), "unreadable", None),
 }
 
 
-@pytest.fixture(scope="module")
-def texts(spark):
-    contents = [*((name, content) for name, (content, _) in READABLE.items()), *UNREADABLE.items()]
-    read = with_file_text(frame(spark, contents, "name string, content binary"), ALL_READERS)
-    return {row["name"]: (row["status"], row["file_text"]) for row in dicts(read)}
+def test_text_is_found_or_the_file_is_marked(spark):
+    files = frame(spark, [(name, content) for name, (content, *_) in FILES.items()], "name string, content binary")
+    expected = [(name, status, text) for name, (_, status, text) in FILES.items()]
+    assert_same_rows(with_file_text(files).select("name", "status", "file_text"), expected)
 
 
-@pytest.mark.parametrize("name", READABLE)
-def test_text_is_found(texts, name):
-    assert texts[name] == ("ok", READABLE[name][1])
+def test_a_highly_compressed_archive_is_read_in_little_memory():
+    content = archive(content="<d><p>before</p>" + f"<filler>{' ' * 200}</filler>" * 200_000 + "<p>after</p></d>")
+    tracemalloc.start()
+    text, peak = document_text(content), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text == "before\nafter\n" and peak < 10 * 2**20
 
 
-@pytest.mark.parametrize("name", UNREADABLE)
-def test_a_file_that_cannot_be_read_is_marked(texts, name):
-    assert texts[name] == ("unreadable", None)
+@pytest.mark.parametrize("hoard", ["<p>" + "x" * 2**22, "<a>" * 2**20, '<a b="' + "x" * 2**22], ids=len)
+def test_text_nesting_and_tags_that_would_exhaust_a_worker_are_refused(monkeypatch, hoard):
+    monkeypatch.setattr(office_xml, "MAX_HELD_BYTES", 2**21)
+    with pytest.raises(ValueError, match="too large"):
+        document_text(archive(content=hoard))
 
 
-def test_a_reader_of_ones_own_takes_over_a_format(spark):
-    files = frame(spark, [(b"%PDF-\xff",), (b"text",)], "content binary")
-    read = with_file_text(files, {"pdf": lambda content: f"{len(content)} bytes"})
-    assert sorted(row.file_text for row in read.collect()) == ["6 bytes", "text"]
+def test_a_reader_of_ones_own_takes_over_a_format_and_cannot_stop_the_job(spark):
+    files = frame(spark, [(b"%PDF-\xff",), (b"text",), (b"{\\rtf",)], "content binary")
+    read = with_file_text(files, {"pdf": lambda content: f"{len(content)} bytes", "rtf": lambda _: " " * 2**60})
+    assert_same_rows(read, [("6 bytes", "ok"), ("text", "ok"), (None, "unreadable")])

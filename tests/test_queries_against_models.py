@@ -39,16 +39,6 @@ def test_file_text(run):
         assert_same_rows(found, [(e["entry_id"], *models.file_text(e["content"])) for e in models.files(tables)])
 
 
-def test_other_formats_keep_text_and_give_up_on_opaque_bytes(run):
-    for tables, found in run(documents.extract_other_formats_text):
-        by_id = models.entries_by_id(tables)
-        assert {e["entry_id"] for e in models.files(tables) if e["mime_type"] == "application/pdf"} <= {
-            row["entry_id"] for row in found
-        }
-        for row in found:
-            assert (row["status"], row["file_text"]) == models.file_text(by_id[row["entry_id"]]["content"])
-
-
 @pytest.mark.parametrize("drive_type", ["tree", "flat", "paged"])
 def test_drive_extraction(run, drive_type):
     for tables, found in run(getattr(documents, f"extract_{drive_type}_drive")):
