@@ -123,8 +123,8 @@ def extract_folder(spark: SparkSession, root: str, folder: str, readers: Readers
     are opened.
     """
     tree = FolderTree(spark, root)
-    file_type = F.upper(extension(F.col("file_name")))
-    documents = with_file_text(tree.contents(has_document_extension), readers)
+    file_type, admitted = F.upper(extension(F.col("file_name"))), has_document_extension(F.col("file_name"))
+    documents = with_file_text(tree.contents(admitted), readers)
     described = documents.withColumns({"file_type": file_type, "pieces": chunks(F.col("file_text"))})
     delivered = deliver_chunks(described, chunk_message(), ["file_path"], Job(spark, folder), (root, list(readers)))
     counts = delivered.output("messages").groupBy("file_path").count()
@@ -132,6 +132,6 @@ def extract_folder(spark: SparkSession, root: str, folder: str, readers: Readers
         "file_path",
         file_type.alias("file_type"),
         "file_size",
-        has_document_extension(F.col("file_name")).alias("admitted"),
+        admitted.alias("admitted"),
         F.zeroifnull("count").cast("int").alias("chunks"),
     )

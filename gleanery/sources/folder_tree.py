@@ -1,45 +1,86 @@
-"""The files below a folder of any file system that Spark reads."""
+"""The files below a folder, listed and read by the executors.
 
-from collections.abc import Callable
+Spark's own file sources keep their whole index on one machine, take the folder's name for a pattern, and pass over
+empty files and names that start with '.' or '_'. So the tasks use Arrow's file systems: local or mounted, HDFS, S3, GCS.
+"""
 
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.operators.frames import stack
+from gleanery.session import ship_with_tasks
 from gleanery.sources.files import BYTES_PER_CORE
 from gleanery.storage import hadoop_path, materialize_measured
 
-# Spark reckons that opening a file costs as much as reading 4 MiB, and so gives a task only 32 small documents.
+ship_with_tasks(__name__)
+
+_FOLDERS_PER_TASK = 100
+# Opening a file costs about as much as reading so many bytes.
 _BYTES_PER_OPENED_FILE = 64 * 2**10
+_BYTES_PER_BATCH = 16 * 2**20
+_CHILDREN = pa.schema({"file_path": pa.string(), "file_size": pa.int64(), "is_folder": pa.bool_()})
+
+
+def _list_children(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        for prefix in batch["prefix"].to_pylist():
+            children = [
+                {"file_path": prefix + child.base_name, "file_size": child.size, "is_folder": not child.is_file}
+                for child in file_system.get_file_info(FileSelector(f"{root}/{prefix}", allow_not_found=True))
+                if child.type in (FileType.File, FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_pylist(children, _CHILDREN)
+
+
+def _read_contents(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        contents, held = [], 0
+        for read, path in enumerate(batch["file_path"].to_pylist(), 1):
+            try:
+                with file_system.open_input_file(f"{root}/{path}") as file:
+                    contents.append(file.read())
+                    held += len(contents[-1])
+            except (FileNotFoundError, PermissionError):
+                contents.append(None)
+            if held >= _BYTES_PER_BATCH or read == len(batch):
+                yield batch[read - len(contents) : read].append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
 
 
 class FolderTree:
-    """One recursive listing of a folder.
+    """One recursive listing of a folder, made level by level.
 
-    ``listing`` has every file's ``file_name``, ``file_path`` below the folder and ``file_size``; making it opens no
-    file. Like all of Spark's file sources it passes over empty files and names that start with '.' or '_'.
+    ``listing`` has every file's ``file_name``, ``file_path`` below the folder and ``file_size``; making it opens none.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         file_system, location = hadoop_path(spark, root)
-        prefix = file_system.makeQualified(location).toString().rstrip("/") + "/"
-        self._files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-        self._described = [
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-            F.col("length").alias("file_size"),
-        ]
-        cores = spark.sparkContext.defaultParallelism
-        self.listing, seen = materialize_measured(
-            self._files.select(*self._described).coalesce(cores), work=F.sum(
-                F.col("file_size") + _BYTES_PER_OPENED_FILE
-            )
-        )
-        self._tasks = max(cores, (seen["work"] or 0) // BYTES_PER_CORE)
-
-    def contents(self, has_wanted_name: Callable[[Column], Column]) -> DataFrame:
-        """The files whose URL-encoded name passes a test, with their ``content``.
-
-        The test is made on the file's metadata, which Spark applies to the listing before it opens anything.
-        """
-        wanted = self._files.filter(has_wanted_name(F.col("_metadata.file_name")))
-        return wanted.select(*self._described, "content").coalesce(self._tasks)
+        if not file_system.isDirectory(location):
+            raise NotADirectoryError(root)
+        self._uri = re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+        self._cores = spark.sparkContext.defaultParallelism
+        list_children = partial(_list_children, self._uri)
+        levels, folders, seen = [], spark.range(1).select(F.lit("").alias("prefix")), {"folders": 1}
+        while count := seen["folders"]:
+            dealt = folders.repartition(min(count, max(self._cores, count // _FOLDERS_PER_TASK)), "prefix")
+            children = dealt.mapInArrow(list_children, "file_path string, file_size bigint, is_folder boolean")
+            level, seen = materialize_measured(children, folders=F.count_if("is_folder"))
+            levels.append(level.filter("NOT is_folder"))
+            folders = level.filter("is_folder").selectExpr("concat(file_path, '/') AS prefix")
+        file_name = F.substring_index("file_path", "/", -1).alias("file_name")
+        self.listing = stack(levels).select(file_name, "file_path", "file_size")
+
+    def contents(self, wanted: Column) -> DataFrame:
+        """The wanted rows of the listing with their ``content``, which is null for a file that is gone or locked."""
+        files = self.listing.filter(wanted)
+        work = files.agg(F.sum(F.col("file_size") + _BYTES_PER_OPENED_FILE)).first()[0] or 0
+        dealt = files.repartition(max(self._cores, work // BYTES_PER_CORE), "file_path")
+        return dealt.mapInArrow(partial(_read_contents, self._uri), f"{files.schema.toDDL()}, content binary")
