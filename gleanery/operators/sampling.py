@@ -8,31 +8,28 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.columns import column_named
 from gleanery.operators.numbering import number_rows
-
-# Up to this size Spark cuts a sample down in every input partition before it shuffles. The candidates of a
-# larger sample would all meet in one task, so it is numbered across the cluster instead.
-SMALL_SAMPLE = 1000
-# With that size, this bounds the candidates that meet, however many partitions the input has.
-MAX_SAMPLING_TASKS = 8192
+from gleanery.storage import materialize
 
 PLACE = "_place"
 
 
 def placed_first_rows(rows: DataFrame, size: int, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``first_rows``, each with its place in the sample, from 0, as the column ``PLACE``."""
-    if size > SMALL_SAMPLE:
-        return number_rows(rows, per, order, PLACE).filter(F.col(PLACE) < size)
-    sort_key = [column_named(column) for column in order]
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*sort_key))
-    if per:
-        ranked = rows.withColumn(PLACE, rank).filter(F.col(PLACE) <= size)
-    else:
-        ranked = rows.coalesce(MAX_SAMPLING_TASKS).orderBy(*sort_key).limit(size).withColumn(PLACE, rank)
-    return ranked.withColumn(PLACE, F.expr(f"{PLACE} - 1L"))
+    """The rows of ``first_rows``, each with its place in the sample, from 0, as the column ``PLACE``.
+
+    The keys are hashed into ``size`` buckets. If none stays empty, the highest of their minima has at least ``size``
+    rows at or below it, and about ``size * ln(size)`` in all. Only those candidates are stored and sorted.
+    """
+    key, group = F.struct(*map(column_named, order)), F.struct(F.lit(0), *map(column_named, per))
+    bucket = F.pmod(F.xxhash64(key), F.lit(max(size, 1)))
+    minima = rows.groupBy(group.alias("group"), bucket).agg(F.min(key).alias("lowest"))
+    filled = minima.groupBy("group").agg(F.max("lowest").alias("bound"), F.count("*").alias("buckets"))
+    bounds = filled.filter(F.col("buckets") >= size).agg(F.map_from_entries(F.collect_list(F.struct("group", "bound"))))
+    candidates = materialize(rows.filter(F.coalesce(key <= F.try_element_at(bounds.scalar(), group), F.lit(True))))
+    return number_rows(candidates, per, order, PLACE).filter(F.col(PLACE) < size)
 
 
 def first_rows(rows: DataFrame, size: int, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The first ``size`` rows by ascending ``order``, overall or for each value of ``per``; all if fewer."""
+    """The first ``size`` rows by ascending ``order``, overall or for each of the few values of ``per``."""
     return placed_first_rows(rows, size, order, per).drop(PLACE)
 
 

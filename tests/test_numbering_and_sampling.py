@@ -28,6 +28,12 @@ def test_first_rows(spark, many_partitions, size):
     assert_same_rows(first_rows(shuffled, size, ["id"]), [(key,) for key in range(min(size, 5000))])
 
 
+@pytest.mark.parametrize("size", [1000, 1001])
+def test_a_sample_of_any_size_stores_few_candidates(spark, size):
+    stored = first_rows(spark.range(500_000), size, ["id"]).inputFiles()
+    assert size <= sum(pq.read_metadata(path).num_rows for path in stored) < 15 * size
+
+
 @pytest.mark.parametrize("size", [2, 14, 6002])
 def test_quotas_are_rounded_down_and_not_handed_on(spark, size):
     found = worker_quotas(spark.range(-9, 9000).filter("id % 3 != 0 OR id < 0"), size, 3, "id")

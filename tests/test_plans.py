@@ -5,10 +5,7 @@ import re
 import pytest
 
 from gleanery.operators.nesting import nest_staff
-from gleanery.plans.extraction import extract
-from gleanery.plans.spec import ExtractionSpec
 from gleanery.queries import documents, extraction, metadata, protection, quality, tasks, transformations
-from gleanery.sources.catalog import staff_catalog
 from gleanery.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -60,12 +57,6 @@ def test_the_queue_filter_reaches_the_scan(plan):
     assert "EqualTo(queue_name,status)" in plan(tasks.job_rollup)
 
 
-def test_small_samples_are_cut_down_before_they_are_shuffled(spark, awkward, plan):
-    sample = extract(ExtractionSpec("hr", "Employees", ["ssn"], "sample", 10), staff_catalog(spark, awkward.folder))
-    assert "TakeOrderedAndProject" in physical_plan(sample) and "Window" not in physical_plan(sample)
-    assert re.search(r"WindowGroupLimit.*Partial", plan(extraction.sample_worker_quota))
-
-
 def test_the_checks_of_one_employee_are_cut_down_before_they_meet(spark, awkward):
     names = ("employees", "employee_addresses", "addresses", "pay_checks")
     nested = nest_staff(*(read_table(spark, awkward.folder, name) for name in names))
