@@ -1,8 +1,9 @@
 """The order in which the collections of each source can be loaded, from their foreign keys.
 
-A collection's level is the length of its longest chain of dependencies. No chain leaves its source, so the
-many sources of ordinary size are spread over the tasks and each is sorted topologically in one go. A source
-with more dependencies than one task should hold is levelled by joins across the cluster instead.
+A collection's level is the length of its longest chain of dependencies, and no chain leaves its source. Each round
+sorts a source by the levels known so far and cuts it into blocks of bounded size. Within its block, a task finds the
+dependency through which each collection leads furthest; the chosen chains are then measured across blocks by pointer
+jumping. Levels only rise, and a source is settled once no chain leaves its block or no level rises.
 """
 
 from collections import defaultdict
@@ -13,96 +14,89 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from gleanery.operators.frames import stack
 from gleanery.operators.hierarchy import climb
+from gleanery.operators.numbering import number_rows
+from gleanery.operators.skew import join_lookup
 from gleanery.session import ship_with_tasks
 from gleanery.storage import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
-MAX_ROWS_PER_SOURCE_IN_TASK = 200_000
+COLLECTIONS_PER_BLOCK = 2**17
+
 _ROWS_PER_BATCH = 10_000
-_RESULT = "source_id string, collection_name string, depends_on int, load_level int"
 _ENDLESS = 2**31 - 1
-
-
-def _level_one_source(source: str, references: Iterable[tuple[str, str, str | None]]) -> Iterator[tuple]:
-    needs: dict[str, set[str | None]] = defaultdict(set)
-    for _, collection, target in references:
-        needs[collection].add(target)
-    needed_by = defaultdict(list)
-    for collection in needs:
-        needs[collection] = {target for target in needs[collection] if target in needs}
-        for target in needs[collection]:
-            needed_by[target].append(collection)
-    waiting = {collection: len(targets) for collection, targets in needs.items()}
-    ready = [collection for collection, count in waiting.items() if count == 0]
-    levels = {}
-    while ready:
-        collection = ready.pop()
-        levels[collection] = max((levels[target] + 1 for target in needs[collection]), default=0)
-        for dependent in needed_by[collection]:
-            waiting[dependent] -= 1
-            if waiting[dependent] == 0:
-                ready.append(dependent)
-    return ((source, collection, len(targets), levels.get(collection)) for collection, targets in needs.items())
-
-
-def _level_sorted_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    references = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    levelled = (row for source in groupby(references, itemgetter(0)) for row in _level_one_source(*source))
-    schema = pa.schema(
-        {"source_id": pa.string(), "collection_name": pa.string(), "depends_on": pa.int32(), "load_level": pa.int32()}
-    )
-    while rows := list(islice(levelled, _ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*rows)], schema)
-
-
-def _level_within_tasks(references: DataFrame) -> DataFrame:
-    by_source = references.repartition("source_id").sortWithinPartitions("source_id")
-    return by_source.select("source_id", "node", "parent").mapInArrow(_level_sorted_sources, _RESULT)
-
-
-def _level_by_joins(references: DataFrame) -> DataFrame:
-    """Policy iteration: each collection follows one dependency, and switches while another leads further.
-
-    Following one dependency each is a climb, which takes few passes however long the chains are. Every switch
-    lengthens a chain, and one that closes a cycle makes it endless, so the choices settle on the longest chains.
-    """
-    collection = ["source_id", "node"]
-    nodes = materialize(references.select(collection).distinct())
-    edges = materialize(references.join(nodes.toDF("source_id", "parent"), ["source_id", "parent"], "semi"))
-    first_choice = edges.groupBy(collection).agg(F.max("parent").alias("parent"), F.expr("int(count(*)) AS depends_on"))
-    choices = materialize(nodes.join(first_choice, collection, "left").fillna(0, ["depends_on"]))
-    while True:
-        levels = climb(choices, ["source_id"]).select(*collection, "depth")
-        offered = levels.selectExpr("source_id", "node AS parent", f"coalesce(depth + 1, {_ENDLESS}) AS level")
-        best = edges.join(offered, ["source_id", "parent"]).groupBy(collection).agg(
-            F.expr("max(struct(level, parent)) AS best")
-        )
-        compared = choices.select(*collection, "parent", "depends_on").join(levels, collection)
-        compared = compared.join(best, collection, "left").withColumn("switches", F.expr("best.level > depth"))
-        choices, seen = materialize_measured(
-            compared.withColumn("parent", F.expr("IF(switches, best.parent, parent)")),
-            switches=F.count_if("switches"),
-        )
-        if not seen["switches"]:
-            return choices.selectExpr("source_id", "node AS collection_name", "depends_on", "depth AS load_level")
-
-
-def load_levels(columns: DataFrame, max_rows_in_task: int = MAX_ROWS_PER_SOURCE_IN_TASK) -> DataFrame:
+_COLLECTION = ["source_id", "node"]
+_CHOICES = pa.schema(
+    {
+        "source_id": pa.string(),
+        "node": pa.string(),
+        "depends_on": pa.int32(),
+        "level": pa.int32(),
+        "parent": pa.string(),
+        "rose": pa.bool_(),
+        "leaves_block": pa.bool_(),
+    }
+)
+
+
+def _choose_within_block(block: Iterable[dict]) -> Iterator[tuple]:
+    """Level a block in topological order, taking the levels of collections outside it as given."""
+    rows = {row["node"]: row for row in block}
+    needed_by, waiting, best = defaultdict(list), {}, {}
+    for node, row in rows.items():
+        waiting[node] = {need["parent"] for need in row["needs"] if need["parent"] in rows}
+        for parent in waiting[node]:
+            needed_by[parent].append(node)
+        best[node] = max(((need["level"] + 1, need["parent"]) for need in row["needs"]), default=(0, None))
+    ready = [node for node in rows if not waiting[node]]
+    for parent in ready:
+        for node in needed_by[parent]:
+            best[node] = max(best[node], (best[parent][0] + 1, parent))
+            waiting[node].remove(parent)
+            if not waiting[node]:
+                ready.append(node)
+    for node, row in rows.items():
+        level, parent = (_ENDLESS, min(waiting[node])) if waiting[node] else best[node]
+        level, leaves_block = min(level, _ENDLESS), any(need["parent"] not in rows for need in row["needs"])
+        yield row["source_id"], node, len(row["needs"]), level, parent, level > row["level"], leaves_block
+
+
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("source_id", "block"))
+    choices = (choice for _, block in blocks for choice in _choose_within_block(block))
+    while rows := list(islice(choices, _ROWS_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*rows)], _CHOICES)
+
+
+def _round(levels: DataFrame, references: DataFrame, block_size: int) -> DataFrame:
+    offered = join_lookup(references, levels.toDF("source_id", "parent", "level"), ["source_id", "parent"], "node")
+    needs = offered.groupBy(_COLLECTION).agg(F.collect_list(F.struct("parent", "level")).alias("needs"))
+    placed = number_rows(levels, ["source_id"], ["level", "node"], "place").join(needs, _COLLECTION, "left")
+    blocks = placed.selectExpr(*levels.columns, f"place div {block_size} AS block", "coalesce(needs, array()) AS needs")
+    dealt = blocks.repartition("source_id", "block").sortWithinPartitions("source_id", "block")
+    return materialize(dealt.mapInArrow(_choose, from_arrow_schema(_CHOICES)))
+
+
+def load_levels(columns: DataFrame, block_size: int = COLLECTIONS_PER_BLOCK) -> DataFrame:
     """Per collection, how many others it ``depends_on`` and its ``load_level``; null if a cycle blocks it.
 
     References to the collection itself and to absent ones are ignored.
     """
-    references, seen = materialize_measured(
-        columns.selectExpr(
-            "source_id", "collection_name AS node", "nullif(target_collection, collection_name) AS parent"
-        ).distinct(),
-        rows=F.count("*"),
-    )
-    if seen["rows"] <= max_rows_in_task:
-        return _level_within_tasks(references)
-    large = materialize(references.groupBy("source_id").count().filter(F.col("count") > max_rows_in_task))
-    levels = _level_within_tasks(references.join(large, "source_id", "anti"))
-    return levels if large.isEmpty() else levels.union(_level_by_joins(references.join(large, "source_id", "semi")))
+    declared = columns.selectExpr("source_id", "collection_name AS node", "target_collection AS parent")
+    declared = materialize(declared.distinct())
+    levels, settled = declared.select(_COLLECTION).distinct().withColumn("level", F.lit(0)), []
+    while True:
+        choices = _round(levels, declared.filter("parent != node"), block_size)
+        sources = choices.groupBy("source_id").agg(F.expr("bool_or(rose) AND bool_or(leaves_block) AS is_open"))
+        sources, seen = materialize_measured(sources, open=F.count_if("is_open"))
+        choices = join_lookup(choices, sources, "source_id", "node")
+        settled.append(choices.filter("NOT is_open"))
+        if not seen["open"]:
+            level = f"nullif(level, {_ENDLESS}) AS load_level"
+            return stack(settled).selectExpr("source_id", "node AS collection_name", "depends_on", level)
+        chains = climb(materialize(choices.filter("is_open")), ["source_id"])
+        levels = chains.selectExpr(*_COLLECTION, f"coalesce(depth, {_ENDLESS}) AS level")

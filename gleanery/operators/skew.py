@@ -19,8 +19,7 @@ def join_groups(
     The rows of a large group are dealt over salts by a hash of ``spread_by``, and the group's row is repeated for
     each salt. ``groups`` is read twice, so it should be stored. ``how`` is 'inner' or 'left'.
     """
-    salt = unused_name("salt", rows, groups)
-    salts = F.greatest(F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)), F.lit(1))
+    salt, salts = unused_name("salt", rows, groups), _salts(size)
     hot = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HOT_KEYS)
     dealt = rows.join(F.broadcast(hot.select(key, salts.alias(salt))), key, "left").withColumn(
         salt, F.coalesce(F.pmod(F.xxhash64(spread_by), F.col(salt)), F.lit(0))
@@ -30,21 +29,31 @@ def join_groups(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | list[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``join_groups``, for a table with one row per key that doesn't know how often each is asked for.
+    """Like ``join_groups``, for a table that doesn't know how often each of its keys is asked for.
 
-    Only the key column of ``rows`` is read a second time, to count it.
+    The keys of ``rows`` are read a second time, to count them. Where that is costly, ``counted`` stands in for them.
     """
-    salt = unused_name("salt", rows, lookup)
-    sizes = rows.groupBy(key).agg(F.count("*").alias(salt)).where(F.col(salt) > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col(salt) / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = sizes.orderBy(F.desc(salt), key).limit(HOT_KEYS).select(F.col(key).alias(f"{salt}_key"), salts.alias(salt))
+    names, salt = [key] if isinstance(key, str) else key, unused_name("salt", rows, lookup)
+    # As fields of a struct, null keys match each other, so that they are spread like any other hot key.
+    whole_key, hot_key = F.struct(*names), f"{salt}_key"
+    sizes = (counted or rows).groupBy(whole_key.alias(hot_key)).count().where(F.col("count") > ROWS_PER_SALT)
+    hot = sizes.orderBy(F.desc("count"), hot_key).limit(HOT_KEYS).select(hot_key, _salts("count").alias(salt))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        counted = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col(f"{salt}_key")), "left")
-        return counted.drop(f"{salt}_key").withColumn(salt, F.coalesce(salt, F.lit(1)))
+        marked = side.join(F.broadcast(hot), whole_key == F.col(hot_key), "left")
+        return marked.drop(hot_key).withColumn(salt, F.coalesce(salt, F.lit(1)))
 
     dealt = with_salts(rows).withColumn(salt, F.pmod(F.xxhash64(spread_by), F.col(salt)))
     repeated = with_salts(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
-    return dealt.join(repeated, [key, salt], how).drop(salt)
+    return dealt.join(repeated, [*names, salt], how).drop(salt)
+
+
+def _salts(size: str) -> Column:
+    return F.greatest(F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)), F.lit(1))

@@ -86,8 +86,8 @@ def test_ancestors(spark, seeds):
     )
 
 
-@pytest.mark.parametrize("max_rows_in_task", [10**6, 20], ids=["within tasks", "by joins"])
-def test_load_levels_are_the_longest_chains(spark, max_rows_in_task):
+@pytest.mark.parametrize("block_size", [10**6, 50], ids=["one block", "three blocks"])
+def test_load_levels_are_the_longest_chains(spark, block_size):
     draw = random.Random(4)
     needs = {node: {node - 1, draw.randrange(node)} for node in range(1, 60)} | {0: set()}
     needs |= {node: set(draw.choices(range(node), k=2)) for node in range(60, 120)}
@@ -104,4 +104,12 @@ def test_load_levels_are_the_longest_chains(spark, max_rows_in_task):
         "source_id string, collection_name string, target_collection string",
     )
     expected = [("big", str(node), len(others), level(node)) for node, others in needs.items()]
-    assert_same_rows(load_levels(columns, max_rows_in_task), [*expected, ("small", "5", 0, 0), ("small", "6", 1, 1)])
+    assert_same_rows(load_levels(columns, block_size), [*expected, ("small", "5", 0, 0), ("small", "6", 1, 1)])
+
+
+def test_load_levels_of_a_very_long_chain_with_shortcuts(spark):
+    targets = "explode(array(id - 1, pmod(xxhash64(id), id + 1))) AS target"
+    columns = spark.range(120_000).selectExpr("id", targets).selectExpr(
+        "'big' AS source_id", "reverse(string(id)) AS collection_name", "reverse(string(target)) AS target_collection"
+    )
+    assert load_levels(columns).filter("load_level = int(reverse(collection_name))").count() == 120_000
