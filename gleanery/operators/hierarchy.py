@@ -11,13 +11,16 @@ equal for a node to be another's parent.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.sieve import Sieve
 from gleanery.storage import materialize, materialize_measured
 
 GROWTH = 6
+_PASSES_PER_JUMP_LENGTH = 3 * GROWTH
 
 ROOTED = "rooted"
 DETACHED = "detached"
@@ -117,21 +120,25 @@ def _jump_on(walks: DataFrame, jumps: DataFrame) -> DataFrame:
 
 
 def with_ancestors(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The ``node`` values of ``seeds`` and of all parents above them, each once, whether they exist or not."""
+    """The ``node`` values of ``seeds`` and of all parents above them, each once, whether they exist or not.
+
+    Only the links of the newly reached nodes are shuffled in a pass. Chains that go on and on make the jumps longer.
+    """
     jumps = links.selectExpr("node", "parent AS jump")
-    reached = materialize(seeds.filter("node IS NOT NULL").selectExpr("node", "0L AS steps").distinct())
-    stride = 1
-    while True:
-        walks = _jump_on(reached.withColumn("stops", F.array("node")), jumps)
-        stops = walks.selectExpr("steps", "posexplode(stops) AS (jumps, node)").filter("node IS NOT NULL")
+    seed = F.col("node").cast(links.schema["node"].dataType)
+    reached = frontier = materialize(seeds.select(seed).dropna().distinct())
+    for passes in count(1):
+        above = Sieve(frontier, "node").passing(jumps, "node").join(frontier, "node", "semi")
+        met = above.selectExpr("jump AS node", "true AS is_new").union(reached.selectExpr("node", "false")).dropna()
         reached, seen = materialize_measured(
-            stops.groupBy("node").agg(F.expr(f"min(steps + jumps * {stride}L) AS steps")), farthest=F.max("steps")
+            met.groupBy("node").agg(F.bool_and("is_new").alias("is_new")), new=F.count_if("is_new")
         )
-        stride *= GROWTH
-        if (seen["farthest"] or 0) < stride - 1:
+        if not seen["new"]:
             return reached.select("node")
-        longer = _jump_on(jumps.withColumn("stops", F.array("jump")), jumps)
-        jumps = materialize(longer.selectExpr("node", "element_at(stops, -1) AS jump"))
+        frontier = reached.filter("is_new")
+        if passes % _PASSES_PER_JUMP_LENGTH == 0:
+            longer = _jump_on(jumps.withColumn("stops", F.array("jump")), jumps)
+            jumps, frontier = materialize(longer.selectExpr("node", "element_at(stops, -1) AS jump")), reached
 
 
 def _cycle_leaders(members: DataFrame) -> DataFrame:
