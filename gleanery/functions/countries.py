@@ -3,13 +3,16 @@
 import json
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# There are only 676 two-letter codes; this leaves room for some hundred and fifty spellings of each.
+from gleanery.functions.country_names import iso_country_lines
+from gleanery.operators.lookups import with_own_entries
+
+# A table of up to so many spellings travels with the tasks; a larger one is joined.
 MAX_INLINE_SPELLINGS = 100_000
 _BUCKETS = 512
+_OWN_CODES = "_country_codes"
 
 
 def _spelling(country: Column) -> Column:
@@ -21,20 +24,6 @@ def _bucket(spelling: Column) -> Column:
     return F.pmod(F.hash(spelling), F.lit(_BUCKETS))
 
 
-def iso_country_lines(spark: SparkSession) -> DataFrame:
-    """The ISO 3166 countries under the English names that the Java platform gives them; add lines for aliases."""
-    locale = getattr(spark._jvm, "java.util.Locale")
-    countries = [locale("", code) for code in locale.getISOCountries()]
-    english = locale.ENGLISH
-    lines = {
-        "line_no": range(len(countries)),
-        "country_name": [country.getDisplayCountry(english) for country in countries],
-        "alpha2": [country.getCountry() for country in countries],
-        "alpha3": [country.getISO3Country() for country in countries],
-    }
-    return spark.createDataFrame(pa.table(lines))
-
-
 class CountryCodes:
     """A lookup over a table of ``line_no``, ``country_name``, ``alpha2`` and ``alpha3``, or else the ISO list.
 
@@ -51,20 +40,27 @@ class CountryCodes:
         return spellings.groupBy("spelling").agg(F.max_by("alpha2", "line_no").alias("code"))
 
     @cached_property
-    def _inline(self) -> Column:
+    def _inline(self) -> Column | None:
         """The lookup as a constant: a list of small maps, because Spark searches a map from end to end."""
         known = self._by_spelling().select("*", _bucket(F.col("spelling"))).take(MAX_INLINE_SPELLINGS + 1)
         if len(known) > MAX_INLINE_SPELLINGS:
-            raise ValueError(f"A table of over {MAX_INLINE_SPELLINGS} spellings needs CountryCodes.join")
+            return None
         buckets: list[dict[str, str]] = [{} for _ in range(_BUCKETS)]
         for spelling, code, bucket in known:
             buckets[bucket][spelling] = code
         return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
 
+    def prepare(self, rows: DataFrame, countries: Column) -> DataFrame:
+        """The rows, ready for ``code`` to be applied to each row's list of ``countries``."""
+        if self._inline is not None:
+            return rows
+        return with_own_entries(rows, F.transform(countries, _spelling), self._by_spelling(), _OWN_CODES)
+
     def code(self, country: Column) -> Column:
-        """The code for a value, or null. As an expression it needs no shuffle and works within lists."""
+        """The code for a value of prepared rows, or null. As an expression it works within lists."""
         spelling = _spelling(country)
-        return F.try_element_at(F.get(self._inline, _bucket(spelling)), spelling)
+        codes = F.col(_OWN_CODES) if self._inline is None else F.get(self._inline, _bucket(spelling))
+        return F.try_element_at(codes, spelling)
 
     def join(self, rows: DataFrame, country: Column, name: str) -> DataFrame:
         """Add the code for ``country`` as the column ``name`` by a join, for a table of any size."""

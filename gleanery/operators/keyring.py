@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.columns import using, with_costly_columns
 from gleanery.functions.crypto import CBC, Cipher, aes_key, seal, sealed_payload, sealed_version, unseal
+from gleanery.operators.lookups import with_own_entries
 from gleanery.plans.transformations import Transformation
 
-# Within a list there is nothing to join on, so 'Open' hands all keys to every task; this bounds them.
+# A catalog of up to so many keys is handed to every task; a larger one is joined.
 MAX_INLINE_KEYS = 1000
 
 _LATEST_KEY = "_latest_key"
-_ALL_KEYS = "_all_keys"
+_KEYS = "_keys"
 
 
 class Keyring:
@@ -34,14 +35,9 @@ class Keyring:
             raise LookupError("The key catalog holds no key")
         return latest.key_version
 
-    def latest_only(self) -> "Keyring":
-        """A keyring that has nothing but the latest key."""
-        narrowed = Keyring(self.catalog.filter(f"key_version = {self.latest_version}"), self.cipher)
-        narrowed.latest_version = self.latest_version
-        return narrowed
-
-    def _latest_key(self) -> Column:
-        return self.latest_only().catalog.select(aes_key(F.col("key_text"))).scalar()
+    def _with_latest_key(self, rows: DataFrame, texts: Column | None = None) -> DataFrame:
+        latest = self.catalog.filter(f"key_version = {self.latest_version}")
+        return rows.withColumn(_LATEST_KEY, latest.select(aes_key(F.col("key_text"))).scalar())
 
     def _seal(self, text: Column) -> Column:
         # Under a null key every value would become null without a word.
@@ -51,25 +47,29 @@ class Keyring:
     def with_sealed(self, rows: DataFrame, /, **texts: Column) -> DataFrame:
         """Add or replace each named column with its text sealed under the latest key."""
         sealed = {name: self._seal(text) for name, text in texts.items()}
-        return rows.withColumn(_LATEST_KEY, self._latest_key()).withColumns(sealed).drop(_LATEST_KEY)
+        return self._with_latest_key(rows).withColumns(sealed).drop(_LATEST_KEY)
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return self.catalog.limit(MAX_INLINE_KEYS + 1).count() <= MAX_INLINE_KEYS
 
-    def _all_keys(self) -> Column:
-        entry = F.struct("key_version", aes_key(F.col("key_text")))
-        keys = F.when(F.count("*") <= MAX_INLINE_KEYS, F.map_from_entries(F.collect_list(entry)))
-        too_many = F.raise_error(f"A catalog of over {MAX_INLINE_KEYS} keys needs Keyring.with_opened")
-        return self.catalog.limit(MAX_INLINE_KEYS + 1).agg(keys.otherwise(too_many)).scalar()
+    def _with_keys(self, rows: DataFrame, sealed_values: Column) -> DataFrame:
+        """Add a map by version with at least the keys that each row's list of values needs."""
+        keys = self.catalog.select("key_version", aes_key(F.col("key_text")))
+        if self._is_small:
+            return rows.withColumn(_KEYS, keys.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar())
+        return with_own_entries(rows, F.transform(sealed_values, sealed_version), keys, _KEYS)
 
     def _open(self, sealed: Column) -> Column:
-        key = F.try_element_at(_ALL_KEYS, sealed_version(sealed))
+        key = F.try_element_at(_KEYS, sealed_version(sealed))
         complaint = F.when(F.isnotnull(sealed), F.raise_error("A sealed value doesn't open"))
         return F.coalesce(using(sealed_payload(sealed), lambda payload: unseal(payload, key, self.cipher)), complaint)
 
     def transformations(self) -> tuple[Transformation, Transformation]:
         """'Seal' and 'Open', which a spec can apply at any depth. A value that doesn't open fails the job."""
-        latest, every = {_LATEST_KEY: self._latest_key}, {_ALL_KEYS: self._all_keys}
         return (
-            Transformation("Seal", "Encrypts text under the latest key.", self._seal, helper_columns=latest),
-            Transformation("Open", "Decrypts text sealed under any key.", self._open, helper_columns=every),
+            Transformation("Seal", "Encrypts text under the latest key.", self._seal, prepare=self._with_latest_key),
+            Transformation("Open", "Decrypts text sealed under any key.", self._open, prepare=self._with_keys),
         )
 
     def with_opened(self, rows: DataFrame, sealed: str, name: str, *, strict: bool = False) -> DataFrame:
@@ -78,9 +78,8 @@ class Keyring:
         The status is 'ok', 'missing' for null, 'bad_format', 'unknown_key' or 'bad_cipher'. In strict mode
         any of the last three fails the job.
         """
-        keys = self.catalog.select(F.col("key_version").alias("_version"), aes_key(F.col("key_text")).alias("_key"))
-        # Spark broadcasts the catalog after a check of its size, and shuffles only if it is large.
-        keyed = rows.withColumn("_version", sealed_version(F.col(sealed))).join(keys, "_version", "left")
+        versioned = self._with_keys(rows, F.array(sealed)).withColumn("_version", sealed_version(F.col(sealed)))
+        keyed = versioned.withColumn("_key", F.try_element_at(_KEYS, "_version")).drop(_KEYS)
         decoded = keyed.withColumn("_payload", sealed_payload(F.col(sealed)))
         opened = with_costly_columns(decoded, _text=unseal(F.col("_payload"), F.col("_key"), self.cipher))
         status = F.expr(f"""

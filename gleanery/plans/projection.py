@@ -69,6 +69,27 @@ def _pruned(value: Column, data_type: DataType, children: Sequence[Attribute], r
     return value, data_type
 
 
+def _prepared(rows: DataFrame, objects: Typed | None, wanted: Sequence[Attribute], registry: Registry) -> DataFrame:
+    """Let every step prepare the rows. ``objects`` lists those within a row that have the wanted attributes."""
+    schema = objects[1].elementType if objects else rows.schema
+    for attribute in wanted:
+        prepares = [registry.require(step.function).prepare for step in _steps([attribute])]
+        if attribute.name not in schema.names or not any(prepares):
+            continue
+        values = objects[0][attribute.name] if objects else F.array(column_named(attribute.name))
+        data_type = schema[attribute.name].dataType
+        while isinstance(data_type, ArrayType):
+            values, data_type = F.flatten(F.array_compact(values)), data_type.elementType
+        if isinstance(data_type, StructType):
+            rows = _prepared(rows, (values, ArrayType(data_type)), attribute.children, registry)
+        inputs = _pruned(values, ArrayType(data_type), attribute.children, registry)
+        for step in attribute.transformations:
+            transformation = registry.require(step.function)
+            outputs = transformation.apply(*inputs, step)
+            rows, inputs = transformation.prepare(rows, inputs[0]) if transformation.prepare else rows, outputs
+    return rows
+
+
 def project(rows: DataFrame, attributes: Sequence[Attribute | str], registry: Registry) -> DataFrame:
     """The wanted attributes in their order, pruned to their children and transformed, at any depth.
 
@@ -76,12 +97,8 @@ def project(rows: DataFrame, attributes: Sequence[Attribute | str], registry: Re
     rows lack are skipped, plain values ignore children, and of a repeated name the first counts.
     """
     wanted = as_attributes(attributes)
-    helpers: dict[str, Callable[[], Column]] = {}
-    for step in _steps(wanted):
-        helpers.update(registry.require(step.function).helper_columns)
     members = _members(column_named, rows.schema, wanted, registry)
-    source = rows.withColumns({name: build() for name, build in helpers.items()}) if helpers else rows
-    return source.select(*(value.alias(name) for name, (value, _) in members.items()))
+    return _prepared(rows, None, wanted, registry).select(*(value.alias(name) for name, (value, _) in members.items()))
 
 
 def _holds_list(data_type: DataType) -> bool:

@@ -1,7 +1,7 @@
 """Named transformations that a spec can chain on any attribute."""
 
 import inspect
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,8 @@ class Transformation:
     """A function from a column, and the step's text parameters, to a column.
 
     It takes text, or with ``takes_object`` a nested object. On a list it applies to every entry.
-    ``helper_columns`` are added to the rows first, for values that can't be part of the expression itself.
+    ``prepare`` first gets the rows and the list of all values in a row that the function will see. It may add helper
+    columns for what can't be part of the expression itself, such as a join.
     """
 
     name: str
@@ -33,7 +34,7 @@ class Transformation:
     function: Callable[..., Column]
     takes_object: bool = False
     returns: DataType = field(default_factory=StringType)
-    helper_columns: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    prepare: Callable[[DataFrame, Column], DataFrame] | None = None
 
     def apply(self, value: Column, data_type: DataType, step: Step) -> tuple[Column, DataType]:
         """The transformed value and its type. A wrong type or wrong parameters are a ``SpecProblem``."""
@@ -108,5 +109,6 @@ OPTIONAL = (JOIN_FIELDS, TITLE_CASE, STREET_ORDINALS)
 def standard_registry(country_lines: DataFrame | None = None, *more: Transformation) -> Registry:
     """Trim, UpperCase, CountryCode and ``more``. Without a country table, CountryCode knows the ISO countries."""
     description = "Converts a country's name, alias or code to its two-letter code."
-    country_code = Transformation(COUNTRY_CODE, description, CountryCodes(country_lines).code)
+    countries = CountryCodes(country_lines)
+    country_code = Transformation(COUNTRY_CODE, description, countries.code, prepare=countries.prepare)
     return Registry([TRIM, UPPER_CASE, country_code, *more])

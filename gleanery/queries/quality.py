@@ -214,4 +214,5 @@ def estimate_quality_from_sample(spark: SparkSession, data_dir: str) -> DataFram
         "nationality_known": F.isnotnull(countries.code(F.col("nationality"))),
         "commission_present": F.isnotnull("commission_pct"),
     }
-    return estimate_shares(read_table(spark, data_dir, "employees"), "id", 500, measures)
+    employees = countries.prepare(read_table(spark, data_dir, "employees"), F.array("nationality"))
+    return estimate_shares(employees, "id", 500, measures)

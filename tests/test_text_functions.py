@@ -11,7 +11,12 @@ from gleanery.functions.casts import exact_day, exact_decimal, exact_integer
 from gleanery.functions.chunking import chunks
 from gleanery.functions.countries import CountryCodes
 from gleanery.functions.html import body_text
+from gleanery.functions.identifiers import phone_shape
 from gleanery.functions.text import extension, has_text, mask, street_ordinals, title_case, trim
+from gleanery.functions.type_names import canonical_type
+from gleanery.plans.projection import project
+from gleanery.plans.spec import Attribute
+from gleanery.plans.transformations import standard_registry
 from tests import models
 from tests.support import apply_to, assert_same_rows, frame
 
@@ -119,15 +124,60 @@ def test_country_codes_as_an_expression_and_as_a_join(spark):
     assert_same_rows(lookup.join(values, F.col("country"), "code"), COUNTRY_CODES.items())
 
 
-def test_the_built_in_countries(spark):
-    expected = {"the united states": "US", "USA": "US", "South Korea": "KR", "kr": "KR", "Atlantis": None}
+def test_the_built_in_countries_have_common_short_and_formal_names(spark):
+    expected = COUNTRY_CODES | {
+        "twice": None,
+        "the united states": "US",
+        "Russian Federation": "RU",
+        "Bosnia and Herzegovina": "BA",
+        "South Georgia and South Sandwich Islands": "GS",
+        "Saint Vincent and the Grenadines": "VC",
+        "Kingdom of the Netherlands": "NL",
+        "Iran, Islamic Republic of": "IR",
+        "The Democratic Republic of the Congo": "CD",
+        "Côte d'Ivoire": "CI",
+    }
     assert_maps(spark, CountryCodes().code, expected)
 
 
-def test_a_country_table_beyond_the_bound_is_not_inlined(spark, monkeypatch):
+def test_a_country_table_too_large_to_travel_with_the_tasks_is_joined_at_any_depth(spark, monkeypatch):
     monkeypatch.setattr(countries, "MAX_INLINE_SPELLINGS", 5)
-    with pytest.raises(ValueError, match="CountryCodes.join"):
-        CountryCodes(frame(spark, COUNTRY_LINES, "country_codes")).code(F.lit("US"))
+    rows = [(name, [{"country": f" {name}"}, None, {"country": "kor"}]) for name in ("USA", "twice", "x", None)]
+    people = frame(spark, [*rows, ("us", None)], "born string, homes array<struct<country string>>")
+    attributes = [
+        Attribute("born", transformations=["CountryCode", "CountryCode"]),
+        Attribute("homes", [Attribute("country", transformations=["Trim", "CountryCode"])]),
+    ]
+    found = project(people, attributes, standard_registry(frame(spark, COUNTRY_LINES, "country_codes")))
+    assert_same_rows(found, [*((code, [(code,), None, ("KR",)]) for code in ("US", "T2", None, None)), ("US", None)])
+
+
+def test_type_names(spark):
+    names = {
+        "string": """VARCHAR, VARCHAR2, NVARCHAR, LONGVARCHAR, CHAR, NCHAR, CHARACTER, CHARACTER VARYING, TEXT, NTEXT,
+            TEXTAREA, LONGTEXTAREA, PICKLIST, REFERENCE, PHONE, URL, ID, UNIQUEIDENTIFIER, BIT, VARBIT, BIT VARYING,
+            STRING, String""",
+        "binary": "BINARY, VARBINARY, LONGVARBINARY",
+        "boolean": "BOOLEAN, BOOL",
+        "integer": """INT, INTEGER, NUMBER, BIGINT, MEDIUMINT, SMALLINT, TINYINT, INT UNSIGNED, SMALLSERIAL, SERIAL,
+            BIGSERIAL, INT32""",
+        "currency": "MONEY, CURRENCY",
+        "decimal": "DECIMAL, FIXED_LEN_BYTE_ARRAY",
+        "float": "FLOAT, DOUBLE, NUMERIC, LONG, REAL",
+        "date": """DATE, DATETIME, DATETIME2, DATETIMEOFFSET, SMALLDATETIME, TIMESTAMP, TIMESTAMP WITHOUT TIME ZONE,
+            TIMESTAMP WITH TIME ZONE, YEAR""",
+        "time": "TIME, TIME WITHOUT TIME ZONE, TIME WITH TIME ZONE",
+        None: "varchar, VARCHAR(10), BLOB, string",
+    }
+    assert_maps(spark, canonical_type, {name.strip(): kind for kind in names for name in names[kind].split(",")})
+
+
+def test_phone_shapes(spark):
+    # The numbers are made up.
+    others = ["012-555-0100", "212-055-0100", "(212)555-0100", "+2-212-555-0100", "555-0100\n", "555-010", "５55-0100", ""]
+    known = {"212-555-0100": "dashed", "(212) 555-0100": "parenthesized", "1-212-555-0100": "one_prefix"}
+    known |= {"+1-212-555-0100": "plus_prefix", "555-0100": "local", None: "missing"}
+    assert_maps(spark, phone_shape, known | dict.fromkeys(others, "other"))
 
 
 def test_html_keeps_words_whole_and_blocks_apart(spark):
