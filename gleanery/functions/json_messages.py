@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from gleanery.functions.columns import with_costly_columns
+from gleanery.functions.columns import using, with_costly_columns
 
 MARK = ":"
 
@@ -34,6 +34,17 @@ def to_message(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "true", **EXACT_TIMESTAMPS})
 
 
+def json_member(name: Column | str, value: Column) -> Column:
+    """One member as it stands within a message; null for a null value."""
+    alone = to_message(F.create_map(F.lit(name), value))
+    return F.when(F.isnotnull(value), using(alone, lambda text: F.substr(text, F.lit(2), F.length(text) - 2)))
+
+
+def json_object(members: Column) -> Column:
+    """The message of a list of ``json_member`` values, for members that are only known row by row."""
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
 def object_type(members: Iterable[str]) -> StructType:
     """The shape, for ``with_strict_json``, of an object of which these members are wanted."""
     return StructType([StructField(MARK + name, StringType()) for name in members])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.columns import with_costly_columns
-from gleanery.functions.json_messages import to_message
+from gleanery.functions.json_messages import json_member, json_object, to_message
 from gleanery.jobs.ledger import Job
 from gleanery.operators.drives import FILE_COLUMNS
 from gleanery.operators.file_text import number_chunks
@@ -45,6 +45,17 @@ def chunk_message(attributes: Sequence[str] = FILE_ATTRIBUTES) -> Column:
     return to_message(F.struct(*(F.col(column).alias(CHUNK_MEMBERS[column][0]) for column in columns)))
 
 
+def requested_chunk_message(attr_names: Column) -> Column:
+    """The message for a row's own list of attributes. Those that a drive doesn't declare, and repeats, are left out."""
+
+    def member(attr_name: Column) -> Column:
+        declared = {name: column for name, column in _ATTRIBUTE_COLUMNS.items() if name != "Name"}
+        members = {name: json_member(CHUNK_MEMBERS[column][0], F.col(column)) for name, column in declared.items()}
+        return F.coalesce(*(F.when(attr_name == name, text) for name, text in members.items()))
+
+    return json_object(F.transform(F.array_distinct(attr_names), member))
+
+
 def parse_chunk_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """The columns in ``keep``, and those of ``CHUNK_MEMBERS`` as parsed from ``message``."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in CHUNK_MEMBERS.values())
@@ -55,18 +66,15 @@ def parse_chunk_messages(messages: DataFrame, *keep: str) -> DataFrame:
 def deliver_chunks(files: DataFrame, message: Column, tags: Sequence[str], job: Job, request: object) -> Published:
     """Write the chunks of described files, given as ``status`` and ``pieces``, to a job's folder in one pass.
 
-    The output 'messages' has the ``tags`` and one ``message`` per chunk. The side output 'failures' has the
-    ``tags`` and ``status`` of files whose content is missing or unreadable.
+    The output 'messages' has the ``tags`` and one ``message`` per chunk. Files without a chunk are listed with their
+    ``tags`` and ``status``: in 'failures' if their content is missing or unreadable, else in 'passed_over'.
     """
-    kept = dict.fromkeys((*tags, "status", *FILE_COLUMNS))
-    routed = (
-        number_chunks(files, F.col("pieces"), *kept, keep_empty=True)
-        .filter("chunk_number IS NOT NULL OR status IN ('missing', 'unreadable')")
-        .select(
-            *tags,
-            "status",
-            F.when(F.isnotnull("chunk_number"), message).alias("message"),
-            F.expr(f"IF(chunk_number IS NULL, 'failures', 'messages') AS {OUTPUT}"),
-        )
+    output = f"""
+        CASE WHEN chunk_number IS NOT NULL THEN 'messages' WHEN status IN ('missing', 'unreadable') THEN 'failures'
+             ELSE 'passed_over' END AS {OUTPUT}"""
+    routed = number_chunks(files, F.col("pieces"), *files.drop("pieces").columns, keep_empty=True).select(
+        *tags, "status", F.when(F.isnotnull("chunk_number"), message).alias("message"), F.expr(output), "chunk_number"
     )
-    return job.run(partial(publish, routed, split_by=OUTPUT, counts={"extracted": F.count("message")}, request=request))
+    counts = {"objects": F.expr("count_if(coalesce(chunk_number, 1) = 1)"), "extracted": F.count("message")}
+    write = partial(publish, routed, split_by=OUTPUT, counts=counts, unwritten=["chunk_number"], request=request)
+    return job.run(write)

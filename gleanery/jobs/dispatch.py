@@ -1,20 +1,17 @@
 """The controller's side of drive jobs: posting tasks for the workers, at the start and after a stop."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.jobs.drive_extraction import check_drive_scope, drive_job_id
 from gleanery.jobs.ledger import Job
-from gleanery.operators.drives import DRIVE_TYPES, FILE_COLUMNS, TASK_KEY, Drives
-from gleanery.operators.frames import stack
+from gleanery.operators.drives import FILE_COLUMNS, TASK_KEY, plan_all_tasks
 from gleanery.operators.keyring import Keyring
 from gleanery.operators.task_contexts import context_text
 from gleanery.operators.task_status import unfinished_tasks
 from gleanery.plans.spec import ALL
-from gleanery.session import side_by_side
 from gleanery.sinks.publish import Published, publish
 from gleanery.storage import scratch_scope
 
@@ -31,11 +28,6 @@ def _as_pending(tasks: DataFrame) -> DataFrame:
     return tasks.withColumns({"queue_name": F.lit("pending"), "posted_at": F.current_timestamp()})
 
 
-def _task_files(drives: Drives) -> DataFrame:
-    file = F.struct("slot", F.col("entry_id").alias("file_id"), *FILE_COLUMNS)
-    return drives.describe(drives.tasks()).select("drive_type", *TASK_KEY, file.alias("file"))
-
-
 def dispatch_drives(
     entries: DataFrame, keyring: Keyring, folder: str, scope: str = ALL, sample_size: int | None = None
 ) -> Dispatch:
@@ -48,9 +40,9 @@ def dispatch_drives(
     check_drive_scope(scope, sample_size)
     job_id = drive_job_id(Job(spark, folder))
     with scratch_scope(spark):
-        files = stack(side_by_side(spark, [partial(_task_files, kind(entries)) for kind in DRIVE_TYPES.values()]))
         # A group is one task, which has at most ten files.
-        tasks = files.groupBy("drive_type", *TASK_KEY).agg(F.sort_array(F.collect_list("file")).alias("files"))
+        files = F.sort_array(F.collect_list(F.struct("slot", F.col("entry_id").alias("file_id"), *FILE_COLUMNS)))
+        tasks = plan_all_tasks(entries).groupBy("drive_type", *TASK_KEY).agg(files.alias("files"))
         sealed = keyring.with_sealed(
             tasks.select("*", job_id),
             sealed_context=context_text(F.col("job_id"), scope, sample_size, F.col("files")),

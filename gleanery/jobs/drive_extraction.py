@@ -4,25 +4,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.chunking import chunks
 from gleanery.functions.text import extension
 from gleanery.jobs.chunk_messages import FILE_ATTRIBUTES, chunk_message, deliver_chunks, parse_chunk_messages
 from gleanery.jobs.ledger import Job
-from gleanery.operators.drives import DRIVE_TYPES, TASK_KEY, Drives, has_document_extension
-from gleanery.operators.file_text import STANDARD_READERS, Readers, with_file_text
+from gleanery.operators.drives import DRIVE_TYPES, Drives, chunks_before, has_document_extension
+from gleanery.operators.file_text import STANDARD_READERS, Readers, first_pieces, with_file_chunks
 from gleanery.plans.spec import ALL, INVALID_SPEC, SAMPLE, UNKNOWN_SOURCE, SpecProblem, check_scope
 from gleanery.session import side_by_side
-from gleanery.sinks.publish import Published, publish
+from gleanery.sinks.publish import OUTPUT, Published, publish
+from gleanery.sources.files import read_files
 from gleanery.sources.folder_tree import FolderTree
 from gleanery.storage import materialize, scratch_scope
 
 
 def drive_job_id(run: Job) -> Column:
     """The id of the job for a row's drive, within a run over many drives. A rerun gets the same ids."""
-    return F.concat_ws(":", F.lit(run.job_id), "drive_type", "source_id").alias("job_id")
+    return F.concat_ws(":", F.lit(run.run_id), "drive_type", "source_id").alias("job_id")
 
 
 def check_drive_scope(scope: str, sample_size: int | None) -> None:
@@ -50,28 +50,35 @@ class DriveExtraction:
 
 
 def _first_chunks_of_tasks(files: DataFrame, drives: Drives, size: int) -> DataFrame:
-    """Keep the first ``size`` chunks of each task. No file brings more than that many into the shuffle."""
-    slots = drives.tasks().select("entry_id", "page_no", "task_no", "slot")
-    tasked = files.withColumn("pieces", F.slice("pieces", 1, size)).join(slots, "entry_id")
-    earlier_slots = Window.partitionBy(*TASK_KEY).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    room = F.greatest(size - F.zeroifnull(F.sum(F.array_size("pieces")).over(earlier_slots)), F.lit(0))
-    return tasked.withColumn("pieces", F.slice("pieces", F.lit(1), room.cast("int")))
+    """Keep the first ``size`` chunks of each task. Only counts are sorted by task; the text joins them once."""
+    stored = materialize(files.withColumn("pieces", first_pieces(F.lit(size))))
+    counted = drives.tasks().join(stored.select("entry_id", "chunk_count"), "entry_id")
+    rooms = counted.select("entry_id", "page_no", "task_no", (size - chunks_before()).alias("room"))
+    return stored.join(rooms, "entry_id").withColumn("pieces", first_pieces(F.col("room")))
 
 
-def _announced(drives: Drives) -> DataFrame:
-    """The ``files`` and ``tasks`` of every drive, those without documents included."""
+def _announce(drives: Drives, run: Job, request: object) -> Published:
+    """Record the job of every drive with its ``files`` and ``tasks``, those without documents included."""
     listed = drives.entries.filter(F.col("drive_type") == drives.drive_type).select("source_id")
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("files", "tasks"))
-    return materialize(listed.unionByName(drives.totals(), allowMissingColumns=True).groupBy("source_id").agg(*sums))
+    totals = listed.unionByName(drives.totals(), allowMissingColumns=True).groupBy("source_id").agg(*sums)
+    jobs = totals.withColumn("drive_type", F.lit(drives.drive_type)).select(drive_job_id(run), *totals.columns)
+    return publish(jobs, f"{run.folder}/announced", request=request)
 
 
-def _job_records(announced: DataFrame, drive_type: str, delivered: Published, run: Job) -> DataFrame:
+def _job_records(announced: Published, delivered: Published) -> DataFrame:
     written = delivered.rows.groupBy("source_id").agg(
-        F.expr("count_if(status = 'ok') AS chunks"), F.expr("count_if(status != 'ok') AS failures")
+        F.count_if(F.col(OUTPUT) == "messages").alias("chunks"), F.count_if(F.col(OUTPUT) == "failures").alias("failures")
     )
-    counted = announced.join(written, "source_id", "left").fillna(0).withColumn("drive_type", F.lit(drive_type))
-    state = F.lit("succeeded").alias("state")
-    return counted.select(drive_job_id(run), "source_id", state, "files", "tasks", "chunks", "failures")
+    counted = announced.rows.join(written, "source_id", "left").fillna(0)
+    return counted.selectExpr("job_id", "source_id", "'succeeded' AS state", "files", "tasks", "chunks", "failures")
+
+
+def drive_job_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The job of every drive in a run of ``extract_drives``, with the run's state, also if it is running or failed."""
+    status = Job(spark, folder).status()
+    announced = read_files(spark, f"{folder}/announced", "job_id string, source_id string, files bigint, tasks bigint")
+    return announced.withColumns({name: F.lit(status[name]).cast("string") for name in ("state", "failure_message")})
 
 
 def extract_drives(
@@ -103,16 +110,14 @@ def extract_drives(
     run, request = Job(spark, folder), (drive_type, source_id, scope, sample_size, list(attributes), list(readers))
     with scratch_scope(spark):
         drives = DRIVE_TYPES[drive_type](entries)
-        files = with_file_text(drives.documents(), readers).select(
-            "*", drive_job_id(run), chunks(F.col("file_text")).alias("pieces")
-        )
+        files = drives.chunked_documents(readers).select("*", drive_job_id(run))
         tags = ["job_id", "source_id", "entry_id"]
         if scope == SAMPLE:
-            files = _first_chunks_of_tasks(files, drives, max(sample_size, 0))
+            files = _first_chunks_of_tasks(files, drives, sample_size)
             tags += ["page_no", "task_no"]
         deliver = partial(deliver_chunks, files, message, tags, run, request)
-        delivered, announced = side_by_side(spark, [deliver, partial(_announced, drives)])
-        jobs = publish(_job_records(announced, drive_type, delivered, run), f"{folder}/jobs")
+        delivered, announced = side_by_side(spark, [deliver, partial(_announce, drives, run, request)])
+        jobs = publish(_job_records(announced, delivered), f"{folder}/jobs")
     return DriveExtraction(delivered, jobs)
 
 
@@ -124,8 +129,7 @@ def extract_folder(spark: SparkSession, root: str, folder: str, readers: Readers
     """
     tree = FolderTree(spark, root)
     file_type, admitted = F.upper(extension(F.col("file_name"))), has_document_extension(F.col("file_name"))
-    documents = with_file_text(tree.contents(admitted), readers)
-    described = documents.withColumns({"file_type": file_type, "pieces": chunks(F.col("file_text"))})
+    described = with_file_chunks(tree.contents(admitted), readers).withColumn("file_type", file_type)
     delivered = deliver_chunks(described, chunk_message(), ["file_path"], Job(spark, folder), (root, list(readers)))
     counts = delivered.output("messages").groupBy("file_path").count()
     return tree.listing.join(counts, "file_path", "left").select(

@@ -5,13 +5,14 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from gleanery.operators.keyed_rows import latest_per_key
 from gleanery.sinks.logs import StatusLog
 from gleanery.sinks.publish import Published
-from gleanery.storage import exists
+from gleanery.storage import exists, read_text, staged, write_text
 
 JOB_RECORD_DDL = """
     job_id string, state string, output string, time_started timestamp, time_completed timestamp,
@@ -48,6 +49,15 @@ class Job:
     def job_id(self) -> str:
         return self.folder.rstrip("/").rpartition("/")[2]
 
+    @cached_property
+    def run_id(self) -> str:
+        """An id that no other folder has, whatever its name. It is drawn once and kept there for reruns."""
+        path = f"{self.folder}/_run_id"
+        if not exists(self.spark, path):
+            with staged(self.spark, path) as staging:
+                write_text(self.spark, staging, uuid.uuid4().hex)
+        return read_text(self.spark, path)
+
     @property
     def messages_path(self) -> str:
         return f"{self.folder}/messages"
@@ -63,8 +73,8 @@ class Job:
     def run(self, deliver: Callable[[str], Published]) -> Published:
         """Call ``deliver`` with the path for the messages, recording 'running' and then 'succeeded' or 'failed'.
 
-        All rows count as extracted, unless the output has a count named ``extracted``. Once a job has succeeded,
-        running it again leaves its record alone.
+        Every row counts as one extracted object, unless the output has counts named ``objects`` and ``extracted``.
+        Once a job has succeeded, running it again leaves its record alone.
         """
         if exists(self.spark, self.messages_path) and (status := self.status()) and status.state == "succeeded":
             return deliver(self.messages_path)
@@ -80,6 +90,6 @@ class Job:
             # Later lines of a Spark error may quote the data.
             record_end("failed", failure_message=f"{type(error).__name__}: {error}".splitlines()[0])
             raise
-        extracted = delivered.counts.get("extracted", delivered.row_count)
-        record_end("succeeded", object_count=delivered.row_count, objects_extracted=extracted)
+        objects, extracted = (delivered.counts.get(name, delivered.row_count) for name in ("objects", "extracted"))
+        record_end("succeeded", object_count=objects, objects_extracted=extracted)
         return delivered

@@ -1,15 +1,18 @@
 """The three kinds of cloud drive: which of their files are documents, and how those are cut into tasks."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import extension
+from gleanery.operators.file_text import Readers, with_file_chunks
 from gleanery.operators.folders import DRIVE, folder_links, join_parent, sibling_order
+from gleanery.operators.frames import stack
 from gleanery.operators.hierarchy import ROOTED, climb, lineage
 from gleanery.operators.numbering import number_rows
+from gleanery.session import side_by_side
 from gleanery.storage import materialize
 
 FILES_PER_TASK = 10
@@ -82,9 +85,13 @@ class Drives(ABC):
         """Those of the listing's entries that an extraction takes."""
         return entries.filter(self.is_document())
 
-    def documents(self) -> DataFrame:
-        """The admitted entries, described and with their content."""
-        return self.describe(self.admit(self.entries))
+    @property
+    def _documents(self) -> DataFrame:
+        return self.entries.filter(self.is_document())
+
+    def chunked_documents(self, readers: Readers) -> DataFrame:
+        """The admitted entries, described and as ``with_file_chunks``. Their bytes never leave the scan's task."""
+        return self.describe(self.admit(with_file_chunks(self._documents, readers)))
 
     def tasks(self) -> DataFrame:
         """The admitted entries, without content, with ``page_no``, ``task_no`` and ``slot``, all from 1."""
@@ -131,7 +138,7 @@ class TreeDrives(Drives):
         )
 
     def admit(self, entries: DataFrame) -> DataFrame:
-        return join_parent(super().admit(entries), self.reached_folders, "inner")
+        return join_parent(super().admit(entries), self.reached_folders, "inner", counted=self._documents)
 
     def describe(self, files: DataFrame) -> DataFrame:
         named = files.selectExpr("*", "entry_name AS file_name", "size_bytes AS file_size")
@@ -164,10 +171,10 @@ class PagedDrives(Drives):
         own_drives = self.entries.filter(self._is_own_file()).select("source_id").distinct()
         links = folder_links(self.entries).join(materialize(own_drives), "source_id", "semi")
         folders = lineage(links, DRIVE, names=F.col("name"))
-        return folders.selectExpr("source_id", "node", "array_join(names, '/') AS below_root")
+        return materialize(folders.selectExpr("source_id", "node", "array_join(names, '/') AS below_root"))
 
     def describe(self, files: DataFrame) -> DataFrame:
-        return join_parent(files, self._folder_paths).selectExpr(
+        return join_parent(files, self._folder_paths, counted=self._documents).selectExpr(
             "* EXCEPT (below_root)",
             "entry_name AS file_name",
             f"concat_ws('/', '{PAGED_ROOT_NAME}', below_root) AS file_path",
@@ -185,3 +192,18 @@ class PagedDrives(Drives):
 
 
 DRIVE_TYPES: dict[str, type[Drives]] = {kind.drive_type: kind for kind in (TreeDrives, FlatDrives, PagedDrives)}
+
+
+def plan_all_tasks(entries: DataFrame) -> DataFrame:
+    """The admitted files of the drives of every type, described and with their task and slot."""
+
+    def plan(drives: Drives) -> DataFrame:
+        return drives.describe(drives.tasks()).select("drive_type", *TASK_KEY, "slot", "entry_id", *FILE_COLUMNS)
+
+    return stack(side_by_side(entries.sparkSession, [partial(plan, kind(entries)) for kind in DRIVE_TYPES.values()]))
+
+
+def chunks_before() -> Column:
+    """For a planned file with its ``chunk_count``: how many chunks the earlier files of its task have."""
+    task = Window.partitionBy("drive_type", *TASK_KEY).orderBy("slot")
+    return F.sum("chunk_count").over(task) - F.col("chunk_count")

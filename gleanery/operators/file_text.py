@@ -67,6 +67,17 @@ def with_file_text(files: DataFrame, readers: Readers = STANDARD_READERS) -> Dat
     return texts.withColumn("status", status.otherwise("blank")).drop("content", "_container")
 
 
+def with_file_chunks(files: DataFrame, readers: Readers = STANDARD_READERS) -> DataFrame:
+    """Like ``with_file_text``, with the text cut into the list ``pieces``, whose length is ``chunk_count``."""
+    cut = with_costly_columns(with_file_text(files, readers), pieces=chunks(F.col("file_text"))).drop("file_text")
+    return cut.withColumn("chunk_count", F.zeroifnull(F.array_size("pieces")))
+
+
+def first_pieces(count: Column) -> Column:
+    """So many of a file's ``pieces``; none for a count below 1."""
+    return F.slice("pieces", F.lit(1), F.greatest(count, F.lit(0)).cast("int"))
+
+
 def chunk_count(text: Column) -> Column:
     """How many chunks a text gives; 0 for a null or blank one."""
     return F.coalesce(F.array_size(chunks(text)), F.lit(0))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.hierarchy import CYCLE, DETACHED, ROOTED, climb, totals_below
 from gleanery.operators.numbering import number_rows
+from gleanery.operators.skew import join_lookup
 from gleanery.storage import materialize
 
 DRIVE = ["source_id"]
@@ -26,13 +27,15 @@ def sibling_order() -> Column:
     return F.struct("list_pos", "node")
 
 
-def join_parent(entries: DataFrame, folders: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of each entry's parent, from a table keyed by ``source_id`` and ``node``."""
-    # An entry without a parent looks under its own id, and finds nothing, so that nulls don't pile up.
-    meets = """entry.source_id = folder.source_id AND entry.parent_id IS NOT NULL
-               AND coalesce(entry.parent_id, entry.entry_id) = folder.node"""
-    added = [f"folder.{name}" for name in folders.columns if name not in ("source_id", "node")]
-    return entries.alias("entry").join(folders.alias("folder"), F.expr(meets), how).select("entry.*", *added)
+def join_parent(
+    entries: DataFrame, folders: DataFrame, how: str = "left", counted: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of each entry's parent, from a table keyed by ``source_id`` and ``node``.
+
+    A folder with very many entries is split over tasks; ``counted`` is a cheaper form of the entries to count them in.
+    """
+    by_child = folders.withColumnRenamed("node", "parent_id")
+    return join_lookup(entries, by_child, ["source_id", "parent_id"], "entry_id", how, counted)
 
 
 def resolve_paths(entries: DataFrame, wanted: Column | str) -> DataFrame:
