@@ -4,6 +4,8 @@ Everything here is an aggregation that combines partially before it shuffles, so
 number of reports costs no more than many small ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,15 @@ def as_statuses(reports: DataFrame) -> DataFrame:
     return reports.selectExpr("task_id", "seq AS first_seq", "seq AS last_seq", *_REPORTED)
 
 
-def combine_statuses(statuses: DataFrame) -> DataFrame:
-    """One status per task: all of its latest, nulls included, at the place of its earliest."""
-    combined = statuses.groupBy("task_id").agg(
+def combine_statuses(statuses: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One status per task and value of ``per``: all of its latest, nulls included, at the place of its earliest."""
+    combined = statuses.groupBy(*per, "task_id").agg(
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
         F.max_by(F.struct(*_REPORTED), "last_seq").alias("latest"),
     )
     job, *others = (f"latest.{name}" for name in _REPORTED)
-    return combined.select("task_id", job, "first_seq", "last_seq", *others)
+    return combined.select(*per, "task_id", job, "first_seq", "last_seq", *others)
 
 
 def drive_jobs(jobs: DataFrame) -> DataFrame:

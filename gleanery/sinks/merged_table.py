@@ -2,88 +2,123 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.sinks.logs import no_rows
+from gleanery.operators.frames import no_rows
+from gleanery.operators.skew import join_lookup
 from gleanery.sinks.publish import publish
-from gleanery.storage import child_names
+from gleanery.storage import child_names, hadoop_path
 
-_VERSION_FOLDER = re.compile(r"(\d+)-(snapshot|changes)")
+# So many layers of one tier are folded into a layer of the next.
+FAN_IN = 4
+# A read by keys asks Parquet for at most so many ranges of them.
+KEY_RANGES = 32
 
+_LAYER_FOLDER = re.compile(r"(\d{12})-(\d{12})")
 
-def _latest(folders: list[str]) -> int:
-    return int(folders[-1].partition("-")[0]) if folders else -1
+
+def _tier(layer: range) -> int:
+    return (len(layer).bit_length() - 1) // (FAN_IN.bit_length() - 1)
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since.
+    """A table with one row per key, stored in *layers* that each hold the combined changes of a range of versions.
+
+    ``combine`` reduces rows to one per key. It must give the same result however the rows are portioned, as minima,
+    sums and latest-wins do. Layers of like size are folded together, so a row is rewritten a logarithmic number of
+    times and a reader opens as few layers. Each layer appears at once, so a stopped merge leaves the table as it was.
+    Files are sorted by the column ``sorted_by``, which lets ``matching`` skip most of them.
 
-    ``combine`` reduces rows to one per key. It must give the same result however the rows are portioned,
-    as minima, sums and latest-wins do. A merge writes only its own combined rows, so it costs as much as
-    the batch, not as much as the table; every ``snapshot_every``-th writes a new snapshot instead, which
-    keeps reading cheap. Each version appears at once, so a stopped merge leaves the table as it was.
+    A layer that this object's merges wrote and then folded is removed one merge later, which gives readers time to
+    finish. Whatever else is no longer read is only listed, by ``superseded``.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 16
-
-    def _versions(self) -> tuple[list[str], list[str]]:
-        """The version folders before the latest snapshot, and the live ones from it on."""
-        names = [name for name in child_names(self.spark, self.folder) if _VERSION_FOLDER.fullmatch(name)]
-        start = max((place for place, name in enumerate(names) if name.endswith("snapshot")), default=0)
-        return names[:start], names[start:]
-
-    def _rows_of(self, live: list[str]) -> DataFrame:
-        if not live:
+    sorted_by: str | None = None
+    _own_layers: set[range] = field(default_factory=set, init=False, repr=False)
+
+    def _layers(self) -> tuple[list[range], list[range]]:
+        """The layers that lie within wider ones, and the live ones from the oldest on."""
+        found = filter(None, map(_LAYER_FOLDER.fullmatch, child_names(self.spark, self.folder)))
+        layers = [range(int(match[1]), int(match[2]) + 1) for match in found]
+        folded, live = [], []
+        for layer in sorted(layers, key=lambda layer: (layer.start, -layer.stop)):
+            (folded if live and layer.stop <= live[-1].stop else live).append(layer)
+        return folded, live
+
+    def _path(self, layer: range) -> str:
+        return f"{self.folder}/{layer[0]:012d}-{layer[-1]:012d}"
+
+    def _rows_of(self, layers: list[range]) -> DataFrame:
+        if not layers:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{name}" for name in live))
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, layers))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        return publish(rows, f"{self.folder}/{version:012d}-{kind}").path
+    def _write(self, rows: DataFrame, layer: range) -> str:
+        return publish(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, self._path(layer)).path
 
     @property
     def version(self) -> int:
         """The latest version, or -1 while the table has none."""
-        return _latest(self._versions()[1])
+        _, live = self._layers()
+        return live[-1][-1] if live else -1
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open, for a retention policy to remove."""
-        return [f"{self.folder}/{name}" for name in self._versions()[0]]
-
-    def uncombined(self) -> DataFrame:
-        """The stored rows, possibly several per key; select keys from these before combining them."""
-        return self._rows_of(self._versions()[1])
+        return list(map(self._path, self._layers()[0]))
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        _, live = self._versions()
+        _, live = self._layers()
         rows = self._rows_of(live)
         return self.combine(rows) if len(live) > 1 else rows
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows with a value of ``sorted_by`` that one of the given, stored rows has."""
+        _, live = self._layers()
+        if not live:
+            return self._rows_of(live)
+        column, values = F.col(self.sorted_by), rows.select(self.sorted_by).distinct()
+        ranges = values.repartitionByRange(KEY_RANGES, column).groupBy(F.spark_partition_id())
+        near = (column.between(low, high) for _, low, high in ranges.agg(F.min(column), F.max(column)).collect())
+        in_ranges = self._rows_of(live).filter(reduce(or_, near, F.lit(False)))
+        return self.combine(join_lookup(in_ranges, values, self.sorted_by, spread_by=F.struct(*in_ranges.columns)))
+
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge rows in. A stream gives its batch id as ``version``, so that a replayed batch is ignored."""
-        _, live = self._versions()
-        if version is None:
-            version = _latest(live) + 1
-        if version <= _latest(live):
+        folded, live = self._layers()
+        first = live[-1].stop if live else 0
+        layer, absorbed = range(first, (first if version is None else version) + 1), []
+        if not layer:
             return
-        if 0 < len(live) < self.snapshot_every:
-            self._write(self.combine(changes), version, "changes")
-        else:
-            self._write(self.combine(self._rows_of(live).unionByName(changes)), version, "snapshot")
+        while len(peers := live[1 - FAN_IN :]) == FAN_IN - 1 and max(map(_tier, peers)) <= _tier(layer):
+            layer, live, absorbed = range(peers[0].start, layer.stop), live[: 1 - FAN_IN], peers + absorbed
+        self._write(self.combine(self._rows_of(absorbed).unionByName(changes)), layer)
+        self._own_layers.add(layer)
+        for retired in self._own_layers.intersection(folded):
+            file_system, location = hadoop_path(self.spark, self._path(retired))
+            file_system.delete(location, True)
+            self._own_layers.remove(retired)
 
     def compact(self) -> str | None:
-        """Fold all changes into a snapshot that any Parquet reader can use, and give its folder, if there are rows."""
-        version = self.version
-        return self._write(self.read(), version, "snapshot") if version >= 0 else None
+        """Fold all layers into one that any Parquet reader can use, and give its folder, which is never removed."""
+        _, live = self._layers()
+        if not live:
+            return None
+        whole = range(live[-1].stop)
+        self._own_layers.discard(whole)
+        return self._write(self.read(), whole) if len(live) > 1 else self._path(whole)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make rows that are already one per key the next snapshot."""
-        self._write(rows, self.version + 1, "snapshot")
+        """Make rows that are already one per key the whole of the next version."""
+        self._write(rows, range(self.version + 2))

@@ -1,11 +1,13 @@
-"""The monitor: it keeps the status of tasks and the state of drive jobs current while reports stream in."""
+"""The monitor: it keeps the status of tasks and the state of drive jobs current while reports stream in.
+
+Statuses are stored twice, sorted by task and by job, so that a batch reads only the parts of them that it touches.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.frames import no_rows
 from gleanery.operators.keyed_rows import latest_per_key
 from gleanery.operators.task_status import (
     JOB_STATE_DDL,
@@ -23,7 +25,16 @@ from gleanery.streaming.batches import drain
 
 def task_status_table(spark: SparkSession, folder: str) -> MergedTable:
     """The stored status of every task. Merge ``as_statuses`` of reports into it, in any portions and order."""
-    return MergedTable(spark, f"{folder}/tasks", STATUS_DDL, combine_statuses)
+    return MergedTable(spark, f"{folder}/tasks", STATUS_DDL, combine_statuses, sorted_by="task_id")
+
+
+def _by_job_table(spark: SparkSession, folder: str) -> MergedTable:
+    """Statuses ``filed_under`` a job. One whose own job_id differs says that the task has left that job."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return combine_statuses(rows, per=["filed_under"])
+
+    return MergedTable(spark, f"{folder}/by-job", f"filed_under string, {STATUS_DDL}", combine, sorted_by="filed_under")
 
 
 def _job_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -39,42 +50,44 @@ class Monitor:
 
     announced: DataFrame
     tasks: MergedTable
+    by_job: MergedTable
     jobs: MergedTable
 
     def job_states(self) -> DataFrame:
         return self.jobs.read().drop("version")
 
-    def _affected(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The jobs whose state may change, and the current statuses of at least all their tasks.
-
-        Besides the jobs that the changes name, those are jobs that a task has left and jobs not yet stored. The
-        ids are stored first: while they are few, Spark broadcasts them and shuffles none of the other statuses.
-        """
-        history = self.tasks.uncombined()
-        left = history.join(changes, "task_id", "semi").select("job_id")
-        new = self.announced.join(self.jobs.uncombined(), "job_id", "anti").select("job_id")
-        job_ids = materialize(changes.select("job_id").union(left).union(new).distinct())
-        task_ids = materialize(history.join(job_ids, "job_id", "semi").select("task_id"))
-        statuses = combine_statuses(history.join(task_ids, "task_id", "semi").unionByName(changes))
-        return self.announced.join(job_ids, "job_id", "semi"), statuses
-
-    def update(self, reported: DataFrame, batch_id: int | None) -> None:
-        """Take in a batch of statuses, or with no ``batch_id`` only the jobs that were announced since."""
+    def _roll_up(self, touched: DataFrame) -> None:
+        """Store the state of the jobs that are named in the column ``filed_under``."""
+        jobs = self.announced.join(touched.selectExpr("filed_under AS job_id").distinct(), "job_id", "semi")
+        states = roll_up(jobs, self.by_job.matching(touched).filter("job_id = filed_under"))
+        self.jobs.merge(states.withColumn("version", F.expr(f"{self.jobs.version + 1}L")))
+
+    def add_new_jobs(self) -> None:
+        """Give a state to the jobs that were announced since the last start."""
+        new = materialize(self.announced.join(self.jobs.read(), "job_id", "anti").selectExpr("job_id AS filed_under"))
+        if not new.isEmpty():
+            self._roll_up(new)
+
+    def update(self, reported: DataFrame, batch_id: int) -> None:
+        """Take in a batch of statuses."""
         changes = materialize(combine_statuses(reported))
-        jobs, statuses = self._affected(changes) if self.tasks.version >= 0 else (self.announced, changes)
-        # The jobs go first. If the batch is cut short between the two, its replay computes the same states again.
-        self.jobs.merge(roll_up(jobs, statuses).withColumn("version", F.expr(f"{self.jobs.version + 1}L")))
-        if batch_id is not None:
-            self.tasks.merge(changes, batch_id)
+        before = materialize(self.tasks.matching(changes))
+        after = combine_statuses(before.unionByName(changes))
+        moves = after.join(before.selectExpr("task_id", "job_id AS old_job"), "task_id", "left")
+        both_jobs = "explode(array_distinct(array_compact(array(job_id, old_job)))) AS filed_under"
+        filed = materialize(moves.selectExpr(both_jobs, *after.columns))
+        # The tasks go last. If the batch is cut short before, its replay finds the same jobs to bring up to date.
+        self.by_job.merge(filed, batch_id)
+        self._roll_up(filed)
+        self.tasks.merge(changes, batch_id)
 
 
 def monitor_jobs(log: DataFrame, jobs: DataFrame, folder: str) -> Monitor:
     """Work off the status reports in a stream of task messages. No report is too late to count."""
     spark = jobs.sparkSession
-    monitor = Monitor(drive_jobs(jobs), task_status_table(spark, folder), _job_table(spark, folder))
-    before = monitor.jobs.version
+    tables = (table(spark, folder) for table in (task_status_table, _by_job_table, _job_table))
+    monitor = Monitor(drive_jobs(jobs), *tables)
+    with scratch_scope(spark):
+        monitor.add_new_jobs()
     drain(as_statuses(log.filter(STATUS)), folder, monitor.update)
-    if monitor.jobs.version == before:
-        with scratch_scope(spark):
-            monitor.update(no_rows(spark, STATUS_DDL), None)
     return monitor

@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from gleanery.sinks.merged_table import MergedTable
 from gleanery.sinks.publish import publish
 from gleanery.sources.kafka import as_record_messages
 from gleanery.storage import materialize, scratch_scope, shared_folder
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 def folder_of(rows):
@@ -64,22 +65,38 @@ def test_a_replayed_batch_is_logged_once(spark, folder):
     assert_same_rows(log.read(), [(0,), (1,)])
 
 
-def test_a_merged_table_ignores_replays_and_folds_changes_into_snapshots(spark, folder):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+AMOUNTS = "key int, amount bigint"
 
-    ddl = "key int, amount bigint"
-    table = MergedTable(spark, folder, ddl, add_up, snapshot_every=3)
-    assert (table.version, table.read().count()) == (-1, 0)
+
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+
+def test_a_merged_table_ignores_replays_and_removes_no_layer_of_an_earlier_run(spark, folder):
     for version in range(5):
+        table = MergedTable(spark, folder, AMOUNTS, add_up)
+        assert table.version == version - 1
         for _ in range(2):
-            table.merge(frame(spark, [(-1, 1), (-1, 1), (version, 1)], ddl), version)
+            table.merge(frame(spark, [(-1, 1), (-1, 1), (version, 1)], AMOUNTS), version)
         assert_same_rows(table.read(), [(-1, 2 * version + 2), *((key, 1) for key in range(version + 1))])
     assert len(table.superseded()) == 3 and all(Path(path).exists() for path in table.superseded())
     assert_same_rows(spark.read.parquet(table.compact()), [(-1, 10), *((key, 1) for key in range(5))])
     assert (table.version, table.read().count()) == (4, 6)
 
 
+def test_many_merges_rewrite_each_row_a_few_times_and_keep_few_copies(spark, folder):
+    table, written = MergedTable(spark, folder, AMOUNTS, add_up, sorted_by="key"), {}
+    for version in range(34):
+        table.merge(frame(spark, [(version, 1)], AMOUNTS))
+        kept = {path: json.loads(path.read_text())["counts"]["rows"] for path in Path(folder).glob("*/_manifest.json")}
+        written |= kept
+        assert sum(kept.values()) <= 2 * (version + 1) and len(kept) <= 8
+    assert sum(written.values()) <= 3 * 34
+    matching = table.matching(frame(spark, [(3, 0), (3, 0), (33, 0), (99, 0)], AMOUNTS))
+    assert_same_rows(matching, [(3, 1), (33, 1)])
+    assert "GreaterThanOrEqual(key," in physical_plan(matching)
+
+
 def test_messages_survive_the_mapping_to_kafka_records_and_back(spark):
     posted = datetime(2025, 1, 1)
     records = as_kafka_records(frame(spark, [("job", '{"é":1}')], "job_id string, message string"))
