@@ -1,5 +1,7 @@
 """The task queues of drive jobs: working them off, watching their progress and learning from their reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.chunk_messages import parse_chunk_messages
@@ -14,7 +16,7 @@ from gleanery.sources.tables import SCHEMAS, read_table, stream_table
 from gleanery.storage import fresh_folder
 from gleanery.streaming.monitor import monitor_jobs, task_status_table
 from gleanery.streaming.routing import route_stream
-from gleanery.streaming.worker import work_off_tasks
+from gleanery.streaming.worker import work_off_tasks, work_with_retries
 
 
 def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +57,14 @@ def stream_route_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_drive_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch a job for every drive, work off the posted tasks and roll their reports up to each job's outcome.
 
-    The files are in a table that doesn't change during the run, so a task that can't fetch one is not retried.
+    A task that can't fetch a file is tried five more times, each time with the files as they are then, and given up.
     """
     folder = fresh_folder(spark, "service")
     _, entries, keyring = _worker_inputs(spark, data_dir)
     dispatch = dispatch_drives(entries, keyring, f"{folder}/dispatch")
     pending = stream_files(spark, dispatch.pending.path, SCHEMAS["task_messages"])
-    reports = work_off_tasks(pending, entries, keyring, f"{folder}/worker", max_retries=0).reports.read()
+    load_entries = partial(read_table, spark, data_dir, "drive_entries")
+    reports = work_with_retries(pending, load_entries, keyring, f"{folder}/worker").reports.read()
     outcomes = task_status.roll_up_strictly(dispatch.jobs.rows, reports)
     return dispatch.jobs.rows.drop("state").join(outcomes, "job_id").drop("job_id")
 

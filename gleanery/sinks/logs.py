@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from gleanery.operators.frames import no_rows
 from gleanery.sinks.publish import Published, publish
 from gleanery.sources.files import read_files
-from gleanery.storage import matches_anything, staged, write_text
+from gleanery.storage import count_matches, staged, write_text
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class BatchLog:
         return publish(rows.to(StructType.fromDDL(self.ddl)), path, self.file_format, split_by=self.split_by)
 
     def read(self) -> DataFrame:
-        if not matches_anything(self.spark, self.folder):
+        if not count_matches(self.spark, self.folder):
             return no_rows(self.spark, self.ddl)
         return read_files(self.spark, self.folder, self.ddl, self.file_format).drop("batch")
 
@@ -62,6 +62,6 @@ class StatusLog:
 
     def read(self) -> DataFrame:
         ddl = f"{self.ddl}, logged_ns bigint"
-        if not matches_anything(self.spark, self.folder):
+        if not count_matches(self.spark, self.folder):
             return no_rows(self.spark, ddl)
         return read_files(self.spark, self.folder, ddl, "json")

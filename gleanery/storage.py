@@ -30,10 +30,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Like ``exists``, for a path that may hold wildcards."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a path that may hold wildcards."""
     file_system, location = hadoop_path(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(file_system.globStatus(location) or ())
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.keyring import Keyring
+from gleanery.operators.numbering import number_rows
+from gleanery.operators.sieve import Sieve
 from gleanery.operators.task_contexts import listed_files, with_opened_contexts
 from gleanery.operators.task_status import PENDING
 from gleanery.sinks.logs import BatchLog
 from gleanery.sources.tables import SCHEMAS
-from gleanery.storage import materialize
+from gleanery.storage import materialize, scratch_scope
 from gleanery.streaming.batches import drain
 
 MAX_RETRIES = 5
@@ -50,15 +52,16 @@ class Routes:
         return f"{self.log.pattern}/route={route}"
 
 
-def open_deliveries(batch: DataFrame, keyring: Keyring) -> DataFrame:
-    """A batch of pending messages with their contexts opened, stored so that each is decrypted once."""
-    carried = ("seq", "task_id", "job_id", "drive_type", "sealed_context", "failed_attempts", "last_failure")
-    return materialize(with_opened_contexts(batch.select(*carried).fillna(0, ["failed_attempts"]), keyring))
-
+def open_deliveries(batch: DataFrame, batch_id: int, keyring: Keyring) -> DataFrame:
+    """A batch of pending messages with their contexts opened, stored so that each is decrypted once.
 
-def fetchable(entries: DataFrame) -> DataFrame:
-    """The ``file_id`` and ``content`` of the files that can be fetched."""
-    return entries.filter("content IS NOT NULL").selectExpr("entry_id AS file_id", "content")
+    Producers may use the same ``seq``, so each message gets a ``delivery`` number of its own. It rises with the
+    attempts first, then with the batch and with ``seq``, and is the same when a batch is replayed.
+    """
+    carried = ("seq", "task_id", "job_id", "drive_type", "sealed_context", "failed_attempts", "last_failure")
+    placed = number_rows(batch.select(*carried).fillna(0, ["failed_attempts"]), [], carried, "place")
+    delivery = f"shiftleft(least(greatest(failed_attempts, 0L), 127), 55) + shiftleft({batch_id}L, 31) + place"
+    return materialize(with_opened_contexts(placed.selectExpr(*carried, f"{delivery} AS delivery"), keyring))
 
 
 def route(deliveries: DataFrame, fetched: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
@@ -66,8 +69,8 @@ def route(deliveries: DataFrame, fetched: DataFrame, max_retries: int = MAX_RETR
 
     A delivery fails if any of its files isn't among the ``fetched``.
     """
-    missing = listed_files(deliveries, "seq").join(fetched, "file_id", "anti").groupBy("seq").count()
-    routed = deliveries.join(missing, "seq", "left").selectExpr(
+    missing = listed_files(deliveries, "delivery").join(fetched, "file_id", "anti").groupBy("delivery").count()
+    routed = deliveries.join(missing, "delivery", "left").selectExpr(
         "* EXCEPT (count)",
         "IF(files IS NULL, NULL, int(coalesce(count, 0))) AS missing_files",
         f"""CASE WHEN files IS NULL THEN 'rejected' WHEN count IS NULL THEN 'done'
@@ -82,12 +85,18 @@ def route(deliveries: DataFrame, fetched: DataFrame, max_retries: int = MAX_RETR
 def route_stream(
     log: DataFrame, entries: DataFrame, keyring: Keyring, folder: str, max_retries: int = MAX_RETRIES
 ) -> Routes:
-    """Route every pending delivery in a stream of task messages once. Retries aren't fed back into this run."""
+    """Route every pending delivery in a stream of task messages once. Retries aren't fed back into this run.
+
+    Which files have content is read once, at the start.
+    """
     routes = Routes.in_folder(entries.sparkSession, folder)
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
-        deliveries = open_deliveries(batch, keyring)
-        routes.append(route(deliveries, fetchable(entries), max_retries), batch_id)
+        deliveries = open_deliveries(batch, batch_id, keyring)
+        listed = Sieve(listed_files(deliveries), "file_id").passing(fetchable, "file_id")
+        routes.append(route(deliveries, listed, max_retries), batch_id)
 
-    drain(log.filter(PENDING), folder, route_batch)
+    with scratch_scope(entries.sparkSession):
+        fetchable = materialize(entries.filter("content IS NOT NULL").selectExpr("entry_id AS file_id"))
+        drain(log.filter(PENDING), folder, route_batch)
     return routes

@@ -1,5 +1,7 @@
 """The worker: it consumes sealed drive tasks, delivers the chunks of their files and reports on each task."""
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -7,22 +9,24 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.chunking import chunks
 from gleanery.jobs.chunk_messages import chunk_message
 from gleanery.operators.drives import FILE_COLUMNS
-from gleanery.operators.file_text import STANDARD_READERS, Readers, number_chunks, with_file_text
+from gleanery.operators.file_text import STANDARD_READERS, Readers, number_chunks, with_file_chunks
 from gleanery.operators.keyring import Keyring
 from gleanery.operators.task_contexts import listed_files
 from gleanery.operators.task_status import PENDING
 from gleanery.session import side_by_side
 from gleanery.sinks.logs import BatchLog
+from gleanery.sinks.merged_table import MergedTable
+from gleanery.sources.files import stream_files
+from gleanery.sources.stored_files import StoredFiles
 from gleanery.sources.tables import SCHEMAS
-from gleanery.storage import materialize
+from gleanery.storage import count_matches, materialize, scratch_scope
 from gleanery.streaming.batches import drain
-from gleanery.streaming.routing import MAX_RETRIES, Routes, fetchable, open_deliveries, route
+from gleanery.streaming.routing import MAX_RETRIES, Routes, open_deliveries, route
 
-_TASK = ["job_id", "task_id"]
-_FILE_OF_TASK = [*_TASK, "file_id"]
+_FILE_OF_TASK = ["job_id", "task_id", "file_id"]
+_PROGRESS_DDL = "job_id string, task_id string, file_id string, given int"
 _CHUNK_DDL = "job_id string, task_id string, file_id string, chunk_number int, message string"
 
 
@@ -41,15 +45,16 @@ class WorkerOutput:
 
 def _as_reports(deliveries: DataFrame, step: int, **reported: Column) -> DataFrame:
     """Status messages on deliveries. Step 0 is the start and 1 the end, which orders them by ``seq``."""
-    header = {"seq": F.expr(f"2 * seq + {step}"), "queue_name": F.lit("status"), "posted_at": F.current_timestamp()}
+    seq = 2 * F.col("delivery") + step
+    header = {"seq": seq, "queue_name": F.lit("status"), "posted_at": F.current_timestamp()}
     return deliveries.drop("sealed_context", "drive_type").withColumns({**header, **reported})
 
 
 def _end_reports(routed: DataFrame, shares: DataFrame, started: Column) -> DataFrame:
-    counts = shares.groupBy("seq").agg(F.sum("taken").alias("chunks"))
+    counts = shares.groupBy("delivery").agg(F.sum("taken").alias("chunks"))
     is_done = F.col("route") == "done"
     return _as_reports(
-        routed.filter("route IN ('done', 'failed')").join(counts, "seq", "left"),
+        routed.filter("route IN ('done', 'failed')").join(counts, "delivery", "left"),
         step=1,
         time_started=F.when(is_done, started),
         time_completed=F.when(is_done, F.current_timestamp()),
@@ -57,22 +62,17 @@ def _end_reports(routed: DataFrame, shares: DataFrame, started: Column) -> DataF
     )
 
 
-def _read_listed_files(deliveries: DataFrame, entries: DataFrame, readers: Readers) -> DataFrame:
-    """Each listed file that can be fetched, once, with its chunks as ``pieces`` and their ``chunk_count``.
-
-    The ids are stored by themselves, so Spark knows their size and shuffles no content while it can broadcast them.
-    """
+def _read_listed_files(deliveries: DataFrame, files: StoredFiles, readers: Readers) -> DataFrame:
+    """Each listed file that can be fetched, once, with its chunks as ``pieces`` and their ``chunk_count``."""
     wanted = materialize(listed_files(deliveries).select("file_id").distinct())
-    files = with_file_text(fetchable(entries).join(wanted, "file_id", "semi"), readers)
-    cut = files.select("file_id", chunks(F.col("file_text")).alias("pieces"))
-    return materialize(cut.withColumn("chunk_count", F.zeroifnull(F.array_size("pieces"))))
+    return materialize(with_file_chunks(files.around(wanted), readers).drop("status"))
 
 
 def _shares(deliveries: DataFrame, texts: DataFrame) -> DataFrame:
     """For each file of a delivery that can be served whole, ``taken``: how many of its first chunks are wanted."""
-    delivery = Window.partitionBy("seq")
+    delivery = Window.partitionBy("delivery")
     files = (
-        listed_files(deliveries, "seq", "job_id", "task_id", "job_scope", "sample_size")
+        listed_files(deliveries, "delivery", "job_id", "task_id", "job_scope", "sample_size")
         .join(texts.select("file_id", "chunk_count"), "file_id", "left")
         .select(
             "*",
@@ -85,17 +85,22 @@ def _shares(deliveries: DataFrame, texts: DataFrame) -> DataFrame:
     return files.filter("complete").withColumn("taken", taken)
 
 
-def _new_chunks(shares: DataFrame, texts: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The wanted chunks that no earlier delivery has given.
+def _furthest(progress: DataFrame) -> DataFrame:
+    return progress.groupBy(_FILE_OF_TASK).agg(F.max("given").alias("given"))
+
 
-    Every delivery takes a file's chunks from the first on, so redeliveries are settled by comparing two numbers
-    per file. Only narrow columns of the earlier output are read, and no text is shuffled to find repeats.
+def _due_files(shares: DataFrame, progress: DataFrame) -> DataFrame:
+    """The files of tasks of which more chunks are ``taken`` than earlier deliveries have ``given``.
+
+    Every delivery takes a file's chunks from the first on, so redeliveries are settled by comparing two numbers.
     """
     wanted = shares.groupBy(_FILE_OF_TASK).agg(
-        F.max("taken").alias("taken"), F.min_by(F.struct(*FILE_COLUMNS), F.struct("seq", "slot")).alias("file")
+        F.max("taken").alias("taken"), F.min_by(F.struct(*FILE_COLUMNS), F.struct("delivery", "slot")).alias("file")
     )
-    given = delivered.groupBy(_FILE_OF_TASK).agg(F.max("chunk_number").alias("given"))
-    due = wanted.join(given, _FILE_OF_TASK, "left").fillna(0, ["given"]).filter("taken > given")
+    return materialize(wanted.join(progress, _FILE_OF_TASK, "left").fillna(0, ["given"]).filter("taken > given"))
+
+
+def _new_chunks(due: DataFrame, texts: DataFrame) -> DataFrame:
     pieces = F.expr("slice(pieces, given + 1, taken - given)")
     numbered = number_chunks(due.join(texts, "file_id"), pieces, *_FILE_OF_TASK, "given", "file.*")
     return numbered.withColumn("chunk_number", F.expr("given + chunk_number")).withColumn("message", chunk_message())
@@ -122,20 +127,53 @@ def work_off_tasks(
         Routes.in_folder(spark, folder),
         BatchLog(spark, f"{folder}/reports", SCHEMAS["task_messages"]),
     )
+    progress = MergedTable(spark, f"{folder}/progress", _PROGRESS_DDL, _furthest, sorted_by="task_id")
 
     def work(batch: DataFrame, batch_id: int) -> None:
         started = F.lit(datetime.now(UTC))
-        deliveries = open_deliveries(batch, keyring)
+        deliveries = open_deliveries(batch, batch_id, keyring)
         attempts = deliveries.filter("files IS NOT NULL")
         starts = _as_reports(attempts, step=0, time_started=started, objects_extracted=F.lit(0))
         report_starts = partial(output.reports.append, starts, f"{batch_id}-started")
-        _, texts = side_by_side(spark, [report_starts, partial(_read_listed_files, deliveries, entries, readers)])
-
+        read_files = partial(_read_listed_files, deliveries, files, readers)
+        _, texts, given = side_by_side(spark, [report_starts, read_files, partial(progress.matching, deliveries)])
         shares, routed = _shares(deliveries, texts), route(deliveries, texts, max_retries)
-        delivered = output.chunks.read().join(deliveries.select(_TASK).distinct(), _TASK, "semi")
-        deliver = partial(output.chunks.append, _new_chunks(shares, texts, delivered), batch_id)
+
+        def deliver() -> None:
+            due = _due_files(shares, given)
+            # The chunks go first. If the batch is cut short between the two, its replay finds the same ones due.
+            output.chunks.append(_new_chunks(due, texts), batch_id)
+            progress.merge(due.selectExpr(*_FILE_OF_TASK, "taken AS given"), batch_id)
+
         side_by_side(spark, [deliver, partial(output.routes.append, routed, batch_id)])
         output.reports.append(_end_reports(routed, shares, started), f"{batch_id}-ended")
 
-    drain(log.filter(PENDING), folder, work)
+    with scratch_scope(spark):
+        files = StoredFiles(entries)
+        drain(log.filter(PENDING), folder, work)
     return output
+
+
+def work_with_retries(
+    log: DataFrame,
+    load_entries: Callable[[], DataFrame],
+    keyring: Keyring,
+    folder: str,
+    *,
+    max_retries: int = MAX_RETRIES,
+    pause_seconds: float = 0,
+    readers: Readers = STANDARD_READERS,
+) -> WorkerOutput:
+    """``work_off_tasks``, taking its own retries back in until every task is done or given up.
+
+    The entries are loaded anew before each round of attempts, so a file that has turned up meanwhile is delivered.
+    """
+    spark = log.sparkSession
+    retries = Routes.in_folder(spark, folder).path("retry")
+    queue = log.unionByName(stream_files(spark, retries, log.schema))
+    while True:
+        posted = count_matches(spark, retries)
+        output = work_off_tasks(queue, load_entries(), keyring, folder, max_retries=max_retries, readers=readers)
+        if count_matches(spark, retries) == posted:
+            return output
+        time.sleep(pause_seconds)

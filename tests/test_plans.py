@@ -3,11 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from gleanery.jobs.drive_extraction import extract_drives
+from gleanery.operators.keyring import Keyring
 from gleanery.operators.nesting import nest_staff
 from gleanery.queries import documents, extraction, metadata, protection, quality, tasks, transformations
-from gleanery.sources.tables import read_table
-from tests.support import physical_plan
+from gleanery.sources.files import stream_files
+from gleanery.sources.stored_files import StoredFiles
+from gleanery.sources.tables import SCHEMAS, read_table
+from gleanery.streaming.routing import route_stream
+from tests.support import assert_same_rows, frame, physical_plan, write_parquet
 
 
 @pytest.fixture
@@ -61,3 +67,47 @@ def test_the_checks_of_one_employee_are_cut_down_before_they_meet(spark, awkward
     names = ("employees", "employee_addresses", "addresses", "pay_checks")
     nested = nest_staff(*(read_table(spark, awkward.folder, name) for name in names))
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(nested))
+
+
+@pytest.fixture
+def written_nodes(spark, monkeypatch):
+    """The description of every node in the plans of all tables that are written during the test."""
+    nodes, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        explained = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        nodes.extend(re.split(r"(?m)^\(\d+\) ", explained)[1:])
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return lambda kind: [node for node in nodes if node.startswith(kind) and re.search(r"\bcontent#", node)]
+
+
+@pytest.mark.parametrize(("drive_type", "scope"), [("tree", "all"), ("paged", "all"), ("flat", "sample")])
+def test_no_exchange_of_a_drive_job_carries_content(
+    spark, awkward, folder, many_partitions, written_nodes, drive_type, scope
+):
+    extract_drives(read_table(spark, awkward.folder, "drive_entries"), drive_type, folder, scope=scope, sample_size=2)
+    assert (len(written_nodes("Scan")), written_nodes("Exchange")) == (1, [])
+
+
+def test_no_exchange_of_the_worker_carries_content(spark, awkward, many_partitions, written_nodes):
+    tasks.stream_task_worker(spark, awkward.folder)
+    assert (len(written_nodes("Scan")), written_nodes("Exchange")) == (1, [])
+
+
+def test_routing_reads_the_content_once_for_three_batches(spark, awkward, tmp_path, folder, written_nodes):
+    for part in range(3):
+        write_parquet(tmp_path / "queue" / f"{part}.parquet", awkward["task_messages"][part::3], "task_messages")
+    queue = stream_files(spark, str(tmp_path / "queue"), SCHEMAS["task_messages"], files_per_batch=1)
+    entries, keys = (read_table(spark, awkward.folder, name) for name in ("drive_entries", "key_catalog"))
+    route_stream(queue, entries, Keyring(keys), folder)
+    assert len(written_nodes("Scan")) == 1
+
+
+def test_only_the_data_files_with_a_wanted_file_are_opened(spark, tmp_path):
+    for name in "ab":
+        write_parquet(tmp_path / f"{name}.parquet", [{"entry_id": name, "content": b"text"}], "drive_entries")
+    files = StoredFiles(spark.read.parquet(str(tmp_path)))
+    (tmp_path / "b.parquet").unlink()
+    assert_same_rows(files.around(frame(spark, [("a",), ("gone",)], "file_id string")), [("a", b"text")])

@@ -1,14 +1,16 @@
 """Batch boundaries, batch order, crashes and restarts don't change what a stream produces."""
 
 import os
+import time
 from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gleanery.jobs.chunk_messages import parse_chunk_messages
+from gleanery.jobs.dispatch import dispatch_drives
 from gleanery.operators.keyring import Keyring
-from gleanery.operators.task_status import STATUS, as_statuses
+from gleanery.operators.task_status import STATUS, as_statuses, combine_statuses, roll_up_strictly
 from gleanery.plans.extraction import extract
 from gleanery.plans.spec import Attribute, ExtractionSpec
 from gleanery.plans.targets import EMPLOYEES
@@ -189,11 +191,12 @@ def test_the_worker_delivers_each_chunk_of_a_task_once(roughly, awkward, table,
     assert_same_rows(chunks.select(*file, "chunk_number", "file_content"), models.worker_chunks(jce, awkward))
     assert_same_rows(chunks.select("file_name", "file_size").distinct(), [("a.txt", 2**40)])
 
-    routes = {row[0]: row[3] for row in models.routes(jce, awkward)}
-    expected = [(2 * seq, False) for seq, route in routes.items() if route != "rejected"]
-    expected += [(2 * seq + 1, route == "done") for seq, route in routes.items() if route in ("done", "failed")]
+    routes = [(task_id, route) for _, task_id, _, route, *_ in models.routes(jce, awkward)]
+    expected = [(task_id, 0, False) for task_id, route in routes if route != "rejected"]
+    expected += [(task_id, 1, route == "done") for task_id, route in routes if route in ("done", "failed")]
     reports = output.reports.read()
-    assert_same_rows(reports.selectExpr("seq", "time_completed IS NOT NULL"), expected)
+    assert_same_rows(reports.selectExpr("task_id", "seq % 2", "time_completed IS NOT NULL"), expected)
+    assert reports.select("seq").distinct().count() == len(expected)
     assert_same_rows(
         reports.filter("task_id = 'task2' AND objects_extracted > 0").select("objects_extracted"), [(3,), (4,)]
     )
@@ -208,3 +211,58 @@ def test_forwarding_drops_copies_across_a_restart(spark, tmp_path, folder):
             stream_files(spark, str(tmp_path / "queue"), SCHEMAS["record_messages"]), folder
         )
     assert_same_rows(forwarded.select("body"), [("a",), ("b",), (None,)])
+
+
+def test_forwarding_forgets_a_message_beyond_its_horizon(spark, tmp_path, folder):
+    for arrival, body in enumerate(["a", "moves the watermark", "a"]):
+        write_parquet(tmp_path / "queue" / f"{arrival}.parquet", [{"job_id": "job", "body": body}], "record_messages")
+        queue = stream_files(spark, str(tmp_path / "queue"), SCHEMAS["record_messages"])
+        forwarded = records.forward_once(queue, folder, remember="100 milliseconds")
+        time.sleep(0.2)
+    assert forwarded.filter("body = 'a'").count() == 2
+
+
+def flat_drives(spark, **contents):
+    """Drives of one text file each, by their name."""
+    file = {"drive_type": "flat", "list_pos": 1, "is_folder": False, "entry_name": "a.txt"}
+    rows = [file | {"entry_id": name, "source_id": name, "content": content} for name, content in contents.items()]
+    return frame(spark, rows, "drive_entries")
+
+
+def delivered_texts(output):
+    return parse_chunk_messages(output.chunks.read(), "file_id").select("file_id", "file_content")
+
+
+def test_several_dispatches_feed_one_queue_without_loss(spark, table, tmp_path, folder):
+    keyring = Keyring(table("key_catalog"))
+
+    def work(**contents):
+        queue = stream_files(spark, f"{tmp_path}/*/dispatch/pending", SCHEMAS["task_messages"])
+        return worker.work_off_tasks(queue, flat_drives(spark, **contents), keyring, folder)
+
+    dispatch_drives(flat_drives(spark, a=b"old"), keyring, f"{tmp_path}/mon/dispatch")
+    dispatch_drives(flat_drives(spark, b=None), keyring, f"{tmp_path}/other/dispatch")
+    assert_same_rows(delivered_texts(work(a=b"old", b=None)), [("a", "old ")])
+    for _ in range(2):
+        dispatch_drives(flat_drives(spark, a=b"new"), keyring, f"{tmp_path}/tue/dispatch")
+    output = work(a=b"new")
+    assert_same_rows(delivered_texts(output), [("a", "old "), ("a", "new ")])
+    assert_same_rows(output.routes.log.read().select("route"), [("done",), ("done",), ("retry",)])
+
+
+def test_a_file_that_turns_up_is_delivered_once_and_one_that_never_does_fails(spark, table, folder):
+    keyring, loads = Keyring(table("key_catalog")), []
+
+    def load_entries():
+        loads.append(flat_drives(spark, late=b"at last" if len(loads) >= 2 else None, never=None))
+        return loads[-1]
+
+    dispatch = dispatch_drives(flat_drives(spark, late=None, never=None), keyring, f"{folder}/dispatch")
+    queue = stream_files(spark, dispatch.pending.path, SCHEMAS["task_messages"])
+    output = worker.work_with_retries(queue, load_entries, keyring, f"{folder}/worker")
+    assert_same_rows(delivered_texts(output), [("late", "at last ")])
+    jobs, reports = dispatch.jobs.rows, output.reports.read()
+    latest = combine_statuses(as_statuses(reports)).select("job_id", "failed_attempts", "time_completed")
+    ended = roll_up_strictly(jobs, reports).join(jobs.drop("state"), "job_id").join(latest, "job_id")
+    found = ended.selectExpr("source_id", "state", "failed_attempts", "time_completed IS NOT NULL")
+    assert_same_rows(found, [("late", "succeeded", 2, True), ("never", "failed", 5, False)])
