@@ -16,7 +16,8 @@ def _source(spark: SparkSession, source: Mapping[str, Any]) -> Source:
             return Database(spark, **source["database"]).collection(declared["table"], ddl, key)
         if "table" in declared:
             return table_collection(spark, declared["table"], ddl, key)
-        return file_collection(spark, declared["path"], ddl, declared.get("format", "parquet"), key)
+        file_format, options = declared.get("format", "parquet"), declared.get("options", {})
+        return file_collection(spark, declared["path"], ddl, file_format, key, **options)
 
     return Source(source["kind"], {name: collection(declared) for name, declared in source["collections"].items()})
 
@@ -25,5 +26,6 @@ def declared_catalog(spark: SparkSession, declaration: Mapping[str, Any]) -> Cat
     """By source id: a ``kind``, ``collections`` by name, and perhaps a ``database`` with ``url`` and ``properties``.
 
     Each collection has a ``schema`` in DDL, a list of ``key`` columns, and a ``table`` or a ``path`` and ``format``.
+    Files may have reader ``options``; ``{"multiLine": "false"}`` lets tasks share a CSV file with one line per record.
     """
     return {source_id: _source(spark, source) for source_id, source in declaration.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from gleanery.jobs.drive_extraction import extract_drives
 from gleanery.operators.keyring import Keyring
 from gleanery.operators.nesting import nest_staff
-from gleanery.queries import documents, extraction, metadata, protection, quality, tasks, transformations
+from gleanery.queries import documents, extraction, loading, metadata, protection, quality, tasks, transformations
 from gleanery.sources.files import stream_files
 from gleanery.sources.stored_files import StoredFiles
 from gleanery.sources.tables import SCHEMAS, read_table
@@ -111,3 +111,8 @@ def test_only_the_data_files_with_a_wanted_file_are_opened(spark, tmp_path):
     files = StoredFiles(spark.read.parquet(str(tmp_path)))
     (tmp_path / "b.parquet").unlink()
     assert_same_rows(files.around(frame(spark, [("a",), ("gone",)], "file_id string")), [("a", b"text")])
+
+
+def test_a_schema_is_loaded_in_one_scan_of_its_queue(spark, awkward, written_plans):
+    loading.bulk_load_schema(spark, awkward.folder)
+    assert sum(plan.count("collection_name:string,body:string") for plan in written_plans) == 1
