@@ -73,8 +73,11 @@ def deliver_chunks(files: DataFrame, message: Column, tags: Sequence[str], job:
         CASE WHEN chunk_number IS NOT NULL THEN 'messages' WHEN status IN ('missing', 'unreadable') THEN 'failures'
              ELSE 'passed_over' END AS {OUTPUT}"""
     routed = number_chunks(files, F.col("pieces"), *files.drop("pieces").columns, keep_empty=True).select(
-        *tags, "status", F.when(F.isnotnull("chunk_number"), message).alias("message"), F.expr(output), "chunk_number"
+        *tags,
+        "status",
+        F.when(F.isnotnull("chunk_number"), message).alias("message"),
+        F.expr(output),
+        F.expr("coalesce(chunk_number, 1) = 1 AS opens_file"),
     )
-    counts = {"objects": F.expr("count_if(coalesce(chunk_number, 1) = 1)"), "extracted": F.count("message")}
-    write = partial(publish, routed, split_by=OUTPUT, counts=counts, unwritten=["chunk_number"], request=request)
-    return job.run(write)
+    counts = {"objects": F.count_if("opens_file"), "extracted": F.count("message")}
+    return job.run(partial(publish, routed, split_by=OUTPUT, counts=counts, unwritten=["opens_file"], request=request))

@@ -42,7 +42,7 @@ class DriveExtraction:
     def chunks(self) -> DataFrame:
         """The delivered messages parsed back into columns, beside their tags."""
         messages = self.delivered.output("messages")
-        return parse_chunk_messages(messages, *messages.drop("status", "message").columns)
+        return parse_chunk_messages(messages, *messages.drop("status", "message", "chunk_number").columns)
 
     @property
     def failures(self) -> DataFrame:

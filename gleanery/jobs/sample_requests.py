@@ -4,27 +4,22 @@ The requests stay data: each collection is read once, its first rows are joined
 one expression builds every message from the attributes that its own request lists.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from gleanery.functions.json_messages import to_message
 from gleanery.operators.frames import stack
-from gleanery.operators.metadata import attribute_problem
-from gleanery.operators.sampling import PLACE, placed_first_rows
+from gleanery.operators.sampling import placed_first_rows
+from gleanery.plans import stored_requests
 from gleanery.plans.spec import INVALID_SPEC, SAMPLE, UNKNOWN_COLLECTION
-from gleanery.plans.transformations import STANDARD_NAMES, Registry
+from gleanery.plans.transformations import Registry
 from gleanery.session import side_by_side
 from gleanery.sinks.publish import Published, publish
 from gleanery.storage import materialize_measured, scratch_scope
 
-# A request is cut into pieces of this many rows, so that one huge request spreads over all tasks.
-_ROWS_PER_PIECE = 1000
-
 
 @dataclass(frozen=True)
 class ServedRequests:
@@ -37,80 +32,12 @@ class ServedRequests:
     jobs: Published
 
 
-def _text_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-
-
 def _with_problem(requests: DataFrame, collections: Mapping[str, DataFrame]) -> DataFrame:
-    def by_collection(names_of: Callable[[DataFrame], list[str]]) -> Column:
-        cases = (F.when(F.col("collection_name") == name, F.lit(names_of(rows))) for name, rows in collections.items())
-        return F.coalesce(*cases)
-
-    fault = attribute_problem(
-        "attr", "array_contains(known, attr.attr_name)", "array_contains(texts, attr.attr_name)", STANDARD_NAMES
-    )
-    problem = f"""
-        CASE WHEN known IS NULL THEN '{UNKNOWN_COLLECTION}'
-             WHEN (size(attrs) > 0) IS NOT TRUE THEN '{INVALID_SPEC}'
-             ELSE get(array_compact(transform(attrs, attr -> {fault})), 0) END AS problem"""
-    first_of_name = "filter(attrs, (attr, i) -> array_position(attrs.attr_name, attr.attr_name) = i + 1) AS attrs"
-    declared = {"known": by_collection(lambda rows: rows.columns), "texts": by_collection(_text_columns)}
-    return requests.withColumns(declared).selectExpr("job_id", "collection_name", "sample_size", first_of_name, problem)
-
-
-def _without_braces(json_object: Column) -> Column:
-    return F.regexp_extract(json_object, r"(?s)\A\{(.*)\}\z", 1)
-
-
-def _as_lookups(sample: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Each row as ``texts``, its text values by name, and ``members``, its other values as JSON members."""
-    texts = _text_columns(rows)
-    members = {
-        name: F.when(F.isnotnull(name), _without_braces(to_message(F.struct(name))))
-        for name in rows.columns
-        if name not in texts
-    }
-
-    def lookup(values: Mapping[str, Column]) -> Column:
-        return F.map_from_arrays(F.lit(list(values)), F.array(*values.values())).cast("map<string, string>")
-
-    return sample.select(
-        PLACE, key, lookup({name: F.col(name) for name in texts}).alias("texts"), lookup(members).alias("members")
-    )
-
-
-def _message(registry: Registry) -> Column:
-    def apply_step(text: Column, step: Column) -> Column:
-        cases = (F.when(step.func_name == name, registry.require(name).function(text)) for name in STANDARD_NAMES)
-        return F.coalesce(*cases)
-
-    def member(attr: Column) -> Column:
-        def as_member(text: Column) -> Column:
-            rendered = _without_braces(to_message(F.create_map(attr.attr_name, text)))
-            return F.when(F.isnotnull(text), rendered).otherwise(F.try_element_at("members", attr.attr_name))
-
-        steps = F.coalesce(attr.transformations, F.array())
-        return F.aggregate(steps, F.try_element_at("texts", attr.attr_name), apply_step, as_member)
-
-    return F.concat(F.lit("{"), F.array_join(F.transform("attrs", member), ","), F.lit("}"))
-
-
-def _draw(name: str, rows: DataFrame, key: str, size: int) -> tuple[DataFrame, int]:
-    """The first rows of a collection, stored as lookups with their place, and how many there are."""
-    sample = _as_lookups(placed_first_rows(rows, size, [key]), rows, key).withColumn("collection_name", F.lit(name))
-    stored, seen = materialize_measured(sample, rows=F.count("*"))
-    return stored, seen["rows"]
-
-
-def _places(requests: DataFrame) -> DataFrame:
-    """Each request once for every place below its ``objects_extracted``."""
-    last_of_piece = f"least(start + {_ROWS_PER_PIECE}, objects_extracted) - 1"
-    return (
-        requests.filter("objects_extracted > 0")
-        .selectExpr("*", f"explode(sequence(0L, objects_extracted - 1, {_ROWS_PER_PIECE}L)) AS start")
-        .repartition(requests.sparkSession.sparkContext.defaultParallelism, "job_id", "start")
-        .selectExpr("*", f"explode(sequence(start, {last_of_piece})) AS {PLACE}")
-    )
+    is_offered = F.col("collection_name").isin(*collections).eqNullSafe(True)
+    problem = F.when(~is_offered, UNKNOWN_COLLECTION).when(F.expr("(size(attrs) > 0) IS NOT TRUE"), INVALID_SPEC)
+    for name, rows in collections.items():
+        problem = problem.when(F.col("collection_name") == name, stored_requests.first_attribute_problem(rows))
+    return requests.select("job_id", "collection_name", "sample_size", "attrs", problem.alias("problem"))
 
 
 def serve_sample_requests(
@@ -124,17 +51,23 @@ def serve_sample_requests(
     spark = requests.sparkSession
     samples = _with_problem(requests.filter(f"job_scope = '{SAMPLE}' AND sample_size > 0"), collections)
     servable = {name: F.isnull("problem") & (F.col("collection_name") == name) for name in collections}
+    largest = {name: F.max(F.when(wanted, F.col("sample_size"))) for name, wanted in servable.items()}
+
+    def serve(name: str, rows: DataFrame) -> DataFrame:
+        first = placed_first_rows(rows, seen[name] or 0, [key])
+        sized = judged.filter(servable[name]).withColumn("object_count", F.least("sample_size", F.lit(first.count())))
+        pairs = stored_requests.pair_with_first_rows(sized, first)
+        served = stored_requests.with_requested_message(pairs, rows, registry, seen["_chain"])
+        return served.select("job_id", key, "message")
+
     with scratch_scope(spark):
-        judged, largest = materialize_measured(
-            samples, **{name: F.max(F.when(wanted, F.col("sample_size"))) for name, wanted in servable.items()}
+        judged, seen = materialize_measured(samples, _chain=stored_requests.longest_chain(), **largest)
+        served = side_by_side(spark, [partial(serve, name, rows) for name, rows in collections.items()])
+        messages = publish(stack(served), f"{folder}/messages")
+        records = judged.join(messages.rows.groupBy("job_id").count(), "job_id", "left").selectExpr(
+            "job_id",
+            "IF(problem IS NULL, 'succeeded', 'skipped') AS state",
+            "IF(problem IS NULL, coalesce(count, 0), NULL) AS objects_extracted",
+            "problem",
         )
-        draws = [partial(_draw, name, rows, key, largest[name] or 1) for name, rows in collections.items()]
-        drawn, counts = zip(*side_by_side(spark, draws))
-        sizes = (F.when(servable[name], F.least("sample_size", F.lit(n))) for name, n in zip(collections, counts))
-        sized = judged.withColumn("objects_extracted", F.coalesce(*sizes).cast("bigint"))
-
-        served = _places(sized).join(stack(drawn), ["collection_name", PLACE])
-        messages = publish(served.select("job_id", key, _message(registry).alias("message")), f"{folder}/messages")
-        state = "IF(problem IS NULL, 'succeeded', 'skipped') AS state"
-        jobs = publish(sized.selectExpr("job_id", state, "objects_extracted", "problem"), f"{folder}/jobs")
-    return ServedRequests(messages, jobs)
+        return ServedRequests(messages, publish(records, f"{folder}/jobs"))

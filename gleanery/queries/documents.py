@@ -11,6 +11,7 @@ from gleanery.functions.chunking import CHUNK_BYTES, chunks
 from gleanery.functions.html import body_text
 from gleanery.jobs.dispatch import dispatch_drives
 from gleanery.jobs.drive_extraction import extract_drives
+from gleanery.jobs.drive_requests import serve_drive_requests
 from gleanery.operators import discovery
 from gleanery.operators.drives import (
     DOCUMENT_EXTENSIONS,
@@ -131,6 +132,12 @@ def sample_drive_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.chunks.select("entry_id", "chunk_number", "source_id", "task_no", "file_content")
 
 
+def run_drive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all stored requests on drives, each under its own job id, scope and attributes."""
+    requests, folder = read_table(spark, data_dir, "extraction_jobs"), fresh_folder(spark, "drive-requests")
+    return serve_drive_requests(requests, _entries(spark, data_dir), folder).delivered.output("messages").drop("status")
+
+
 def extract_file_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every file into plain text, or say why it gives none."""
     files = _entries(spark, data_dir).filter("NOT is_folder")

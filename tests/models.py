@@ -12,6 +12,7 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 from gleanery.queries import documents
+from gleanery.sources.tables import SCHEMAS
 
 CONTROLS = "".join(map(chr, range(0x21)))
 TASK_SQL = {"tree": documents.TREE_TASKS_SQL, "flat": documents.FLAT_TASKS_SQL, "paged": documents.PAGED_TASKS_SQL}
@@ -213,6 +214,7 @@ def message_shapes(tables):
     return [(*key, count, variety[key[:2]] > 1) for key, count in counts.items()]
 
 
+@cache
 def country_code(tables, text):
     spelling = text.lower().removeprefix("the ").replace(" the ", " ")
     lines = [
@@ -223,33 +225,35 @@ def country_code(tables, text):
     return max(lines)[1] if lines else None
 
 
-def served_requests(tables):
+def is_servable(attr, table):
+    types = dict(column.split() for column in SCHEMAS[table].split(", "))
+    if not attr or attr["attr_name"] not in types or attr["children"]:
+        return False
+    functions = ("Trim", "UpperCase", "CountryCode") if types[attr["attr_name"]] == "string" else ()
+    return all(step and step["func_name"] in functions for step in attr["transformations"] or [])
+
+
+def transformed(tables, row, attr):
     functions = {
         "Trim": lambda text: text.strip(CONTROLS),
         "UpperCase": str.upper,
-        "CountryCode": cache(lambda text: country_code(tables, text)),
+        "CountryCode": lambda text: country_code(tables, text),
     }
+    result = row[attr["attr_name"]]
+    for step in attr["transformations"] or []:
+        result = None if result is None else functions[step["func_name"]](result)
+    return result
 
-    def is_servable(attr, row):
-        steps = attr and attr["transformations"] or []
-        is_text = attr and attr["attr_name"] not in ("id", "salary", "commission_pct", "manager_id")
-        known = attr and attr["attr_name"] in row and not attr["children"]
-        return known and all(is_text and step and step["func_name"] in functions for step in steps)
-
-    def value(attr, row):
-        result = row[attr["attr_name"]]
-        for step in attr["transformations"] or []:
-            result = None if result is None else functions[step["func_name"]](result)
-        return result
 
+def served_requests(tables):
     for job in tables["extraction_jobs"]:
         is_sample = job["source_id"] == "hr" and job["job_scope"] == "sample" and (job["sample_size"] or 0) > 0
         if is_sample and job["collection_name"] in ("Employees", "Addresses") and job["attrs"]:
             for row in sorted(tables[job["collection_name"].lower()], key=lambda row: row["id"])[: job["sample_size"]]:
-                if all(is_servable(attr, row) for attr in job["attrs"]):
+                if all(is_servable(attr, job["collection_name"].lower()) for attr in job["attrs"]):
                     members = {}
                     for attr in job["attrs"]:
-                        members.setdefault(attr["attr_name"], value(attr, row))
+                        members.setdefault(attr["attr_name"], transformed(tables, row, attr))
                     yield job["job_id"], row["id"], compact(pruned(members, {}))
 
 
