@@ -29,6 +29,11 @@ _CANONICAL_TYPES = (
 Measure = Callable[[Column], Column]
 
 
+def canonical_name(data_type: T.DataType) -> str | None:
+    """The canonical type of a plain Spark type."""
+    return next((name for types, name in _CANONICAL_TYPES if isinstance(data_type, types)), None)
+
+
 @dataclass(frozen=True)
 class _Node:
     """A node of a schema. ``total`` adds a measure up over all of the node's places within one row."""
@@ -62,7 +67,7 @@ class _Node:
 
     def description(self) -> Column:
         kind = {T.ArrayType: "list", T.StructType: "object", T.VariantType: "union"}.get(type(self.data_type))
-        canonical = next((name for types, name in _CANONICAL_TYPES if isinstance(self.data_type, types)), None)
+        canonical = canonical_name(self.data_type)
         slots = F.sum(self.total(lambda _: F.lit(1)))
         nulls = F.sum(self.total(lambda value: F.when(F.isnull(value), 1)))
         return F.struct(

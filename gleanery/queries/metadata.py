@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gleanery.operators import attribute_kinds, metadata, profiling
 from gleanery.operators.frames import stack
 from gleanery.operators.load_order import load_levels
+from gleanery.operators.type_trees import declared_document, observed_documents
 from gleanery.queries import sql_fragments as sql
 from gleanery.sinks.publish import publish
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import read_table, table_path
 from gleanery.storage import fresh_folder
 
 _FLAT_TABLES = ("employees", "addresses", "employee_addresses", "pay_checks")
@@ -54,6 +55,14 @@ def metadata_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.metadata_documents(source_metadata(spark, data_dir))
 
 
+def nested_metadata_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the type trees, with lists, objects and unions, of the profiles and of every collection of messages."""
+    schema = spark.read.parquet(table_path(data_dir, "employee_profiles")).schema
+    declared = spark.range(1).select(*map(F.lit, ("table", "Employees", declared_document("Employees", schema))))
+    observed = observed_documents(read_table(spark, data_dir, "record_messages"))
+    return observed.select(F.lit("messages").alias("origin"), "*").union(declared)
+
+
 def validate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every stored extraction request against the sources' metadata and report its first problem."""
     table = partial(read_table, spark, data_dir)
