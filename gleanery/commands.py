@@ -2,33 +2,40 @@
 
 import json
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.functions.crypto import CBC, GCM
 from gleanery.jobs import drive_extraction
 from gleanery.jobs.database_loading import load_database
 from gleanery.jobs.dispatch import dispatch_drives, repost_unfinished
+from gleanery.jobs.drive_requests import serve_drive_requests
 from gleanery.jobs.extraction import run_extraction
 from gleanery.jobs.ledger import list_jobs
 from gleanery.jobs.loading import load_schema
 from gleanery.jobs.protection import protect_columns, rotate_column
+from gleanery.jobs.record_requests import serve_record_requests, staff_offers
 from gleanery.operators.keyring import Keyring
 from gleanery.plans.spec import ExtractionSpec
 from gleanery.plans.targets import staff_targets
 from gleanery.plans.transformations import OPTIONAL, Registry, standard_registry
 from gleanery.queries.index import ready_made_queries
 from gleanery.sinks.database import DatabaseLoader
+from gleanery.sinks.kafka import post_to_topic
 from gleanery.sinks.publish import publish
 from gleanery.sources.catalog import staff_catalog
 from gleanery.sources.database import Database
 from gleanery.sources.declared import declared_catalog
 from gleanery.sources.files import read_files, stream_files
+from gleanery.sources.kafka import stream_topics
+from gleanery.sources.key_store import KeyStore
 from gleanery.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from gleanery.storage import exists
 from gleanery.streaming import records
 from gleanery.streaming.monitor import monitor_jobs
-from gleanery.streaming.worker import work_off_tasks
+from gleanery.streaming.worker import work_with_retries
 
 Summary = dict[str, object]
 
@@ -41,7 +48,14 @@ def _registry(spark: SparkSession, options: Namespace) -> Registry:
     return standard_registry(read_table(spark, options.data, "country_codes") if has_countries else None, *OPTIONAL)
 
 
+def _key_store(spark: SparkSession, options: Namespace) -> KeyStore:
+    folder, master_path = options.key_store
+    return KeyStore(folder, Keyring(read_files(spark, master_path, SCHEMAS["key_catalog"]), GCM), CIPHERS[options.cipher])
+
+
 def _keyring(spark: SparkSession, options: Namespace) -> Keyring:
+    if options.key_store:
+        return _key_store(spark, options).reloaded()
     return Keyring(read_table(spark, options.data, "key_catalog"), CIPHERS[options.cipher])
 
 
@@ -61,9 +75,22 @@ def extract(spark: SparkSession, options: Namespace) -> Summary:
     else:
         catalog = staff_catalog(spark, options.data)
     done = run_extraction(spec, catalog, options.output, job_id=options.job_id, registry=_registry(spark, options))
+    if options.kafka:
+        post_to_topic(done.messages.withColumn("job_id", F.lit(done.job.job_id)), options.kafka, spec.collection)
     return done.job.status().asDict()
 
 
+def serve_requests(spark: SparkSession, options: Namespace) -> Summary:
+    """Serve all stored requests on the staff sources or on the drives."""
+    requests = read_table(spark, options.data, "extraction_jobs")
+    if options.sources == "drives":
+        done = serve_drive_requests(requests, read_table(spark, options.data, "drive_entries"), options.output)
+    else:
+        offers = staff_offers(spark, options.data)
+        done = serve_record_requests(requests, offers, options.output, _registry(spark, options))
+    return _tally(done.jobs.rows, "state")
+
+
 def jobs(spark: SparkSession, options: Namespace) -> Summary:
     """Count the extraction jobs in an output folder by their state."""
     return _tally(list_jobs(spark, options.data), "state")
@@ -96,9 +123,10 @@ def dispatch(spark: SparkSession, options: Namespace) -> Summary:
 
 
 def work(spark: SparkSession, options: Namespace) -> Summary:
-    """Work off the pending drive tasks."""
-    queue, entries = _task_queue(spark, options), read_table(spark, options.data, "drive_entries")
-    done = work_off_tasks(queue, entries, _keyring(spark, options), options.output)
+    """Work off the pending drive tasks, retrying each until it is done or given up."""
+    queue, entries = _task_queue(spark, options), partial(read_table, spark, options.data, "drive_entries")
+    patience = {"max_retries": options.retries, "pause_seconds": options.pause}
+    done = work_with_retries(queue, entries, _keyring(spark, options), options.output, **patience)
     return _tally(done.routes.log.read(), "route")
 
 
@@ -128,7 +156,10 @@ def load(spark: SparkSession, options: Namespace) -> Summary:
 
 def load_stream(spark: SparkSession, options: Namespace) -> Summary:
     """Merge the messages of one collection that have arrived since the last run into its typed table."""
-    messages = stream_table(spark, options.data, "record_messages")
+    if options.kafka:
+        messages = stream_topics(spark, options.kafka, [options.collection])
+    else:
+        messages = stream_table(spark, options.data, "record_messages")
     table, _ = records.load_stream(messages, TARGETS[options.collection], options.output)
     return {"version": table.version, "snapshot": table.compact() if options.compact else None}
 
@@ -139,6 +170,21 @@ def protect(spark: SparkSession, options: Namespace) -> Summary:
     return protect_columns(rows, options.columns, _keyring(spark, options), options.output).counts
 
 
+def seal_stream(spark: SparkSession, options: Namespace) -> Summary:
+    """Store the messages that have arrived since the last run with their bodies sealed."""
+    keyring = _keyring(spark, options)
+    sealed = records.seal_stream(stream_table(spark, options.data, "record_messages"), keyring, options.output)
+    return {"key_version": keyring.latest_version, "rows": sealed.read().count()}
+
+
+def add_key(spark: SparkSession, options: Namespace) -> Summary:
+    """Add a fresh key to a key store. A new store starts with the table key_catalog, if there is one."""
+    store = _key_store(spark, options)
+    if exists(spark, table_path(options.data, "key_catalog")):
+        store.start_with(read_table(spark, options.data, "key_catalog"))
+    return {"key_version": store.add_key()}
+
+
 def rotate(spark: SparkSession, options: Namespace) -> Summary:
     """Copy a Parquet table with a sealed column re-sealed under the latest key."""
     rows = spark.read.parquet(options.table)

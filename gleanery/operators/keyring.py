@@ -30,11 +30,20 @@ class Keyring:
 
     @cached_property
     def latest_version(self) -> int:
+        return self._find_latest_version()
+
+    def _find_latest_version(self) -> int:
         latest = self.catalog.select("key_version").orderBy(F.desc("key_version")).first()
         if latest is None:
             raise LookupError("The key catalog holds no key")
         return latest.key_version
 
+    def reloaded(self) -> "Keyring":
+        """A keyring that has looked up the catalog's latest version anew."""
+        current = Keyring(self.catalog, self.cipher)
+        current.latest_version = current._find_latest_version()
+        return current
+
     def _with_latest_key(self, rows: DataFrame, texts: Column | None = None) -> DataFrame:
         latest = self.catalog.filter(f"key_version = {self.latest_version}")
         return rows.withColumn(_LATEST_KEY, latest.select(aes_key(F.col("key_text"))).scalar())

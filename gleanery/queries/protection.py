@@ -16,6 +16,7 @@ from gleanery.plans.targets import EMPLOYEES
 from gleanery.plans.transformations import standard_registry
 from gleanery.queries.extraction import extract_staff
 from gleanery.sinks.publish import OUTPUT
+from gleanery.sources.key_store import KeyStore, random_key
 from gleanery.sources.tables import read_table, stream_table
 from gleanery.storage import fresh_folder
 from gleanery.streaming.records import protect_stream
@@ -71,13 +72,12 @@ def rotate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_key_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a key to a copy of the catalog, and show which versions the pending tasks still need.
 
-    This is a rehearsal: the copy's master key is made for the run and forgotten. To keep a new key, call
-    ``append_key`` with a master key of your own.
+    This is a rehearsal: the copy's master key is made for the run and forgotten. To keep a new key, use a
+    ``KeyStore`` with a master key of your own.
     """
-    master = Keyring(protection.random_key(spark, 1), GCM)
-    stored = protection.append_key(read_table(spark, data_dir, "key_catalog"), master, fresh_folder(spark, "keys"))
-    enlarged = Keyring(protection.open_catalog(stored.rows, master))
-    return protection.key_usage(enlarged, _pending(spark, data_dir), "sealed_context")
+    store = KeyStore(fresh_folder(spark, "keys"), master=Keyring(random_key(spark, 1), GCM))
+    store.start_with(read_table(spark, data_dir, "key_catalog")).add_key()
+    return protection.key_usage(store.reloaded(), _pending(spark, data_dir), "sealed_context")
 
 
 def seal_records(spark: SparkSession, data_dir: str) -> DataFrame:

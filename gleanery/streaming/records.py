@@ -22,6 +22,7 @@ from gleanery.session import side_by_side
 from gleanery.sinks.logs import BatchLog, StatusLog
 from gleanery.sinks.merged_table import MergedTable
 from gleanery.sinks.publish import OUTPUT
+from gleanery.sources.key_store import KeyStore
 from gleanery.storage import materialize
 from gleanery.streaming.batches import drain, run_until_idle
 
@@ -100,14 +101,14 @@ def load_stream(messages: DataFrame, target: Target, folder: str) -> tuple[Merge
     return table, quarantine
 
 
-def protect_stream(messages: DataFrame, target: Target, column: str, keyring: Keyring, folder: str) -> BatchLog:
+def protect_stream(messages: DataFrame, target: Target, column: str, keys: Keyring | KeyStore, folder: str) -> BatchLog:
     """Store every good message of a target as a typed row in which ``column`` has become ``<column>_sealed``.
 
     Those rows form the output 'protected'. The output 'rejected' has only the ``seq`` and ``reason`` of the other
     messages. The plain value is written nowhere, not even to a scratch table. The latest key is looked up at
     every start.
     """
-    current = Keyring(keyring.catalog, keyring.cipher)
+    current = keys.reloaded()
     key_version = F.expr(f"IF({GOOD}, {current.latest_version}L, NULL) AS key_version")
     sealed_name = f"{column}_sealed"
 
@@ -122,3 +123,18 @@ def protect_stream(messages: DataFrame, target: Target, column: str, keyring: Ke
     log = BatchLog(messages.sparkSession, f"{folder}/rows", ddl, split_by=OUTPUT)
     drain(queue_of(messages, target), folder, lambda batch, batch_id: log.append(protect(batch), batch_id))
     return log
+
+
+def seal_stream(messages: DataFrame, keys: Keyring | KeyStore, folder: str) -> BatchLog:
+    """Store every message with its body, unparsed, as ``sealed`` under the key that is the latest at this start.
+
+    Keys that are missing or don't open fail the job before it writes anything.
+    """
+    current = keys.reloaded()
+    log = BatchLog(messages.sparkSession, f"{folder}/rows", f"{messages.drop('body').schema.toDDL()}, sealed string")
+
+    def seal(batch: DataFrame, batch_id: int) -> None:
+        log.append(current.with_sealed(batch, sealed=F.col("body")), batch_id)
+
+    drain(messages, folder, seal)
+    return log

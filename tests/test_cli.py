@@ -4,12 +4,13 @@ import pytest
 
 from gleanery.cli import main
 from gleanery.queries.tasks import UNFINISHED_TASKS_SQL
+from tests.support import write_parquet
 
 
 @pytest.fixture
 def gleanery(spark, awkward, tmp_path, capsys):
     def run(command, *arguments, data=awkward.folder):
-        output = [] if command in ("transformations", "jobs") else ["--output", f"{tmp_path}/{command}"]
+        output = [] if command in ("transformations", "jobs", "add-key") else ["--output", f"{tmp_path}/{command}"]
         status = main([command, "--data", str(data), *output, *map(str, arguments)])
         printed = capsys.readouterr()
         return json.loads(printed.err if status else printed.out)
@@ -35,9 +36,10 @@ def test_extract(gleanery, tmp_path):
 
 def test_dispatched_tasks_are_worked_off_and_monitored(gleanery, tmp_path):
     posted = gleanery("dispatch")
-    assert gleanery("work", "--queue", tmp_path / "dispatch/pending") == {"done": posted["tasks"] - 3, "retry": 3}
+    routes = gleanery("work", "--queue", tmp_path / "dispatch/pending", "--retries", 1)
+    assert routes == {"done": posted["tasks"] - 3, "retry": 3, "failed": 3}
     states = gleanery("monitor", "--queue", tmp_path / "work/reports/batch=*", "--jobs", tmp_path / "dispatch/jobs")
-    assert sum(states.values()) == posted["jobs"] and set(states) <= {"succeeded", "running"}
+    assert sum(states.values()) == posted["jobs"] and set(states) == {"succeeded", "failed"}
 
 
 def test_a_protected_table_is_current_when_rotated(gleanery, awkward, tmp_path):
@@ -47,6 +49,13 @@ def test_a_protected_table_is_current_when_rotated(gleanery, awkward, tmp_path):
     assert gleanery("rotate", tmp_path / "protect", "ssn_sealed") == expected
 
 
+def test_a_stream_is_sealed_under_a_key_added_to_the_store(gleanery, awkward, tmp_path):
+    write_parquet(tmp_path / "master.parquet", [(1, "a master key made up for the test")], "key_catalog")
+    store = "--key-store", tmp_path / "keys", tmp_path / "master.parquet"
+    assert gleanery("add-key", *store) == {"key_version": 4}
+    assert gleanery("seal-stream", *store) == {"key_version": 4, "rows": len(awkward["record_messages"])}
+
+
 def test_a_folder_is_extracted(gleanery, tmp_path):
     (tmp_path / "tree").mkdir()
     (tmp_path / "tree" / "a.txt").write_text("text")
@@ -70,5 +79,6 @@ def test_the_other_commands(gleanery, awkward):
     assert gleanery("extract-drives", "flat", "--drive", "pictures") == {"jobs": 1, "chunks": 0}
     assert len(gleanery("load", "--minimal")["tables"]) == 4
     assert sum(gleanery("monitor").values()) == 7
+    assert gleanery("serve-requests", "drives") == {"skipped": 6}
     assert gleanery("query", "verify_counts") == {"rows": 4}
     assert {"Trim", "UpperCase", "CountryCode"} <= set(gleanery("transformations"))

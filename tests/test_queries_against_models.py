@@ -175,11 +175,16 @@ def test_metadata_documents(run):
 def test_attribute_kinds_on_the_held_out_source(run, sample):
     for tables, found in run(metadata.learn_attribute_kind):
         assert all(row["predicted"] for row in found)
+        profiles = tables["employee_profiles"]
+        objects = profiles + [address for profile in profiles for address in profile["addresses"] or [] if address]
+        kinds = ("ssn", "email", "dob", "last_name", "street", "postal_code")
+        values = {(name, each[name]) for each in objects for name in kinds if each.get(name) is not None}
+        assert_same_rows([(row["attr_name"], row["attr_value"]) for row in found], values)
         assert len(
             {(row["attr_value"], row["predicted"]) for row in found}
         ) == len({row["attr_value"] for row in found})
         if tables is sample:
-            for name in ("ssn", "email", "dob", "last_name", "street", "postal_code"):
+            for name in kinds:
                 hits = [row["predicted"] == name for row in found if row["attr_name"] == name]
                 assert sum(hits) >= 0.95 * len(hits) > 0
 
