@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.columns import using, with_costly_columns
 from gleanery.functions.crypto import CBC, Cipher, aes_key, seal, sealed_payload, sealed_version, unseal
 from gleanery.operators.lookups import with_own_entries
+from gleanery.operators.skew import join_lookup
 from gleanery.plans.transformations import Transformation
 
 # A catalog of up to so many keys is handed to every task; a larger one is joined.
@@ -87,8 +88,12 @@ class Keyring:
         The status is 'ok', 'missing' for null, 'bad_format', 'unknown_key' or 'bad_cipher'. In strict mode
         any of the last three fails the job.
         """
-        versioned = self._with_keys(rows, F.array(sealed)).withColumn("_version", sealed_version(F.col(sealed)))
-        keyed = versioned.withColumn("_key", F.try_element_at(_KEYS, "_version")).drop(_KEYS)
+        keys = self.catalog.select(F.col("key_version").alias("_version"), aes_key(F.col("key_text")).alias("_key"))
+        versioned = rows.withColumn("_version", sealed_version(F.col(sealed)))
+        if self._is_small:
+            keyed = versioned.join(F.broadcast(keys), "_version", "left")
+        else:
+            keyed = join_lookup(versioned, keys, "_version", spread_by=sealed, how="left")
         decoded = keyed.withColumn("_payload", sealed_payload(F.col(sealed)))
         opened = with_costly_columns(decoded, _text=unseal(F.col("_payload"), F.col("_key"), self.cipher))
         status = F.expr(f"""
