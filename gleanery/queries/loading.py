@@ -53,11 +53,15 @@ def _report_line_sql(target: Target) -> str:
         FROM loaded_{target.name}"""
 
 
-LOAD_REPORT_SQL = f"""
-    WITH {", ".join(f"loaded_{target.name} AS {sql.loaded_rows(target)}" for target in staff_targets())}
-    SELECT collection_name, messages, messages - good AS rejected, good - loaded AS repeated, loaded, expected,
-           loaded = expected AS verified, orphans
-    FROM ({" UNION ALL ".join(map(_report_line_sql, staff_targets()))})"""
+def load_report_sql(targets: list[Target]) -> str:
+    return f"""
+        WITH {", ".join(f"loaded_{target.name} AS {sql.loaded_rows(target)}" for target in targets)}
+        SELECT collection_name, messages, messages - good AS rejected, good - loaded AS repeated, loaded, expected,
+               loaded = expected AS verified, orphans
+        FROM ({" UNION ALL ".join(map(_report_line_sql, targets))})"""
+
+
+LOAD_REPORT_SQL = load_report_sql(staff_targets())
 
 
 def copy_pay_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def _fitted(text: str, data_type: DataType) -> str:
         return f"CASE WHEN length({text}) <= {data_type.length} THEN {text} END"
     if isinstance(data_type, DateType):
         return real_day(text)
-    shape = r"[+-]?[0-9]+(\.[0-9]{0,18})?" if isinstance(data_type, DecimalType) else "[+-]?[0-9]+"
+    shape = "[+-]?[0-9]+" + (rf"(\.[0-9]{{0,{data_type.scale}}})?" if isinstance(data_type, DecimalType) else "")
     return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS {data_type.simpleString()}) END"
 
 
