@@ -56,8 +56,10 @@ class PartEnum:
     pieces gives one signature, so one of them misses all differences. The partition depends on a size band, and a set
     is signed in each band where the larger of a pair can lie.
 
-    A set is signed with a few more parts than needed. Similar sets then share more than ``spare(size)`` signatures,
-    and so many of a set's most frequent ones can be ignored, such as those of empty parts or of boilerplate.
+    The signature of empty pieces would be shared by unrelated sets. So a set leaves those out and takes part after
+    part until its allowed differences can't spoil all the others; only if the parts run out does it need them all. It
+    even goes a little further, so that similar sets share more than ``spare(size)`` signatures. That many of a set's
+    most frequent ones, those of boilerplate, can then be ignored.
     """
 
     threshold: Fraction
@@ -75,12 +77,24 @@ class PartEnum:
     def _band_tops(self) -> np.ndarray:
         return np.unique((1.5 ** np.arange(60)).astype(np.int64))
 
-    def _parts(self, sizes: np.ndarray, band_tops: np.ndarray) -> np.ndarray:
-        """How many of a band's parts sets of these sizes are signed with."""
+    def _needed_strength(self, sizes: np.ndarray, band_tops: np.ndarray) -> np.ndarray:
+        """One more than the differences that a partner in the band can have, and enough for the spare signatures."""
         ratio = (1 - self.threshold) / (1 + self.threshold)
         partners = self._largest_partner(sizes)
         differences = (sizes + np.minimum(partners, band_tops)) * ratio.numerator // ratio.denominator
-        return differences // (self.left_out + 1) + 1 + self.spare(partners)
+        return differences + 1 + (self.left_out + 1) * self.spare(partners)
+
+    def _parts(self, band_tops: np.ndarray) -> np.ndarray:
+        """The parts of a band: what its largest sets need, and a margin for those that are nearly empty."""
+        return self._needed_strength(band_tops, band_tops) * 21 // (20 * (self.left_out + 1)) + 2
+
+    def _piece_sums(self, hashes: np.ndarray, sizes: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """For consecutive sets, a row per part with the sum of the hashes in each piece; 0 for an empty one."""
+        offsets = arrays.offsets_of(parts * self.pieces)
+        piece = (hashes >> 33).astype(np.int64) * np.repeat(parts * self.pieces, sizes) >> 31
+        sums = np.zeros(offsets[-1], np.uint64)
+        np.add.at(sums, piece + np.repeat(offsets[:-1], sizes), hashes)
+        return sums.reshape(-1, self.pieces)
 
     def sign(self, sets: Shingles) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of each set, as a ragged array. An empty set has none."""
@@ -89,20 +103,19 @@ class PartEnum:
         n_bands = (np.searchsorted(self._band_tops, self._largest_partner(sizes)) - own_band + 1) * (sizes > 0)
         row, band = np.repeat(np.arange(len(sizes)), n_bands), arrays.ranges(own_band, n_bands)
         size, top = sizes[row], self._band_tops[band]
-        signed_parts, all_parts = self._parts(size, top), self._parts(top, top)
-        part_offsets = arrays.offsets_of(all_parts)
-        hashes = sets.hashes[arrays.ranges(sets.offsets[row], size)]
-        piece = (hashes >> 33).astype(np.int64) * np.repeat(all_parts * self.pieces, size) >> 31
-        sums = np.zeros(part_offsets[-1] * self.pieces, np.uint64)
-        np.add.at(sums, piece + np.repeat(part_offsets[:-1] * self.pieces, size), hashes)
-        sums = sums.reshape(-1, self.pieces)[arrays.ranges(part_offsets[:-1], signed_parts)]
-        names = arrays.ranges(band << 40, signed_parts).astype(np.uint64) << 16
-        signatures = [
-            sum((sums[:, k] for k in subset), arrays.mix(names + number))
-            for number, subset in enumerate(combinations(range(self.pieces), self.pieces - self.left_out))
-        ]
-        offsets = arrays.offsets_of(signed_parts)[arrays.offsets_of(n_bands)] * len(signatures)
-        return np.stack(signatures, 1).ravel().view(np.int64), offsets
+        parts = self._parts(top)
+        sums = self._piece_sums(sets.hashes[arrays.ranges(sets.offsets[row], size)], size, parts)
+        subsets = combinations(range(self.pieces), self.pieces - self.left_out)
+        projections = np.stack([sum(sums[:, piece] for piece in subset) for subset in subsets], 1)
+        # A part's strength is the number of differences that it takes to spoil all its signatures that aren't empty.
+        strengths = arrays.offsets_of(np.minimum(np.count_nonzero(sums, axis=1), self.left_out + 1))
+        part_offsets = arrays.offsets_of(parts)
+        goal = strengths[part_offsets[:-1]] + self._needed_strength(size, top)
+        is_needed, runs_out = strengths[:-1] < np.repeat(goal, parts), strengths[part_offsets[1:]] < goal
+        used = is_needed[:, None] & (projections != 0) | np.repeat(runs_out, parts)[:, None]
+        names = arrays.ranges(band << 40, parts)[:, None] << 16 | np.arange(projections.shape[1])
+        signatures = projections[used] + arrays.mix(names[used].view(np.uint64))
+        return signatures.view(np.int64), arrays.offsets_of(used.sum(1))[part_offsets[arrays.offsets_of(n_bands)]]
 
 
 class Verifier:
