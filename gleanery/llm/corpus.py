@@ -15,7 +15,7 @@ _WORKSPACE_SETTINGS = {
     # Shuffle files go once the table that they fed is written, so a job needs disk for its largest step only.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # An Arrow batch is held twice outside the executor's heap, by the JVM and by Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.columns import column_named
 from gleanery.llm import arrays
 from gleanery.llm.bpe import BpeTokenizer
-from gleanery.llm.corpus import doc_id, unicode_text
+from gleanery.llm.corpus import doc_id, unicode_text, workspace
 from gleanery.llm.packing_plan import Pattern, plan_sequences
 from gleanery.operators.numbering import number_rows
-from gleanery.storage import materialize
 
 
 def cut_pieces(docs: DataFrame, tokenizer: BpeTokenizer, capacity: int, end_id: int) -> DataFrame:
@@ -58,7 +57,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     columns = [column_named(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     row = F.struct(*columns)
-    stored = materialize(pieces.select("length", F.xxhash64(row).alias("ticket"), row.alias("row")))
+    with workspace(pieces.sparkSession) as keep:
+        stored = keep(pieces.select("length", F.xxhash64(row).alias("ticket"), row.alias("row")))
     # All lengths out of range count as 0, so that the histogram has capacity + 1 rows at most.
     usable = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = dict(stored.groupBy(usable).count().collect())
