@@ -56,9 +56,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     documents and is the same in every run.
     """
     columns = [column_named(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    row = F.struct(*columns)
+    row, serial = F.struct(*columns), F.monotonically_increasing_id().alias("serial")
     with workspace(pieces.sparkSession) as keep:
-        stored = keep(pieces.select("length", F.xxhash64(row).alias("ticket"), row.alias("row")))
+        stored = keep(pieces.select("length", F.xxhash64(row).alias("ticket"), serial, row.alias("row")))
     # All lengths out of range count as 0, so that the histogram has capacity + 1 rows at most.
     usable = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = dict(stored.groupBy(usable).count().collect())
@@ -70,8 +70,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     def seat(length: pa.Array, number: pa.Array) -> pa.Array:
         return seats.find(length.to_numpy(), number.to_numpy())
 
-    numbered = number_rows(stored, ["length"], ["ticket"], "number")
-    return numbered.select("row", seat("length", "number").alias("seat")).select("row.*", "seat.*")
+    # The other columns, token ids among them, stay out of the sort and are shuffled only once.
+    numbered = number_rows(stored.drop("row"), ["length"], ["ticket", "serial"], "number")
+    seated = numbered.select("serial", seat("length", "number").alias("seat"))
+    return stored.join(seated, "serial").select("row.*", "seat.*")
 
 
 def assemble(placed: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that place every piece: exact complements of one, two and three pieces, then best fit for the rest.
 
     Exact fills can use up short pieces that best fit would have placed for free, so the rest is tried after each
-    round of them and the plan with the fewest sequences is taken.
+    size of them and the plan with the fewest sequences is taken.
     """
     stock, plans = _Stock(counts, capacity), []
     exact = list(_fill_exactly(stock, capacity, fillers=0))

@@ -136,7 +136,7 @@ _PARSERS: tuple[tuple[tuple[str, ...], Parser], ...] = (
     (("ssn", "social security"), _cued("ssn", _LABEL_END, r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}")),
     (
         ("password", "passwd", "secret", "token", "api_key", "apikey", "access_key", "secret_key"),
-        _cued("secret", _ASSIGNMENT, r"""[^\s"',;]{8,4096}+""", _is_secret),
+        _cued("secret", _ASSIGNMENT, r"""[^\s"',;]{8,}+""", _is_secret),
     ),
     (
         ("address", "lives at"),

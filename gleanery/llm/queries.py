@@ -117,16 +117,15 @@ SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_i
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id"""
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences, with a checksum of its token ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents cut into pieces that fit a training sequence, with their packed ids and a checksum of those."""
     tokenizer = bpe.BpeTokenizer.from_file("byte_bpe_50k.json")
-    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences."""
+    return packing.pack(token_pieces(_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,3 @@
-from zlib import crc32
-
 import pytest
 
 import corpus_pipeline
@@ -30,7 +28,7 @@ def test_every_stage_takes_effect_and_a_rerun_keeps_what_is_finished(spark, tmp_
     expected |= {1_000: corpus[1][1], 1_001: original, 1_003: f"{prose(9)} <EMAIL>"}
     assert_same_rows(spark.read.parquet(f"{data}/out/pii"), [(*row, len(row[1])) for row in expected.items()])
     pieces = expected_pieces(expected.items(), load_tokenizer("byte_bpe_50k.json")[1], 1024)
-    assert_same_rows([list(row.values())[:5] for row in placed], [(*piece, crc32(ids)) for *piece, ids in pieces])
+    assert_same_rows([list(row.values())[:5] for row in placed], pieces)
     sequences_of(placed, 1024)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
