@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.exact_copies import drop_copies
 from gleanery.llm.jaccard_join import JaccardJoin
+from gleanery.llm.packing import pack
 from gleanery.llm.personal_data import redact
 from gleanery.llm.quality_rules import QualityRules
-from gleanery.llm.queries import packing_layout, quality_labels
+from gleanery.llm.queries import SEQUENCE_TOKENS, quality_labels, token_pieces
 from gleanery.session import build_session
 from gleanery.sources.tables import table_path
 from gleanery.storage import exists, fresh_folder, scratch_scope, staged
@@ -46,8 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A null text is one piece of just the end token."""
-    return packing_layout(docs)
+    """Cut each row into pieces of token ids, each with its place in a sequence. A null text is just the end token."""
+    return pack(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
