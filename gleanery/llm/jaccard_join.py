@@ -30,8 +30,8 @@ from gleanery.operators.sieve import Sieve
 from gleanery.operators.skew import join_groups, join_lookup
 from gleanery.storage import materialize
 
-# A small set weighs as much as this many shingles, which bounds the number of sets in a block.
-_LEAST_WEIGHT = 200
+# However small its sets are, a block holds about so many at most.
+_SETS_PER_BLOCK = 512
 
 _Search = Callable[[Verifier, np.ndarray], Iterator[tuple[int, int]]]
 
@@ -140,8 +140,8 @@ class JaccardJoin:
 
     def _sized(self, members: DataFrame, key: str) -> DataFrame:
         """Per key: its members (size) and the blocks that they fill."""
-        weight = F.sum(F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(self.block_shingles)))
-        blocks = F.ceil(weight / self.block_shingles).alias("blocks")
+        share = F.least(F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / _SETS_PER_BLOCK)), F.lit(1))
+        blocks = F.ceil(F.sum(share)).alias("blocks")
         return materialize(members.groupBy(key).agg(F.count("*").alias("size"), blocks))
 
     def _verify(self, tiles: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
