@@ -18,8 +18,6 @@ from gleanery.llm import arrays
 from gleanery.llm.corpus import agreed_labels, doc_id, draw, unicode_text, workspace
 from gleanery.storage import materialize
 
-_BLOCK_BYTES = 2**21
-
 
 @dataclass(frozen=True)
 class Subwords:
@@ -147,7 +145,7 @@ class QualityClassifier:
         subwords, margins, bias = self.subwords, self.embeddings @ (self.weights @ contrast), self.biases @ contrast
 
         def score_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in arrays.blocks(batches, "text", _BLOCK_BYTES):
+            for block in arrays.blocks(batches, "text"):
                 margin = subwords.means(block["text"], margins) + bias
                 yield pa.record_batch({"doc_id": block["doc_id"], "score": np.exp(-np.logaddexp(0, -margin))})
 
@@ -162,8 +160,9 @@ def _examples(
     def count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, "text"):
             buckets, shares = zip(*subwords.bags(block["text"]))
-            bags = {"size": np.array(list(map(len, buckets))), "buckets": list(buckets), "shares": list(shares)}
-            yield pa.record_batch({"ticket": block["ticket"], "label": block["label"]} | bags)
+            sizes = np.array(list(map(len, buckets)))
+            bags = {"buckets": [each.tobytes() for each in buckets], "shares": [each.tobytes() for each in shares]}
+            yield pa.record_batch({"ticket": block["ticket"], "label": block["label"], "size": sizes} | bags)
 
     with workspace(docs.sparkSession):
         present = materialize(agreed_labels(labels).join(docs.select(doc_id()).distinct(), "doc_id"))
@@ -171,7 +170,7 @@ def _examples(
         texts = docs.select(doc_id(), unicode_text()).join(F.broadcast(chosen), "doc_id").distinct()
         counted = materialize(
             texts.withColumn("ticket", F.xxhash64("doc_id", "text")).mapInArrow(
-                count_all, "ticket bigint, label int, size bigint, buckets array<int>, shares array<float>"
+                count_all, "ticket bigint, label int, size bigint, buckets binary, shares binary"
             )
         )
         sizes = counted.select("ticket", "size").orderBy("ticket").limit(training.max_examples).toArrow()
@@ -179,7 +178,8 @@ def _examples(
         if not len(fitting):
             return []
         sample = counted.where(F.col("ticket") <= int(fitting[-1])).toArrow()
+    rows = sorted(zip(*sample.columns), key=lambda row: row[0].as_py())
     return [
-        (sample["label"][row].as_py(), sample["buckets"][row].values.to_numpy(), sample["shares"][row].values.to_numpy())
-        for row in np.argsort(sample["ticket"].to_numpy()).tolist()
+        (label.as_py(), np.frombuffer(buckets.as_buffer(), np.int32), np.frombuffer(shares.as_buffer(), np.float32))
+        for _, label, _, buckets, shares in rows
     ]
