@@ -52,10 +52,16 @@ class Subwords:
         return hashes, self._bucket(grams[fits]), arrays.offsets_of(counts)
 
     def of_pairs(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each word of some texts, given by its hash, the bucket of it and the next word of its text."""
+        """For each word of some texts, given by its hash, the bucket of it and the next word of its text.
+
+        All pairs that a text has had before share bucket 0; a bag of features couldn't show repetition otherwise.
+        """
         following = np.roll(hashes, -1)
         following[offsets[offsets > 0] - 1] = 0
-        return self._bucket(arrays.mix(hashes) + following)
+        pairs = arrays.mix(hashes) + following
+        numbers = arrays.dense(pairs ^ arrays.owners(offsets).view(np.uint64))
+        is_new = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+        return self._bucket(pairs) * is_new
 
     def bags(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text: its distinct buckets, and the share of its features in each."""

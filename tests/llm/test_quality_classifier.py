@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from gleanery.llm.quality_classifier import QualityClassifier, Subwords, Training
-from tests.llm.corpora import documents, label_table, labelled_corpus, odd_rows, with_clashing_columns
+from tests.llm.corpora import documents, label_table, labelled_corpus, odd_rows, with_clashing_columns, words
 from tests.support import assert_same_rows, dicts
 
 CORPUS = labelled_corpus(400)
@@ -26,6 +26,16 @@ def test_held_out_documents_are_told_apart(classifier, docs):
     assert sum((scores[doc_id] >= 0.5) == label for doc_id, _, label in CORPUS[200:]) >= 198
 
 
+def test_repetition_is_recognized_in_words_that_were_never_seen(spark):
+    def text(doc_id):
+        drawn = words(doc_id, 60, vocabulary=10**9)
+        return " ".join(drawn if doc_id % 4 else drawn[:6] * 10)
+
+    docs, labels = documents(spark, map(text, range(200))), [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(200)]
+    scores = QualityClassifier.train(docs, label_table(spark, labels[:120]), training=BRIEF).score(docs)
+    assert_same_rows(scores.selectExpr("doc_id", "int(score >= 0.5)"), labels)
+
+
 def test_a_score_is_the_softmax_of_the_averaged_embeddings(spark, classifier):
     texts = [CORPUS[7][1], "a", "", CORPUS[8][1][:90] + CORPUS[7][1][:60]]
     expected = []
