@@ -24,6 +24,11 @@ def _lines() -> Column:
     return F.split("text", _LINE_BREAK)
 
 
+def _between(lines: Column, first: Column, stop: Column) -> Column:
+    """``lines[first:stop]``. Within a lambda, ``slice`` would copy all of the lines on each call."""
+    return F.when(first < stop, F.transform(F.sequence(first, stop - 1), lambda k: lines[k])).otherwise(F.array())
+
+
 def _rolling_hash(hashes: Column, last: Column, window: int) -> Column:
     """The cyclic polynomial hash of the ``window`` line hashes that end at index ``last``."""
 
@@ -41,7 +46,7 @@ def _ends_chunk(rolling: Column, last: Column, min_lines: int) -> Column:
 
 
 def line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """The chunks of all documents: document, first_line (from 0), n_lines, chunk_hash and chunk.
+    """The chunks of all documents: document, first_line (from 0), n_lines, chunk and chunk_hash.
 
     Chunks have ``min_lines`` lines at least and about twice as many on average. A shorter document has none.
     """
@@ -55,20 +60,13 @@ def line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFra
         F.sequence(F.lit(0), F.size("hashes")),
         lambda edge: (edge == 0) | (edge == F.size("hashes")) | _ends_chunk(F.col("rolling"), edge - 1, min_lines),
     )
-    spans = using(
-        edges,
-        lambda edge: F.transform(
-            F.slice(edge, 2, F.size(edge) - 1),
-            lambda stop, k: F.struct(edge[k].alias("first_line"), (stop - edge[k]).alias("n_lines")),
-        ),
-    )
-    return rows.select("document", "lines", "hashes", F.inline(spans)).selectExpr(
-        "document",
-        "first_line",
-        "n_lines",
-        "xxhash64(slice(hashes, first_line + 1, n_lines)) AS chunk_hash",
-        "array_join(slice(lines, first_line + 1, n_lines), '\n') AS chunk",
-    )
+
+    def chunk(first: Column, stop: Column) -> Column:
+        text = F.array_join(_between(F.col("lines"), first, stop), "\n")
+        return F.struct(first.alias("first_line"), (stop - first).alias("n_lines"), text.alias("chunk"))
+
+    chunks = using(edges, lambda at: F.transform(F.slice(at, 2, F.size(at) - 1), lambda stop, k: chunk(at[k], stop)))
+    return rows.select("document", F.inline(chunks)).withColumn("chunk_hash", F.xxhash64("chunk"))
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2, keep_first: bool = True) -> DataFrame:
@@ -105,7 +103,7 @@ def _without(cuts: Column) -> Column:
     def gap(lines: Column, k: Column) -> Column:
         before, after = F.get(cuts, k - 1), F.get(cuts, k)
         start = F.coalesce(before.first_line + before.n_lines, F.lit(0))
-        return F.slice(lines, start + 1, F.coalesce(after.first_line, F.size(lines)) - start)
+        return _between(lines, start, F.coalesce(after.first_line, F.size(lines)))
 
     gaps = using(_lines(), lambda lines: F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda k: gap(lines, k)))
     return F.array_join(F.flatten(gaps), "\n")

@@ -79,5 +79,11 @@ def test_bytes_decide_where_hashes_collide(spark, monkeypatch):
     assert_same_rows(remove_repeated_chunks(documents(spark, rows)), expected_rows(rows))
 
 
+def test_texts_of_very_many_lines(spark):
+    lines = "\n".join(map(str, range(200_000)))
+    rows = [(0, lines), (1, f"first\n{lines}")]
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)), expected_rows(rows))
+
+
 def test_no_documents(spark):
     assert dicts(remove_repeated_chunks(documents(spark, []))) == []
