@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,10 @@ class Merges:
         self._ranks = np.array([*ranks.values(), self._unranked], np.int32)
         self._results = np.array([vocabulary[left + right] for left, right in pairs], np.int64)
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._ranks[self._pairs.get_indexer(left << 32 | right)]
 
@@ -73,8 +78,8 @@ class Merges:
             return parts[left] << 32 | parts[after[left]] if 0 <= left and after[left] < end else _DELETED
 
         def offer(left: int) -> None:
-            if (pair := pair_at(left)) in self._pairs:
-                heapq.heappush(queue, (self._ranks.item(self._pairs.get_loc(pair)), left, pair))
+            if (pair := pair_at(left)) in self._rank_of_pair:
+                heapq.heappush(queue, (self._rank_of_pair[pair], left, pair))
 
         for left in range(end):
             offer(left)
