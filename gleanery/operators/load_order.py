@@ -1,6 +1,6 @@
 """The order in which the collections of each source can be loaded, from their foreign keys.
 
-A collection's level is the length of its longest chain of dependencies, and no chain leaves its source. Each round
+A collection's level is the length of its longest chain of dependencies, and no chain leaves its source. Each pass
 sorts a source by the levels known so far and cuts it into blocks of bounded size. Within its block, a task finds the
 dependency through which each collection leads furthest; the chosen chains are then measured across blocks by pointer
 jumping. Levels only rise, and a source is settled once no chain leaves its block or no level rises.
@@ -72,7 +72,7 @@ def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([list(column) for column in zip(*rows)], _CHOICES)
 
 
-def _round(levels: DataFrame, references: DataFrame, block_size: int) -> DataFrame:
+def _choices(levels: DataFrame, references: DataFrame, block_size: int) -> DataFrame:
     offered = join_lookup(references, levels.toDF("source_id", "parent", "level"), ["source_id", "parent"], "node")
     needs = offered.groupBy(_COLLECTION).agg(F.collect_list(F.struct("parent", "level")).alias("needs"))
     placed = number_rows(levels, ["source_id"], ["level", "node"], "place").join(needs, _COLLECTION, "left")
@@ -90,7 +90,7 @@ def load_levels(columns: DataFrame, block_size: int = COLLECTIONS_PER_BLOCK) ->
     declared = materialize(declared.distinct())
     levels, settled = declared.select(_COLLECTION).distinct().withColumn("level", F.lit(0)), []
     while True:
-        choices = _round(levels, declared.filter("parent != node"), block_size)
+        choices = _choices(levels, declared.filter("parent != node"), block_size)
         sources = choices.groupBy("source_id").agg(F.expr("bool_or(rose) AND bool_or(leaves_block) AS is_open"))
         sources, seen = materialize_measured(sources, open=F.count_if("is_open"))
         choices = join_lookup(choices, sources, "source_id", "node")

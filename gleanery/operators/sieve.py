@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.columns import column_named, unused_name
 
-# Bounds the broadcast: at most this many rows of two longs, however many keys there are.
+# Bounds the broadcast: at most so many rows of two longs, however many keys there are. A word serves about eight keys
+# well, so a cluster with memory to spare for more should raise the setting.
 WORDS = 2**19
+WORDS_SETTING = "spark.gleanery.sieve.words"
 
 
 class Sieve:
@@ -18,13 +20,17 @@ class Sieve:
 
     def __init__(self, rows: DataFrame, key: Column | str):
         hashed = rows.select(F.xxhash64(key).alias("hash"))
-        self._words = hashed.groupBy(_word("hash")).agg(F.bit_or(_bits("hash")))
+        self._size = int(rows.sparkSession.conf.get(WORDS_SETTING, str(WORDS)))
+        self._words = hashed.groupBy(self._word("hash")).agg(F.bit_or(_bits("hash")))
+
+    def _word(self, hashed: str) -> Column:
+        return F.pmod(F.col(hashed), F.lit(self._size))
 
     def mark(self, rows: DataFrame, key: Column | str, name: str) -> DataFrame:
         """Add the column ``name``: whether the row's key may be one of the values."""
         hashed, word, bits = (unused_name(f"{name}_{part}", rows) for part in ("hash", "word", "bits"))
         words = F.broadcast(self._words.toDF(word, bits))
-        probed = rows.withColumn(hashed, F.xxhash64(key)).join(words, _word(hashed) == F.col(word), "left")
+        probed = rows.withColumn(hashed, F.xxhash64(key)).join(words, self._word(hashed) == F.col(word), "left")
         all_set = F.col(bits).bitwiseAND(_bits(hashed)).eqNullSafe(_bits(hashed))
         return probed.withColumn(name, all_set).drop(hashed, word, bits)
 
@@ -39,10 +45,6 @@ class Sieve:
         return self.split(rows, key)[0]
 
 
-def _word(hashed: str) -> Column:
-    return F.pmod(F.col(hashed), F.lit(WORDS))
-
-
 def _bits(hashed: str) -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
 

@@ -123,6 +123,7 @@ def stream_forward_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return forwarded.select("job_id", "body")
 
 
+# The result for a backlog that is worked off within the hour; a copy that comes later than that is forwarded again.
 FORWARDED_MESSAGES_SQL = "SELECT DISTINCT job_id, body FROM record_messages"
 
 

@@ -166,7 +166,7 @@ def work_with_retries(
 ) -> WorkerOutput:
     """``work_off_tasks``, taking its own retries back in until every task is done or given up.
 
-    The entries are loaded anew before each round of attempts, so a file that has turned up meanwhile is delivered.
+    The entries are loaded anew before each wave of attempts, so a file that has turned up meanwhile is delivered.
     """
     spark = log.sparkSession
     retries = Routes.in_folder(spark, folder).path("retry")
