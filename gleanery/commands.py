@@ -50,7 +50,8 @@ def _registry(spark: SparkSession, options: Namespace) -> Registry:
 
 def _key_store(spark: SparkSession, options: Namespace) -> KeyStore:
     folder, master_path = options.key_store
-    return KeyStore(folder, Keyring(read_files(spark, master_path, SCHEMAS["key_catalog"]), GCM), CIPHERS[options.cipher])
+    master = Keyring(read_files(spark, master_path, SCHEMAS["key_catalog"]), GCM)
+    return KeyStore(folder, master, CIPHERS[options.cipher])
 
 
 def _keyring(spark: SparkSession, options: Namespace) -> Keyring:

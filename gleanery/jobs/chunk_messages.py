@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gleanery.functions.columns import with_costly_columns
 from gleanery.functions.json_messages import json_member, json_object, to_message
 from gleanery.jobs.ledger import Job
-from gleanery.operators.drives import FILE_COLUMNS
 from gleanery.operators.file_text import number_chunks
 from gleanery.plans.spec import INVALID_SPEC, UNKNOWN_COLUMN, SpecProblem
 from gleanery.sinks.publish import OUTPUT, Published, publish

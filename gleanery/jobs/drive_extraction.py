@@ -67,9 +67,8 @@ def _announce(drives: Drives, run: Job, request: object) -> Published:
 
 
 def _job_records(announced: Published, delivered: Published) -> DataFrame:
-    written = delivered.rows.groupBy("source_id").agg(
-        F.count_if(F.col(OUTPUT) == "messages").alias("chunks"), F.count_if(F.col(OUTPUT) == "failures").alias("failures")
-    )
+    chunks, failures = (F.count_if(F.col(OUTPUT) == output) for output in ("messages", "failures"))
+    written = delivered.rows.groupBy("source_id").agg(chunks.alias("chunks"), failures.alias("failures"))
     counted = announced.rows.join(written, "source_id", "left").fillna(0)
     return counted.selectExpr("job_id", "source_id", "'succeeded' AS state", "files", "tasks", "chunks", "failures")
 

@@ -1,7 +1,7 @@
 """The files below a folder, listed and read by the executors.
 
 Spark's own file sources keep their whole index on one machine, take the folder's name for a pattern, and pass over
-empty files and names that start with '.' or '_'. So the tasks use Arrow's file systems: local or mounted, HDFS, S3, GCS.
+empty files and names that start with '.' or '_'. So the tasks use Arrow's file systems: mounted, HDFS, S3 or GCS.
 """
 
 import re

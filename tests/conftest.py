@@ -1,4 +1,5 @@
 import os
+import threading
 import uuid
 from pathlib import Path
 
@@ -90,3 +91,20 @@ def written_plans(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "__init__", record)
     return plans
+
+
+@pytest.fixture
+def losing_shuffles(spark, many_partitions):
+    """Make Spark forget all shuffle output twice a second, so that it has to compute stages again."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose():
+        while not finished.wait(0.5):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

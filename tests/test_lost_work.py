@@ -1,30 +1,11 @@
 """Results and verified counts stay exact when finished work is lost, as it is with every lost executor."""
 
-import threading
-
 import pytest
 
 from gleanery.queries import documents, loading
 from tests.support import assert_same_rows
 
 
-@pytest.fixture
-def losing_shuffles(spark, many_partitions):
-    """Make Spark forget all shuffle output twice a second, so that it has to compute stages again."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def lose():
-        while not finished.wait(0.5):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -16,11 +16,12 @@ def skewed(spark):
 
 @pytest.mark.parametrize("hot_keys", [1, 100])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_joins_give_the_rows_of_a_plain_one_in_even_partitions(many_partitions, monkeypatch, skewed, how, hot_keys):
+def test_salted_joins_are_plain_joins_in_even_partitions(many_partitions, monkeypatch, skewed, how, hot_keys):
     monkeypatch.setattr(skew, "HOT_KEYS", hot_keys)
     groups = skewed.groupBy("key").count().where("key < 25000")
     expected = dicts(skewed.join(groups, "key", how))
-    for joined in (join_groups(skewed, groups, "key", "count", "id", how), join_lookup(skewed, groups, "key", "id", how)):
+    by_sizes = join_groups(skewed, groups, "key", "count", "id", how)
+    for joined in (by_sizes, join_lookup(skewed, groups, "key", "id", how)):
         assert_same_rows(joined, expected)
         assert max(row["count"] for row in dicts(joined.groupBy(F.spark_partition_id()).count())) < 9_000
 

@@ -12,8 +12,19 @@ from gleanery.sources.tables import read_table
 from tests import models
 from tests.support import assert_same_rows, frame, results
 
-MEMBERS = {"Path": "filePath", "Type": "fileType", "Size": "fileSize", "ChunkNumber": "chunkNumber", "Content": "fileContent"}
-TABLES = {"Employees": "employees", "Addresses": "addresses", "EmployeeToAddress": "employee_addresses", "PayChecks": "pay_checks"}
+MEMBERS = {
+    "Path": "filePath",
+    "Type": "fileType",
+    "Size": "fileSize",
+    "ChunkNumber": "chunkNumber",
+    "Content": "fileContent",
+}
+TABLES = {
+    "Employees": "employees",
+    "Addresses": "addresses",
+    "EmployeeToAddress": "employee_addresses",
+    "PayChecks": "pay_checks",
+}
 
 
 def attr(name, *functions, children=None):
@@ -53,8 +64,8 @@ def record_messages(tables, job):
     elif named == ("hr-nested", "Employees"):
         objects = sorted(tables["employee_profiles"], key=lambda row: row["id"])
     elif named in (("hr", "PhoneNumbers"), ("hr-nested", "Contacts")):
-        queue = sorted((row["seq"], row["body"]) for row in tables["record_messages"] if row["collection_name"] == named[1])
-        objects = [body for _, text in queue if isinstance(body := models.parse_json(text), dict)]
+        queue = [(row["seq"], row["body"]) for row in tables["record_messages"] if row["collection_name"] == named[1]]
+        objects = [body for _, text in sorted(queue) if isinstance(body := models.parse_json(text), dict)]
     else:
         return None
     if not attrs or job["job_scope"] not in ("all", "sample"):

@@ -174,7 +174,8 @@ def test_type_names(spark):
 
 def test_phone_shapes(spark):
     # The numbers are made up.
-    others = ["012-555-0100", "212-055-0100", "(212)555-0100", "+2-212-555-0100", "555-0100\n", "555-010", "５55-0100", ""]
+    others = ["012-555-0100", "212-055-0100", "(212)555-0100", "+2-212-555-0100"]
+    others += ["555-0100\n", "555-010", "５55-0100", ""]
     known = {"212-555-0100": "dashed", "(212) 555-0100": "parenthesized", "1-212-555-0100": "one_prefix"}
     known |= {"+1-212-555-0100": "plus_prefix", "555-0100": "local", None: "missing"}
     assert_maps(spark, phone_shape, known | dict.fromkeys(others, "other"))

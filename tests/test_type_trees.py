@@ -61,10 +61,11 @@ def test_names_that_look_like_paths_unions_and_great_depth(spark):
 
 
 def test_a_declared_recursive_type_is_named_and_referred_to():
-    folder = StructType().add("name", StringType()).add("below", ArrayType(VariantType()), metadata={REFERENCE: "Folder"})
-    schema = StructType().add("root", VariantType(), metadata={REFERENCE: "Folder"})
-    found, reference = json.loads(declared_document("Drives", schema, {"Folder": folder})), {"reference": "Folder"}
-    assert found["type"]["entryType"]["attributes"] == [{"name": "root", "type": {"kind": "reference", **reference}}]
+    names_folder, reference = {REFERENCE: "Folder"}, {"kind": "reference", "reference": "Folder"}
+    folder = StructType().add("name", StringType()).add("below", ArrayType(VariantType()), metadata=names_folder)
+    schema = StructType().add("root", VariantType(), metadata=names_folder)
+    found = json.loads(declared_document("Drives", schema, {"Folder": folder}))
+    assert found["type"]["entryType"]["attributes"] == [{"name": "root", "type": reference}]
     (declared,) = found["types"]
     assert declared["name"] == "Folder"
-    assert declared["type"]["attributes"][1]["type"] == {"kind": "list", "entryType": {"kind": "reference", **reference}}
+    assert declared["type"]["attributes"][1]["type"] == {"kind": "list", "entryType": reference}
