@@ -83,11 +83,8 @@ def format_conversations(
     steps = parts.select("conversation", "part", transfer("messages.role").alias("costs"))
     bordered = parts.join(_border_states(steps, automaton, part_size), ["conversation", "part"])
     schema = StructType.fromDDL(_RENDERED)
-    return (
-        _whole(_parts(short.withColumn("part", F.lit(0))))
-        .unionByName(bordered)
-        .mapInArrow(partial(_render_all, template=template, automaton=automaton, schema=to_arrow_schema(schema)), schema)
-    )
+    render = partial(_render_all, template=template, automaton=automaton, schema=to_arrow_schema(schema))
+    return _whole(_parts(short.withColumn("part", F.lit(0)))).unionByName(bordered).mapInArrow(render, schema)
 
 
 def _parts(rows: DataFrame) -> DataFrame:
@@ -105,7 +102,8 @@ def _border_states(steps: DataFrame, automaton: TurnAutomaton, fan_in: int) -> D
 
     @F.arrow_udf("array<double>")
     def folded(costs: pa.Array) -> pa.Array:
-        return pa.array([chain(np.reshape(group, shape)).ravel() for group in costs.to_pylist()], pa.list_(pa.float64()))
+        products = [chain(np.reshape(group, shape)).ravel() for group in costs.to_pylist()]
+        return pa.array(products, pa.list_(pa.float64()))
 
     @F.arrow_udf("array<int>")
     def states(costs: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:

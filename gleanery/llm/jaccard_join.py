@@ -104,7 +104,7 @@ class JaccardJoin:
             return keep(links.select(ordered[0].alias("left_id"), ordered[1].alias("right_id")))
 
     def _labelled_texts(self, docs: DataFrame) -> DataFrame:
-        """For each distinct text: digest, text_hash, copies, n_shingles and its component with that one's id and size."""
+        """For each distinct text: digest, text_hash, copies, n_shingles, and its component with id and size."""
         with workspace(docs.sparkSession) as keep:
             nodes, texts, members = self._candidates(docs)
             cells = self._sized(members, "cell")
@@ -134,7 +134,8 @@ class JaccardJoin:
             signed = materialize(signed.withColumn("node", F.monotonically_increasing_id()))
             members = keep(_cells(_telling_signatures(signed)))
             nodes = keep(signed.drop("signatures", "spare"))
-            wanted = materialize(nodes.select("node", "digest", "text_hash").join(members.select("node").distinct(), "node"))
+            in_cells = members.select("node").distinct()
+            wanted = materialize(nodes.select("node", "digest", "text_hash").join(in_cells, "node"))
             fetched = Sieve(wanted, "text_hash").passing(texts, "text_hash").join(wanted, "digest")
             return nodes, keep(fetched.select("node", "text")), members
 
@@ -164,7 +165,8 @@ class JaccardJoin:
         )
         members = materialize(join_groups(members, materialize(cells.where("is_mixed")), "cell", "size", "node"))
         # Texts that merely share a long passage stop here: too few of their shingles occur in other components.
-        suspects = texts.join(members.select("node", "component").distinct(), "node")
+        components = members.select("node", "component").distinct()
+        suspects = Sieve(members, "node").passing(texts, "node").join(components, "node")
         shingles = materialize(
             suspects.mapInArrow(partial(_shingle_rows, width=self.width), "node bigint, component bigint, hash bigint")
         )
@@ -191,7 +193,7 @@ class JaccardJoin:
             "if(is_core, outer_blocks, 0) AS first_block",
             "if(is_core, outer_blocks, all_blocks) AS partners",
         )
-        paired = placed.select("*", (F.col("first_block") + _block()).alias("own"), _each_block("partners").alias("far"))
+        paired = placed.withColumn("own", F.col("first_block") + _block()).withColumn("far", _each_block("partners"))
         return paired.selectExpr("xxhash64(cell, least(own, far), greatest(own, far)) AS tile", "node")
 
 

@@ -30,6 +30,7 @@ _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){0,3}")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]+[0-9]")
 _AUTHORITY = re.compile(r"(?P<login>[^\s/:@\[]++:[^\s/@]++)(?=@)|\[(?P<ipv6>[0-9A-Fa-f:.]{2,45})\]")
+_STREET_TYPE = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way|Boulevard)"
 # What may stand between a cue and its value, as in 'account no.: 1' and '"token": "a"'.
 _LABEL_END = r"(?i:[ _]?(?:number|no\.?))?(?: ?[:=#] ?| )"
 _ASSIGNMENT = r"""["']? ?[:=] ?["']?"""
@@ -140,11 +141,7 @@ _PARSERS: tuple[tuple[tuple[str, ...], Parser], ...] = (
     ),
     (
         ("address", "lives at"),
-        _cued(
-            "address",
-            _LABEL_END,
-            r"[0-9]{1,6}(?: [A-Z0-9][A-Za-z0-9'.]{0,30}){1,4} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way|Boulevard)",
-        ),
+        _cued("address", _LABEL_END, r"[0-9]{1,6}(?: [A-Z0-9][A-Za-z0-9'.]{0,30}){1,4} " + _STREET_TYPE),
     ),
 )
 

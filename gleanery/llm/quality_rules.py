@@ -73,14 +73,13 @@ class QualityRules:
         base_failed = (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
         with workspace(docs.sparkSession) as keep:
             counted = materialize(text_statistics(docs).withColumn("base_failed", base_failed))
-            distinct = materialize(counted.where("NOT base_failed").select("document.text_hash", *STATISTICS).distinct())
-            sample = draw(distinct, "text_hash", self.trees * self.tree_size, self.seed)
+            distinct = counted.where("NOT base_failed").select("document.text_hash", *STATISTICS).distinct()
+            sample = draw(materialize(distinct), "text_hash", self.trees * self.tree_size, self.seed)
             points = sample.select(*(_features(family).alias(family) for family in FAMILIES)).toArrow()
             scores = {f"{family}_score": self._anomaly(family, points[family].combine_chunks()) for family in FAMILIES}
             scored = keep(counted.withColumns(scores))
-            labelled = materialize(
-                scored.where("NOT base_failed").select("document.*", *scores).distinct().join(agreed_labels(labels), "doc_id")
-            )
+            judged = scored.where("NOT base_failed").select("document.*", *scores).distinct()
+            labelled = materialize(judged.join(agreed_labels(labels), "doc_id"))
             passes = [_step(score) <= self._calibrate(labelled, score) for score in scores]
         return scored.withColumn("kept", reduce(lambda both, one: both & one, passes, ~F.col("base_failed")))
 

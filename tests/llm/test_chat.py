@@ -20,10 +20,10 @@ def initials(roles):
 
 
 LEGAL_ORDERS = [
-    f"{opening}ua" + "".join(rounds)
+    f"{opening}ua" + "".join(exchanges)
     for opening in ("", "s")
     for count in range(5)
-    for rounds in product(("ua", "ta"), repeat=count)
+    for exchanges in product(("ua", "ta"), repeat=count)
 ]
 
 

@@ -42,7 +42,7 @@ def base_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-FRAGMENTS = [*"@+.- ()a_é😀\n٣", "0", "1", "25", "256", "007", "1.2.", "a@b.c", "4111 1111", "41111111", "+1 555", "0000000"]
+FRAGMENTS = [*"@+.- ()a_é😀\n٣01", "25", "256", "007", "1.2.", "a@b.c", "4111 1111", "41111111", "+1 555", "0000000"]
 
 
 @settings(deadline=None, max_examples=1_500)

@@ -18,9 +18,9 @@ def write_corpus(folder, rows, labels):
 
 def test_every_stage_takes_effect_and_a_rerun_keeps_what_is_finished(spark, tmp_path, monkeypatch, load_tokenizer):
     corpus, original = labelled_corpus(300), prose("original", 140)
+    rows = [*(row[:2] for row in corpus), (1_000, corpus[1][1]), (1_001, original), (1_002, original + " more")]
     # The e-mail address is made up.
-    planted = [(1_000, corpus[1][1]), (1_001, original), (1_002, original + " more"), (1_003, f"{prose(9)} jo@a.example")]
-    rows = [*(row[:2] for row in corpus), *planted, (1_004, None), (1_005, "too short")]
+    rows += [(1_003, f"{prose(9)} jo@a.example"), (1_004, None), (1_005, "too short")]
     data = write_corpus(tmp_path, rows, [(doc_id, label) for doc_id, _, label in corpus])
     placed = dicts(corpus_pipeline.run(spark, data, f"{data}/out"))
 

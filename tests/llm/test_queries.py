@@ -85,7 +85,8 @@ def test_formatted_chats(spark, sample):
 
 
 def test_packed_pieces(spark, sample, texts, load_tokenizer):
-    columns = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    columns = """doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint,
+        offset bigint"""
     library = load_tokenizer("byte_bpe_50k.json")[1]
     found = report(spark, sample, queries.packed_pieces, columns)
     expected = [(*piece, crc32(ids)) for *piece, ids in expected_pieces(texts, library, 1024)]
@@ -112,3 +113,10 @@ def test_quality_verdicts(spark, sample, texts, labels):
     assert not any(row["kept"] for row in found if row["base_failed"])
     hits = [row["kept"] == labels[row["doc_id"]] for row in found if not row["base_failed"] and row["doc_id"] in labels]
     assert sum(hits) >= 0.98 * len(hits)
+
+
+@pytest.mark.parametrize("query", [queries.repeated_spans, queries.similar_documents, queries.packed_pieces])
+def test_lost_shuffle_output_changes_no_result(spark, sample, load_tokenizer, request, query):
+    undisturbed = dicts(query(spark, sample.folder))
+    request.getfixturevalue("losing_shuffles")
+    assert_same_rows(query(spark, sample.folder), undisturbed)
