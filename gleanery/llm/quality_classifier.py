@@ -183,9 +183,5 @@ def _examples(
         fitting = sizes["ticket"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= training.max_features]
         if not len(fitting):
             return []
-        sample = counted.where(F.col("ticket") <= int(fitting[-1])).toArrow()
-    rows = sorted(zip(*sample.columns), key=lambda row: row[0].as_py())
-    return [
-        (label.as_py(), np.frombuffer(buckets.as_buffer(), np.int32), np.frombuffer(shares.as_buffer(), np.float32))
-        for _, label, _, buckets, shares in rows
-    ]
+        sample = sorted(counted.where(F.col("ticket") <= int(fitting[-1])).toLocalIterator())
+    return [(row.label, np.frombuffer(row.buckets, np.int32), np.frombuffer(row.shares, np.float32)) for row in sample]
