@@ -164,7 +164,6 @@ class JaccardJoin:
             F.count("*").alias("size"), F.min(F.expr("if(node = cell, component, NULL)")).alias("core"), _is_mixed()
         )
         members = materialize(join_groups(members, materialize(cells.where("is_mixed")), "cell", "size", "node"))
-        # Texts that merely share a long passage stop here: too few of their shingles occur in other components.
         components = members.select("node", "component").distinct()
         suspects = Sieve(members, "node").passing(texts, "node").join(components, "node")
         shingles = materialize(
@@ -172,10 +171,17 @@ class JaccardJoin:
         )
         shared = materialize(shingles.groupBy("hash").agg(F.count("*").alias("size"), _is_mixed()).where("is_mixed"))
         overlaps = join_groups(shingles, shared, "hash", "size", spread_by="node").groupBy("node").count()
-        is_viable = F.col("count") * self._fraction.denominator >= F.col("n_shingles") * self._fraction.numerator
-        viable = members.join(overlaps, "node").where(is_viable)
+        # Texts that merely share a long passage stop at the first bound, and copies with too many edits at the second.
+        viable = materialize(members.join(overlaps, "node").where(self._may_link(F.lit(0))).drop("size"))
+        smallest = viable.groupBy("cell").agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
+        viable = join_groups(viable, materialize(smallest), "cell", "size", "node").where(self._may_link("smallest"))
         return materialize(viable.selectExpr("cell", "node", "n_shingles", "component = core AS is_core"))
 
+    def _may_link(self, smallest_partner: Column | str) -> Column:
+        """Whether a node could reach the threshold with the ``count`` shingles that other components have too."""
+        union = F.col("n_shingles") + F.greatest(smallest_partner, "count") - F.col("count")
+        return F.col("count") * self._fraction.denominator >= union * self._fraction.numerator
+
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Rows of tile and node in which any two members of a cell meet, unless both are of its core."""
         members = members.withColumn("side", F.struct("cell", "is_core"))
