@@ -2,8 +2,8 @@
 
 The operators use pointer jumping. Every pass joins the walks known so far to themselves, which makes them
 ``GROWTH`` times as long, so two passes reach a height of 35 and eight passes a height of over a million.
-Rows are keyed by node, never by tree, so one huge tree spreads like many small ones. A parent with very many
-children is a skewed key in a plain join with a stored table, which adaptive execution splits.
+Rows are keyed by node, never by tree, so one huge tree spreads like many small ones. Walks grow at their lower end,
+so all joins of a pass have the same keys; those that very many walks lead to are counted once and salted.
 
 ``links`` always has one row per ``node``, with its ``parent`` or null. Columns named in ``within`` must be
 equal for a node to be another's parent.
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.sieve import Sieve
+from gleanery.operators.skew import SaltedRows, join_lookup
 from gleanery.storage import materialize, materialize_measured
 
 GROWTH = 6
@@ -28,11 +29,11 @@ CYCLE = "cycle"
 
 
 def _first_steps(links: DataFrame, within: Sequence[str], trails: dict[str, Column]) -> DataFrame:
-    """Walks of one node. An ended walk has a ``chain``, and its own node as ``next`` so as not to skew joins."""
+    """Walks of one node. An ended walk has a ``chain`` and no ``next`` node."""
     return links.select(
         *within,
         "node",
-        F.expr("coalesce(parent, node) AS next"),
+        F.expr("parent AS next"),
         F.expr(f"IF(parent IS NULL, '{ROOTED}', NULL) AS chain"),
         F.expr("node AS top"),
         F.expr("0 AS depth"),
@@ -40,21 +41,23 @@ def _first_steps(links: DataFrame, within: Sequence[str], trails: dict[str, Colu
     )
 
 
-def _lengthen(walks: DataFrame, known: DataFrame, within: Sequence[str], trails: Sequence[str]) -> DataFrame:
-    """Continue every open walk by the known walk of the node that it has reached, ``GROWTH - 1`` times."""
-    meets = ["own.next = above.node", "own.chain IS NULL", *(f"own.{name} = above.{name}" for name in within)]
+def _lengthen(walks: DataFrame, ended: Sequence[DataFrame], within: Sequence[str], trails: Sequence[str]) -> DataFrame:
+    """Continue every walk by the longest one found so far for the node that it has reached, ``GROWTH - 1`` times."""
+    salted, longer = SaltedRows.counting(walks, [*within, "next"], spread_by="node"), walks
     for _ in range(GROWTH - 1):
-        joined = walks.alias("own").join(known.alias("above"), F.expr(" AND ".join(meets)), "left")
-        walks = joined.selectExpr(
-            *(f"own.{name}" for name in within),
-            "own.node",
-            "IF(above.node IS NULL OR above.chain IS NOT NULL, own.node, above.next) AS next",
-            f"coalesce(own.chain, IF(above.node IS NULL, '{DETACHED}', above.chain)) AS chain",
-            "coalesce(above.top, own.top) AS top",
-            "own.depth + coalesce(above.depth + 1, 0) AS depth",
-            *(f"IF(above.node IS NULL, own.{t}, concat(above.{t}, own.{t})) AS {t}" for t in trails),
+        known = reduce(DataFrame.union, ended, longer).selectExpr(
+            *within, "node AS next", f"struct({', '.join(['next', 'chain', 'top', 'depth', *trails])}) AS above"
         )
-    return walks
+        longer = salted.join(known, "left").selectExpr(
+            *within,
+            "node",
+            "above.next",
+            f"coalesce(chain, IF(above IS NULL, '{DETACHED}', above.chain)) AS chain",
+            "coalesce(above.top, top) AS top",
+            "depth + coalesce(above.depth + 1, 0) AS depth",
+            *(f"IF(above IS NULL, {name}, concat(above.{name}, {name})) AS {name}" for name in trails),
+        )
+    return longer
 
 
 def climb(links: DataFrame, within: Sequence[str] = (), **trails: Column) -> DataFrame:
@@ -65,13 +68,13 @@ def climb(links: DataFrame, within: Sequence[str] = (), **trails: Column) -> Dat
     Each of ``trails`` becomes the list of that expression's values from the top down to the node. For
     'cycle' all of these are null, and a cycle of any length costs no extra pass.
     """
-    walks = known = _first_steps(links, within, trails)
+    walks = _first_steps(links, within, trails)
     ended: list[DataFrame] = []
     reach = 1
     while True:
         reach *= GROWTH
         walks, seen = materialize_measured(
-            _lengthen(walks, known, within, list(trails)),
+            _lengthen(walks, ended, within, list(trails)),
             open=F.expr("count_if(chain IS NULL)"),
             deepest=F.expr("max(IF(chain IS NULL, -1, depth))"),
         )
@@ -80,7 +83,6 @@ def climb(links: DataFrame, within: Sequence[str] = (), **trails: Column) -> Dat
         # A walk that has yet to end would pass through one that ended at the very limit of this pass.
         if not seen["open"] or seen["deepest"] < reach - 2:
             break
-        known = reduce(DataFrame.union, ended, walks)
     endless = walks.select(*within, "node", F.lit(CYCLE).alias("chain"))
     return reduce(DataFrame.union, ended).drop("next").unionByName(endless, allowMissingColumns=True)
 
@@ -92,12 +94,12 @@ def lineage(links: DataFrame, within: Sequence[str] = (), **trails: Column) -> D
     with ``line``.
     """
     trails = {"line": F.col("node"), **trails}
-    walks = known = _first_steps(links, within, trails)
+    walks = _first_steps(links, within, trails)
     once_around = {name: F.expr(f"slice({name}, -met, met)") for name in trails}
     once_around["chain"] = F.expr(f"IF(met < size(line), '{CYCLE}', chain)")
     ended: list[DataFrame] = []
     while True:
-        longer = _lengthen(walks, known, within, list(trails)).withColumn("met", F.expr("size(array_distinct(line))"))
+        longer = _lengthen(walks, ended, within, list(trails)).withColumn("met", F.expr("size(array_distinct(line))"))
         walks, seen = materialize_measured(
             longer.withColumns(once_around).drop("met"), open=F.expr("count_if(chain IS NULL)")
         )
@@ -105,18 +107,19 @@ def lineage(links: DataFrame, within: Sequence[str] = (), **trails: Column) -> D
             return reduce(DataFrame.union, ended, walks).select(*within, "node", *trails)
         ended.append(walks.filter("chain IS NOT NULL"))
         walks = walks.filter("chain IS NULL")
-        known = reduce(DataFrame.union, ended, walks)
 
 
-def _jump_on(walks: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Append to each walk's ``stops`` the nodes that ``GROWTH - 1`` more jumps reach; null where there is none."""
-    # A walk that has ended looks under its own node, in vain, so that nulls don't pile up in one task.
-    meets = F.expr("coalesce(element_at(stops, -1), node) = origin AND element_at(stops, -1) IS NOT NULL")
-    known = jumps.filter("jump IS NOT NULL").selectExpr("node AS origin", "jump AS target")
-    longer = ("* EXCEPT (stops, origin, target)", "array_append(stops, target) AS stops")
+def _with_stops(jumps: DataFrame) -> DataFrame:
+    """Add ``stops``: each ``node`` itself and the nodes that up to ``GROWTH`` jumps reach, as long as there are any."""
+    salted, longer = SaltedRows.counting(jumps, ["jump"], spread_by="node"), jumps.withColumn("stops", _first_stops())
     for _ in range(GROWTH - 1):
-        walks = walks.join(known, meets, "left").selectExpr(*longer)
-    return walks
+        joined = salted.join(longer.selectExpr("node AS jump", "stops"), "left")
+        longer = joined.withColumn("stops", F.coalesce(F.array_prepend("stops", F.col("node")), _first_stops()))
+    return longer
+
+
+def _first_stops() -> Column:
+    return F.expr("IF(jump IS NULL, array(node), array(node, jump))")
 
 
 def with_ancestors(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -137,8 +140,8 @@ def with_ancestors(links: DataFrame, seeds: DataFrame) -> DataFrame:
             return reached.select("node")
         frontier = reached.filter("is_new")
         if passes % _PASSES_PER_JUMP_LENGTH == 0:
-            longer = _jump_on(jumps.withColumn("stops", F.array("jump")), jumps)
-            jumps, frontier = materialize(longer.selectExpr("node", "element_at(stops, -1) AS jump")), reached
+            longer = _with_stops(jumps).selectExpr("node", f"get(stops, {GROWTH}) AS jump")
+            jumps, frontier = materialize(longer), reached
 
 
 def _cycle_leaders(members: DataFrame) -> DataFrame:
@@ -164,11 +167,11 @@ def totals_below(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in amounts]
     totals, stride = links.selectExpr("node", "parent AS jump", "0L AS height", *amounts), 1
     while True:
-        walks = _jump_on(totals.withColumn("stops", F.array("node", "jump")), totals)
+        walks = _with_stops(totals)
         handed = walks.selectExpr("* EXCEPT (node)", f"posexplode(slice(stops, 1, {GROWTH})) AS (jumps, node)")
-        received = handed.filter("node IS NOT NULL").groupBy("node").agg(
+        received = handed.groupBy("node").agg(
             F.expr("bool_or(jumps = 0) AS present"),
-            F.expr(f"max(IF(jumps = 0, stops[{GROWTH}], NULL)) AS jump"),
+            F.expr(f"max(IF(jumps = 0, get(stops, {GROWTH}), NULL)) AS jump"),
             F.expr(f"max(height + jumps * {stride}L) AS height"),
             *sums,
         )
@@ -189,6 +192,7 @@ def _with_cycle_totals(links: DataFrame, settled: DataFrame, amounts: Sequence[s
     members = links.join(settled, "node", "anti")
     leaders = _cycle_leaders(members)
     received = links.select("node", "parent").join(settled, "node").selectExpr("parent AS node", *amounts)
-    shares = members.select("node", *amounts).union(received).join(leaders, "node")
-    cycles = shares.groupBy("leader").agg(*(F.sum(name).alias(name) for name in amounts))
-    return settled.union(leaders.join(cycles, "leader").select("node", *amounts))
+    sums = [F.sum(name).alias(name) for name in amounts]
+    shares = members.select("node", *amounts).union(received).groupBy("node").agg(*sums)
+    cycles = shares.join(leaders, "node").groupBy("leader").agg(*sums)
+    return settled.union(join_lookup(leaders, cycles, "leader", spread_by="node").select("node", *amounts))

@@ -1,5 +1,9 @@
 """Joins that stay even when one key holds a large share of the rows, whatever the session's settings."""
 
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,25 +11,61 @@ from gleanery.functions.columns import unused_name
 
 ROWS_PER_SALT = 1_000
 MAX_SALTS = 10_000
-# Bounds the broadcast. A key that is not among this many largest holds under a ten-thousandth of the rows.
+# Bounds what is fetched. A key that is not among this many largest holds under a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 
 
+class SaltedRows:
+    """Rows whose hot keys are dealt over salts by a hash of ``spread_by``, ready for any number of joins on ``key``.
+
+    ``sizes`` has one row per key: the key's columns and, last, its number of rows. It is read at once. Only hashes of
+    the hot keys enter the plan, however long the keys are; a key that shares such a hash is merely salted as well.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], sizes: DataFrame, spread_by: Column | str):
+        self._key_types = dict(rows.select(*key).dtypes)
+        self._salt = unused_name("hot_salt", rows)
+        large = sizes.select(self._key_hash(sizes).alias("hash"), F.col(sizes.columns[-1]).alias("size"))
+        hot = large.where(f"size > {ROWS_PER_SALT}").orderBy(F.desc("size"), "hash").take(HOT_KEYS)
+        self._salts = _salts_by_hash(self._salt, hot)
+        self._dealt = self._with_salt(rows, F.coalesce(F.pmod(F.xxhash64(spread_by), self._salts), F.expr("0L")))
+
+    @classmethod
+    def counting(cls, rows: DataFrame, key: Sequence[str], spread_by: Column | str) -> "SaltedRows":
+        """Find the hot keys by reading the keys of ``rows`` a second time."""
+        return cls(rows, key, rows.groupBy(*key).count(), spread_by)
+
+    def _key_hash(self, side: DataFrame) -> Column:
+        # Equal numbers of different widths have different hashes, so every side takes the types of the rows.
+        own, wanted = dict(side.dtypes), self._key_types.items()
+        return F.xxhash64(*(name if own[name] == kind else F.col(name).try_cast(kind) for name, kind in wanted))
+
+    def _with_salt(self, side: DataFrame, salt_of_hash: Column) -> DataFrame:
+        return side.withColumn(self._salt, self._key_hash(side)).withColumn(self._salt, salt_of_hash)
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The 'inner' or 'left' join with a table whose row for a hot key is repeated for each of that key's salts."""
+        repeated = self._with_salt(lookup, F.explode(F.sequence(F.expr("0L"), F.coalesce(self._salts - 1, F.lit(0)))))
+        return self._dealt.join(repeated, [*self._key_types, self._salt], how).drop(self._salt)
+
+
+def _salts_by_hash(column: str, hot: Sequence[tuple[int, int]]) -> Column:
+    """The number of salts for a hot hash, else null. Numbers are powers of two, so a few sets hold all hashes."""
+    hashes = defaultdict(list)
+    for hashed, size in hot:
+        hashes[min(2 ** math.ceil(math.log2(size / ROWS_PER_SALT)), MAX_SALTS)].append(f"{hashed}L")
+    cases = " ".join(f"WHEN {column} IN ({', '.join(listed)}) THEN {salts}L" for salts, listed in hashes.items())
+    return F.expr(f"CASE {cases} END" if cases else "bigint(NULL)")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to their groups, given as one row per ``key`` whose column ``size`` counts the key's rows.
+    """A salted join of rows to their groups, given as one row per ``key`` whose column ``size`` counts the key's rows.
 
-    The rows of a large group are dealt over salts by a hash of ``spread_by``, and the group's row is repeated for
-    each salt. ``groups`` is read twice, so it should be stored. ``how`` is 'inner' or 'left'.
+    ``groups`` is read twice, so it should be stored.
     """
-    salt, salts = unused_name("salt", rows, groups), _salts(size)
-    hot = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HOT_KEYS)
-    dealt = rows.join(F.broadcast(hot.select(key, salts.alias(salt))), key, "left").withColumn(
-        salt, F.coalesce(F.pmod(F.xxhash64(spread_by), F.col(salt)), F.lit(0))
-    )
-    repeated = groups.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, salt], how).drop(salt)
+    return SaltedRows(rows, [key], groups.select(key, size), spread_by).join(groups, how)
 
 
 def join_lookup(
@@ -40,20 +80,5 @@ def join_lookup(
 
     The keys of ``rows`` are read a second time, to count them. Where that is costly, ``counted`` stands in for them.
     """
-    names, salt = [key] if isinstance(key, str) else key, unused_name("salt", rows, lookup)
-    # As fields of a struct, null keys match each other, so that they are spread like any other hot key.
-    whole_key, hot_key = F.struct(*names), f"{salt}_key"
-    sizes = (counted or rows).groupBy(whole_key.alias(hot_key)).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = sizes.orderBy(F.desc("count"), hot_key).limit(HOT_KEYS).select(hot_key, _salts("count").alias(salt))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        marked = side.join(F.broadcast(hot), whole_key == F.col(hot_key), "left")
-        return marked.drop(hot_key).withColumn(salt, F.coalesce(salt, F.lit(1)))
-
-    dealt = with_salts(rows).withColumn(salt, F.pmod(F.xxhash64(spread_by), F.col(salt)))
-    repeated = with_salts(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
-    return dealt.join(repeated, [*names, salt], how).drop(salt)
-
-
-def _salts(size: str) -> Column:
-    return F.greatest(F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)), F.lit(1))
+    names = [key] if isinstance(key, str) else key
+    return SaltedRows(rows, names, (counted or rows).groupBy(*names).count(), spread_by).join(lookup, how)

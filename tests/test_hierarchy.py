@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.hierarchy import climb, lineage, totals_below, with_ancestors
 from gleanery.operators.load_order import load_levels
-from tests.support import assert_same_rows, frame
+from gleanery.operators.skew import SaltedRows
+from tests.support import assert_same_rows, dicts, frame
 
 
 def links_of(spark, parents):
@@ -59,6 +60,31 @@ def test_a_very_long_chain_beside_a_very_long_ring(spark):
     assert_same_rows(found, [("rooted", 0, True, size), ("cycle", None, None, size)])
 
 
+@pytest.fixture
+def rows_per_task(spark, many_partitions, monkeypatch):
+    """How many rows each task of each salted join gives, without any help from adaptive execution."""
+    counts, join = [], SaltedRows.join
+
+    def record(*arguments):
+        joined = join(*arguments)
+        counts.extend(row["count"] for row in dicts(joined.groupBy(F.spark_partition_id()).count()))
+        return joined
+
+    monkeypatch.setattr(SaltedRows, "join", record)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield counts
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_parent_and_a_grandparent_of_half_the_nodes_fill_no_single_task(spark, rows_per_task):
+    parent = "CASE WHEN id = 0 THEN NULL WHEN id < 30000 THEN 0 ELSE id % 500 + 1 END AS parent"
+    links = spark.range(60_000).selectExpr("id AS node", parent, "1 AS amount")
+    assert_same_rows(climb(links).groupBy("top", "depth").count(), [(0, 0, 1), (0, 1, 29_999), (0, 2, 30_000)])
+    totals = totals_below(links, ["amount"]).groupBy("amount").count()
+    assert_same_rows(totals, [(60_000, 1), (61, 500), (1, 59_499)])
+    assert max(rows_per_task) < 15_000
+
+
 def test_lineage_goes_once_around_a_cycle(spark, many_partitions):
     parents = tangle(2)
     lines = {node: line_of(node, parents)[0][::-1] for node in parents}

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from gleanery.operators import sieve, skew
 from gleanery.operators.sieve import Sieve, annotate
 from gleanery.operators.skew import join_groups, join_lookup
-from tests.support import assert_same_rows, dicts, frame
+from tests.support import assert_same_rows, dicts, frame, physical_plan
 
 
 @pytest.fixture
@@ -26,6 +26,24 @@ def test_salted_joins_are_plain_joins_in_even_partitions(many_partitions, monkey
         assert max(row["count"] for row in dicts(joined.groupBy(F.spark_partition_id()).count())) < 9_000
 
 
+def test_hot_keys_match_keys_of_another_width(many_partitions, skewed):
+    rows, groups = skewed.withColumn("key", F.col("key").cast("int")), skewed.groupBy("key").count()
+    assert_same_rows(join_groups(rows, groups, "key", "count", "id"), dicts(rows.join(groups, "key")))
+
+
+def test_keys_whose_hashes_collide_lose_and_gain_no_rows(monkeypatch, skewed):
+    monkeypatch.setattr(skew.SaltedRows, "_key_hash", lambda self, side: F.expr("coalesce(key % 500 div 2, 0)"))
+    groups = skewed.groupBy("key").count()
+    assert_same_rows(join_groups(skewed, groups, "key", "count", "id"), dicts(skewed.join(groups, "key")))
+
+
+def test_long_hot_keys_are_neither_broadcast_nor_part_of_the_plan(many_partitions, skewed):
+    rows = skewed.withColumn("key", F.repeat(F.col("key").cast("string"), 200))
+    joined = join_groups(rows, rows.groupBy("key").count(), "key", "count", "id")
+    assert "Broadcast" not in physical_plan(joined) and "0" * 200 not in physical_plan(joined)
+    assert joined.count() == 28_000
+
+
 def test_a_sieve_misses_nothing_and_holds_back_nearly_all_else(spark):
     passing, others = Sieve(spark.range(0, 20_000, 4), "id").split(spark.range(20_000), "id")
     assert others.where("id % 4 = 0").isEmpty()
