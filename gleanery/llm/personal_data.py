@@ -1,8 +1,8 @@
 """Finding and redacting personal data by anchor expansion.
 
 One Aho-Corasick pass over a text finds the anchors: at-signs, plus signs, digits, URL schemes and cue words such as
-"IBAN" or "password". At each, a small deterministic parser expands to the boundaries of a value and validates it. A
-parser never reads again what it has read, so the time is linear in the text. Nothing is shuffled.
+"IBAN" or "password". At each, a small deterministic parser expands to the boundaries of a value and validates it. No
+parser reads a character more than a few times, so the time is linear in the text. Nothing is shuffled.
 """
 
 import ipaddress
@@ -19,21 +19,31 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.corpus import doc_id, unicode_text
 
-# The base kinds are told by their form alone. The others need a scheme or a cue next to them.
+# The base kinds are told by their form alone. Adjoined ones touch other digits, which make the whole run invalid, as
+# in a card number before its expiry date. The others need a scheme or a cue next to them.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "spelt_email", "login", "ipv6", "local_phone", "iban", "account", "ssn", "secret", "address")
+ADJOINED_KINDS = ("adjoined_card", "adjoined_phone")
+CUED_KINDS = ("spelt_email", "login", "ipv6", "local_phone", "iban", "account", "ssn", "secret", "address")
+KINDS = (*BASE_KINDS, *ADJOINED_KINDS, *CUED_KINDS)
 
 _MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _SPELT_DOMAIN = re.compile(r" ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[A-Za-z0-9-]++)++")
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){0,3}")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
+# The first digits of the major card networks, and the groups in which their numbers are printed.
+_PRINTED_CARD = re.compile(
+    r"(?<![0-9])(?=[3-6]|2[2-7])[0-9]{4}(?:[0-9]{10,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+)
+_NEXT_TO_DIGITS = re.compile(r"(?<=[0-9][ -])|(?=[ -][0-9])")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]+[0-9]")
+_DIALLED_UP_TO_SPACE = re.compile(r"[0-9](?:[ ().-]*+[0-9]){9,14}(?=[).]* )")
 _AUTHORITY = re.compile(r"(?P<login>[^\s/:@\[]++:[^\s/@]++)(?=@)|\[(?P<ipv6>[0-9A-Fa-f:.]{2,45})\]")
 _STREET_TYPE = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way|Boulevard)"
 # What may stand between a cue and its value, as in 'account no.: 1' and '"token": "a"'.
 _LABEL_END = r"(?i:[ _]?(?:number|no\.?))?(?: ?[:=#] ?| )"
 _ASSIGNMENT = r"""["']? ?[:=] ?["']?"""
+_IBAN = re.compile(_LABEL_END + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 
 
 class Span(NamedTuple):
@@ -77,11 +87,33 @@ def _card(text: str, start: int, end: int, floor: int) -> Span:
     return Span("card" if 14 <= len(digits) <= 19 and _passes_luhn(digits) else None, *found.span())
 
 
+def _adjoined_card(text: str, start: int, end: int, floor: int) -> Span | None:
+    found = _PRINTED_CARD.match(text, start)
+    is_adjoined = found and any(_NEXT_TO_DIGITS.match(text, edge) for edge in found.span())
+    return Span("adjoined_card", *found.span()) if is_adjoined and _passes_luhn(_digits(found[0])) else None
+
+
 def _phone(text: str, start: int, end: int, floor: int) -> Span | None:
     found = _DIALLED.match(text, end)
     return found and Span("phone" if 10 <= len(_digits(found[0])) <= 15 else None, start, found.end())
 
 
+def _adjoined_phone(text: str, start: int, end: int, floor: int) -> Span | None:
+    found = _DIALLED_UP_TO_SPACE.match(text, end)
+    runs_on = found and len(_digits(_DIALLED.match(text, end)[0])) > 15
+    return Span("adjoined_phone", start, found.end()) if runs_on else None
+
+
+def _iban(text: str, start: int, end: int, floor: int) -> Span | None:
+    """A word such as BIC looks like a further group, so groups are given back until the check digits fit."""
+    if text[start - 1 : start].isalpha() or not (found := _IBAN.match(text, end)):
+        return None
+    value = found[1]
+    while value and not _is_iban(value):
+        value = value.rpartition(" ")[0]
+    return Span("iban" if value else None, found.start(1), found.start(1) + len(value))
+
+
 def _url_authority(text: str, start: int, end: int, floor: int) -> Span | None:
     found = _AUTHORITY.match(text, end)
     is_valid = found and (found["login"] or _is_ipv6(found["ipv6"]))
@@ -105,7 +137,8 @@ def _passes_luhn(digits: str) -> bool:
 
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
-    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+    number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
+    return len(compact) >= 15 and int(number) % 97 == 1
 
 
 def _is_ipv6(value: str) -> bool:
@@ -125,14 +158,16 @@ _PARSERS: tuple[tuple[tuple[str, ...], Parser], ...] = (
     (("@",), _mailbox("email", _DOMAIN)),
     (tuple(string.digits), _ip),
     (tuple(string.digits), _card),
+    (tuple("23456"), _adjoined_card),
     (("+",), _phone),
+    (("+",), _adjoined_phone),
     (("[at]", "(at)"), _mailbox("spelt_email", _SPELT_DOMAIN, spaced=True)),
     (("://",), _url_authority),
     (
         ("tel", "phone", "telephone", "mobile", "fax"),
         _cued("local_phone", _LABEL_END, r"\(?[0-9][ ().0-9-]{5,20}[0-9]", lambda value: len(_digits(value)) >= 7),
     ),
-    (("iban",), _cued("iban", _LABEL_END, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _is_iban)),
+    (("iban",), _iban),
     (("account", "acct"), _cued("account", _LABEL_END, r"[0-9](?:-?[0-9]){5,19}")),
     (("ssn", "social security"), _cued("ssn", _LABEL_END, r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}")),
     (

@@ -63,6 +63,11 @@ def test_base_spans_are_the_leftmost_matches_that_are_valid(text):
         ("ftp://jo:pw@host/x http://[2001:db8::1]:80", "ftp://<LOGIN>@host/x http://[<IPV6>]:80"),
         ("Tel: (454) 555-0113; hotel 1234567", "Tel: <LOCAL_PHONE>; hotel 1234567"),
         ("IBAN GB82 WEST 1234 5698 7654 32.", "IBAN <IBAN>."),
+        ("IBAN BE68 5390 0754 7034 BIC ABCDBEBB", "IBAN <IBAN> BIC ABCDBEBB"),
+        ("+1 (454) 555-0113 10.20.30.40", "<ADJOINED_PHONE> <IP>"),
+        ("Ring +44 20 7946 0958. 2025 was good", "Ring <ADJOINED_PHONE>. 2025 was good"),
+        ("4111 1111 1111 1111 12/27", "<ADJOINED_CARD> 12/27"),
+        ("10.0.0.17 4111111111111111 3782-822463-10005", "<IP> <ADJOINED_CARD> <ADJOINED_CARD>"),
         ("Account no. 12-345678, SSN: 123-45-6789", "Account no. <ACCOUNT>, SSN: <SSN>"),
         ('DB_PASSWORD=e3b3ed3cc8 token = "0641917ea4"', 'DB_PASSWORD=<SECRET> token = "<SECRET>"'),
         ("lives at 12 North Elm Street now", "lives at <ADDRESS> now"),
@@ -75,18 +80,25 @@ def test_values_are_redacted_to_their_boundaries(text, redacted):
 def test_look_alikes_are_left_alone():
     text = (
         "Meet @ noon, see https://example.com:8080/a, version 1.2.3 costs 1,299.00. The account 42 has a password: "
-        "forgotten. token = next_token; IBAN GB00 WEST 1234 5698 7654 32, SSN 000-12-3456, address the issue."
+        "forgotten. token = next_token; IBAN GB00 WEST 1234 5698 7654 32, SSN 000-12-3456, address the issue. "
+        "Years 2001 2002 2003 2004 2005 2006 2007 2008 2009, 4111 1111 1111 1112 12/27, +12345678901234567890 units."
     )
     assert SCANNER.spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "+1 ", "+(", "://a:", "token=", "(at)a"])
+@pytest.mark.parametrize("unit", ["1", "1.", "4", "4 ", "a@", "a", "+1 ", "+(", "://a:", "token=", "(at)a"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     SCANNER.spans(unit * 100_000 + "@")
     assert time.process_time() - started < 5
 
 
+def test_a_phone_before_a_very_long_run_of_digits_takes_linear_time():
+    started = time.process_time()
+    assert SCANNER.spans("+1 454 555 0113 " + "77777 " * 20_000) == [("adjoined_phone", 0, 15)]
+    assert time.process_time() - started < 5
+
+
 def test_odd_rows(spark):
     rows = [(doc_id, text and f"{text} a@b.example") for doc_id, text in odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))
