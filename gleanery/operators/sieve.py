@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.columns import column_named, unused_name
+from gleanery.functions.columns import unused_name
+from gleanery.operators.skew import SaltedRows
 
 # Bounds the broadcast: at most so many rows of two longs, however many keys there are. A word serves about eight keys
 # well, so a cluster with memory to spare for more should raise the setting.
@@ -49,13 +50,16 @@ def _bits(hashed: str) -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
 
 
-def annotate(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> DataFrame:
-    """A left join that shuffles only the rows that may have a match.
+def annotate(rows: DataFrame, key: Column, notes: DataFrame, name: str, spread_by: str | None = None) -> DataFrame:
+    """A salted left join that shuffles only the rows that may have a match.
 
-    ``notes`` is a stored table of two columns, a key and a value. The value is added to ``rows`` as ``name``.
+    ``notes`` is a stored table of a key, a value and, unless no key can be hot, about how many rows have that key.
+    The value is added to ``rows`` as ``name``. ``spread_by`` is a column in which the rows of one key differ, if any.
     """
     note_key = unused_name(f"{name}_key", rows)
-    notes = notes.toDF(note_key, name)
-    maybe, others = Sieve(notes, note_key).split(rows, key)
-    matched = maybe.join(notes, key == column_named(note_key), "left").drop(note_key)
-    return matched.union(others.withColumn(name, F.lit(None).cast(notes.schema[name].dataType)))
+    key_column, value_column, *size = notes.columns
+    values = notes.select(key_column, value_column).toDF(note_key, name)
+    sizes = notes.select(key_column, *size or [F.lit(1)]).toDF(note_key, "size")
+    maybe, others = Sieve(values, note_key).split(rows, key)
+    matched = SaltedRows(maybe.withColumn(note_key, key), [note_key], sizes, spread_by or note_key).join(values, "left")
+    return matched.drop(note_key).union(others.withColumn(name, F.lit(None).cast(values.schema[name].dataType)))

@@ -20,6 +20,9 @@ class SaltedRows:
 
     ``sizes`` has one row per key: the key's columns and, last, its number of rows. It is read at once. Only hashes of
     the hot keys enter the plan, however long the keys are; a key that shares such a hash is merely salted as well.
+
+    Rows that are repeated whole differ only in the partition that they come from, so its number is hashed too. A task
+    that runs again has the same number, and deals its rows as before.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], sizes: DataFrame, spread_by: Column | str):
@@ -28,7 +31,8 @@ class SaltedRows:
         large = sizes.select(self._key_hash(sizes).alias("hash"), F.col(sizes.columns[-1]).alias("size"))
         hot = large.where(f"size > {ROWS_PER_SALT}").orderBy(F.desc("size"), "hash").take(HOT_KEYS)
         self._salts = _salts_by_hash(self._salt, hot)
-        self._dealt = self._with_salt(rows, F.coalesce(F.pmod(F.xxhash64(spread_by), self._salts), F.expr("0L")))
+        ticket = F.xxhash64(spread_by, F.spark_partition_id())
+        self._dealt = self._with_salt(rows, F.coalesce(F.pmod(ticket, self._salts), F.expr("0L")))
 
     @classmethod
     def counting(cls, rows: DataFrame, key: Sequence[str], spread_by: Column | str) -> "SaltedRows":

@@ -26,6 +26,15 @@ def test_salted_joins_are_plain_joins_in_even_partitions(many_partitions, monkey
         assert max(row["count"] for row in dicts(joined.groupBy(F.spark_partition_id()).count())) < 9_000
 
 
+def test_rows_that_are_repeated_whole_are_spread_as_well(spark, many_partitions):
+    rows = spark.range(0, 30_000, numPartitions=60).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    notes = rows.groupBy("key").count().selectExpr("key", "-key AS note", "count")
+    expected = dicts(rows.selectExpr("key", "-key AS note"))
+    for joined in (join_groups(rows, notes, "key", "count", "key"), annotate(rows, F.col("key"), notes, "note")):
+        assert_same_rows(joined.select("key", "note"), expected)
+        assert max(row["count"] for row in dicts(joined.groupBy(F.spark_partition_id()).count())) < 9_000
+
+
 def test_hot_keys_match_keys_of_another_width(many_partitions, skewed):
     rows, groups = skewed.withColumn("key", F.col("key").cast("int")), skewed.groupBy("key").count()
     assert_same_rows(join_groups(rows, groups, "key", "count", "id"), dicts(rows.join(groups, "key")))
