@@ -42,6 +42,13 @@ def document_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def per_document(findings: DataFrame, entry: Column | str, name: str) -> DataFrame:
+    """Per ``document``: its distinct entries in order as ``name``, and copies, how many rows found each of them."""
+    entries, total = F.sort_array(F.collect_set(entry)).alias(name), F.count("*").alias("total")
+    grouped = findings.groupBy("document").agg(entries, total)
+    return grouped.selectExpr("document", name, f"total div size({name}) AS copies")
+
+
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One row of doc_id and label for each id whose labels of 0 and 1 don't contradict each other."""
     usable = labels.select(doc_id(), F.col("label").try_cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.columns import using, with_costly_columns
-from gleanery.llm.corpus import doc_id, document_key, workspace
+from gleanery.llm.corpus import doc_id, document_key, per_document, workspace
 from gleanery.operators.sieve import Sieve, annotate
 from gleanery.operators.skew import join_groups
 from gleanery.storage import materialize
@@ -87,7 +87,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2,
         )
         repeats = join_groups(candidates, groups, "chunk", "size", spread_by=place)
         removed = repeats.where(place != F.col("first")) if keep_first else repeats
-        cuts = keep(removed.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("first_line", "n_lines")))))
+        cuts = keep(per_document(removed, F.struct("first_line", "n_lines"), "cuts"))
     lines_removed = F.aggregate("cuts.n_lines", F.lit(0).cast("bigint"), lambda total, lines: total + lines)
     return annotate(docs.select(doc_id(), "text"), document_key(), cuts, "cuts").select(
         "doc_id",

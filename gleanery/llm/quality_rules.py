@@ -64,7 +64,7 @@ class QualityRules:
     def drop_rejected(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """The rows that are kept, with all their columns. Only texts that may be rejected are shuffled."""
         with workspace(docs.sparkSession) as keep:
-            rejected = keep(self._verdicts(docs, labels).where("NOT kept").select("document", "kept").distinct())
+            rejected = keep(self._verdicts(docs, labels).where("NOT kept").groupBy("document", "kept").count())
         verdict = unused_name("verdict", docs)
         return annotate(docs, document_key(), rejected, verdict).where(F.isnull(verdict)).drop(verdict)
 

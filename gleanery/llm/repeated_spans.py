@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm import arrays
-from gleanery.llm.corpus import DOCUMENT_KEY, doc_id, document_key, whole_text, workspace
+from gleanery.llm.corpus import DOCUMENT_KEY, doc_id, document_key, per_document, whole_text, workspace
 from gleanery.llm.suffix_array import permuted_lcp, suffix_array
 from gleanery.operators.sieve import Sieve, annotate
 from gleanery.operators.skew import join_groups
@@ -52,7 +52,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200, shard_bytes: in
         placed = occurrences.selectExpr("document", "start", "explode(spans) AS span").selectExpr(
             "document", "named_struct('start', start + span.start, 'end', start + span.end) AS span"
         )
-        spans = keep(placed.groupBy("document").agg(F.sort_array(F.collect_set("span"))))
+        spans = keep(per_document(placed, "span", "spans"))
     marked = annotate(texts, F.col("document"), spans, "spans").drop("document")
     return marked.mapInArrow(_cut_spans, f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary")
 
@@ -71,12 +71,10 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
         )
         shared = materialize(anchors.where("size > 1"))
         candidates = Sieve(shared, "anchor").passing(runs, "anchor")
-        routes = materialize(
-            join_groups(candidates, shared, "anchor", "size", F.struct("document", "first"))
-            .groupBy("document")
-            .agg(F.sort_array(F.collect_set(F.struct("first", "last", "home"))).alias("runs"))
-        )
-        routed = Sieve(routes, "document").passing(texts, "document").join(routes, "document")
+        housed = join_groups(candidates, shared, "anchor", "size", F.struct("document", "first"))
+        routes = materialize(per_document(housed, F.struct("first", "last", "home"), "runs"))
+        wanted = Sieve(routes, "document").passing(texts, "document")
+        routed = join_groups(wanted, routes, "document", "copies", spread_by="document")
         passages = routed.mapInArrow(
             partial(_cut_passages, window=window), f"document {DOCUMENT_KEY}, start int, home int, bytes binary"
         )
@@ -85,9 +83,10 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
 
 def _search_shards(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """The distinct passages that hold repeats: passage, copies and the spans within it."""
-    homes = passages.select("home", "passage", "length").distinct().groupBy("home")
-    split_homes = materialize(homes.agg(F.ceil(F.sum("length") / shard_bytes).alias("shards")).where("shards > 1"))
-    dealt = annotate(passages.select("home", "passage", "bytes"), F.col("home"), split_homes, "shards").selectExpr(
+    distinct = passages.groupBy("home", "passage", "length").count()
+    homes = distinct.groupBy("home").agg(F.ceil(F.sum("length") / shard_bytes).alias("shards"), F.sum("count"))
+    split_homes = materialize(homes.where("shards > 1"))
+    dealt = annotate(passages, F.col("home"), split_homes, "shards", spread_by="document").selectExpr(
         "xxhash64(home, pmod(xxhash64(passage), shards)) AS shard", "shards IS NOT NULL AS is_split", "passage", "bytes"
     )
     shards = dealt.groupBy(dealt.columns).agg(F.count("*").alias("copies"))
