@@ -62,8 +62,7 @@ class JaccardJoin:
 
         The component's id is the smallest doc_id that links reach, the row's own included; null if all are null.
         """
-        rows = docs.select(doc_id(), text_digest().alias("digest"))
-        return join_groups(rows, self._labelled_texts(docs), "digest", "copies", spread_by="doc_id").selectExpr(
+        return _with_text_facts(docs, self._labelled_texts(docs)).selectExpr(
             "doc_id",
             "n_shingles",
             "if(n_shingles = 0, doc_id, component_id) AS component_id",
@@ -94,15 +93,35 @@ class JaccardJoin:
         Unlike the components, this result can itself grow with the square of a group of near copies.
         """
         with workspace(docs.sparkSession) as keep:
-            nodes, texts, members = self._candidates(docs)
-            tiles = self._tiles(members.withColumn("is_core", F.lit(False)))
-            links = materialize(self._verify(tiles, texts, Verifier.all_links).distinct())
+            nodes, links = self._all_links(docs)
             for end, far_end in (("node", "other"), ("other", "node")):
                 ids = nodes.select("node", "first_id").toDF(end, f"{end}_id")
                 links = materialize(join_lookup(links, ids, end, spread_by=far_end))
             ordered = F.sort_array(F.array("node_id", "other_id"))
             return keep(links.select(ordered[0].alias("left_id"), ordered[1].alias("right_id")))
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """For every row: doc_id, text_id (the id that stands for its text in ``pairs``) and n_links.
+
+        n_links counts the other rows that it is linked with directly, its exact copies included. Copies are counted
+        without being paired, but the links between different texts cost as much as in ``pairs``.
+        """
+        with workspace(docs.sparkSession) as keep:
+            nodes, links = self._all_links(docs)
+            both_ways = links.union(links.select("other", "node"))
+            weighed = join_lookup(both_ways, nodes.selectExpr("node AS other", "copies"), "other", spread_by="node")
+            partners = weighed.groupBy("node").agg(F.sum("copies").alias("partners"))
+            counted = keep(nodes.join(partners, "node", "left"))
+        return _with_text_facts(docs, counted).selectExpr(
+            "doc_id", "first_id AS text_id", "if(n_shingles = 0, 0, copies - 1 + coalesce(partners, 0)) AS n_links"
+        )
+
+    def _all_links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All nodes, and each link between two of them once: node and other."""
+        nodes, texts, members = self._candidates(docs)
+        tiles = self._tiles(members.withColumn("is_core", F.lit(False)))
+        return nodes, materialize(self._verify(tiles, texts, Verifier.all_links).distinct())
+
     def _labelled_texts(self, docs: DataFrame) -> DataFrame:
         """For each distinct text: digest, text_hash, copies, n_shingles, and its component with id and size."""
         with workspace(docs.sparkSession) as keep:
@@ -203,6 +222,12 @@ class JaccardJoin:
         return paired.selectExpr("xxhash64(cell, least(own, far), greatest(own, far)) AS tile", "node")
 
 
+def _with_text_facts(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The doc_id of every row, beside what a stored table of the distinct texts says about its text."""
+    rows = docs.select(doc_id(), text_digest().alias("digest"))
+    return join_groups(rows, texts, "digest", "copies", spread_by="doc_id")
+
+
 def _telling_signatures(signed: DataFrame) -> DataFrame:
     """Per node, its shared signatures less the most frequent that it can spare, and a centrality from their counts."""
     held = signed.select("node", "n_shingles", "spare", F.explode("signatures").alias("signature"))

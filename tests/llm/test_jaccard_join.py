@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -86,6 +87,17 @@ def test_pairs_are_all_links_between_different_texts(spark):
     assert_same_rows(JaccardJoin(block_shingles=4_000).pairs(documents(spark, families())), expected)
 
 
+def test_links_are_counted_per_row_with_copies_and_odd_rows(spark):
+    rows = [*odd_rows(), *enumerate((text for _, text in families() + families()[::7]), 100)]
+    degrees = Counter(place for link in links_of(rows, 5, 80) for place in link)
+
+    def text_id(text):
+        return min((doc_id for doc_id, own in rows if doc_id is not None and (own or "") == (text or "")), default=None)
+
+    expected = [(doc_id, text_id(text), degrees[place]) for place, (doc_id, text) in enumerate(rows)]
+    assert_same_rows(JaccardJoin().link_counts(with_clashing_columns(documents(spark, rows))), expected)
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     twenty = words("tie", 23, vocabulary=10**9)
     texts = [" ".join(twenty), " ".join(twenty[:20]), " ".join(twenty[4:]), "A b", "a\tB\n", "a b c", "É", "é", "", ""]
