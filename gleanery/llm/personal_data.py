@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.llm import arrays
 from gleanery.llm.corpus import doc_id, unicode_text
 
 # The base kinds are told by their form alone. Adjoined ones touch other digits, which make the whole run invalid, as
@@ -221,8 +222,8 @@ def _scanned(method: Callable[[Scanner, str], object], spark_type: str, arrow_ty
     @F.arrow_udf(spark_type)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner()
-        for texts in batches:
-            yield pa.array([method(scanner, text.as_py()) for text in texts], arrow_type)
+        for block in arrays.blocks((pa.record_batch({"text": texts}) for texts in batches), "text"):
+            yield pa.array([method(scanner, text) for text in block["text"].to_pylist()], arrow_type)
 
     return scan(unicode_text())
 
