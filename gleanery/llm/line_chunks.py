@@ -2,7 +2,8 @@
 
 A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it has a local minimum. A
 boundary thus depends on a few lines around it and not on its place, so a run of lines is cut alike in every
-document that holds it. Chunk hashes pick the candidates, and their bytes decide.
+document that holds it. Where minima tie, as among identical lines, cuts follow each other at the least distance.
+Chunk hashes pick the candidates, and their bytes decide.
 """
 
 from functools import reduce
@@ -39,10 +40,20 @@ def _rolling_hash(hashes: Column, last: Column, window: int) -> Column:
     return reduce(Column.bitwiseXOR, map(term, range(window)))
 
 
-def _ends_chunk(rolling: Column, last: Column, min_lines: int) -> Column:
-    """Whether the rolling hash is lower at this line than at the ``min_lines - 1`` on either side."""
-    lowest = [F.get(rolling, last) < F.get(rolling, last + step) for step in range(1 - min_lines, min_lines) if step]
-    return reduce(lambda both, one: both & one, lowest, last + min_lines < F.size(rolling))
+def _is_minimum(rolling: Column, last: Column, min_lines: int) -> Column:
+    """Whether the rolling hash is no higher at this line than at the ``min_lines - 1`` on either side."""
+    lowest = [F.get(rolling, last) <= F.get(rolling, last + step) for step in range(1 - min_lines, min_lines) if step]
+    return reduce(lambda both, one: both & one, lowest, (last + 1 >= min_lines) & (last + min_lines < F.size(rolling)))
+
+
+def _boundaries(minima: Column, min_lines: int) -> Column:
+    """The lines that follow a cut. Minima less than ``min_lines`` apart are tied, and cut at that distance."""
+
+    def without_neighbour(side: int) -> Column:
+        return F.filter(minima, lambda at, k: F.coalesce(F.abs(F.get(minima, k + side) - at) >= min_lines, F.lit(True)))
+
+    firsts, lasts = without_neighbour(-1), without_neighbour(1)
+    return F.flatten(F.zip_with(firsts, lasts, lambda first, last: F.sequence(first + 1, last + 1, F.lit(min_lines))))
 
 
 def line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
@@ -56,10 +67,9 @@ def line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFra
     rows = with_costly_columns(rows, hashes=F.transform("lines", lambda line: F.xxhash64(line)))
     rolling = F.transform("hashes", lambda _, last: _rolling_hash(F.col("hashes"), last, window))
     rows = with_costly_columns(rows.where(F.size("hashes") >= min_lines), rolling=rolling)
-    edges = F.filter(
-        F.sequence(F.lit(0), F.size("hashes")),
-        lambda edge: (edge == 0) | (edge == F.size("hashes")) | _ends_chunk(F.col("rolling"), edge - 1, min_lines),
-    )
+    minima = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda k: _is_minimum(F.col("rolling"), k, min_lines))
+    rows = with_costly_columns(rows, minima=minima)
+    edges = F.concat(F.array(F.lit(0)), _boundaries(F.col("minima"), min_lines), F.array(F.size("hashes")))
 
     def chunk(first: Column, stop: Column) -> Column:
         text = F.array_join(_between(F.col("lines"), first, stop), "\n")

@@ -21,7 +21,7 @@ def spark_hash(text):
 
 
 def chunks_of(text):
-    """Lists of lines, cut after each strict local minimum of the hash of a line and the one before."""
+    """Lists of lines, cut after each local minimum of the hash of a line and the one before, two lines apart."""
     lines = []
     for line in text.split("\n"):
         if line.strip() or not lines:
@@ -30,7 +30,10 @@ def chunks_of(text):
             lines[-1] += "\n" + line
     hashes = [0, *map(spark_hash, lines)]
     rolling = [signed(own ^ (before << 1 | before >> 63)) for before, own in zip(hashes, hashes[1:])]
-    cuts = [k + 1 for k in range(1, len(lines) - 2) if rolling[k - 1] > rolling[k] < rolling[k + 1]]
+    cuts = []
+    for k in range(1, len(lines) - 2):
+        if rolling[k - 1] >= rolling[k] <= rolling[k + 1] and cuts[-1:] != [k]:
+            cuts.append(k + 1)
     return [tuple(lines[first:stop]) for first, stop in zip([0, *cuts], [*cuts, len(lines)])]
 
 
@@ -72,6 +75,23 @@ def test_a_shifted_run_is_found_and_the_own_lines_around_it_stay(spark):
     assert Counter(line for row in found for line in row["text"].split("\n"))[NOTICE.split("\n")[15]] == 1
 
 
+def test_identical_lines_shrink_within_a_document(spark):
+    found = remove_repeated_chunks(documents(spark, ["\n".join(["more"] * 200)]))
+    assert_same_rows(found, [(0, "more\nmore", 99, 198)])
+
+
+def test_identical_lines_shrink_across_documents_with_different_counts(spark):
+    found = remove_repeated_chunks(documents(spark, ["\n".join(["more"] * count) for count in (200, 140, 58)]))
+    assert_same_rows(found, [(0, "more\nmore", 99, 198), (1, "", 70, 140), (2, "", 29, 58)])
+
+
+@pytest.mark.parametrize("lines", [["same"] * 200, ["tick", "tock"] * 100], ids=["identical", "alternating"])
+def test_tied_minima_give_short_chunks_of_the_least_length_or_more(spark, lines):
+    chunks = line_chunks.line_chunks(documents(spark, ["\n".join(lines)]), window=3, min_lines=3)
+    lengths = [row["n_lines"] for row in dicts(chunks)]
+    assert sum(lengths) == 200 and min(lengths) == 3 and max(lengths) <= 6
+
+
 def test_bytes_decide_where_hashes_collide(spark, monkeypatch):
     chunk = line_chunks.line_chunks
     monkeypatch.setattr(line_chunks, "line_chunks", lambda *given: chunk(*given).withColumn("chunk_hash", F.lit(7)))
