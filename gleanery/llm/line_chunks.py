@@ -1,9 +1,12 @@
 """Removing runs of lines that repeat in the corpus, by content-defined chunks. All of it is SQL functions.
 
 A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it has a local minimum. A
-boundary thus depends on a few lines around it and not on its place, so a run of lines is cut alike in every
-document that holds it. Where minima tie, as among identical lines, cuts follow each other at the least distance.
-Chunk hashes pick the candidates, and their bytes decide.
+boundary thus depends on a few lines around it and not on its place, so the inside of a long passage is cut alike in
+every document that holds it. Where minima tie, as among identical lines, cuts follow each other at the least distance.
+
+The ends of a passage, and all of a short one, share their chunks with other lines. So the lines that outlast the
+repeated chunks are compared once more, in spans of the least chunk length that start at every line. In both steps,
+hashes pick the candidates and their bytes decide.
 """
 
 from functools import reduce
@@ -15,7 +18,7 @@ from gleanery.functions.columns import using, with_costly_columns
 from gleanery.llm.corpus import doc_id, document_key, per_document, workspace
 from gleanery.operators.sieve import Sieve, annotate
 from gleanery.operators.skew import join_groups
-from gleanery.storage import materialize
+from gleanery.storage import materialize, scratch_scope
 
 # A line break before a line that isn't blank. Blank lines so stay with the line above them.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
@@ -79,41 +82,93 @@ def line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFra
     return rows.select("document", F.inline(chunks)).withColumn("chunk_hash", F.xxhash64("chunk"))
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2, keep_first: bool = True) -> DataFrame:
-    """For every row: doc_id, text without its repeated chunks, n_removed_chunks and n_removed_lines.
+def _repeats(candidates: DataFrame, keep_first: bool) -> DataFrame:
+    """The document, first_line and n_lines of the candidates that go, by the bytes of their ``chunk``."""
+    candidates = materialize(candidates.select("document", "first_line", "n_lines", "chunk"))
+    place = F.struct("document", "first_line")
+    groups = materialize(
+        candidates.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
+    )
+    repeats = join_groups(candidates, groups, "chunk", "size", spread_by=place)
+    removed = repeats.where(place != F.col("first")) if keep_first else repeats
+    return removed.select("document", "first_line", "n_lines")
+
+
+def _spans(docs: DataFrame, length: int) -> DataFrame:
+    """Each ``document`` of enough lines with its ``spans``: the text of ``length`` lines from every line on."""
+    rows = with_costly_columns(docs.select("doc_id", "text"), document=document_key(), lines=_lines())
+    lines, starts = F.col("lines"), F.sequence(F.lit(0), F.size("lines") - length)
+    spans = F.transform(starts, lambda first: F.concat_ws("\n", *(lines[first + k] for k in range(length))))
+    return with_costly_columns(rows.where(F.size(lines) >= length), spans=spans).select("document", "spans")
+
+
+def _candidate_spans(docs: DataFrame, chunk_cuts: DataFrame, length: int) -> DataFrame:
+    """All occurrences of the spans whose hash repeats and that somewhere hold a line outside the ``chunk_cuts``."""
+    spans = _spans(docs, length)
+    hashed = materialize(spans.select("document", F.transform("spans", lambda span: F.xxhash64(span)).alias("hashes")))
+
+    def flags(gone: Column) -> Column:
+        covered = F.filter(gone, lambda line, k: F.get(gone, k + length - 1) == line + length - 1)
+        others = F.array_except(F.sequence(F.lit(0), F.size("hashes") - 1), covered)
+        return F.concat(flagged(covered, False), flagged(others, True))
 
-    A chunk is repeated if the same bytes form a chunk anywhere else, the same document included. With ``keep_first``
-    the occurrence with the smallest id (null before all) and line stays; rows that are repeated whole are one
-    occurrence for this, and get the same text. Blank lines go or stay with the line above and are not counted.
-    A null text stays null, and a text without repeats is returned unchanged.
+    def flagged(starts: Column, is_open: bool) -> Column:
+        return F.transform(starts, lambda k: F.struct(F.col("hashes")[k].alias("hash"), F.lit(is_open).alias("open")))
+
+    marked = annotate(hashed, F.col("document"), chunk_cuts, "cuts")
+    occurrences = marked.select(F.inline(using(_line_numbers(F.coalesce("cuts", F.array())), flags)))
+    wanted = occurrences.groupBy("hash").agg(F.expr("count(*) > 1 AND bool_or(open) AS wanted")).where("wanted")
+    listed = spans.selectExpr("document", f"{length} AS n_lines", "posexplode(spans) AS (first_line, chunk)")
+    return Sieve(materialize(wanted), "hash").passing(listed.withColumn("hash", F.xxhash64("chunk")), "hash")
+
+
+def _line_numbers(cuts: Column) -> Column:
+    """The numbers of the lines of each cut, one cut after the other."""
+    return F.flatten(F.transform(cuts, lambda cut: F.sequence(cut.first_line, cut.first_line + cut.n_lines - 1)))
+
+
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2, keep_first: bool = True) -> DataFrame:
+    """For every row: doc_id, text without its repeated runs of lines, n_removed_chunks and n_removed_lines.
+
+    A line goes if it is one of ``min_lines`` in a row whose bytes also start at another line, the same document
+    included. With ``keep_first`` the occurrence with the smallest id (null before all) and line is no repeat, so one
+    copy of every line stays; rows that are repeated whole are one occurrence for this, and get the same text.
+    Each chunk that is repeated whole counts as one removed chunk, and so does each stretch of further removed lines.
+    Blank lines are compared as part of the line above, go or stay with it and are not counted. A null text stays
+    null, and a text without repeats is returned unchanged.
     """
-    with workspace(docs.sparkSession) as keep:
-        chunks = line_chunks(docs, window, min_lines)
-        repeated_hashes = chunks.groupBy("chunk_hash").count().where("count > 1")
-        candidates = materialize(Sieve(repeated_hashes, "chunk_hash").passing(chunks, "chunk_hash"))
-        place = F.struct("document", "first_line")
-        groups = materialize(
-            candidates.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
-        )
-        repeats = join_groups(candidates, groups, "chunk", "size", spread_by=place)
-        removed = repeats.where(place != F.col("first")) if keep_first else repeats
-        cuts = keep(per_document(removed, F.struct("first_line", "n_lines"), "cuts"))
-    lines_removed = F.aggregate("cuts.n_lines", F.lit(0).cast("bigint"), lambda total, lines: total + lines)
+    spark = docs.sparkSession
+    with workspace(spark) as keep:
+        with scratch_scope(spark) as keep_for_spans:
+            chunks = line_chunks(docs, window, min_lines)
+            repeated_hashes = chunks.groupBy("chunk_hash").count().where("count > 1")
+            candidates = Sieve(repeated_hashes, "chunk_hash").passing(chunks, "chunk_hash")
+            whole = keep_for_spans(_repeats(candidates, keep_first))
+        chunk_cuts = materialize(per_document(whole, F.struct("first_line", "n_lines"), "cuts"))
+        spans = _repeats(_candidate_spans(docs, chunk_cuts, min_lines), keep_first)
+        removed = whole.withColumn("is_chunk", F.lit(True)).union(spans.withColumn("is_chunk", F.lit(False)))
+        cuts = keep(per_document(removed, F.struct("first_line", "n_lines", "is_chunk"), "cuts"))
+    gone = F.array_distinct(_line_numbers(F.col("cuts")))
     return annotate(docs.select(doc_id(), "text"), document_key(), cuts, "cuts").select(
         "doc_id",
-        F.when(F.isnull("cuts"), F.col("text")).otherwise(_without(F.col("cuts"))).alias("text"),
-        F.coalesce(F.array_size("cuts"), F.lit(0)).cast("bigint").alias("n_removed_chunks"),
-        F.coalesce(lines_removed, F.lit(0)).alias("n_removed_lines"),
+        F.when(F.isnull("cuts"), F.col("text")).otherwise(_without(gone)).alias("text"),
+        F.coalesce(_count_chunks(F.col("cuts")), F.lit(0)).cast("bigint").alias("n_removed_chunks"),
+        F.coalesce(F.array_size(gone), F.lit(0)).cast("bigint").alias("n_removed_lines"),
     )
 
 
-def _without(cuts: Column) -> Column:
-    """The text of the lines before, between and after the sorted cuts."""
+def _count_chunks(cuts: Column) -> Column:
+    """How many of the cuts are whole chunks, plus the stretches of lines that the others add."""
+    whole = F.filter(cuts, lambda cut: cut.is_chunk)
+    further = F.array_except(_line_numbers(cuts), _line_numbers(whole))
+    starts = using(further, lambda lines: F.array_except(lines, F.transform(lines, lambda line: line + 1)))
+    return F.array_size(whole) + F.array_size(starts)
+
+
+def _without(gone: Column) -> Column:
+    """The text without the lines of these numbers."""
 
-    def gap(lines: Column, k: Column) -> Column:
-        before, after = F.get(cuts, k - 1), F.get(cuts, k)
-        start = F.coalesce(before.first_line + before.n_lines, F.lit(0))
-        return _between(lines, start, F.coalesce(after.first_line, F.size(lines)))
+    def rest(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda k: lines[k])
 
-    gaps = using(_lines(), lambda lines: F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda k: gap(lines, k)))
-    return F.array_join(F.flatten(gaps), "\n")
+    return F.array_join(using(_lines(), rest), "\n")

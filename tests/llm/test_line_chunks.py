@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -38,21 +39,30 @@ def chunks_of(text):
 
 
 def expected_rows(rows, keep_first=True):
-    def chunked(doc_id, text):
+    """Every pair of lines is compared with every other. Chunks matter only for their count."""
+
+    def pieces(doc_id, text):
         document = (doc_id is not None, doc_id or 0, signed(spark_hash(text or "")))
-        return [(chunk, (document, place)) for place, chunk in enumerate(chunks_of(text or ""))]
+        chunks = chunks_of(text or "")
+        lines = [line for chunk in chunks for line in chunk]
+        starts = accumulate(map(len, chunks), initial=0)
+        placed = [("chunk", chunk, (document, first)) for first, chunk in zip(starts, chunks) if len(chunk) > 1]
+        return lines, placed + [("pair", pair, (document, first)) for first, pair in enumerate(pairwise(lines))]
 
     places = defaultdict(list)
     for row in rows:
-        for chunk, place in chunked(*row):
-            places[chunk].append(place)
+        for kind, piece, place in pieces(*row)[1]:
+            places[kind, piece].append(place)
+    firsts = {key: min(found) for key, found in places.items() if len(found) > 1}
     for doc_id, text in rows:
-        kept, removed = [], []
-        for chunk, place in chunked(doc_id, text):
-            stays = len(chunk) < 2 or len(places[chunk]) == 1 or keep_first and place == min(places[chunk])
-            (kept if stays else removed).append(chunk)
-        rest = "\n".join(line for chunk in kept for line in chunk)
-        yield doc_id, text and rest, len(removed), sum(map(len, removed))
+        (lines, placed), gone, n_whole = pieces(doc_id, text), defaultdict(set), 0
+        for kind, piece, place in placed:
+            if (kind, piece) in firsts and not (keep_first and place == firsts[kind, piece]):
+                gone[kind].update(range(place[1], place[1] + len(piece)))
+                n_whole += kind == "chunk"
+        rest = "\n".join(line for k, line in enumerate(lines) if k not in gone["pair"])
+        further = gone["pair"] - gone["chunk"]
+        yield doc_id, text and rest, n_whole + sum(k - 1 not in further for k in further), len(gone["pair"])
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
@@ -77,12 +87,12 @@ def test_a_shifted_run_is_found_and_the_own_lines_around_it_stay(spark):
 
 def test_identical_lines_shrink_within_a_document(spark):
     found = remove_repeated_chunks(documents(spark, ["\n".join(["more"] * 200)]))
-    assert_same_rows(found, [(0, "more\nmore", 99, 198)])
+    assert_same_rows(found, [(0, "more", 100, 199)])
 
 
 def test_identical_lines_shrink_across_documents_with_different_counts(spark):
     found = remove_repeated_chunks(documents(spark, ["\n".join(["more"] * count) for count in (200, 140, 58)]))
-    assert_same_rows(found, [(0, "more\nmore", 99, 198), (1, "", 70, 140), (2, "", 29, 58)])
+    assert_same_rows(found, [(0, "more", 100, 199), (1, "", 70, 140), (2, "", 29, 58)])
 
 
 @pytest.mark.parametrize("lines", [["same"] * 200, ["tick", "tock"] * 100], ids=["identical", "alternating"])
@@ -92,6 +102,19 @@ def test_tied_minima_give_short_chunks_of_the_least_length_or_more(spark, lines)
     assert sum(lengths) == 200 and min(lengths) == 3 and max(lengths) <= 6
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_passages_between_different_neighbours_go_whole(spark, min_lines):
+    texts, expected = [], []
+    for length in range(1, 9):
+        for copy in range(6):
+            head, tail = prose(f"head {length} {copy}", 10 * copy + 10), prose(f"tail {length} {copy}", 30)
+            texts.append("\n".join([head, prose(f"passage {length}", 10 * length), tail]))
+            outcome = (f"{head}\n{tail}", length) if copy and length >= min_lines else (texts[-1], 0)
+            expected.append((len(expected), *outcome))
+    found = remove_repeated_chunks(documents(spark, texts), min_lines=min_lines)
+    assert_same_rows(found.drop("n_removed_chunks"), expected)
+
+
 def test_bytes_decide_where_hashes_collide(spark, monkeypatch):
     chunk = line_chunks.line_chunks
     monkeypatch.setattr(line_chunks, "line_chunks", lambda *given: chunk(*given).withColumn("chunk_hash", F.lit(7)))
