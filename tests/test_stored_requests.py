@@ -152,6 +152,31 @@ def test_requests_of_every_kind_on_the_staff_sources(spark, awkward, folder):
     assert spark.read.parquet(f"{folder}/quarantine/hr-nested/Contacts").count() > 0
 
 
+def test_typed_nested_messages_are_built_without_python(spark, folder, written_plans):
+    # The rows are made up for the test.
+    homes = [{"city": 'A"\x1f', "geo": {"x": 1, "y": None}}, None, {"city": None, "geo": None}]
+    schema = """id int, homes array<struct<city: string, geo: struct<x: int, y: int>>>, tags array<string>,
+                notes struct<a: int, b: int, c: int>, active boolean"""
+    rows = [(1, homes, ["t", None], {"a": 1, "b": None, "c": 0}, True), (2, [], None, None, None)]
+    narrow = [attr("homes", children=["geo", None, "x", "city", "geo"]), attr("id", children=["x"]), attr("homes")]
+    wide = [attr("tags", "UpperCase"), attr("homes", children=[]), attr("notes"), attr("active"), attr("ID"), None]
+    asked = (narrow, wide, [attr("notes", children=["c", "b", None])])
+    requests = frame(spark, numbered(*(("s", "People", "all", None, attrs) for attrs in asked)), "extraction_jobs")
+    offer = Offer("s", "People", "hierarchical", spark.createDataFrame(rows, schema))
+    served = serve_record_requests(requests, [offer], folder)
+    assert written_plans and not [plan for plan in written_plans if "EvalPython" in plan]
+    expected = {
+        "job0": [r'{"homes":[{"geo":{"x":1},"city":"A\"\u001F"},{}],"id":1}', '{"homes":[],"id":2}'],
+        "job1": [
+            r'{"tags":["t"],"homes":[{"city":"A\"\u001F","geo":{"x":1}},{}],"notes":{"a":1,"c":0},"active":true}',
+            '{"homes":[]}',
+        ],
+        "job2": ['{"notes":{"c":0}}', "{}"],
+    }
+    for job_id, messages in expected.items():
+        assert_same_rows(served.messages_of(job_id), [(message,) for message in messages])
+
+
 def test_without_a_country_table_the_iso_names_are_known(spark, folder):
     offer = Offer("s", "People", "relational", frame(spark, [("Republic of Korea",), ("South Korea",)], "home string"))
     requests = frame(spark, numbered(("s", "People", "all", None, [attr("home", "CountryCode")])), "extraction_jobs")
