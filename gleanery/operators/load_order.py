@@ -1,9 +1,10 @@
 """The order in which the collections of each source can be loaded, from their foreign keys.
 
 A collection's level is the length of its longest chain of dependencies, and no chain leaves its source. Each pass
-sorts a source by the levels known so far and cuts it into blocks of bounded size. Within its block, a task finds the
-dependency through which each collection leads furthest; the chosen chains are then measured across blocks by pointer
-jumping. Levels only rise, and a source is settled once no chain leaves its block or no level rises.
+sorts a source by the levels known so far and cuts it into blocks, bounded both in collections and in references.
+Within its block, a task finds the dependency through which each collection leads furthest; the chosen chains are then
+measured across blocks by pointer jumping. Levels only rise, and a source is settled once no chain leaves its block or
+no level rises.
 """
 
 from collections import defaultdict
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gleanery.operators.frames import stack
 from gleanery.operators.hierarchy import climb
-from gleanery.operators.numbering import number_rows
+from gleanery.operators.numbering import totals_before
 from gleanery.operators.skew import join_lookup
 from gleanery.session import ship_with_tasks
 from gleanery.storage import materialize, materialize_measured
@@ -26,6 +27,7 @@ from gleanery.storage import materialize, materialize_measured
 ship_with_tasks(__name__)
 
 COLLECTIONS_PER_BLOCK = 2**17
+REFERENCES_PER_BLOCK = 2**18
 
 _ROWS_PER_BATCH = 10_000
 _ENDLESS = 2**31 - 1
@@ -72,25 +74,32 @@ def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([list(column) for column in zip(*rows)], _CHOICES)
 
 
-def _choices(levels: DataFrame, references: DataFrame, block_size: int) -> DataFrame:
+def _choices(levels: DataFrame, references: DataFrame, block_size: int, block_references: int) -> DataFrame:
     offered = join_lookup(references, levels.toDF("source_id", "parent", "level"), ["source_id", "parent"], "node")
     needs = offered.groupBy(_COLLECTION).agg(F.collect_list(F.struct("parent", "level")).alias("needs"))
-    placed = number_rows(levels, ["source_id"], ["level", "node"], "place").join(needs, _COLLECTION, "left")
-    blocks = placed.selectExpr(*levels.columns, f"place div {block_size} AS block", "coalesce(needs, array()) AS needs")
+    sized = levels.join(references.groupBy(_COLLECTION).count(), _COLLECTION, "left")
+    placed = totals_before(sized, ["source_id"], ["level", "node"], place=F.lit(1), load=F.coalesce("count", F.lit(0)))
+    # Neither quotient ever falls, so their sum changes wherever either bound is reached.
+    block = f"place div {block_size} + load div {block_references} AS block"
+    filled = placed.join(needs, _COLLECTION, "left")
+    blocks = filled.selectExpr(*levels.columns, block, "coalesce(needs, array()) AS needs")
     dealt = blocks.repartition("source_id", "block").sortWithinPartitions("source_id", "block")
     return materialize(dealt.mapInArrow(_choose, from_arrow_schema(_CHOICES)))
 
 
-def load_levels(columns: DataFrame, block_size: int = COLLECTIONS_PER_BLOCK) -> DataFrame:
+def load_levels(
+    columns: DataFrame, block_size: int = COLLECTIONS_PER_BLOCK, block_references: int = REFERENCES_PER_BLOCK
+) -> DataFrame:
     """Per collection, how many others it ``depends_on`` and its ``load_level``; null if a cycle blocks it.
 
-    References to the collection itself and to absent ones are ignored.
+    References to the collection itself and to absent ones are ignored. A block has at most ``block_size``
+    collections, and fewer than ``block_references`` references before its last collection.
     """
     declared = columns.selectExpr("source_id", "collection_name AS node", "target_collection AS parent")
     declared = materialize(declared.distinct())
     levels, settled = declared.select(_COLLECTION).distinct().withColumn("level", F.lit(0)), []
     while True:
-        choices = _choices(levels, declared.filter("parent != node"), block_size)
+        choices = _choices(levels, declared.filter("parent != node"), block_size, block_references)
         sources = choices.groupBy("source_id").agg(F.expr("bool_or(rose) AND bool_or(leaves_block) AS is_open"))
         sources, seen = materialize_measured(sources, open=F.count_if("is_open"))
         choices = join_lookup(choices, sources, "source_id", "node")

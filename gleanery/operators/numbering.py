@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.columns import column_named
@@ -29,3 +29,17 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     shifts = runs.select(run, (through_run - F.expr("_size + _first")).alias("_shift"))
     numbered = ranged.select("*", run).join(shifts, "_run").withColumn(name, F.expr("_serial + _shift"))
     return numbered.drop("_run", "_range", "_serial", "_shift")
+
+
+def totals_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], **weights: Column) -> DataFrame:
+    """Add, for each of ``weights``, its sum over the earlier rows of the group, by ranges as in ``number_rows``."""
+    sort_key = [column_named(column) for column in (*group, *order)]
+    ranged = materialize(rows.repartitionByRange(*sort_key).withColumns({**weights, "_range": F.spark_partition_id()}))
+    runs = ranged.groupBy(*group, "_range").agg(*(F.sum(name).alias(name) for name in weights))
+    through_run = Window.partitionBy(*group).orderBy("_range")
+    through_row = Window.partitionBy("_run").orderBy(*sort_key).rowsBetween(Window.unboundedPreceding, 0)
+    run = F.struct(*group, "_range").alias("_run")
+    shift = F.struct(*((F.sum(name).over(through_run) - F.col(name)).alias(name) for name in weights))
+    shifted = ranged.select("*", run).join(runs.select(run, shift.alias("_shift")), "_run")
+    totals = {name: F.col("_shift")[name] + F.sum(name).over(through_row) - F.col(name) for name in weights}
+    return shifted.withColumns(totals).drop("_run", "_range", "_shift")

@@ -5,6 +5,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery.operators import load_order
 from gleanery.operators.hierarchy import climb, lineage, totals_below, with_ancestors
 from gleanery.operators.load_order import load_levels
 from gleanery.operators.skew import SaltedRows
@@ -133,6 +134,23 @@ def test_load_levels_are_the_longest_chains(spark, block_size):
     assert_same_rows(load_levels(columns, block_size), [*expected, ("small", "5", 0, 0), ("small", "6", 1, 1)])
 
 
+def test_few_collections_with_many_references_are_levelled_in_several_blocks(spark, monkeypatch):
+    passes, choose = [], load_order._choices
+
+    def recorded(*given):
+        passes.append(choose(*given))
+        return passes[-1]
+
+    monkeypatch.setattr(load_order, "_choices", recorded)
+    layer_below = "explode(sequence(id div 400 * 400 - 400, id div 400 * 400 - 1)) AS target"
+    columns = spark.range(1_200).selectExpr("id", layer_below).selectExpr(
+        "'dense' AS source_id", "string(id) AS collection_name", "string(target) AS target_collection"
+    )
+    expected = [("dense", str(node), 400 if node >= 400 else 0, node // 400) for node in range(1_200)]
+    assert_same_rows(load_levels(columns), expected)
+    assert not passes[0].filter("leaves_block").isEmpty()
+
+
 def test_load_levels_of_a_very_long_chain_with_shortcuts(spark):
     targets = "explode(array(id - 1, pmod(xxhash64(id), id + 1))) AS target"
     columns = spark.range(120_000).selectExpr("id", targets).selectExpr(
