@@ -4,13 +4,17 @@ from collections import defaultdict
 from functools import cache
 from zlib import crc32
 
+from pyspark.sql import functions as F
+
 from gleanery.jobs.drive_requests import serve_drive_requests
 from gleanery.jobs.record_requests import Offer, serve_record_requests, staff_offers
+from gleanery.operators.sampling import placed_first_rows
+from gleanery.plans import stored_requests
 from gleanery.plans.transformations import standard_registry
 from gleanery.queries import documents, extraction
 from gleanery.sources.tables import read_table
 from tests import models
-from tests.support import assert_same_rows, frame, results
+from tests.support import assert_same_rows, frame, physical_plan, results
 
 MEMBERS = {
     "Path": "filePath",
@@ -182,3 +186,13 @@ def test_without_a_country_table_the_iso_names_are_known(spark, folder):
     requests = frame(spark, numbered(("s", "People", "all", None, [attr("home", "CountryCode")])), "extraction_jobs")
     serve_record_requests(requests, [offer], folder)
     assert_same_rows(serve_record_requests(requests, [offer], folder).messages_of("job0"), [('{"home":"KR"}',)] * 2)
+
+
+def test_samples_are_paired_in_many_tasks_and_their_requests_are_not_broadcast(spark):
+    sizes = [0, 1, 999, 1000, 1001, 2500, *[50] * 400]
+    requests = spark.range(len(sizes)).select(F.col("id").alias("job"), F.lit(sizes)[F.col("id")].alias("object_count"))
+    placed = placed_first_rows(spark.range(3000), 2500, ["id"])
+    pairs = stored_requests.pair_with_first_rows(requests, placed)
+    assert not [line for line in physical_plan(pairs).splitlines() if "BroadcastHashJoin" in line and "_place" in line]
+    assert_same_rows(pairs.select("job", "id"), [(job, key) for job, size in enumerate(sizes) for key in range(size)])
+    assert max(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()) < sum(sizes) * 0.6
