@@ -4,8 +4,10 @@ from collections import defaultdict
 from functools import cache
 from zlib import crc32
 
+import pytest
 from pyspark.sql import functions as F
 
+from gleanery.functions import countries
 from gleanery.jobs.drive_requests import serve_drive_requests
 from gleanery.jobs.record_requests import Offer, serve_record_requests, staff_offers
 from gleanery.operators.sampling import placed_first_rows
@@ -196,3 +198,24 @@ def test_samples_are_paired_in_many_tasks_and_their_requests_are_not_broadcast(s
     assert not [line for line in physical_plan(pairs).splitlines() if "BroadcastHashJoin" in line and "_place" in line]
     assert_same_rows(pairs.select("job", "id"), [(job, key) for job, size in enumerate(sizes) for key in range(size)])
     assert max(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()) < sum(sizes) * 0.6
+
+
+@pytest.mark.parametrize("inline_spellings", [0, countries.MAX_INLINE_SPELLINGS])
+def test_bundled_requests_get_their_own_messages_and_none_is_broadcast(
+    spark, awkward, folder, monkeypatch, written_plans, inline_spellings
+):
+    monkeypatch.setattr(countries, "MAX_INLINE_SPELLINGS", inline_spellings)
+    monkeypatch.setattr(stored_requests, "_REQUESTS_PER_BUNDLE", 2, raising=False)
+    asked = (
+        [attr("city", "Trim"), attr("id"), attr("city")],
+        [attr("id"), attr("country", "CountryCode"), attr("city", "Trim")],
+        [attr("city", "UpperCase"), {**attr("country"), "transformations": None}],
+        [attr("country")],
+    )
+    requests = numbered(*(("hr", "Addresses", "sample", size, attrs) for attrs in asked for size in (0, 2)))
+    offer = Offer("hr", "Addresses", "relational", read_table(spark, awkward.folder, "addresses"))
+    registry = standard_registry(read_table(spark, awkward.folder, "country_codes"))
+    served = serve_record_requests(frame(spark, requests, "extraction_jobs"), [offer], folder, registry)
+    joins = [line for plan in written_plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert not [join for join in joins if "_lane" in join or "_place" in join]
+    assert_same_rows(served.jobs.rows.drop("order_id", "object_count", "problem"), accounts(awkward, requests))
