@@ -58,8 +58,9 @@ def open_deliveries(batch: DataFrame, batch_id: int, keyring: Keyring) -> DataFr
     Producers may use the same ``seq``, so each message gets a ``delivery`` number of its own. It rises with the
     attempts first, then with the batch and with ``seq``, and is the same when a batch is replayed.
     """
-    carried = ("seq", "task_id", "job_id", "drive_type", "sealed_context", "failed_attempts", "last_failure")
-    placed = number_rows(batch.select(*carried).fillna(0, ["failed_attempts"]), [], carried, "place")
+    order, ties = ("seq", "task_id"), ("job_id", "drive_type", "sealed_context", "failed_attempts", "last_failure")
+    carried = order + ties
+    placed = number_rows(batch.select(*carried).fillna(0, ["failed_attempts"]), [], order, "place", ties)
     delivery = f"shiftleft(least(greatest(failed_attempts, 0L), 127), 55) + shiftleft({batch_id}L, 31) + place"
     return materialize(with_opened_contexts(placed.selectExpr(*carried, f"{delivery} AS delivery"), keyring))
 

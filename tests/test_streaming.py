@@ -266,3 +266,14 @@ def test_a_file_that_turns_up_is_delivered_once_and_one_that_never_does_fails(sp
     ended = roll_up_strictly(jobs, reports).join(jobs.drop("state"), "job_id").join(latest, "job_id")
     found = ended.selectExpr("source_id", "state", "failed_attempts", "time_completed IS NOT NULL")
     assert_same_rows(found, [("late", "succeeded", 2, True), ("never", "failed", 5, False)])
+
+
+def test_deliveries_are_numbered_in_order_without_sampling_their_contexts(spark, table, many_partitions, written_plans):
+    # The contexts are made up for the test, and don't open.
+    ordered = [(seq, task, f"context {copy}") for seq in range(40) for task in (None, "a", "b") for copy in range(3)]
+    messages = [dict(zip(("seq", "task_id", "sealed_context"), each)) for each in reversed(ordered)]
+    opened = routing.open_deliveries(frame(spark, messages, "task_messages"), 0, Keyring(table("key_catalog")))
+    ranges = [line for plan in written_plans for line in plan.splitlines() if "rangepartitioning" in line]
+    assert ranges and not [line for line in ranges if "sealed_context" in line or "last_failure" in line]
+    expected = [(*each, place) for place, each in enumerate(ordered)]
+    assert_same_rows(opened.select("seq", "task_id", "sealed_context", "delivery"), expected)
